@@ -43,7 +43,7 @@ def scan_lines(lines: DataFrame) -> DataFrame:
         .when((fields["time_ref"] != "") & F.col("time_ref").isNull(), "period")
         .when((fields["value"] != "") & F.col("value").isNull(), "value")
     )
-    judged = _body_fields(lines).withColumns(_typed(fields)).withColumn("reason", reason).drop("fields")
+    judged = _computed_once(_body_fields(lines), _typed(fields)).withColumn("reason", reason).drop("fields")
     return judged.withColumns({name: F.when(F.col("reason").isNull(), F.col(name)) for name in FACT_COLUMNS})
 
 
@@ -166,14 +166,18 @@ def _typed(fields: Mapping[str, Column]) -> dict[str, Column]:
 
 
 def _header_fields(lines: DataFrame) -> DataFrame:
-    return _with_fields(lines.where(F.col("line_no") == HEADER_LINE), without_byte_order_mark(F.col("line_text")))
+    names = split_fields(without_byte_order_mark(F.col("line_text")))
+    return _computed_once(lines.where(F.col("line_no") == HEADER_LINE), {"fields": names})
 
 
 def _body_fields(lines: DataFrame) -> DataFrame:
-    return _with_fields(lines.where(F.col("line_no") > HEADER_LINE), F.col("line_text"))
+    return _computed_once(lines.where(F.col("line_no") > HEADER_LINE), {"fields": split_fields(F.col("line_text"))})
 
 
-def _with_fields(lines: DataFrame, text: Column) -> DataFrame:
-    # Later filters would each get their own copy of a plain column's expression. Behind a one-row
-    # generator, a line is split once.
-    return lines.withColumn("fields", F.explode(F.array(split_fields(text))))
+def _computed_once(lines: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns through a one-row generator.
+
+    The optimizer copies a plain column's expression into every later filter on it, which would run
+    the same patterns several times per line. It does not look through a generator.
+    """
+    return lines.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))

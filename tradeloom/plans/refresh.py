@@ -1,12 +1,12 @@
 """The full refresh: read four CSV inputs, clean and stage them, and publish both reports.
 
-A run writes only new files and replaces all six tables in one commit at its end. It can therefore
-stop anywhere, and a scheduler can start it every minute without a lock: readers always see the
-tables of one complete run, and a slow run never displaces one that started later.
+:func:`refresh` overwrites six plain Parquet folders, for one run at a time. :func:`refresh_isolated`
+does the same work for a schedule on which runs may overlap each other and their readers.
 """
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom import schemas
 from tradeloom.plans.reports import FACTS_TABLE, GOODS_TABLE, PUBLISHED_TABLES, RawTables, report_builders
 from tradeloom.sources.csv import read_csv
+from tradeloom.sources.parquet import write_parquet
 from tradeloom.sources.store import CommitConflict, StoredTable, TableStore
 from tradeloom.workspace import run_together
 
 log = logging.getLogger(__name__)
 
+# Stores a table under its name, and returns it as stored.
+Sink = Callable[[str, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class CsvInputs:
@@ -34,49 +38,71 @@ class CsvInputs:
         """Open the inputs with their declared schemas."""
         readers = {
             "facts": partial(read_csv, spark, self.facts, schemas.FACTS),
-            "goods": partial(read_csv, spark, self.goods, schemas.GOODS_CLASSES),
-            "countries": partial(read_csv, spark, self.countries, schemas.COUNTRY_CLASSES),
-            "services": partial(read_csv, spark, self.services, schemas.SERVICE_CLASSES),
+            "goods": partial(read_csv, spark, self.goods, schemas.GOODS_CLASSES, multiline=True),
+            "countries": partial(read_csv, spark, self.countries, schemas.COUNTRY_CLASSES, multiline=True),
+            "services": partial(read_csv, spark, self.services, schemas.SERVICE_CLASSES, multiline=True),
         }
         return RawTables(**run_together(spark, readers))
 
 
-class RefreshRun:
-    """One run, in three steps: :meth:`stage`, :meth:`report` and :meth:`publish`."""
+def overwriting(output: str) -> Sink:
+    """Make a sink that overwrites one Snappy Parquet folder per table under ``output``."""
+    return lambda name, table: write_parquet(table, f"{output}/{name}")
+
+
+def stage(spark: SparkSession, inputs: CsvInputs, sink: Sink) -> dict[str, DataFrame]:
+    """Store the cleaned facts, and each classification as one file."""
+    writes = {
+        name: partial(sink, name, table if name == FACTS_TABLE else table.coalesce(1))
+        for name, table in inputs.read(spark).cleaned().items()
+    }
+    return run_together(spark, writes)
+
+
+def stage_and_report(spark: SparkSession, inputs: CsvInputs, sink: Sink) -> dict[str, DataFrame]:
+    """Stage the inputs, then compute both reports from what was just staged and store them too."""
+    staged = stage(spark, inputs, sink)
+    builders = report_builders(staged[FACTS_TABLE], staged[GOODS_TABLE])
 
-    def __init__(self, spark: SparkSession, inputs: CsvInputs, output: str):
-        self._spark = spark
-        self._inputs = inputs
+    def store_report(name: str) -> DataFrame:
+        return sink(name, builders[name]())
+
+    return staged | run_together(spark, {name: partial(store_report, name) for name in builders})
+
+
+def refresh(spark: SparkSession, inputs: CsvInputs, output: str) -> dict[str, DataFrame]:
+    """Overwrite all six tables under ``output`` and return them as stored.
+
+    No table depends on an earlier run, so running again repairs whatever a stopped run left behind.
+    """
+    return stage_and_report(spark, inputs, overwriting(output))
+
+
+class IsolatedRun:
+    """A refresh that writes only new files, and then replaces all six tables in one commit.
+
+    It needs no lock and can stop anywhere. Readers always see the tables of one complete run, and a
+    slow run never displaces one that started later.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
         self._store = TableStore(spark, output)
         self._tables: dict[str, StoredTable] = {}
         # Even on a machine whose clock lags, a run counts as later than all that had finished before it.
-        self.started = max(time.time_ns(), self._store.latest().position + 1)
+        self._started = max(time.time_ns(), self._store.latest().position + 1)
 
-    def stage(self) -> "RefreshRun":
-        """Write the cleaned facts, and each classification as one file."""
-        writes = {
-            name: partial(self._store.write, table if name == FACTS_TABLE else table.coalesce(1))
-            for name, table in self._inputs.read(self._spark).cleaned().items()
-        }
-        self._tables = run_together(self._spark, writes)
-        return self
-
-    def report(self) -> "RefreshRun":
-        """Compute both reports from what this run staged, and write them."""
-        trade, goods = (self._store.read(self._tables[name]) for name in (FACTS_TABLE, GOODS_TABLE))
-        writes = {
-            name: lambda build=build: self._store.write(build()) for name, build in report_builders(trade, goods).items()
-        }
-        self._tables.update(run_together(self._spark, writes))
-        return self
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        """Act as the run's sink, out of the readers' sight."""
+        self._tables[name] = self._store.write(table)
+        return self._store.read(self._tables[name])
 
     def publish(self) -> bool:
-        """Replace the published tables by this run's, unless a later run has done so already."""
-        if set(self._tables) != set(PUBLISHED_TABLES):
-            raise RuntimeError("a run has to stage and report before it publishes")
-        while (current := self._store.latest()).position < self.started:
+        """Show this run's tables to readers, unless a later run has published already."""
+        if missing := set(PUBLISHED_TABLES) - set(self._tables):
+            raise RuntimeError(f"cannot publish a run that lacks {sorted(missing)}")
+        while (current := self._store.latest()).position < self._started:
             try:
-                self._store.commit(current, self._tables, position=self.started)
+                self._store.commit(current, self._tables, position=self._started)
                 return True
             except CommitConflict:
                 log.info("another run published to %s at the same moment; looking again", self._store.root)
@@ -84,13 +110,15 @@ class RefreshRun:
         return False
 
 
-def refresh(spark: SparkSession, inputs: CsvInputs, output: str) -> dict[str, DataFrame]:
-    """Run the whole job once, and return the tables that are published afterwards."""
-    RefreshRun(spark, inputs, output).stage().report().publish()
+def refresh_isolated(spark: SparkSession, inputs: CsvInputs, output: str) -> dict[str, DataFrame]:
+    """Do one :class:`IsolatedRun`, and return the tables that readers see afterwards."""
+    run = IsolatedRun(spark, output)
+    stage_and_report(spark, inputs, run.write)
+    run.publish()
     return published_tables(spark, output)
 
 
 def published_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """Read the tables of the latest complete run; there are none before the first has finished."""
+    """Read the tables of the latest complete :class:`IsolatedRun`; there are none before the first."""
     store = TableStore(spark, output)
     return {name: store.read(table) for name, table in store.latest().tables.items()}
