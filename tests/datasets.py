@@ -130,3 +130,32 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "country_classes": [("CN", "First, People's"), ("NA", "NA"), ("TO", 'The "Isles" '), ("XX", "Never �")],
         "service_classes": [("S1", "All"), ("S101", "Freight, sea"), ("S1011", "Rest"), ("S2", "Rest"), ("T9", "Unused")],
     }
+
+
+# A worked example, small enough to check by hand.
+EXAMPLE_FACTS = [
+    export(202003, "CN", 100, "0401"),
+    export(202003, "CN", 50, "201"),
+    export(202003, "AU", 40, "4403"),
+    (202003, "Imports", "S1204", "AU", "Services", 10, "F"),
+    (202003, "Imports", "8703", "AU", "Goods", 10, "F"),
+    export(202006, "CN", 200, "402"),
+    export(202006, "AU", 40, "201"),
+    (202006, "Imports", "S12", "AU", "Services", 20, "F"),
+    export(202009, "CN", 80, "4403"),
+    (202012, "Imports", "8703", "CN", "Goods", 300, "F"),
+    (202012, "Imports", "8703", "AU", "Goods", 90, "F"),
+    export(202012, "AU", None, "201"),
+    export(202003, "US", 70, "00"),
+    export(202003, "US", 30, "201"),
+    export(202103, "NA", 25, "4403"),
+    export(202103, "NA", 25, "4407"),
+    export(202103, "JP", 15, "9601"),
+    export(202102, "JP", 20, "201"),
+    export(202103, "TO", 5, "0402"),
+    *[export(202003, label, 9999, "201") for label in (*TOTAL_LABELS, None)],
+]
+EXAMPLE_GOODS = [
+    (chapter, label, chapter * 100 + 1, None)
+    for chapter, label in [(2, "Meat"), (2, "Meat"), (4, "Dairy"), (44, "Wood"), (96, "Other"), (97, "Other")]
+]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom import schemas
 from tradeloom.plans.reports import FACTS_TABLE, GOODS_TABLE, PUBLISHED_TABLES, RawTables, report_builders
 from tradeloom.sources.csv import read_csv
+from tradeloom.sources.filesystem import Folder
 from tradeloom.sources.parquet import write_parquet
 from tradeloom.sources.store import CommitConflict, StoredTable, TableStore
 from tradeloom.workspace import run_together
@@ -119,6 +120,8 @@ def refresh_isolated(spark: SparkSession, inputs: CsvInputs, output: str) -> dic
 
 
 def published_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """Read the tables of the latest complete :class:`IsolatedRun`; there are none before the first."""
-    store = TableStore(spark, output)
-    return {name: store.read(table) for name, table in store.latest().tables.items()}
+    """Read the tables under ``output``: those of the latest :class:`IsolatedRun`, or else the plain folders."""
+    store, folder = TableStore(spark, output), Folder(spark, output)
+    if committed := store.latest().tables:
+        return {name: store.read(committed[name]) for name in PUBLISHED_TABLES}
+    return {name: spark.read.parquet(f"{output}/{name}") for name in PUBLISHED_TABLES if folder.exists(name)}

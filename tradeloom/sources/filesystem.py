@@ -1,5 +1,6 @@
 """Small-file operations on whichever file system Spark itself uses for a path."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +16,10 @@ class Folder:
         """Tell whether an entry, by default the folder itself, is there."""
         return self._fs.exists(self._at(name))
 
+    def names(self) -> list[str]:
+        """List the entries; a folder that does not exist has none."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._root)] if self.exists() else []
+
     def read_text(self, name: str) -> str:
         """Read a whole file as UTF-8."""
         stream = self._fs.open(self._at(name))
@@ -35,5 +40,5 @@ class Folder:
         """Rename an entry, and tell whether the file system agreed to."""
         return self._fs.rename(self._at(name), self._at(new_name))
 
-    def _at(self, name: str):
+    def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(self._root, name)

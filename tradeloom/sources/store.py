@@ -4,14 +4,16 @@ Overwriting a Parquet folder deletes it first, so a reader can meet half a table
 can lose it. Here files are only ever added. A numbered manifest names the files of every table,
 and readers follow the highest number::
 
-    <root>/data/<unique name>/*.parquet
+    <root>/data/<seconds since the epoch>-<random>/*.parquet
     <root>/commits/<version>/manifest.json
 """
 
 import json
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,7 @@ class Snapshot:
     version: int = 0
     position: int = -1
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
+    committed_at: float = 0.0
 
     def table(self, name: str, schema: StructType) -> StoredTable:
         """Return a table, or an empty one with ``schema`` if it has never been written."""
@@ -73,7 +76,7 @@ class TableStore:
             name: StoredTable(StructType.fromJson(table["schema"]), tuple(table["files"]))
             for name, table in manifest["tables"].items()
         }
-        return Snapshot(version, manifest["position"], tables)
+        return Snapshot(version, manifest["position"], tables, manifest["committed_at"])
 
     def read(self, table: StoredTable | str) -> DataFrame:
         """Read a table of some snapshot or, given a name, of the newest one."""
@@ -88,7 +91,7 @@ class TableStore:
 
     def write(self, frame: DataFrame) -> StoredTable:
         """Write rows to new files, which no reader sees until a commit names them."""
-        written = write_parquet(frame, f"{self.root}/data/{uuid.uuid4().hex}")
+        written = write_parquet(frame, f"{self.root}/data/{int(time.time())}-{uuid.uuid4().hex}")
         return StoredTable(written.schema, tuple(sorted(_relative_name(uri) for uri in written.inputFiles())))
 
     def locate(self, table: StoredTable, keys: Lookup, on: Sequence[str]) -> "LocatedRows":
@@ -111,12 +114,14 @@ class TableStore:
 
         Raises :class:`CommitConflict`, and publishes nothing, if ``base`` is no longer the newest.
         """
-        snapshot = Snapshot(base.version + 1, base.position if position is None else position, {**base.tables, **tables})
+        position = base.position if position is None else position
+        snapshot = Snapshot(base.version + 1, position, {**base.tables, **tables}, time.time())
         draft = f"_draft-{uuid.uuid4().hex}"
         manifest = json.dumps(
             {
                 "id": draft,
                 "position": snapshot.position,
+                "committed_at": snapshot.committed_at,
                 "tables": {
                     name: {"schema": table.schema.jsonValue(), "files": table.files}
                     for name, table in snapshot.tables.items()
@@ -130,6 +135,22 @@ class TableStore:
             raise CommitConflict(f"version {snapshot.version} of {self.root} was committed by another writer")
         return snapshot
 
+    def expired_folders(self, retention: timedelta) -> list[str]:
+        """List the data folders that no reader has been sent to within ``retention``, for an operator to remove.
+
+        The store itself never deletes. ``retention`` has to exceed the longest write and the longest read.
+        """
+        horizon = time.time() - retention.total_seconds()
+        in_use: set[str] = set()
+        for version in range(self._latest_version(), 0, -1):
+            snapshot = self.snapshot(version)
+            in_use.update(name.split("/")[0] for table in snapshot.tables.values() for name in table.files)
+            if snapshot.committed_at <= horizon:
+                break
+        unused = set(Folder(self.spark, f"{self.root}/data").names()) - in_use
+        begun = {name: name.partition("-")[0] for name in unused}
+        return sorted(f"{self.root}/data/{name}" for name, at in begun.items() if at.isdigit() and int(at) <= horizon)
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so doubling and halving a stride finds the last without listing them."""
         version, stride = 0, 1

@@ -13,6 +13,7 @@ from tradeloom.operators.exports import PARTNER_YEAR, deviation_report, merge_su
 from tradeloom.operators.partners import period_totals, trend_from_totals
 from tradeloom.sources.store import Snapshot, StoredTable
 from tradeloom.streaming.job import IncrementalJob, StreamJob
+from tradeloom.workspace import checkpoint
 
 
 class PartnerTotalsJob(StreamJob):
@@ -48,11 +49,14 @@ class PartnerTrendJob(PartnerTotalsJob):
 
 
 class TopExportJob(IncrementalJob):
-    """Keeps the top export report from the standing winners and running sums, never from earlier input."""
+    """Keeps the top export report from the standing winners and running sums, never from earlier input.
+
+    ``goods`` is the cleaned goods classification. It is read once and stays fixed while the job lives.
+    """
 
     def __init__(self, spark: SparkSession, home: str, goods: DataFrame):
         super().__init__(spark, home)
-        self._goods = goods
+        self._goods = checkpoint(goods.select("code", "goods_category"))
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return with_year(goods_exports(clean_trade(source)))
