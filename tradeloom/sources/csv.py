@@ -28,6 +28,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
         return spark.read.csv(path, inferSchema=True, **options)
     declared = {field.name.lower(): field for field in schema}
     header = spark.read.csv(path, **_DIALECT).columns or schema.fieldNames()
+    if not declared.keys() & {name.lower() for name in header}:
+        raise ValueError(f"the header of {path} names none of {schema.fieldNames()}")
     in_file = StructType([declared.get(name.lower(), StructField(name, StringType())) for name in header])
     rows = spark.read.csv(path, schema=in_file, enforceSchema=False, **options)
     return rows.to(StructType([*schema, *[field for field in in_file if field.name.lower() not in declared]]))
