@@ -13,9 +13,10 @@ HEADER = ",".join(FACT_COLUMNS)
 QUARTERS = [year * 100 + month for year in range(2017, 2023) for month in (3, 6, 9, 12)]
 
 _ODD_PERIODS = [None, 202002, 202013, 202000, 202005, 2020, 20201, 20200315, 2020061501, -202003, 0, 201403]
-_ODD_CODES = [None, "", "00", "0", "-0", "00 ", " 401", "+401", "-401", "X302", "4.01", "040110", "٤٠١", "😀😀😀", "9" * 12]
-_ODD_COUNTRIES = [None, "", "tot", "TOT ", "TOT (other)", "cn", "CN ", "ÅÖ", "😀", "￮", *TOTAL_LABELS]
-_ODD_TEXT = [None, 'a "note", with commas', "two\nlines", " spaced ", "back\\slash\\", "NA", "�"]
+_ODD_CODES = [None, "", "00", "0", "-0", "00 ", " 401", "+401", "-401", "X302", "4.01", "040110"]
+_ODD_CODES += ["٤٠١", "😀😀😀", "9" * 12]
+_ODD_COUNTRIES = [None, "", "tot", "TOT ", "TOT (other)", "cn", "CN ", "ÅÖ", "😀", "\uffee", *TOTAL_LABELS]
+_ODD_TEXT = [None, 'a "note", with commas', "two\nlines", " spaced ", "back\\slash\\", "NA", "\ufffd"]
 _DAMAGED_LINES = [
     "",
     "\r",
@@ -37,14 +38,14 @@ _DAMAGED_LINES = [
     '202003,Exp"orts,0401,CN,Goods,5,F',
     '202003,"Exports" ,0401,CN,Goods,5,F',
     '202003,Exports,0401,CN,Goods,5,"open',
-    "﻿202003,Exports,0401,CN,Goods,5,F",
-    "202003,Exports,0401,CN,Goods,5 ,F",
+    "\ufeff202003,Exports,0401,CN,Goods,5,F",
+    "202003,Exports,0401,CN,Goods,5\u2028,F",
 ]
 _HEADERS = [
     HEADER,
     HEADER + "\r",
-    "﻿" + HEADER,
-    '﻿"time_ref",account,code,country_code,product_type,value,status',
+    "\ufeff" + HEADER,
+    '\ufeff"time_ref",account,code,country_code,product_type,value,status',
     "value,account,code,country_code,product_type,time_ref,status",
     "time_ref,code,code,,mode,value,mode",
     HEADER + ",mode",
@@ -59,6 +60,7 @@ _GOOD_LINES = [
     "202002,Exports,401,TO,Goods,-3,P",
     "202003,Exports,0401,TOT,Goods,999,F",
 ]
+_SERVICE_CLASSES = [("S1", "All"), ("S101", "Freight, sea"), ("S1011", "Rest"), ("S2", "Rest"), ("T9", "Unused")]
 _GOODS_CLASSES = [
     (0, "Undisclosed", 0, None),
     (2, "Meat", 201, "Zebu"),
@@ -70,7 +72,7 @@ _GOODS_CLASSES = [
     (87, "Vehicles", None, "Cars"),
     (87, "Vehicles", None, "Cars"),
     (96, "Other", 9601, "😀"),
-    (97, "Other", 9601, "￮"),
+    (97, "Other", 9601, "\uffee"),
     (None, "Lost", 5001, "Silk"),
     (None, None, None, None),
 ]
@@ -127,8 +129,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "trade_files": files,
         "trade_file_lines": lines,
         "goods_classes": _GOODS_CLASSES,
-        "country_classes": [("CN", "First, People's"), ("NA", "NA"), ("TO", 'The "Isles" '), ("XX", "Never �")],
-        "service_classes": [("S1", "All"), ("S101", "Freight, sea"), ("S1011", "Rest"), ("S2", "Rest"), ("T9", "Unused")],
+        "country_classes": [("CN", "First, People's"), ("NA", "NA"), ("TO", 'The "Isles" '), ("XX", "Never \ufffd")],
+        "service_classes": _SERVICE_CLASSES,
     }
 
 

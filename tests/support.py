@@ -44,7 +44,9 @@ def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
             return datetime.datetime.fromisoformat(value)
         return value
 
-    records = [{field.name: typed(value, field.dataType) for field, value in zip(schema, row, strict=True)} for row in rows]
+    records = [
+        {field.name: typed(value, field.dataType) for field, value in zip(schema, row, strict=True)} for row in rows
+    ]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 

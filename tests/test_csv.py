@@ -13,17 +13,18 @@ from tradeloom import schemas
 from tradeloom.operators import deliveries
 from tradeloom.sources.csv import read_csv, read_lines, write_csv
 
-ON_ONE_LINE = ["a", " ", '"', ",", "\\", "\t", "#", "'", "NA", "null", "﻿", "�", " ", "é", "😀"]
+ON_ONE_LINE = ["a", " ", '"', ",", "\\", "\t", "#", "'", "NA", "null", "\ufeff", "\ufffd", "\u2028", "é", "😀"]
 
 
 @pytest.fixture
 def lines_of(spark):
     """Build the table of lines from the text of each file."""
-    return lambda *files: frame_of(
-        spark,
-        [(file_id, line_no, line) for file_id, text in enumerate(files) for line_no, line in enumerate(text.split("\n"), 1)],
-        schemas.DELIVERY_LINES,
-    )
+
+    def build(*files):
+        lines = [(n, *line) for n, text in enumerate(files) for line in enumerate(text.split("\n"), 1)]
+        return frame_of(spark, lines, schemas.DELIVERY_LINES)
+
+    return build
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -35,14 +36,27 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path, line_end, pieces
     assert_same_rows(read_csv(spark, str(tmp_path), schemas.COUNTRY_CLASSES), rows)
 
 
-def test_columns_are_matched_by_name_in_any_order_and_case(spark, tmp_path):
+@pytest.mark.parametrize("multiline", [None, True])
+def test_columns_are_matched_by_name_in_any_order_and_case(spark, tmp_path, multiline):
     with open(tmp_path / "goods.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file).writerows([["Level_1_desc", "unit.name", "Level_1"], ['Milk, "raw"', "007", "04"]])
-    goods = read_csv(spark, str(tmp_path / "goods.csv"), schemas.GOODS_CLASSES)
+    goods = read_csv(spark, str(tmp_path / "goods.csv"), schemas.GOODS_CLASSES, multiline)
     assert goods.columns == [*schemas.GOODS_CLASSES.fieldNames(), "unit.name"]
     assert rows_of(goods) == [(4, 'Milk, "raw"', None, None, "007")]
 
 
+def test_a_column_without_a_name_passes_through(spark, tmp_path):
+    (tmp_path / "indexed.csv").write_text(",country_code,country_label\n0,NA,Land\n")
+    assert rows_of(read_csv(spark, str(tmp_path), schemas.COUNTRY_CLASSES)) == [("NA", "Land", "0")]
+
+
+def test_files_of_one_folder_must_agree_on_their_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("country_code,country_label\nNA,Land\n")
+    (tmp_path / "b.csv").write_text("country_label,country_code\nIsles,TO\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv(spark, str(tmp_path), schemas.COUNTRY_CLASSES).collect()
+
+
 def test_a_file_with_none_of_the_declared_columns_is_refused(spark, tmp_path):
     (tmp_path / "other.csv").write_text("a;b\n1;2\n")
     with pytest.raises(ValueError, match="country_code"):
@@ -87,7 +101,7 @@ def test_the_first_reason_that_applies_is_given(lines_of):
 
 
 def test_unknown_and_repeated_columns_become_extras(lines_of):
-    loaded = deliveries.load_by_header(lines_of("﻿value,mode,code,code\r\nn/a,air,01,02\r\n5,,01,\r\ntoo,short"))
+    loaded = deliveries.load_by_header(lines_of("\ufeffvalue,mode,code,code\r\nn/a,air,01,02\r\n5,,01,\r\ntoo,short"))
     assert_same_rows(
         loaded.select("line_no", "code", "value", "status", "extras"),
         [(2, "01", None, None, "mode=air;code=02"), (3, "01", 5, None, None)],
@@ -96,10 +110,12 @@ def test_unknown_and_repeated_columns_become_extras(lines_of):
 
 def test_inference_warns_of_lost_zeros(lines_of):
     inferred = deliveries.infer_schemas(lines_of("a,b,c,\n0401,0401,0.5,\n7,X,,\nnot,counted"))
-    assert_same_rows(
-        inferred.drop("file_id"),
-        [(1, "a", 2, "int", True), (2, "b", 2, "string", False), (3, "c", 1, "double", False), (4, None, 0, "string", False)],
-    )
+    assert rows_of(inferred.drop("file_id")) == [
+        (1, "a", 2, "int", True),
+        (2, "b", 2, "string", False),
+        (3, "c", 1, "double", False),
+        (4, None, 0, "string", False),
+    ]
 
 
 def test_copies_may_differ_in_order_and_header_but_not_in_frequency(spark, lines_of):

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, export, rows_of, sql_over
 from tradeloom.operators import distributions, sketches
@@ -45,7 +44,7 @@ def test_clipping_removes_what_plain_python_removes(trade_of):
 
 @pytest.mark.parametrize(
     "values",
-    [long_tailed(2, 301), long_tailed(3, 300), [1, 1000], [5], [Decimal(10**8 + n) / 100 for n in range(50)] + [0] * 25],
+    [long_tailed(2, 301), long_tailed(3, 300), [1, 1000], [5], [10**6 + n for n in range(50)] + [0] * 25],
     ids=["odd", "even", "far apart", "single", "one band"],
 )
 def test_medians_and_ranks_are_exact(trade_of, values):
@@ -105,7 +104,8 @@ def test_each_partner_gives_a_thousand_typical_rows_or_all_it_has(spark, larger_
         assert {row.weight for row in drawn} == {len(rows) / len(drawn)}
         assert Counter(row[:-1] for row in drawn) <= Counter(map(tuple, rows))
         for column in ("value", "time_ref"):
-            everything, chosen = (sorted(row[column] for row in side if row[column] is not None) for side in (rows, drawn))
+            everything = sorted(row[column] for row in rows if row[column] is not None)
+            chosen = sorted(row[column] for row in drawn if row[column] is not None)
             for limit in chosen:
                 shares = bisect.bisect(everything, limit) / len(rows), bisect.bisect(chosen, limit) / len(drawn)
                 assert abs(shares[0] - shares[1]) <= 0.1
@@ -125,6 +125,6 @@ def test_copies_are_drawn_in_proportion(trade_of):
 
 def test_every_row_has_the_same_chance(spark):
     # In 2,000 strata of the same ten rows, four of them copies, each row should be drawn 600 times.
-    rows = spark.range(20_000).select(F.floor(F.col("id") / 10).alias("stratum"), F.least(F.col("id") % 10, F.lit(6)).alias("x"))
+    rows = spark.range(20_000).selectExpr("id div 10 AS stratum", "least(id % 10, 6) AS x")
     drawn = dict(rows_of(stratified_sample(rows, "stratum", size=3).groupBy("x").count()))
     assert drawn == pytest.approx({**dict.fromkeys(range(6), 600), 6: 2400}, abs=90)

@@ -17,7 +17,8 @@ def skewed(spark):
 
 @pytest.fixture
 def labels(spark):
-    return frame_of(spark, [(0, "hot"), (1, "one"), (1, "uno"), (None, "none"), (-1, "unused")], "key long, label string")
+    rows = [(0, "hot"), (1, "one"), (1, "uno"), (None, "none"), (-1, "unused")]
+    return frame_of(spark, rows, "key long, label string")
 
 
 @pytest.fixture

@@ -69,7 +69,10 @@ def test_history_merges_unchanged_versions_within_and_across_days(feed_of):
 
 def test_merging_the_changes_gives_the_later_report(store, facts_of, feed_of):
     publish_most_sold(store, facts_of([export(202003, partner, 10) for partner in ("AU", "CN", "NA")]))
-    added = [version(1, 1, "2021-01-01", export(202003, "CN", 11, "201")), version(2, 2, "2021-01-01", export(202003, "AU", 1))]
+    added = [
+        version(1, 1, "2021-01-01", export(202003, "CN", 11, "201")),
+        version(2, 2, "2021-01-01", export(202003, "AU", 1)),
+    ]
     assert_same_rows(
         revise_most_sold(store, feed_of(*added)).drop("year"),
         [("AU", "04", "update", 10, 11), ("CN", "04", "delete", 10, None), ("CN", "2", "insert", None, 11)],
@@ -84,7 +87,8 @@ def test_merging_the_changes_gives_the_later_report(store, facts_of, feed_of):
 def test_the_latest_delivery_of_a_name_replaces_all_its_rows(spark, store, order):
     names_and_days = {1: ("a", 1), 2: ("a", 2), 3: ("a", 2), 4: ("b", 1), 5: ("b", 2), 6: ("c", 1)}
     values = {1: [1, 1], 2: [2], 3: [3, 3, "n/a"], 4: [4], 5: [], 6: [6], 99: [99]}
-    files = frame_of(spark, [(n, name, f"2020-01-0{day}") for n, (name, day) in names_and_days.items()], schemas.DELIVERIES)
+    register = [(n, name, f"2020-01-0{day}") for n, (name, day) in names_and_days.items()]
+    files = frame_of(spark, register, schemas.DELIVERIES)
     texts = {n: [HEADER, *[f"202003,Exports,0401,CN,Goods,{value},F" for value in values[n]]] for n in values}
     lines = frame_of(spark, [(n, *line) for n in texts for line in enumerate(texts[n], 1)], schemas.DELIVERY_LINES)
     for batch in order:

@@ -21,9 +21,9 @@ def test_forecasts_beat_repeating_last_year(spark, larger_dir, tmp_path):
     due = sql_over(
         larger_dir,
         f"""WITH {TRADE},
-        sums AS (SELECT country_code, year, q % 4 + 1 AS quarter, sum(value) AS s FROM valued GROUP BY ALL HAVING s > 0),
+        sums AS (SELECT country_code, year, q, sum(value) AS s FROM valued GROUP BY ALL HAVING s > 0),
         complete AS (SELECT country_code, year + 1 AS year FROM sums GROUP BY ALL HAVING count(*) = 4)
-        SELECT country_code, year, quarter, s::DOUBLE FROM sums JOIN complete USING (country_code, year)
+        SELECT country_code, year, q % 4 + 1, s::DOUBLE FROM sums JOIN complete USING (country_code, year)
         WHERE year = (SELECT max(year) FROM sums)""",
     ).fetchall()
     assert_same_rows(forecasts.drop("forecast"), due)
@@ -73,18 +73,19 @@ def test_a_history_of_rises_only_predicts_a_rise(trade_of):
 
 def test_imputed_values_lie_near_the_known_values_of_their_cells(spark, larger_dir):
     trade = load_trade(spark, larger_dir)
-    model = ValueModel.fit(trade)
+    model = ValueModel(trade)
     estimates, accuracy = model.impute(), model.accuracy().first()
     assert accuracy.n_held_out > 1000 and accuracy.model_error < 0.6 * accuracy.common_level_error
-    assert_same_rows(estimates.drop("estimate"), trade.dropna(subset=CELL).where("value IS NULL").groupBy(*CELL).count())
+    missing = trade.dropna(subset=CELL).where("value IS NULL")
+    assert_same_rows(estimates.drop("estimate"), missing.groupBy(*CELL).count())
     known = np.log(np.array(rows_of(trade.where("value > 0").join(estimates, list(CELL)), "value", "estimate"), float))
     assert np.abs(known[:, 0] - known[:, 1]).mean() < 0.6 * np.abs(known[:, 0] - known[:, 0].mean()).mean()
 
 
 def test_imputation_with_one_known_value_or_none(trade_of):
     missing = [export(202003, "CN", None), export(202003, "CN", None), export(202003, "CN", -4)]
-    assert rows_of(ValueModel.fit(trade_of(missing)).impute(), "n_missing", "estimate") == [(2, None)]
-    model = ValueModel.fit(trade_of([*missing, export(201903, "AU", 8, "9901")]), hold_out_one_in=1)
+    assert rows_of(ValueModel(trade_of(missing)).impute(), "n_missing", "estimate") == [(2, None)]
+    model = ValueModel(trade_of([*missing, export(201903, "AU", 8, "9901")]), hold_out_one_in=1)
     assert_same_rows(model.impute().select("n_missing", "estimate"), [(2, 8.0)])
 
 

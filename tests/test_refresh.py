@@ -10,7 +10,8 @@ from tests.support import assert_same_rows, export, frame_of, rows_of
 from tradeloom import cli, schemas
 from tradeloom.operators.cleaning import clean_trade
 from tradeloom.plans import refresh, staging
-from tradeloom.plans.reports import FACTS_TABLE, GOODS_TABLE, PUBLISHED_TABLES, cleaned_classifications, control_totals
+from tradeloom.plans.controls import control_totals
+from tradeloom.plans.reports import FACTS_TABLE, GOODS_TABLE, PUBLISHED_TABLES, cleaned_classifications
 from tradeloom.sources.csv import write_csv
 from tradeloom.sources.embedded import embedded_database
 from tradeloom.sources.tables import DataFolder
@@ -97,8 +98,8 @@ def test_reloading_a_year_leaves_the_other_years_files_alone(facts_of, tmp_path)
     staging.stage_by_year(facts_of([export(201903, "CN", 1), export(202003, "CN", 2), export(202002, "CN", 3)]), path)
     others = parquet_files(tmp_path) - parquet_files(tmp_path / "year=2020")
     corrected = facts_of([export(201903, "CN", 10), export(20200315, "CN", 20), export(202002, "CN", 30)])
-    assert_same_rows(staging.reload_year(corrected, path, 2020).select("year", "value"), [(2019, 1), (2020, 20), (None, 3)])
-    assert_same_rows(staging.reload_year(facts_of([]), path, 2020).select("year", "value"), [(2019, 1), (None, 3)])
+    assert rows_of(staging.reload_year(corrected, path, 2020), "year", "value") == [(2019, 1), (2020, 20), (None, 3)]
+    assert rows_of(staging.reload_year(facts_of([]), path, 2020), "year", "value") == [(2019, 1), (None, 3)]
     assert len(others) == 2 and others <= parquet_files(tmp_path)
 
 
@@ -134,7 +135,8 @@ def test_every_delivered_line_is_staged_quarantined_or_dropped_as_a_total(spark,
     inbox, staged, quarantine = (tmp_path / name for name in ("inbox", "staged", "quarantine"))
     inbox.mkdir()
     # The damaged line is made up for the test.
-    (inbox / "a.csv").write_text(f"{HEADER}\n202003,Exports,0401,TOT,Goods,9,F\n202003,Exp\n202003,Exports,0401,CN,Goods,1,F\n")
+    lines = [HEADER, "202003,Exports,0401,TOT,Goods,9,F", "202003,Exp", "202003,Exports,0401,CN,Goods,1,F"]
+    (inbox / "a.csv").write_text("\n".join(lines))
     for _ in range(2):
         cli.main(["ingest", f"--inbox={inbox}", f"--staging={staged}", f"--quarantine={quarantine}"])
     assert rows_of(spark.read.parquet(str(staged)), "line_no", "code", "value") == [(4, "04", 1)]

@@ -57,6 +57,8 @@ def test_fanout_can_turn_a_rise_into_a_fall(trade):
         (2020, 6, 400, 60, 450, 120, -50, -60, "Decrease", "Decrease"),
         (2020, 12, 600, 90, 400, 60, 200, 30, "Increase", "Increase"),
     ]
+    flipped = partners.fanout_distortion(trade).where("flips")
+    assert rows_of(flipped) == [("CN", 2020, 6, 200, "Increase", 400, "Decrease", 2.0, True)]
 
 
 @pytest.mark.parametrize("pair", [("NA", "TO"), ("TO", "TO")])
@@ -101,7 +103,8 @@ def test_lost_winners_are_explained(trade, goods):
 def test_every_winner_is_either_reported_or_explained(spark, awkward_dir):
     trade, goods, key = load_trade(spark, awkward_dir), load_goods(spark, awkward_dir), ["country_code", "year", "code"]
     reported = exports.top_export_deviation(trade, goods).select(key).distinct()
-    assert_same_rows(reported.union(exports.lost_winners(trade, goods).select(key)), exports.winning_codes(trade).select(key))
+    explained = exports.lost_winners(trade, goods).select(key)
+    assert_same_rows(reported.union(explained), exports.winning_codes(trade).select(key))
 
 
 def test_by_annual_sum_a_runner_up_replaces_undisclosed_goods(trade):
@@ -112,7 +115,8 @@ def test_by_annual_sum_a_runner_up_replaces_undisclosed_goods(trade):
 def test_the_largest_amounts_keep_their_cents(trade_of, goods):
     largest = Decimal("9999999999999999.99")
     trade = trade_of([export(period, country, largest) for period in (202003, 202006) for country in ("CN", "AU")] * 30)
-    assert rows_of(partners.partner_trend(trade, ("CN", "AU"), fanout=True), "total_a", "diff_a") == [(largest * 900, 0)]
+    trend = partners.partner_trend(trade, ("CN", "AU"), fanout=True)
+    assert rows_of(trend, "total_a", "diff_a") == [(largest * 900, 0)]
     assert set(rows_of(exports.top_export_deviation(trade, goods), "mean_value", "deviation")) == {(largest, 0)}
 
 

@@ -46,7 +46,7 @@ def test_a_missing_quarter_ends_a_streak(series_of):
 
 def test_a_pure_season_is_recovered(series_of):
     factors = series.seasonal_factors(series_of(*[50, 100, 150, 100] * 3))
-    assert_same_rows(factors.select("quarter", "n_years", "factor"), [(1, 2, 0.5), (2, 2, 1.0), (3, 2, 1.5), (4, 2, 1.0)])
+    assert rows_of(factors, "quarter", "n_years", "factor") == [(1, 2, 0.5), (2, 2, 1.0), (3, 2, 1.5), (4, 2, 1.0)]
 
 
 def test_a_small_slope_survives_a_huge_level(series_of):
@@ -61,7 +61,7 @@ def test_a_flat_series_has_no_slope_and_explains_nothing(series_of):
 
 
 def test_exactly_eighty_percent_is_enough(baskets_of):
-    trade = baskets_of({(2020, "CN", "01"): "0.70", (2020, "CN", "02"): "0.10", **{(2020, "CN", c): "0.10" for c in "34"}})
+    trade = baskets_of({(2020, "CN", "01"): "0.70", **{(2020, "CN", code): "0.10" for code in "234"}})
     assert_same_rows(baskets.export_concentration(trade), [("CN", 2020, 1, 4, 0.7, 0.52, 2)])
 
 
@@ -77,14 +77,15 @@ def test_churn_counts_a_year_without_purchases_but_not_the_future(baskets_of):
 
 def test_points_add_up_to_percentage_growth(baskets_of):
     trade = baskets_of({(2020, "CN", "01"): 30, (2020, "CN", "02"): 20, (2021, "CN", "01"): 45, (2021, "CN", "03"): 15})
-    assert_same_rows(baskets.growth_contribution(trade).select("code", "points"), [("01", 30.0), ("02", -40.0), ("03", 30.0)])
+    assert rows_of(baskets.growth_contribution(trade), "code", "points") == [("01", 30), ("02", -40), ("03", 30)]
 
 
 def test_flows_that_follow_general_growth_meet_their_expectation(baskets_of):
     before = {("CN", "01"): 10, ("CN", "02"): 20, ("AU", "01"): 30, ("AU", "02"): 40}
     growth = {"CN": 2, "AU": 1, "01": 3, "02": 1}
     cells = {(2020, *flow): value for flow, value in before.items()}
-    cells |= {(2021, partner, code): value * growth[partner] * growth[code] for (partner, code), value in before.items()}
+    for (partner, code), value in before.items():
+        cells[2021, partner, code] = value * growth[partner] * growth[code]
     matrix = rows_of(baskets.balance_export_matrix(baskets_of(cells)), "expected", "actual")
     assert [expected for expected, _ in matrix] == pytest.approx([40, 40, 60, 90])
     assert [actual for _, actual in matrix] == [40, 40, 60, 90]

@@ -21,9 +21,10 @@ def test_small_blocks_give_the_same_result_as_comparing_all_pairs(spark, sample_
 
 
 def test_ties_go_by_code_point_and_strangers_are_no_candidates(trade_of):
-    alike = [export(202003, partner, value) for value, partner in enumerate(["😀", "￮", "b", "B", "A"], 1)]
+    alike = [export(202003, partner, value) for value, partner in enumerate(["😀", "\uffee", "b", "B", "A"], 1)]
     nearest = similarity.similar_partners(trade_of([*alike, export(202003, "0", 1, "9901")]), k=4, block_size=2)
-    assert rows_of(nearest.where("country_code = 'A'"), "pos", "other_country") == [(1, "B"), (2, "b"), (3, "￮"), (4, "😀")]
+    of_first = rows_of(nearest.where("country_code = 'A'"), "pos", "other_country")
+    assert of_first == [(1, "B"), (2, "b"), (3, "\uffee"), (4, "😀")]
     assert nearest.where("'0' IN (country_code, other_country)").isEmpty()
 
 
@@ -42,11 +43,10 @@ def test_a_chain_joins_partners_that_share_nothing(trade_of):
 
 
 def test_correlation_is_null_for_a_constant_change(trade_of):
-    totals = {"UP": [f"{n / 10:.2f}" for n in range(9)], "A": [n * n for n in range(9)], "B": [-n * n for n in range(9)]}
+    totals = {"UP": [f"0.{n}" for n in range(9)], "A": [n * n for n in range(9)], "B": [-n * n for n in range(9)]}
     trade = trade_of([export(period, name, value) for name in totals for period, value in zip(QUARTERS, totals[name])])
-    assert_same_rows(
-        similarity.partner_correlation(trade), [("A", "B", 8, 0, -1.0), ("A", "UP", 8, 8, None), ("B", "UP", 8, 0, None)]
-    )
+    expected = [("A", "B", 8, 0, -1.0), ("A", "UP", 8, 8, None), ("B", "UP", 8, 0, None)]
+    assert_same_rows(similarity.partner_correlation(trade), expected)
 
 
 def test_components_of_chains_stars_and_random_graphs(spark):
@@ -63,5 +63,5 @@ def test_components_of_chains_stars_and_random_graphs(spark):
             merged = component[a] | component[b]
             component.update(dict.fromkeys(merged, merged))
         expected += [(name, node, min(nodes)) for node, nodes in component.items() if node != min(nodes)]
-    links = frame_of(spark, [(name, *link) for name in graphs for link in graphs[name]], "graph string, node int, root int")
-    assert_same_rows(component_roots(links, ["graph"]), expected)
+    rows = [(name, *link) for name in graphs for link in graphs[name]]
+    assert_same_rows(component_roots(frame_of(spark, rows, "graph string, node int, root int"), ["graph"]), expected)

@@ -92,7 +92,7 @@ def test_each_file_is_loaded_once_however_old_it_looks(spark, tmp_path, inbox, h
     # The damaged lines are made up for the test.
     files = {"new.csv": "202003,Exports,0401,CN,Goods,1.50,F\r\n\n202003,Exp\n", "old.csv": "2020,,,NA,,,\n,,,TOT,,,\n"}
     for name, body in files.items():
-        (tmp_path / "inbox" / name).write_bytes(f"﻿{HEADER}\n{body}".encode())
+        (tmp_path / "inbox" / name).write_bytes(f"\ufeff{HEADER}\n{body}".encode())
         if name == "old.csv":
             os.utime(tmp_path / "inbox" / name, (10**9, 10**9))
         crash_and_resume(job, arriving_lines(spark, inbox))
@@ -112,7 +112,8 @@ def test_revision_totals_equal_those_of_the_current_records(spark, awkward_dir,
 
 def test_a_group_loses_its_total_with_its_last_value_and_vanishes_when_empty(spark, send_versions, inbox, home):
     job = RevisionTotalsJob(spark, home)
-    send_versions(version(1, 1, "2020-01-01", export(None, "CN", 5)), version(2, 2, "2020-01-01", export(None, "AU", 7)))
+    send_versions(version(1, 1, "2020-01-01", export(None, "CN", 5)))
+    send_versions(version(2, 2, "2020-01-01", export(None, "AU", 7)))
     job.catch_up(arriving_revisions(spark, inbox))
     send_versions(version(3, 1, "2020-02-01"), version(4, 2, "2020-02-01", export(None, "CN", None)))
     job.catch_up(arriving_revisions(spark, inbox))
@@ -140,7 +141,8 @@ def test_a_spike_alerts_once_and_is_never_cancelled(spark, trade_of, send_versio
     job = DeviationAlertJob(spark, home, means)
     spike = version(1, 1, "2020-01-01", export(None, "AU", 20))
     quiet = [export(202003, "AU", "19.99"), export(202003, "TOT", 99), export(202003, "AU", 99, "0201")]
-    for batch in ([spike, spike], [spike, version(2, 1, "2020-02-01"), *[version(n, n, "2020-02-01", fact) for n, fact in enumerate(quiet, 3)]]):
+    later = [version(n, 1, "2020-02-01", fact) for n, fact in enumerate([*quiet, None], 2)]
+    for batch in ([spike, spike], [spike, *later]):
         send_versions(*batch)
         crash_and_resume(job, arriving_revisions(spark, inbox))
     assert rows_of(job.alerts.read()) == [(1, 1, "AU", "04", 20, 2, 18)]

@@ -12,7 +12,8 @@ from tradeloom.operators.exports import code_means
 from tradeloom.operators.partners import TREND_AMOUNTS
 from tradeloom.operators.presentation import format_measures
 from tradeloom.plans import refresh, staging, warehouse
-from tradeloom.plans.reports import DEVIATION_REPORT, FACTS_TABLE, GOODS_TABLE, TREND_REPORT, control_totals
+from tradeloom.plans.controls import control_totals
+from tradeloom.plans.reports import DEVIATION_REPORT, FACTS_TABLE, GOODS_TABLE, TREND_REPORT
 from tradeloom.queries.catalog import all_queries
 from tradeloom.session import build_session
 from tradeloom.sources.csv import read_lines
@@ -138,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("ingest", _ingest, inbox="folder of deliveries", staging="folder for rows", quarantine="folder for bad lines")
 
-    command = add("watch", _watch, inbox="folder in which files arrive", home="folder for the job's progress and tables")
+    command = add("watch", _watch, inbox="folder in which files arrive", home="folder for progress and tables")
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("--every", default=EVERY_MINUTE, help="time between batches (default: %(default)s)")
     command.add_argument("--once", action="store_true", help="stop when caught up")

@@ -59,9 +59,11 @@ def quarter_forecast(trade: DataFrame) -> DataFrame:
     training, test = _hold_out_latest_year(examples, features, totals)
 
     forecast = F.col("year_before").cast("double")
-    if _labels_vary(training):
+    if span := _label_span(training):
         test = LinearRegression(regParam=_RIDGE_PENALTY, weightCol="weight").fit(training).transform(test)
-        forecast = F.exp(level + F.col("prediction"))
+        # A model learned from few rows can extrapolate wildly, so no forecast moves further than any past one.
+        lowest, highest = map(F.lit, span)
+        forecast = F.exp(level + F.least(F.greatest("prediction", lowest), highest))
     return test.select(*_KEY, F.col("total").alias("actual"), forecast.alias("forecast"), "year_before")
 
 
@@ -98,7 +100,8 @@ def trend_direction(trade: DataFrame) -> DataFrame:
         }
     ).where(known("diff"))
     last_size = F.col("last_size")
-    usual_move = F.avg(F.col("size") - last_size).over(in_time_order("country_code", "quarter").rowsBetween(*_ALL_EARLIER))
+    same_quarters = in_time_order("country_code", "quarter")
+    usual_move = F.avg(F.col("size") - last_size).over(same_quarters.rowsBetween(*_ALL_EARLIER))
     examples = moves.withColumns(
         {"usual_move": F.coalesce(usual_move, F.lit(0.0)), "label": (F.col("diff") > 0).cast("double")}
     )
@@ -106,7 +109,7 @@ def trend_direction(trade: DataFrame) -> DataFrame:
     features = [*[F.asinh(signal / F.col("noise")) for signal in signals], *_quarter_flags()]
     training, test = _hold_out_latest_year(examples, features, totals)
 
-    if _labels_vary(training):
+    if _label_span(training):
         test = LogisticRegression(regParam=_RIDGE_PENALTY, tol=1e-4).fit(training).transform(test)
         p_increase = F.get(vector_to_array("probability"), 1)
     else:
@@ -142,6 +145,7 @@ def _hold_out_latest_year(
     return examples.where(~F.col("is_test")), examples.where("is_test")
 
 
-def _labels_vary(training: DataFrame) -> bool:
-    """Tell whether there is anything to learn; a very short history has nothing."""
-    return bool(training.agg(F.min("label") < F.max("label")).first()[0])
+def _label_span(training: DataFrame) -> tuple[float, float] | None:
+    """Return the smallest and largest label, or None if a very short history leaves nothing to learn."""
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    return None if lowest == highest else (lowest, highest)

@@ -1,8 +1,6 @@
 """Typical values for suppressed or missing figures."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.cleaning import known
@@ -16,67 +14,57 @@ FACTORS = (("country_code",), ("account", "product_type", "code"), ("time_ref",)
 _PRIOR_ROWS = 1.0
 
 
-@dataclass(frozen=True)
 class ValueModel:
     """A figure's value as a common level times an effect each of its partner, product and period.
 
     Effects are fitted one after the other to what the earlier ones leave unexplained, on the
-    logarithmic scale. Fitting needs only sums per cell, so the facts are read once.
+    logarithmic scale. Fitting needs only sums per cell, so it reads the facts once.
     """
 
-    cells: DataFrame
-    held_out: DataFrame
-    log_level: float | None
-    effects: tuple[Lookup, ...]
-
-    @classmethod
-    def fit(cls, trade: DataFrame, hold_out_one_in: int = 10, seed: int = 0) -> "ValueModel":
+    def __init__(self, trade: DataFrame, hold_out_one_in: int = 10, seed: int = 0):
         """Learn from the positive values, keeping some back by a hash so that copies stay on one side."""
-        is_held_out = F.pmod(F.xxhash64(F.lit(seed), *CELL, "value"), F.lit(hold_out_one_in)) == 0
-        rows = trade.where(known(*CELL)).select(
-            *CELL, "value", F.log("value").alias("log_value"), is_held_out.alias("is_held_out")
-        )
-        model = cls._fit_rows(rows)
-        if model.log_level is None:
-            # With so few values that all were kept back, estimating matters more than testing.
-            return cls._fit_rows(rows.withColumn("is_held_out", F.lit(False)))
-        return model
+        rows = trade.where(known(*CELL)).withColumn("log_value", F.log("value"))
+        by_hash = F.pmod(F.xxhash64(F.lit(seed), *CELL, "value"), F.lit(hold_out_one_in)) == 0
+        # With so few values that all are kept back, estimating matters more than testing.
+        for is_held_out in (by_hash, F.lit(False)):
+            self._cells = _summed_cells(rows, is_held_out)
+            self._log_level = self._cells.agg(F.try_divide(F.sum("log_sum"), F.sum("n_known"))).first()[0]
+            if self._log_level is not None:
+                break
+        self._held_out = rows.where(is_held_out & (F.col("value") > 0))
 
-    @classmethod
-    def _fit_rows(cls, rows: DataFrame) -> "ValueModel":
-        learned_from = F.when(~F.col("is_held_out"), F.col("log_value"))
-        cells = checkpoint(
-            rows.groupBy(*CELL).agg(
-                F.count_if(F.col("value").isNull()).alias("n_missing"),
-                F.count(learned_from).alias("n_known"),
-                F.sum(learned_from).alias("log_sum"),
-            )
-        )
-        held_out = rows.where(F.col("is_held_out") & (F.col("value") > 0))
-        log_level = cells.agg(F.try_divide(F.sum("log_sum"), F.sum("n_known"))).first()[0]
-        model = cls(cells, held_out, log_level, ())
+        self._effects: dict[tuple[str, ...], Lookup] = {}
         unexplained = F.sum(F.col("log_sum") - F.col("n_known") * F.col("log_estimate"))
+        effect = unexplained / (F.sum("n_known") + _PRIOR_ROWS)
         for factor in FACTORS:
-            effect = model._estimate(cells).groupBy(*factor).agg((unexplained / (F.sum("n_known") + _PRIOR_ROWS)).alias("effect"))
-            model = cls(cells, held_out, log_level, (*model.effects, Lookup(effect)))
-        return model
+            self._effects[factor] = Lookup(self._estimate(self._cells).groupBy(*factor).agg(effect.alias("effect")))
 
     def impute(self) -> DataFrame:
         """Give every cell that holds a null value its ``n_missing`` and an ``estimate`` for one row."""
-        incomplete = self._estimate(self.cells.where(F.col("n_missing") > 0))
+        incomplete = self._estimate(self._cells.where(F.col("n_missing") > 0))
         return incomplete.select(*CELL, "n_missing", F.exp("log_estimate").alias("estimate"))
 
     def accuracy(self) -> DataFrame:
         """Give the mean absolute logarithmic error on held-out values, beside that of the common level."""
-        return self._estimate(self.held_out).agg(
+        return self._estimate(self._held_out).agg(
             F.count("*").alias("n_held_out"),
             F.avg(F.abs(F.col("log_value") - F.col("log_estimate"))).alias("model_error"),
-            F.avg(F.abs(F.col("log_value") - F.lit(self.log_level))).alias("common_level_error"),
+            F.avg(F.abs(F.col("log_value") - F.lit(self._log_level))).alias("common_level_error"),
         )
 
     def _estimate(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("log_estimate", F.lit(self.log_level).cast("double"))
+        rows = rows.withColumn("log_estimate", F.lit(self._log_level).cast("double"))
         with_effect = F.col("log_estimate") + F.coalesce("effect", F.lit(0.0))
-        for factor, effects in zip(FACTORS, self.effects):
+        for factor, effects in self._effects.items():
             rows = effects.join(rows, factor, "left").withColumn("log_estimate", with_effect).drop("effect")
         return rows
+
+
+def _summed_cells(rows: DataFrame, is_held_out: Column) -> DataFrame:
+    learned_from = F.when(~is_held_out, F.col("log_value"))
+    cells = rows.groupBy(*CELL).agg(
+        F.count_if(F.col("value").isNull()).alias("n_missing"),
+        F.count(learned_from).alias("n_known"),
+        F.sum(learned_from).alias("log_sum"),
+    )
+    return checkpoint(cells)

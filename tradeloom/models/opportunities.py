@@ -53,7 +53,8 @@ def recommendation_accuracy(trade: DataFrame, per_partner: int = 5, neighbours:
     purchases = chapter_purchases(trade)
     is_latest = F.col("year") == F.lit(purchases.agg(F.max("year")).first()[0])
     earlier, latest = purchases.where(~is_latest), purchases.where(is_latest)
-    n_lacking = earlier.agg(F.count_distinct("country_code") * F.count_distinct("chapter") - F.count_distinct(*_PURCHASE))
+    n_possible = F.count_distinct("country_code") * F.count_distinct("chapter")
+    n_lacking = earlier.agg(n_possible - F.count_distinct(*_PURCHASE))
     n_taken_up = (
         latest.join(earlier, _PURCHASE, "left_anti")
         .join(earlier.select("country_code").distinct(), "country_code")

@@ -23,9 +23,7 @@ def partner_segments(trade: DataFrame, n_segments: int = 6, seed: int = 0) -> Da
     segment's number means the same in every year and a partner's moves can be followed.
     """
     whole = F.sum("total").over(Window.partitionBy(*PARTNER_YEAR))
-    shares = checkpoint(
-        export_baskets(trade).select(*PARTNER_YEAR, "code", ratio(F.col("total"), whole).alias("share"), whole.alias("total"))
-    )
+    shares = checkpoint(export_baskets(trade).withColumns({"share": ratio(F.col("total"), whole), "total": whole}))
     if shares.isEmpty():
         return shares.select(*PARTNER_YEAR, "total", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     profiles = checkpoint(_profiles(shares))
@@ -36,8 +34,8 @@ def partner_segments(trade: DataFrame, n_segments: int = 6, seed: int = 0) -> Da
 def _profiles(shares: DataFrame) -> DataFrame:
     """Gather each partner's year into sorted ``entries`` and the same as a sparse vector."""
     indexer = StringIndexer(inputCol="code", outputCol="index", stringOrderType="alphabetAsc").fit(shares)
-    entry = F.struct(F.col("index").cast("int").alias("index"), "share")
-    profiles = indexer.transform(shares).groupBy(*PARTNER_YEAR, "total").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    entries = F.sort_array(F.collect_list(F.struct(F.col("index").cast("int").alias("index"), "share")))
+    profiles = indexer.transform(shares).groupBy(*PARTNER_YEAR, "total").agg(entries.alias("entries"))
     # JSON is the one way to make a sparse vector without sending every row through Python.
     sparse = F.struct(
         F.lit(0).alias("type"),
@@ -45,8 +43,8 @@ def _profiles(shares: DataFrame) -> DataFrame:
         F.col("entries.index").alias("indices"),
         F.col("entries.share").alias("values"),
     )
-    holder = StructType([StructField("features", VectorUDT())])
-    return profiles.withColumn("features", F.from_json(F.to_json(F.struct(sparse.alias("features"))), holder)["features"])
+    parsed = F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType([StructField("vector", VectorUDT())]))
+    return profiles.withColumn("features", parsed["vector"])
 
 
 def _cluster(profiles: DataFrame, n_segments: int, seed: int) -> KMeansModel:

@@ -47,8 +47,9 @@ def lookup_orphans(trade: DataFrame, goods: DataFrame, countries: DataFrame, ser
     product_lookup = F.when(F.col("product_type").isin(GOODS, SERVICES), F.lower("product_type"))
     partner_use = (F.lit("countries"), F.col("country_code"), F.col("country_code"))
     product_use = (product_lookup, F.col("code"), _product_key())
+    both_uses = F.stack(F.lit(2), *partner_use, *product_use).alias("lookup_name", "code", "key")
     used = (
-        flows.select(F.stack(F.lit(2), *partner_use, *product_use).alias("lookup_name", "code", "key"), "n_rows", "total")
+        flows.select(both_uses, "n_rows", "total")
         .where(known("lookup_name"))
         .groupBy("lookup_name", "code", "key")
         .agg(F.sum("n_rows").alias("n_rows"), sum_or_zero(F.col("total")).alias("total"))

@@ -25,6 +25,7 @@ from tradeloom.schemas import FACT_COLUMNS
 from tradeloom.workspace import checkpoint
 
 HEADER_LINE = 1
+REASONS = BAD_SHAPE, BAD_PERIOD, BAD_VALUE = ("shape", "period", "value")
 
 # Fifteen hexadecimal digits fit a bigint; two such parts carry 120 bits of a line's digest.
 _DIGEST_PART_DIGITS = 15
@@ -39,9 +40,9 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     """
     fields = {name: F.get("fields", index) for index, name in enumerate(FACT_COLUMNS)}
     reason = (
-        F.when(~F.array_size("fields").eqNullSafe(len(FACT_COLUMNS)), "shape")
-        .when((fields["time_ref"] != "") & F.col("time_ref").isNull(), "period")
-        .when((fields["value"] != "") & F.col("value").isNull(), "value")
+        F.when(~F.array_size("fields").eqNullSafe(len(FACT_COLUMNS)), BAD_SHAPE)
+        .when((fields["time_ref"] != "") & F.col("time_ref").isNull(), BAD_PERIOD)
+        .when((fields["value"] != "") & F.col("value").isNull(), BAD_VALUE)
     )
     judged = _computed_once(_body_fields(lines), _typed(fields)).withColumn("reason", reason).drop("fields")
     return judged.withColumns({name: F.when(F.col("reason").isNull(), F.col(name)) for name in FACT_COLUMNS})
@@ -57,6 +58,23 @@ def rejected_lines(scanned: DataFrame) -> DataFrame:
     return scanned.where(known("reason")).drop(*FACT_COLUMNS)
 
 
+def delivery_health(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Count each delivery's lines by the reason for rejecting them, and check its header.
+
+    Without a ``standard_header`` a file is rejected or misread as a whole by :func:`scan_lines`, and
+    belongs with :func:`load_by_header` instead.
+    """
+    counts = {"n_lines": F.count("*")} | {f"n_{name}": F.count_if(F.col("reason") == name) for name in REASONS}
+    outcomes = scan_lines(lines).groupBy("file_id").agg(*[count.alias(name) for name, count in counts.items()])
+    is_standard = F.col("fields") == F.lit(list(FACT_COLUMNS))
+    return (
+        deliveries.select("file_id", "file_name")
+        .join(_header_fields(lines).select("file_id", is_standard.alias("standard_header")), "file_id", "left")
+        .join(outcomes, "file_id", "left")
+        .fillna({"standard_header": False} | dict.fromkeys(counts, 0))
+    )
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Infer the type of every column of every file from all lines as wide as its header.
 

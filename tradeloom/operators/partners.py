@@ -10,8 +10,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.money import trend_label
+from tradeloom.functions.money import ratio, trend_label
 from tradeloom.operators.cleaning import known
+from tradeloom.workspace import checkpoint
 
 # The two partners that the figures published so far compare.
 PUBLISHED_PARTNERS = ("CN", "AU")
@@ -95,6 +96,23 @@ def trend_from_totals(totals: DataFrame, partners: tuple[str, str] | None = None
     )
 
 
+def fanout_distortion(trade: DataFrame, partners: tuple[str, str] = PUBLISHED_PARTNERS) -> DataFrame:
+    """Show for each partner and reported period how the fan-out inflates the total and if it ``flips`` the label."""
+    totals = checkpoint(period_totals(trade.where(F.col("country_code").isin(*partners))))
+
+    def per_partner(fanout: bool, total: str, change: str) -> DataFrame:
+        sides = [f"{column}_{side}" for side in "ab" for column in ("partner", "total", "change")]
+        stacked = F.stack(F.lit(2), *sides).alias("country_code", total, change)
+        return trend_from_totals(totals, partners, fanout).select("year", "month", stacked)
+
+    return (
+        per_partner(False, "total", "change")
+        .join(per_partner(True, "fanout_total", "fanout_change"), ["country_code", "year", "month"])
+        .withColumn("inflation", ratio(F.col("fanout_total"), F.col("total")))
+        .withColumn("flips", F.col("change") != F.col("fanout_change"))
+    )
+
+
 def side_by_side(
     trade: DataFrame,
     partners: tuple[str, str] = PUBLISHED_PARTNERS,

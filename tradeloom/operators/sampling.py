@@ -32,6 +32,7 @@ def stratified_sample(
         .withColumn("_bucket_start", _rows_before(whole_stratum.orderBy("_bucket")))
     )
     sample_size = F.least(F.col("_population"), F.lit(size))
+    weight = F.col("_population") / sample_size
     random_start = F.pmod(F.xxhash64(stratum, F.lit(seed)), F.col("_population"))
 
     def places_from(start: Column) -> Column:
@@ -49,7 +50,7 @@ def stratified_sample(
         .groupBy(*columns, "_hash", "_bucket", "_bucket_start", "_population")
         .agg(F.count("*").alias("_rows"))
         .withColumn("_draws", places_from(F.col("_bucket_start") + _rows_before(in_bucket)).cast("int"))
-        .select(*columns, F.explode(F.array_repeat(F.col("_population") / sample_size, F.col("_draws"))).alias("weight"))
+        .select(*columns, F.explode(F.array_repeat(weight, F.col("_draws"))).alias("weight"))
     )
 
 

@@ -55,7 +55,8 @@ class Tile:
         blocks = np.empty(len(partners), dtype=np.int64)
         blocks[rows] = entries["block"].to_numpy()
         owns_pair = ~np.eye(len(partners), dtype=bool) if same_block else blocks[:, None] != blocks
-        return cls(np.array(partners.to_pylist(), dtype=object), rows, features, entries["amount"].to_numpy(), owns_pair)
+        names = np.array(partners.to_pylist(), dtype=object)
+        return cls(names, rows, features, entries["amount"].to_numpy(), owns_pair)
 
     def dense(self, first: int, width: int, absent: float) -> np.ndarray:
         """Lay out ``width`` features from the ``first`` as a matrix with one row per partner."""
@@ -185,8 +186,9 @@ def _correlations_in_tile(tile: Tile, min_quarters: int) -> Sequence[np.ndarray]
     wanted = np.triu(tile.owns_pair & (n_quarters >= max(min_quarters, 1)))
     correlations = np.full(wanted.shape, np.nan)
     for own in np.flatnonzero(wanted.any(axis=1)):
-        shared = present[own] & present[wanted[own]]
-        correlations[own, wanted[own]] = (_unit_spread(diffs[own], shared) * _unit_spread(diffs[wanted[own]], shared)).sum(1)
+        others = wanted[own]
+        shared = present[own] & present[others]
+        correlations[own, others] = (_unit_spread(diffs[own], shared) * _unit_spread(diffs[others], shared)).sum(axis=1)
     a, b = np.nonzero(wanted)
     return tile.partners[a], tile.partners[b], n_quarters[a, b], n_same[a, b], correlations[a, b].clip(-1, 1)
 

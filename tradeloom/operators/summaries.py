@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeloom.functions.codes import code_number, is_disclosed_good
 from tradeloom.functions.money import ratio, sum_or_zero
 from tradeloom.operators.cleaning import exports_and_imports, known, with_year, yearly_totals
 from tradeloom.schemas import EXPORTS, GOODS, SERVICES
@@ -31,6 +32,31 @@ def trade_balance(trade: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def two_way_trade(trade: DataFrame) -> DataFrame:
+    """Measure how much of each partner's yearly goods trade runs both ways within the same chapter.
+
+    ``two_way_share`` is the Grubel-Lloyd index: 0 if every chapter is only sold or only bought, and 1 if
+    every chapter is balanced. Only positive values count, and ``04`` and ``4`` are one chapter.
+    """
+    goods = exports_and_imports(trade).where((F.col("product_type") == GOODS) & (F.col("value") > 0))
+    total, is_export = F.col("total"), F.col("account") == EXPORTS
+    disclosed = F.when(is_disclosed_good(F.col("code")), total)
+    chapters = (
+        yearly_totals(goods, "country_code", "account", "code")
+        .groupBy("country_code", "year", code_number(F.col("code")))
+        .agg(sum_or_zero(disclosed, is_export).alias("sold"), sum_or_zero(disclosed, ~is_export).alias("bought"))
+    )
+    return (
+        chapters.groupBy("country_code", "year")
+        .agg(
+            F.sum(F.col("sold") + F.col("bought")).alias("total"),
+            F.sum(F.least("sold", "bought") * 2).alias("two_way_total"),
+        )
+        .where(total > 0)
+        .withColumn("two_way_share", ratio(F.col("two_way_total"), total))
+    )
+
+
 def partner_rank_movement(trade: DataFrame) -> DataFrame:
     """Rank all partners in each year, with their share and the places gained since the year before."""
     year = Window.partitionBy("year")

@@ -1,16 +1,13 @@
 """The six tables that a refresh publishes, and how each derives from the inputs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradeloom.operators.cleaning import clean_goods, clean_trade
 from tradeloom.operators.exports import top_export_deviation
 from tradeloom.operators.partners import partner_trend
-from tradeloom.schemas import MONEY_TOTAL
 
 # Names under which readers find the staged tables and the two reports.
 FACTS_TABLE = "cleaned_data"
@@ -33,7 +30,8 @@ class RawTables:
 
     def cleaned(self) -> dict[str, DataFrame]:
         """Return the four tables to stage, by name."""
-        return {FACTS_TABLE: clean_trade(self.facts), **cleaned_classifications(self.goods, self.countries, self.services)}
+        classifications = cleaned_classifications(self.goods, self.countries, self.services)
+        return {FACTS_TABLE: clean_trade(self.facts), **classifications}
 
 
 def cleaned_classifications(goods: DataFrame, countries: DataFrame, services: DataFrame) -> dict[str, DataFrame]:
@@ -44,22 +42,3 @@ def cleaned_classifications(goods: DataFrame, countries: DataFrame, services: Da
 def report_builders(trade: DataFrame, goods: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Return a function for each report, by name, so that both can be computed at the same time."""
     return {TREND_REPORT: lambda: partner_trend(trade), DEVIATION_REPORT: lambda: top_export_deviation(trade, goods)}
-
-
-def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Give each published table's ``n_rows`` and a ``total`` of its amounts, to compare runs by."""
-    amounts = {
-        FACTS_TABLE: F.col("value"),
-        TREND_REPORT: F.col("total_a") + F.col("total_b"),
-        DEVIATION_REPORT: F.col("deviation"),
-    }
-    no_amount = F.lit(None).cast(MONEY_TOTAL)
-    lines = [
-        table.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("n_rows"),
-            F.sum(amounts.get(name, no_amount)).alias("total"),
-        )
-        for name, table in tables.items()
-    ]
-    return reduce(DataFrame.union, lines)

@@ -67,11 +67,12 @@ def balance_export_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BALANCE_EXPORT_MATRIX_SQL = f"""
 WITH RECURSIVE {BASKETS},
+partners AS (SELECT year, country_code, sum(total)::DOUBLE AS by_partner FROM baskets GROUP BY ALL),
+codes AS (SELECT year, code, sum(total)::DOUBLE AS by_code FROM baskets GROUP BY ALL),
 scaled AS (
     SELECT 0 AS step, year, country_code, code, by_partner, by_code, total::DOUBLE AS expected
     FROM (SELECT * REPLACE (year + 1 AS year) FROM baskets)
-    JOIN (SELECT year, country_code, sum(total)::DOUBLE AS by_partner FROM baskets GROUP BY ALL) USING (year, country_code)
-    JOIN (SELECT year, code, sum(total)::DOUBLE AS by_code FROM baskets GROUP BY ALL) USING (year, code)
+    JOIN partners USING (year, country_code) JOIN codes USING (year, code)
     UNION ALL
     SELECT step + 1, year, country_code, code, by_partner, by_code,
            expected * if(step % 2 = 0, by_partner / sum(expected) OVER (PARTITION BY year, country_code),

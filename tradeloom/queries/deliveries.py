@@ -13,8 +13,8 @@ from tradeloom.workspace import new_folder
 # `split` has each line's fields as a list `f`, or null where the quotes are out of place.
 _SPLIT = r"""
 ended AS (
-    SELECT file_id, line_no,
-           regexp_replace(if(line_no = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text), '\r$', '') || ',' AS text
+    SELECT file_id, line_no, if(line_no = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text) AS unmarked,
+           regexp_replace(unmarked, '\r$', '') || ',' AS text
     FROM trade_file_lines),
 split AS (
     SELECT file_id, line_no, CASE WHEN regexp_full_match(text, '(([^,"]*|"([^"]|"")*"),)+') THEN
@@ -62,6 +62,22 @@ def ingest_clean_stage(spark: SparkSession, data_dir: str, output: str | None =
 INGEST_CLEAN_STAGE_SQL = f"WITH {SCANNED} SELECT * REPLACE (value::DOUBLE AS value) FROM staged"
 
 
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which deliveries to send back: those with an unusual header or with many rejected lines."""
+    data = DataFolder(spark, data_dir)
+    return deliveries.delivery_health(data.deliveries(), data.delivery_lines())
+
+
+DELIVERY_HEALTH_SQL = f"""
+WITH {SCANNED}
+SELECT file_id, file_name,
+       file_id IN (SELECT file_id FROM split WHERE line_no = 1 AND f = {list(FACT_COLUMNS)}) AS standard_header,
+       count(line_no) AS n_lines, count(*) FILTER (reason = 'shape') AS n_shape,
+       count(*) FILTER (reason = 'period') AS n_period, count(*) FILTER (reason = 'value') AS n_value
+FROM trade_files LEFT JOIN scanned USING (file_id) GROUP BY file_id, file_name
+"""
+
+
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types, and warn where inference would lose leading zeros."""
     return plain_numbers(deliveries.infer_schemas(DataFolder(spark, data_dir).delivery_lines()))

@@ -55,7 +55,8 @@ def category_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATEGORY_MEANS_SQL = f"""
 WITH {DEVIATIONS}
-SELECT code, goods_category, mean_value::DOUBLE AS mean_value FROM means JOIN categories ON chapter = {number_of("code")}
+SELECT code, goods_category, mean_value::DOUBLE AS mean_value
+FROM means JOIN categories ON chapter = {number_of("code")}
 """
 
 

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions import codes, money, periods
 from tradeloom.operators.presentation import plain_numbers
-from tradeloom.queries.common import CHAPTER_CODE, IS_TOTAL, PERIOD_DATE, TRADE, load_facts, load_trade, quotient_in_cents
+from tradeloom.queries.common import (
+    CHAPTER_CODE,
+    IS_TOTAL,
+    PERIOD_DATE,
+    TRADE,
+    load_facts,
+    load_trade,
+    quotient_in_cents,
+)
 from tradeloom.queries.partners import text_of
 from tradeloom.schemas import EXPORTS, IMPORTS
 
@@ -25,7 +33,8 @@ def _per_input_sql(inputs: str, results: str) -> str:
 
 def _per_balance(spark: SparkSession, data_dir: str, **results: Column) -> DataFrame:
     sides = [F.sum(F.when(F.col("account") == side, F.col("value"))).alias(side.lower()) for side in (EXPORTS, IMPORTS)]
-    return plain_numbers(load_trade(spark, data_dir).groupBy("country_code", "time_ref").agg(*sides).withColumns(results))
+    balances = load_trade(spark, data_dir).groupBy("country_code", "time_ref").agg(*sides)
+    return plain_numbers(balances.withColumns(results))
 
 
 def _per_balance_sql(results: str) -> str:
@@ -135,7 +144,8 @@ def country_code_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNTRY_CODE_KIND_SQL = _per_input_sql(
-    "country_code", f"CASE WHEN country_code IS NULL THEN 'missing' WHEN {IS_TOTAL} THEN 'total' ELSE 'partner' END AS kind"
+    "country_code",
+    f"CASE WHEN country_code IS NULL THEN 'missing' WHEN {IS_TOTAL} THEN 'total' ELSE 'partner' END AS kind",
 )
 
 
@@ -169,7 +179,8 @@ PERIOD_COVER_RATIO_SQL = _per_balance_sql(f"{quotient_in_cents('sales', 'purchas
 
 def period_exports_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format exports with thousands separators, in whole dollars and with cents."""
-    return _per_balance(spark, data_dir, dollars=F.format_number("exports", 0), with_cents=F.format_number("exports", 2))
+    dollars, with_cents = F.format_number("exports", 0), F.format_number("exports", 2)
+    return _per_balance(spark, data_dir, dollars=dollars, with_cents=with_cents)
 
 
 PERIOD_EXPORTS_TEXT_SQL = _per_balance_sql(f"{text_of('sales', 0)} AS dollars, {text_of('sales', 2)} AS with_cents")

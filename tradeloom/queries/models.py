@@ -33,7 +33,7 @@ def trend_direction_model(spark: SparkSession, data_dir: str, accuracy_path: str
 
 def impute_suppressed_values(spark: SparkSession, data_dir: str, accuracy_path: str | None = None) -> DataFrame:
     """Estimate a typical value for suppressed or missing figures from partner, product and period."""
-    model = ValueModel.fit(load_trade(spark, data_dir))
+    model = ValueModel(load_trade(spark, data_dir))
     _report_accuracy("imputation", model.accuracy(), accuracy_path)
     return plain_numbers(model.impute())
 

@@ -94,6 +94,30 @@ SELECT {TREND_AS_DOUBLES} FROM trend
 """
 
 
+def fanout_distortion(spark: SparkSession, data_dir: str, pair: tuple[str, str] = PUBLISHED_PARTNERS) -> DataFrame:
+    """Set the earlier figures beside the true ones, to find the published rises and falls that were wrong."""
+    return plain_numbers(partners.fanout_distortion(load_trade(spark, data_dir), pair))
+
+
+FANOUT_DISTORTION_SQL = f"""
+WITH {TRADE},
+periods AS (
+    SELECT country_code, time_ref, sum(value) AS s, count(*) AS n
+    FROM trade WHERE country_code IN ('CN', 'AU') GROUP BY ALL),
+paired AS (
+    SELECT own.country_code, time_ref, own.s, own.s * other.n AS f
+    FROM periods own JOIN periods other USING (time_ref) WHERE own.country_code <> other.country_code),
+steps AS (
+    SELECT *, s - lag(s) OVER partner AS true_diff, f - lag(f) OVER partner AS fanout_diff
+    FROM paired WINDOW partner AS (PARTITION BY country_code ORDER BY time_ref))
+SELECT country_code, year(time_ref) AS year, month(time_ref) AS month,
+       s::DOUBLE AS total, if(true_diff > 0, 'Increase', 'Decrease') AS change,
+       f::DOUBLE AS fanout_total, if(fanout_diff > 0, 'Increase', 'Decrease') AS fanout_change,
+       f / nullif(s, 0) AS inflation, change <> fanout_change AS flips
+FROM steps QUALIFY count(true_diff) OVER (PARTITION BY time_ref) = 2
+"""
+
+
 def format_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present the trend report for reading, its amounts as whole dollars with thousands separators."""
     report = partners.partner_trend(load_trade(spark, data_dir))

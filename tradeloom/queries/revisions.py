@@ -60,6 +60,23 @@ FROM vintages LEFT JOIN earlier USING (as_of_year, country_code, year)
 """
 
 
+def revision_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far first releases can be trusted, by how much each partner's records were revised since."""
+    return plain_numbers(revisions.revision_reliability(DataFolder(spark, data_dir).revisions()))
+
+
+REVISION_RELIABILITY_SQL = f"""
+WITH {RECORDS}, {cleaning_of("records", "cleaned")},
+firsts AS (
+    SELECT record_id, value AS released FROM trade_revisions WHERE NOT withdrawn
+    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY released_at, revision_id) = 1)
+SELECT country_code, year(time_ref) AS year, count(*) AS n_records, count(*) FILTER (value <> released) AS n_revised,
+       sum(released)::DOUBLE AS first_total, sum(value - released)::DOUBLE AS net_revision,
+       sum(abs(value - released))::DOUBLE AS gross_revision
+FROM cleaned JOIN firsts USING (record_id) WHERE time_ref IS NOT NULL AND value - released IS NOT NULL GROUP BY ALL
+"""
+
+
 def report_refresh_diff(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the most-sold-goods report, then merge in and return only what the revised records change."""
     data, store = DataFolder(spark, data_dir), TableStore(spark, output or new_folder(spark, "most-sold"))
@@ -82,7 +99,8 @@ reports AS (
 compared AS (
     SELECT country_code, year, code, max(total) FILTER (state = 'before') AS b, max(total) FILTER (state = 'after') AS a
     FROM reports GROUP BY ALL)
-SELECT country_code, year, code, CASE WHEN b IS NULL THEN 'insert' WHEN a IS NULL THEN 'delete' ELSE 'update' END AS change,
+SELECT country_code, year, code,
+       CASE WHEN b IS NULL THEN 'insert' WHEN a IS NULL THEN 'delete' ELSE 'update' END AS change,
        b::DOUBLE AS total_before, a::DOUBLE AS total_after
 FROM compared WHERE a IS DISTINCT FROM b
 """

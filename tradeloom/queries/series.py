@@ -8,7 +8,8 @@ from tradeloom.queries.common import TRADE, load_trade
 
 _ACCOUNT_SERIES = f"""{TRADE},
 series AS (
-    SELECT country_code, account, q, sum(value) AS s FROM valued WHERE account IN ('Exports', 'Imports') GROUP BY ALL)"""
+    SELECT country_code, account, q, sum(value) AS s
+    FROM valued WHERE account IN ('Exports', 'Imports') GROUP BY ALL)"""
 
 _GOODS_SERIES = f"""{TRADE},
 series AS (

@@ -165,7 +165,9 @@ FROM trade WHERE country_code IN ('CN', 'AU') GROUP BY ALL
 """
 
 
-def join_partners_on_period(spark: SparkSession, data_dir: str, pair: tuple[str, str] = PUBLISHED_PARTNERS) -> DataFrame:
+def join_partners_on_period(
+    spark: SparkSession, data_dir: str, pair: tuple[str, str] = PUBLISHED_PARTNERS
+) -> DataFrame:
     """Match two partners period by period, and count the ``n_pairs`` that matching row by row would give."""
     periods = partners.side_by_side(load_trade(spark, data_dir), pair, keys=["time_ref"])
     return plain_numbers(periods.withColumn("n_pairs", F.col("n_a").cast("decimal(19,0)") * F.col("n_b")).drop("gap"))

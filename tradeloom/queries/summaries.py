@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import summaries
 from tradeloom.operators.presentation import plain_numbers
-from tradeloom.queries.common import TRADE, load_trade
+from tradeloom.queries.common import TRADE, load_trade, number_of
 from tradeloom.sources.tables import DataFolder
 
 
@@ -27,6 +27,23 @@ FROM signed LEFT JOIN country_classes USING (country_code) GROUP BY ALL
 """
 
 
+def two_way_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell partners that exchange the same kinds of goods from those that sell one kind and buy another."""
+    return plain_numbers(summaries.two_way_trade(load_trade(spark, data_dir)))
+
+
+TWO_WAY_TRADE_SQL = f"""
+WITH {TRADE},
+chapters AS (
+    SELECT country_code, year, {number_of("code")} AS chapter, sum(value) AS gross,
+           abs(sum(if(account = 'Exports', value, -value))) AS net
+    FROM valued WHERE product_type = 'Goods' AND account IN ('Exports', 'Imports') AND value > 0 GROUP BY ALL)
+SELECT country_code, year, sum(gross)::DOUBLE AS total, sum(gross - net)::DOUBLE AS two_way_total,
+       1 - sum(net) / sum(gross) AS two_way_share
+FROM chapters WHERE chapter <> 0 GROUP BY ALL
+"""
+
+
 def partner_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all partners by trade value in each year, with their share and the places gained or lost."""
     return plain_numbers(summaries.partner_rank_movement(load_trade(spark, data_dir)))

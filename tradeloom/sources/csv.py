@@ -4,16 +4,21 @@ Text survives unchanged, including quotes, backslashes, line breaks and outer sp
 text reads as null, so the country code ``NA`` stays a country.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tradeloom.operators.joins import join_lookup
+from tradeloom.workspace import checkpoint
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool | None = None
+) -> DataFrame:
     """Read a CSV file, or a folder of files that share a header. A value of the wrong type is an error.
 
     Columns are matched to ``schema`` by name, in any order and case. Unknown columns pass through as
@@ -30,9 +35,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
     header = spark.read.csv(path, **_DIALECT).columns or schema.fieldNames()
     if not declared.keys() & {name.lower() for name in header}:
         raise ValueError(f"the header of {path} names none of {schema.fieldNames()}")
-    in_file = StructType([declared.get(name.lower(), StructField(name, StringType())) for name in header])
-    rows = spark.read.csv(path, schema=in_file, enforceSchema=False, **options)
-    return rows.to(StructType([*schema, *[field for field in in_file if field.name.lower() not in declared]]))
+    columns = [declared.get(name.lower(), StructField(name, StringType())) for name in header]
+    # Every file's header is checked against these names, and Spark has called an empty one _c<place>.
+    as_written = [StructField(re.sub(r"^_c\d+$", "", column.name), column.dataType) for column in columns]
+    rows = spark.read.csv(path, schema=StructType(as_written), enforceSchema=False, **options)
+    unknown = [column for column in columns if column.name.lower() not in declared]
+    return rows.toDF(*[column.name for column in columns]).to(StructType([*schema, *unknown]))
 
 
 def write_csv(frame: DataFrame, path: str, line_end: str = "\n") -> None:
@@ -53,7 +61,8 @@ def number_lines(located: DataFrame) -> DataFrame:
     """Give a batch of :func:`located_lines` their ``line_no``, without bringing a file's lines together.
 
     A task reads a block's lines in order, also when it is retried. Counting the lines of each block
-    therefore tells by how much its running row ids differ from the line numbers.
+    therefore tells by how much its running row ids differ from the line numbers. ``located`` is read
+    twice and must be split alike both times, as a micro-batch or a checkpointed table is.
     """
     block = ["file_path", "block"]
     lines = located.withColumn("row_id", F.monotonically_increasing_id())
@@ -66,7 +75,9 @@ def number_lines(located: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read files as ``file_path``, ``line_no`` and ``line_text``, blank and damaged lines included."""
-    return number_lines(located_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    # How Spark splits files depends on the executors alive at that moment, so one split is pinned.
+    return number_lines(checkpoint(located_lines(text)))
 
 
 def _has_line_break_in_field(spark: SparkSession, path: str) -> bool:

@@ -45,5 +45,6 @@ class BatchLog:
         """Read all rows, or only those of the batches before a given one."""
         if not Folder(self.spark, self.path).exists():
             return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(StructType([*self.schema, StructField("batch_id", LongType())])).parquet(self.path)
+        with_batch_id = StructType([*self.schema, StructField("batch_id", LongType())])
+        rows = self.spark.read.schema(with_batch_id).parquet(self.path)
         return (rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)).drop("batch_id")

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -46,3 +46,13 @@ class FileIngestJob(StreamJob):
             F.count("reason").alias("n_rejected"),
             sum_or_zero(F.col("value")).alias("total"),
         )
+
+    def delivery_summary(self, deliveries: DataFrame, file_id: Column) -> DataFrame:
+        """Give the same figures for every registered delivery, with zeros for those that brought no lines.
+
+        ``file_id`` derives a delivery's id from ``file_path``, by whatever naming rule the inbox follows.
+        """
+        measures = ["n_staged", "n_rejected", "total"]
+        sums = [F.sum(name).alias(name) for name in measures]
+        loaded = self.load_summary().groupBy(file_id.alias("file_id")).agg(*sums)
+        return deliveries.select("file_id").join(loaded, "file_id", "left").fillna(0, measures)

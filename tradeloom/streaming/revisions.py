@@ -84,7 +84,8 @@ class DeviationAlertJob(StreamJob):
         self._factor = factor
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return goods_exports(clean_trade(live(source))).select("revision_id", "record_id", "country_code", "code", "value")
+        exports = goods_exports(clean_trade(live(source)))
+        return exports.select("revision_id", "record_id", "country_code", "code", "value")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         value, mean = F.col("value"), F.col("mean_value")
