@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL, on sample tables, awkward ones and empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, plan_of
@@ -9,14 +11,31 @@ QUERIES = all_queries()
 ROW_BY_ROW_OR_ALL_PAIRS = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query(spark, request, name, folder):
-    query, data_dir = QUERIES[name], request.getfixturevalue(folder)
+def check(spark, query, data_dir, has_rows):
     result = query.run(spark, data_dir)
     plan = plan_of(result)
     assert not [operator for operator in ROW_BY_ROW_OR_ALL_PAIRS if operator in plan]
     if query.sql:
         assert_matches_sql(result, data_dir, query.sql)
     else:
-        assert result.toArrow().num_rows > 0 or folder == "empty_dir"
+        assert result.toArrow().num_rows > 0 or not has_rows
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Start all selected checks ahead of their tests. Planning takes most of their time, and that uses one core."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query]
+    cases = [(params["name"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(check, spark, QUERIES[name], folders[tables], tables != "empty")
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(checks, name, tables):
+    checks[name, tables].result()

@@ -53,7 +53,7 @@ def test_replacing_rows_rewrites_only_the_files_that_hold_them(spark, store):
     changed = located.replace_with(spark.range(99, 100))
     assert rows_of(located.rows) == [(11,), (12,)]
     assert rows_of(store.read(changed)) == [(n,) for n in [*range(11), *range(13, 40), 99]]
-    assert len(set(table.files) & set(changed.files)) == 3
+    assert len(set(store.read(table).inputFiles()) & set(store.read(changed).inputFiles())) == 3
 
 
 def test_only_superseded_and_abandoned_folders_expire(spark, store):
@@ -62,7 +62,7 @@ def test_only_superseded_and_abandoned_folders_expire(spark, store):
         store.commit(store.latest(), {"numbers": table})
     assert store.expired_folders(timedelta(hours=1)) == []
     expired = [Path(folder) for folder in store.expired_folders(timedelta(0))]
-    assert {folder.name for folder in expired} == {table.files[0].split("/")[0] for table in (superseded, abandoned)}
+    assert {folder.name for folder in expired} == {*superseded.parts, *abandoned.parts}
     assert all(folder.exists() for folder in expired)
 
 

@@ -15,9 +15,9 @@ def parse_period(period: Column, day: int = 30) -> Column:
     number = period.try_cast("bigint")
     year_month = F.when(number < 1_000_000, number).otherwise(F.substring(number.cast("string"), 1, 6).cast("bigint"))
     month = year_month % 100
-    months_with_day = [m for m in range(1, 13) if m != 2 or day <= 28]
+    has_day = month.between(1, 12) if day <= 28 else (month == 1) | month.between(3, 12)
     return F.when(
-        (number >= 100_000) & month.isin(months_with_day),
+        (number >= 100_000) & has_day,
         F.make_date((year_month / 100).cast("int"), month.cast("int"), F.lit(day)),
     )
 

@@ -78,8 +78,8 @@ def balance_export_matrix(trade: DataFrame, sweeps: int = 10) -> DataFrame:
     against the general growth of its partner and its good.
     """
     margins = {
-        "partner_target": Window.partitionBy("year", "country_code"),
-        "code_target": Window.partitionBy("year", "code"),
+        "partner_target": Window.partitionBy("country_code", "year"),
+        "code_target": Window.partitionBy("code", "year"),
     }
     cells = (
         _beside_previous_year(export_baskets(trade))

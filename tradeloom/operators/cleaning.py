@@ -61,7 +61,13 @@ def with_year(trade: DataFrame) -> DataFrame:
     return trade.withColumn("year", F.year("time_ref"))
 
 
+def totals_per(trade: DataFrame, *keys: str) -> DataFrame:
+    """Sum non-null values into ``total`` per non-null ``keys``."""
+    # A filter on the keys would be pushed below the aggregate and clean every row a second time.
+    total = F.when(known(*keys), F.sum("value"))
+    return trade.where(known("value")).groupBy(*keys).agg(total.alias("total")).where(known("total"))
+
+
 def yearly_totals(trade: DataFrame, *keys: str) -> DataFrame:
     """Sum dated, non-null values into ``total`` per ``year`` and non-null ``keys``."""
-    rows = with_year(trade.where(known("time_ref", "value", *keys)))
-    return rows.groupBy("year", *keys).agg(F.sum("value").alias("total"))
+    return totals_per(with_year(trade), "year", *keys)

@@ -4,7 +4,8 @@ Lines are processed where they lie. A file's lines are never gathered in one tas
 needed per file is aggregated before it is shuffled.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tradeloom.functions.csv_text import (
 from tradeloom.operators.cleaning import clean_trade, known
 from tradeloom.operators.joins import join_lookup
 from tradeloom.schemas import FACT_COLUMNS
-from tradeloom.workspace import checkpoint
+from tradeloom.workspace import cached, checkpoint
 
 HEADER_LINE = 1
 REASONS = BAD_SHAPE, BAD_PERIOD, BAD_VALUE = ("shape", "period", "value")
@@ -35,7 +36,7 @@ _DIGEST_PARTS = 2
 def scan_lines(lines: DataFrame) -> DataFrame:
     """Read the lines after each header by position, adding the seven fact columns and ``reason``.
 
-    ``reason`` is null for an accepted line. Otherwise it is ``shape``, ``period`` or ``value``, and
+    ``reason`` is null for an accepted line. Otherwise it is the first of ``REASONS`` that applies, and
     the fact columns are null. No line raises an error.
     """
     fields = {name: F.get("fields", index) for index, name in enumerate(FACT_COLUMNS)}
@@ -53,9 +54,12 @@ def accepted_rows(scanned: DataFrame) -> DataFrame:
     return clean_trade(scanned.where(F.col("reason").isNull()).drop("reason", "line_text"))
 
 
-def rejected_lines(scanned: DataFrame) -> DataFrame:
-    """Keep the rejected lines of :func:`scan_lines` with their origin, text and reason."""
-    return scanned.where(known("reason")).drop(*FACT_COLUMNS)
+@contextmanager
+def accepted_and_rejected(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parse lines once for two sinks: the cleaned rows, and the rejected lines with their text and reason."""
+    scanned = scan_lines(lines).withColumn("line_text", F.when(known("reason"), F.col("line_text")))
+    with cached(scanned):
+        yield accepted_rows(scanned), scanned.where(known("reason")).drop(*FACT_COLUMNS)
 
 
 def delivery_health(deliveries: DataFrame, lines: DataFrame) -> DataFrame:

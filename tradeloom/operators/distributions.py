@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.codes import is_disclosed_good
 from tradeloom.functions.money import ratio
-from tradeloom.operators.cleaning import goods_exports, known
-from tradeloom.operators.exports import PARTNER_YEAR, winning_codes
+from tradeloom.operators.cleaning import goods_exports, known, with_year
+from tradeloom.operators.exports import PARTNER_YEAR, keep_largest
 from tradeloom.operators.joins import Lookup, join_lookup
-from tradeloom.workspace import checkpoint
+from tradeloom.workspace import cached, checkpoint
 
 # A value lying exactly on a limit must not be pushed across it by floating-point noise.
 _LIMIT_SLACK = 1 + 1e-12
@@ -40,25 +40,21 @@ def clipped_means(trade: DataFrame, deviations: float = 3.0, max_passes: int = 5
     """Give each good a mean without spikes, by repeatedly removing values far from the current mean.
 
     What remains of a good is always an interval of values. A pass therefore sends two limits per
-    good to the rows and aggregates again; the rows themselves are never shuffled.
+    good to the values and aggregates again. The facts are read once and never shuffled.
     """
-    rows = export_values(trade).select("code", "value")
-    start = checkpoint(_moments(rows, ["code"]))
     reach = F.col("stddev") * (deviations * _LIMIT_SLACK)
     low, high = F.col("mean_value") - reach, F.col("mean_value") + reach
     loses_values = (F.col("stddev") > 0) & ((F.col("smallest") < low) | (F.col("largest") > high))
-    history = current = start
-    for _ in range(max_passes):
-        limits = Lookup(
-            current.where(loses_values).select(
-                "code", F.greatest(low, "smallest").alias("low"), F.least(high, "largest").alias("high")
-            )
-        )
-        if limits.is_empty:
-            break
-        remaining = limits.join(rows, ["code"]).where(F.col("value").between(F.col("low"), F.col("high")))
-        current = checkpoint(_moments(remaining, ["code"]))
-        history = history.union(current)
+    interval = [F.greatest(low, "smallest").alias("low"), F.least(high, "largest").alias("high")]
+    with cached(export_values(trade).select("code", "value")) as rows:
+        history = current = checkpoint(_moments(rows, ["code"]))
+        for _ in range(max_passes):
+            limits = Lookup(current.where(loses_values).select("code", *interval))
+            if limits.is_empty:
+                break
+            remaining = limits.join(rows, ["code"]).where(F.col("value").between(F.col("low"), F.col("high")))
+            current = checkpoint(_moments(remaining, ["code"]))
+            history = history.union(current)
     # Every pass that touches a good leaves it fewer values, so the counts order its history.
     return history.groupBy("code").agg(
         F.max("n_values").alias("n_values"),
@@ -75,13 +71,19 @@ def top_export_percentile(trade: DataFrame) -> DataFrame:
     how many rows lie below each band, and only the bands holding a median or a winner are opened.
     """
     value = F.col("value")
-    peers = export_values(trade).select("code", "value", _band(value).alias("band"))
-    winners = checkpoint(winning_codes(trade)).where(is_disclosed_good(F.col("code")))
-
-    good = Window.partitionBy("code")
-    bands = _with_rows_below(peers.groupBy("code", "band").count(), ["code"], "band", "below_band").withColumn(
-        "n_peers", F.sum("count").over(good)
+    peers = with_year(export_values(trade)).withColumn("band", _band(value))
+    # One pass gives both the histogram and the candidates for top export, which have no band.
+    overview = checkpoint(
+        peers.groupingSets([["code", "band"], [*PARTNER_YEAR, "code"]], *PARTNER_YEAR, "code", "band").agg(
+            F.count("*").alias("count"), F.max(value).alias("value")
+        )
     )
+    candidates = overview.where(known("year")).select(*PARTNER_YEAR, "code", "value")
+    winners = keep_largest(candidates, "value").where(is_disclosed_good(F.col("code")))
+    histogram = overview.where(known("band")).select("code", "band", "count")
+
+    n_peers = F.sum("count").over(Window.partitionBy("code"))
+    bands = _with_rows_below(histogram, ["code"], "band", "below_band").withColumn("n_peers", n_peers)
     winning_bands = winners.select("code", _band(value).alias("band"), F.lit(True).alias("has_winner")).distinct()
     opened = Lookup(
         bands.join(winners, "code", "left_semi")

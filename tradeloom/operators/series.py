@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.money import ratio, trend_label
 from tradeloom.functions.periods import quarter_number, quarter_of, year_of
-from tradeloom.operators.cleaning import exports_and_imports, goods_exports, known
+from tradeloom.operators.cleaning import exports_and_imports, goods_exports, known, totals_per
 
 _ACCOUNT_SERIES = ("country_code", "account")
 _GOODS_SERIES = ("country_code", "code")
@@ -16,11 +16,7 @@ _GOODS_SERIES = ("country_code", "code")
 
 def quarterly_totals(trade: DataFrame, *keys: str) -> DataFrame:
     """Sum dated, non-null values into ``total`` per non-null ``keys`` and ``quarter_no``."""
-    return (
-        trade.where(known("time_ref", "value", *keys))
-        .groupBy(*keys, quarter_number(F.col("time_ref")).alias("quarter_no"))
-        .agg(F.sum("value").alias("total"))
-    )
+    return totals_per(trade.withColumn("quarter_no", quarter_number(F.col("time_ref"))), *keys, "quarter_no")
 
 
 def in_time_order(*keys: str) -> WindowSpec:

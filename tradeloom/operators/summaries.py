@@ -93,7 +93,7 @@ def trade_subtotals(trade: DataFrame) -> DataFrame:
 def top_markets_per_good(trade: DataFrame, k: int = 5) -> DataFrame:
     """List each good's ``k`` largest export markets and import sources per year, with their shares."""
     goods = exports_and_imports(trade).where(F.col("product_type") == GOODS)
-    market = Window.partitionBy("year", "account", "code")
+    market = Window.partitionBy("code", "year", "account")
     ranked = yearly_totals(goods, "account", "code", "country_code").select(
         "year",
         "account",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom import schemas
 from tradeloom.functions.periods import period_starts_with_year
 from tradeloom.operators.cleaning import clean_trade, with_year
-from tradeloom.operators.deliveries import accepted_rows, rejected_lines, scan_lines
+from tradeloom.operators.deliveries import accepted_and_rejected
 from tradeloom.plans.reports import cleaned_classifications
 from tradeloom.sources.csv import read_csv
 from tradeloom.sources.parquet import write_parquet, write_single_file
@@ -20,12 +20,9 @@ def ingest_deliveries(lines: DataFrame, staging: str, quarantine: str) -> DataFr
 
     Rejected lines overwrite ``quarantine``, with their file, line number, text and reason.
     """
-    scanned = scan_lines(lines)
-    writes = {
-        "staged": partial(write_parquet, accepted_rows(scanned), staging),
-        "rejected": partial(write_parquet, rejected_lines(scanned), quarantine),
-    }
-    return run_together(lines.sparkSession, writes)["staged"]
+    with accepted_and_rejected(lines) as (accepted, rejected):
+        write_parquet(rejected, quarantine)
+        return write_parquet(accepted, staging)
 
 
 def stage_classifications(

@@ -31,14 +31,14 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A schema and the files, relative to the store's data folder, that hold the rows."""
+    """A schema and the ``parts`` that hold the rows: whole folders or single files under the data folder."""
 
     schema: StructType
-    files: tuple[str, ...] = ()
+    parts: tuple[str, ...] = ()
 
     def plus(self, other: "StoredTable") -> "StoredTable":
         """Append another table's rows without copying them."""
-        return StoredTable(self.schema, self.files + other.files)
+        return StoredTable(self.schema, self.parts + other.parts)
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._data = f"{self.root}/data"
         self._commits = Folder(spark, f"{self.root}/commits")
 
     def latest(self) -> Snapshot:
@@ -73,7 +74,7 @@ class TableStore:
             return Snapshot()
         manifest = json.loads(self._commits.read_text(_manifest_name(version)))
         tables = {
-            name: StoredTable(StructType.fromJson(table["schema"]), tuple(table["files"]))
+            name: StoredTable(StructType.fromJson(table["schema"]), tuple(table["parts"]))
             for name, table in manifest["tables"].items()
         }
         return Snapshot(version, manifest["position"], tables, manifest["committed_at"])
@@ -85,19 +86,19 @@ class TableStore:
             if table not in tables:
                 raise KeyError(f"no table {table!r} has been committed under {self.root}")
             table = tables[table]
-        if not table.files:
+        if not table.parts:
             return empty_table(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*[f"{self.root}/data/{name}" for name in table.files])
+        return self.spark.read.schema(table.schema).parquet(*[f"{self._data}/{name}" for name in table.parts])
 
     def write(self, frame: DataFrame) -> StoredTable:
         """Write rows to new files, which no reader sees until a commit names them."""
-        written = write_parquet(frame, f"{self.root}/data/{int(time.time())}-{uuid.uuid4().hex}")
-        return StoredTable(written.schema, tuple(sorted(_relative_name(uri) for uri in written.inputFiles())))
+        folder = f"{int(time.time())}-{uuid.uuid4().hex}"
+        return StoredTable(write_parquet(frame, f"{self._data}/{folder}").schema, (folder,))
 
     def locate(self, table: StoredTable, keys: Lookup, on: Sequence[str]) -> "LocatedRows":
         """Find the rows of ``table`` that match ``keys``, reading only its key columns to do so."""
         holding: set[str] = set()
-        if table.files and not keys.is_empty:
+        if table.parts and not keys.is_empty:
             origins = self.read(table).select(*on, F.col("_metadata.file_path").alias("file"))
             paths = keys.join(origins, on, "left_semi").select("file").distinct().collect()
             holding = {_relative_name(row.file) for row in paths}
@@ -106,7 +107,7 @@ class TableStore:
             store=self,
             rows=keys.join(touched, on, "left_semi").select(touched.columns),
             bystanders=keys.join(touched, on, "left_anti").select(touched.columns),
-            untouched=StoredTable(table.schema, tuple(name for name in table.files if name not in holding)),
+            untouched=self._without(table, holding),
         )
 
     def commit(self, base: Snapshot, tables: Mapping[str, StoredTable], position: int | None = None) -> Snapshot:
@@ -123,7 +124,7 @@ class TableStore:
                 "position": snapshot.position,
                 "committed_at": snapshot.committed_at,
                 "tables": {
-                    name: {"schema": table.schema.jsonValue(), "files": table.files}
+                    name: {"schema": table.schema.jsonValue(), "parts": table.parts}
                     for name, table in snapshot.tables.items()
                 },
             }
@@ -144,12 +145,21 @@ class TableStore:
         in_use: set[str] = set()
         for version in range(self._latest_version(), 0, -1):
             snapshot = self.snapshot(version)
-            in_use.update(name.split("/")[0] for table in snapshot.tables.values() for name in table.files)
+            in_use.update(_folder_of(part) for table in snapshot.tables.values() for part in table.parts)
             if snapshot.committed_at <= horizon:
                 break
-        unused = set(Folder(self.spark, f"{self.root}/data").names()) - in_use
+        unused = set(Folder(self.spark, self._data).names()) - in_use
         begun = {name: name.partition("-")[0] for name in unused}
-        return sorted(f"{self.root}/data/{name}" for name, at in begun.items() if at.isdigit() and int(at) <= horizon)
+        return sorted(f"{self._data}/{name}" for name, at in begun.items() if at.isdigit() and int(at) <= horizon)
+
+    def _without(self, table: StoredTable, files: set[str]) -> StoredTable:
+        """Take files out of a table. Only a folder that loses some has its other files named one by one."""
+        parts = set(table.parts)
+        for folder in parts & {_folder_of(file) for file in files}:
+            names = Folder(self.spark, f"{self._data}/{folder}").names()
+            parts.remove(folder)
+            parts.update(f"{folder}/{name}" for name in names if name.endswith(".parquet"))
+        return StoredTable(table.schema, tuple(sorted(parts - files)))
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so doubling and halving a stride finds the last without listing them."""
@@ -180,5 +190,9 @@ def _manifest_name(commit: int | str) -> str:
     return f"{commit}/manifest.json"
 
 
+def _folder_of(part: str) -> str:
+    return part.partition("/")[0]
+
+
 def _relative_name(uri: str) -> str:
     return "/".join(unquote(uri).split("/")[-2:])

@@ -1,18 +1,15 @@
 """Continuous loading of CSV deliveries."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tradeloom import schemas
 from tradeloom.functions.money import sum_or_zero
-from tradeloom.operators.deliveries import accepted_rows, rejected_lines, scan_lines
+from tradeloom.operators.deliveries import accepted_and_rejected
 from tradeloom.sources.csv import number_lines
 from tradeloom.sources.parquet import BatchLog
 from tradeloom.streaming.job import StreamJob
-from tradeloom.workspace import run_together
 
 _ORIGIN = [StructField("file_path", StringType()), StructField("line_no", LongType())]
 STAGED_ROWS = StructType([*_ORIGIN, *schemas.CLEANED_FACTS])
@@ -31,12 +28,9 @@ class FileIngestJob(StreamJob):
         self.quarantine = BatchLog(spark, f"{self.home}/quarantine", REJECTED_LINES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        scanned = scan_lines(number_lines(batch))
-        writes = {
-            "staged": partial(self.staged.write, accepted_rows(scanned), batch_id),
-            "rejected": partial(self.quarantine.write, rejected_lines(scanned), batch_id),
-        }
-        run_together(self.spark, writes)
+        with accepted_and_rejected(number_lines(batch)) as (accepted, rejected):
+            self.quarantine.write(rejected, batch_id)
+            self.staged.write(accepted, batch_id)
 
     def load_summary(self) -> DataFrame:
         """Give each file's ``n_staged`` and ``n_rejected`` rows and the ``total`` that it staged."""

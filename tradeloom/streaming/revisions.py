@@ -107,9 +107,11 @@ def _ledger_entries(versions: DataFrame, sign: int) -> DataFrame:
 def _log_first_sightings(log: BatchLog, versions: DataFrame, batch_id: int) -> DataFrame:
     """Append the versions that no earlier batch has logged, once each, and return them.
 
-    The batch's ids are looked up in the log and not the other way about, so the log is never shuffled
-    for a batch of ordinary size.
+    The batch's ids are sent to the log, so the log is not shuffled. Their range lets Parquet skip the
+    parts of the log that are older than anything in the batch.
     """
     arrivals = Lookup(versions.distinct())
-    repeats = arrivals.join(log.read(before_batch=batch_id).select("revision_id"), ["revision_id"], "left_semi")
+    lowest, highest = arrivals.frame.agg(F.min("revision_id"), F.max("revision_id")).first()
+    logged = log.read(before_batch=batch_id).select("revision_id").where(F.col("revision_id").between(lowest, highest))
+    repeats = arrivals.join(logged, ["revision_id"], "left_semi")
     return log.write(arrivals.frame.join(repeats, "revision_id", "left_anti"), batch_id)
