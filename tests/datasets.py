@@ -111,6 +111,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     facts = [fact() for _ in range(1500)]
     facts += [export(period, "FLAT", 3) for period in QUARTERS] + [export(202003, "VOID", None, code="5501")]
+    # Every odd code is once a partner's largest export, ahead of an ordinary one.
+    for n, code in enumerate(_ODD_CODES):
+        facts += [export(202003, f"W{n}", 9, code), export(202006, f"W{n}", 8)]
     revisions = [
         version(revision_id, draw.randrange(40), moment(), mostly(facts[:2] * 8 + facts[:12], [None]), moment())
         for revision_id in range(400)

@@ -71,6 +71,16 @@ def test_a_history_of_rises_only_predicts_a_rise(trade_of):
     assert rows_of(forecasting.trend_direction(trade)) == [("CN", 2018, 1, "Increase", 0.8, "Increase")]
 
 
+def test_wild_swings_give_finite_predictions(trade_of):
+    swings = {"CN": ["0.01", "9999999999999999.99", 5], "AU": ["-9999999999999999.99", 0, 7]}
+    rows = [export(period, name, swings[name][n % 3]) for name in swings for n, period in enumerate(QUARTERS)]
+    trade = trade_of(rows)
+    forecasts = [row.forecast for row in forecasting.quarter_forecast(trade).collect()]
+    assert len(forecasts) == 4 and all(0 < forecast < math.inf for forecast in forecasts)
+    chances = [row.p_increase for row in forecasting.trend_direction(trade).collect()]
+    assert len(chances) == 8 and all(0 <= chance <= 1 for chance in chances)
+
+
 def test_imputed_values_lie_near_the_known_values_of_their_cells(spark, larger_dir):
     trade = load_trade(spark, larger_dir)
     model = ValueModel(trade)

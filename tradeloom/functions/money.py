@@ -28,6 +28,12 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def signed_log(amount: Column) -> Column:
+    """Compress long-tailed amounts like a logarithm, keeping their order also at zero and below."""
+    number = amount.cast("double")
+    return F.signum(number) * F.log1p(F.abs(number))
+
+
 def sum_or_zero(amount: Column, where: Column | None = None) -> Column:
     """Aggregate the amounts that meet ``where``, giving zero instead of null if there are none."""
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.money import trend_label
+from tradeloom.functions.money import signed_log, trend_label
 from tradeloom.operators.cleaning import known
 from tradeloom.operators.series import in_time_order, quarterly_totals, quarters_earlier, year_and_quarter
 from tradeloom.schemas import INCREASE
@@ -87,7 +87,7 @@ def trend_direction(trade: DataFrame) -> DataFrame:
     and how the partner usually moves at this time of year, all in units of the series' own noise.
     """
     totals = quarterly_totals(trade, "country_code")
-    totals = checkpoint(totals.select("*", *year_and_quarter(), F.asinh("total").alias("size")))
+    totals = checkpoint(totals.select("*", *year_and_quarter(), signed_log(F.col("total")).alias("size")))
     series = in_time_order("country_code")
     moves = totals.withColumns(
         {
@@ -106,7 +106,7 @@ def trend_direction(trade: DataFrame) -> DataFrame:
         {"usual_move": F.coalesce(usual_move, F.lit(0.0)), "label": (F.col("diff") > 0).cast("double")}
     )
     signals = [F.col("usual_move"), *[F.col(name) - last_size for name in ("level", "recent_level", "overall_level")]]
-    features = [*[F.asinh(signal / F.col("noise")) for signal in signals], *_quarter_flags()]
+    features = [*[signed_log(signal / F.col("noise")) for signal in signals], *_quarter_flags()]
     training, test = _hold_out_latest_year(examples, features, totals)
 
     if _label_span(training):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.codes import is_disclosed_good
-from tradeloom.functions.money import ratio
+from tradeloom.functions.money import ratio, signed_log
 from tradeloom.operators.cleaning import goods_exports, known, with_year
 from tradeloom.operators.exports import PARTNER_YEAR, keep_largest
 from tradeloom.operators.joins import Lookup, join_lookup
@@ -71,7 +71,8 @@ def top_export_percentile(trade: DataFrame) -> DataFrame:
     how many rows lie below each band, and only the bands holding a median or a winner are opened.
     """
     value = F.col("value")
-    peers = with_year(export_values(trade)).withColumn("band", _band(value))
+    # Rows without a code stay in for now: when one of them wins, no runner-up takes its place.
+    peers = with_year(goods_exports(trade).where(known("value"))).withColumn("band", _band(value))
     # One pass gives both the histogram and the candidates for top export, which have no band.
     overview = checkpoint(
         peers.groupingSets([["code", "band"], [*PARTNER_YEAR, "code"]], *PARTNER_YEAR, "code", "band").agg(
@@ -124,8 +125,7 @@ def _moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _band(value: Column) -> Column:
     """Map values to whole numbers that never decrease as the value grows."""
-    amount = value.cast("double")
-    return F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BAND_DENSITY)
+    return F.floor(signed_log(value) * _BAND_DENSITY)
 
 
 def _with_rows_below(counts: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
