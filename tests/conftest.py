@@ -17,9 +17,11 @@ from tradeloom.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    scratch = tmp_path_factory.mktemp("spark")
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": str(scratch / "shared")}
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

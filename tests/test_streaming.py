@@ -63,12 +63,15 @@ def test_totals_and_trend_follow_late_rows_and_new_leaders(spark, facts_of, trad
         assert rows_of(job.report()) == [(*row, *leaders) for row in rows_of(partners.partner_trend(trade_of(arrived)))]
 
 
-def test_running_at_an_interval_and_restarting_without_input(spark, facts_of, trade_of, inbox, home):
+def test_running_at_an_interval_and_restarting_without_input(spark, configure, facts_of, trade_of, inbox, home):
+    configure("spark.sql.shuffle.partitions", 500)
     facts_of(EXAMPLE_FACTS).repartition(3).write.parquet(inbox, mode="append")
     job = PartnerTotalsJob(spark, home)
     running = job.start(arriving_facts(spark, inbox, files_per_batch=1), every="100 milliseconds")
     running.processAllAvailable()
     running.stop()
+    assert running.lastProgress.stateOperators[0].numShufflePartitions == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
     job.catch_up(arriving_facts(spark, inbox))
     assert job.store.latest().version == 3
     assert_same_rows(job.totals(), partners.period_totals(trade_of(EXAMPLE_FACTS)))

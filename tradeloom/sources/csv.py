@@ -84,4 +84,4 @@ def _has_line_break_in_field(spark: SparkSession, path: str) -> bool:
     """A line break inside a quoted field leaves a line with an odd number of quotes."""
     line = F.col("value")
     n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return not spark.read.text(path).where(line.contains('"') & (n_quotes % 2 == 1)).isEmpty()
+    return spark.read.text(path).where(line.contains('"') & (n_quotes % 2 == 1)).count() > 0

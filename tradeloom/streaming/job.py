@@ -2,11 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeloom.sources.store import Snapshot, StoredTable, TableStore
+from tradeloom.workspace import session_settings
 
 EVERY_MINUTE = "1 minute"
 
@@ -17,7 +19,8 @@ class StreamJob(ABC):
     A new instance with the same ``home`` carries on where the last one stopped.
     """
 
-    output_mode = "append"
+    output_mode: ClassVar[str] = "append"
+    settings: ClassVar[Mapping[str, str | int]] = {}
 
     def __init__(self, spark: SparkSession, home: str):
         self.spark = spark
@@ -27,14 +30,16 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, every: str | None = EVERY_MINUTE) -> StreamingQuery:
         """Process new input at an interval until stopped or, with ``every=None``, until caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
+        writer = (
             self.prepare(source)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.home}/progress")
             .trigger(**trigger)
             .foreachBatch(self.process)
-            .start()
         )
+        # A stream takes its own copy of the session's settings when it starts.
+        with session_settings(self.spark, self.settings):
+            return writer.start()
 
     def catch_up(self, source: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

@@ -20,6 +20,8 @@ class PartnerTotalsJob(StreamJob):
     """Keeps each partner's row counts and total per period."""
 
     output_mode = "complete"
+    # Every partition commits a state store of its own in every batch, and a few hold all partners and periods.
+    settings = {"spark.sql.shuffle.partitions": 8}
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return period_totals(clean_trade(source))

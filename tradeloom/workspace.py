@@ -1,7 +1,8 @@
-"""Intermediate results that outlive any executor, kept under ``spark.checkpoint.dir``."""
+"""Helpers for running work: intermediate results that survive a lost executor, and concurrent actions."""
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside the application's own JVM."""
@@ -55,6 +58,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change Spark SQL settings for a moment. Threads take turns, so that each restores the true original."""
+    with _SETTINGS_LOCK:
+        originals = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in originals.items():
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions at once, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
