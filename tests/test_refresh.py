@@ -109,6 +109,8 @@ def input_options(inputs: refresh.CsvInputs) -> list[str]:
 
 def test_refreshing_printing_and_watching_from_the_command_line(spark, facts_of, inputs, tmp_path, capsys):
     output, inbox, home = (str(tmp_path / name) for name in ("output", "inbox", "home"))
+    with pytest.raises(SystemExit, match="complete refresh"):
+        cli.main(["reports", "--refreshed", output])
     cli.main(["refresh", *input_options(inputs), "--output", output, "--isolated"])
     cli.main(["reports", "--refreshed", output])
     printed = capsys.readouterr().out.replace(" ", "")

@@ -75,9 +75,11 @@ def test_a_repeated_batch_replaces_itself_in_a_log(spark, tmp_path):
     assert rows_of(log.read(before_batch=1)) == [(0,)]
 
 
-def test_new_folders_lie_in_the_folder_that_the_session_names(spark):
-    assert workspace.new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir") + "/trial-")
-    assert workspace.new_folder(spark, "trial") != workspace.new_folder(spark, "trial")
+def test_new_folders_lie_in_the_folder_that_the_cluster_names():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs:/shared/application")
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/shared/"}, sparkContext=context)
+    assert workspace.new_folder(configured, "trial").startswith("hdfs:/shared/trial-")
+    assert workspace.new_folder(configured, "trial") != workspace.new_folder(configured, "trial")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -13,7 +13,7 @@ from tradeloom.operators.partners import TREND_AMOUNTS
 from tradeloom.operators.presentation import format_measures
 from tradeloom.plans import refresh, staging, warehouse
 from tradeloom.plans.controls import control_totals
-from tradeloom.plans.reports import DEVIATION_REPORT, FACTS_TABLE, GOODS_TABLE, TREND_REPORT
+from tradeloom.plans.reports import DEVIATION_REPORT, FACTS_TABLE, GOODS_TABLE, PUBLISHED_TABLES, TREND_REPORT
 from tradeloom.queries.catalog import all_queries
 from tradeloom.session import build_session
 from tradeloom.sources.csv import read_lines
@@ -64,7 +64,7 @@ def _database(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the two reports of a refresh for reading."""
-    tables = refresh.published_tables(spark, options.refreshed)
+    tables = _refreshed_tables(spark, options)
     format_measures(tables[TREND_REPORT], TREND_AMOUNTS).orderBy("year", "month").show(options.rows, truncate=False)
     shown = ["year", "country_code", "value", "mean_value", "goods_category", "deviation"]
     tables[DEVIATION_REPORT].select(shown).orderBy(shown).show(options.rows, truncate=40)
@@ -79,16 +79,10 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep tables current from the files that arrive in a folder."""
     job_class, open_inbox = STREAM_JOBS[options.job]
-
-    def refreshed(name: str) -> DataFrame:
-        if options.refreshed is None:
-            raise SystemExit(f"the {options.job} job needs --refreshed")
-        return refresh.published_tables(spark, options.refreshed)[name]
-
     if job_class is TopExportJob:
-        job = TopExportJob(spark, options.home, refreshed(GOODS_TABLE))
+        job = TopExportJob(spark, options.home, _refreshed_tables(spark, options)[GOODS_TABLE])
     elif job_class is DeviationAlertJob:
-        job = DeviationAlertJob(spark, options.home, code_means(refreshed(FACTS_TABLE)))
+        job = DeviationAlertJob(spark, options.home, code_means(_refreshed_tables(spark, options)[FACTS_TABLE]))
     else:
         job = job_class(spark, options.home)
     source = open_inbox(spark, options.inbox, options.files_per_batch)
@@ -111,6 +105,13 @@ def _csv_inputs(options: argparse.Namespace) -> refresh.CsvInputs:
     return refresh.CsvInputs(options.facts, options.goods, options.countries, options.services)
 
 
+def _refreshed_tables(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
+    tables = refresh.published_tables(spark, options.refreshed) if options.refreshed else {}
+    if len(tables) < len(PUBLISHED_TABLES):
+        raise SystemExit("--refreshed has to name the output folder of a complete refresh")
+    return tables
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tradeloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

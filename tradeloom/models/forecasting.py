@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.money import signed_log, trend_label
-from tradeloom.operators.cleaning import known
+from tradeloom.operators.selections import known
 from tradeloom.operators.series import in_time_order, quarterly_totals, quarters_earlier, year_and_quarter
 from tradeloom.schemas import INCREASE
 from tradeloom.workspace import checkpoint

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.cleaning import known
 from tradeloom.operators.joins import Lookup
+from tradeloom.operators.selections import known
 from tradeloom.workspace import checkpoint
 
 CELL = ("time_ref", "country_code", "account", "product_type", "code")

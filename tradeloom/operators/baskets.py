@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.money import ratio
-from tradeloom.operators.cleaning import goods_exports, known, yearly_totals
 from tradeloom.operators.exports import PARTNER_YEAR, annual_export_sums
+from tradeloom.operators.ordering import sum_before
+from tradeloom.operators.selections import goods_exports, known, yearly_totals
 from tradeloom.workspace import checkpoint
 
 
@@ -24,10 +25,8 @@ def export_concentration(trade: DataFrame) -> DataFrame:
     ``concentration`` is the Herfindahl index, and ``n_codes_80`` the fewest codes that reach 80%.
     """
     basket = Window.partitionBy(*PARTNER_YEAR)
-    largest_first = basket.orderBy(F.desc("total"), "code").rowsBetween(Window.unboundedPreceding, 0)
-    cells = export_baskets(trade).withColumns(
-        {"whole": F.sum("total").over(basket), "ahead": F.sum("total").over(largest_first) - F.col("total")}
-    )
+    ahead = sum_before("total", basket.orderBy(F.desc("total"), "code"))
+    cells = export_baskets(trade).withColumns({"whole": F.sum("total").over(basket), "ahead": ahead})
     share = ratio(F.col("total"), F.col("whole"))
     return cells.groupBy(*PARTNER_YEAR).agg(
         F.sum("total").alias("total"),

@@ -5,15 +5,9 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.codes import code_number
 from tradeloom.functions.money import ratio, sum_or_zero
-from tradeloom.operators.cleaning import (
-    date_periods,
-    exclude_totals,
-    exports_and_imports,
-    goods_exports,
-    known,
-    yearly_totals,
-)
+from tradeloom.operators.cleaning import date_periods, exclude_totals
 from tradeloom.operators.joins import join_lookup
+from tradeloom.operators.selections import exports_and_imports, goods_exports, known, yearly_totals
 from tradeloom.schemas import GOODS, SERVICES
 
 

@@ -1,15 +1,14 @@
-"""Cleaning of the raw trade figures, and the selections that reports start from.
+"""Cleaning of the raw trade figures.
 
 Nothing here shuffles: each row's result depends on that row alone, and the predicates on stored
 columns reach the scan.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.codes import is_total_label, rollup_goods_code
 from tradeloom.functions.periods import parse_period
-from tradeloom.schemas import EXPORTS, GOODS, IMPORTS
 
 GOODS_COLUMN_NAMES = {"level_1": "code", "level_1_desc": "goods_category"}
 
@@ -36,38 +35,3 @@ def clean_trade(facts: DataFrame) -> DataFrame:
 def clean_goods(goods_classes: DataFrame) -> DataFrame:
     """Name the classification's chapter ``code`` and its label ``goods_category``."""
     return goods_classes.withColumnsRenamed(GOODS_COLUMN_NAMES)
-
-
-def known(*columns: str) -> Column:
-    """Match rows in which none of the columns is null. Unlike ``dropna``, this reaches the scan."""
-    condition = F.col(columns[0]).isNotNull()
-    for name in columns[1:]:
-        condition = condition & F.col(name).isNotNull()
-    return condition
-
-
-def goods_exports(trade: DataFrame) -> DataFrame:
-    """Keep the exports of goods."""
-    return trade.where((F.col("account") == EXPORTS) & (F.col("product_type") == GOODS))
-
-
-def exports_and_imports(trade: DataFrame) -> DataFrame:
-    """Keep the two regular accounts, leaving out re-exports and misspellings."""
-    return trade.where(F.col("account").isin(EXPORTS, IMPORTS))
-
-
-def with_year(trade: DataFrame) -> DataFrame:
-    """Add the calendar ``year`` of each row, null for undated rows."""
-    return trade.withColumn("year", F.year("time_ref"))
-
-
-def totals_per(trade: DataFrame, *keys: str) -> DataFrame:
-    """Sum non-null values into ``total`` per non-null ``keys``."""
-    # A filter on the keys would be pushed below the aggregate and clean every row a second time.
-    total = F.when(known(*keys), F.sum("value"))
-    return trade.where(known("value")).groupBy(*keys).agg(total.alias("total")).where(known("total"))
-
-
-def yearly_totals(trade: DataFrame, *keys: str) -> DataFrame:
-    """Sum dated, non-null values into ``total`` per ``year`` and non-null ``keys``."""
-    return totals_per(with_year(trade), "year", *keys)

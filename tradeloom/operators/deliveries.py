@@ -20,8 +20,9 @@ from tradeloom.functions.csv_text import (
     without_byte_order_mark,
     without_carriage_return,
 )
-from tradeloom.operators.cleaning import clean_trade, known
+from tradeloom.operators.cleaning import clean_trade
 from tradeloom.operators.joins import join_lookup
+from tradeloom.operators.selections import known
 from tradeloom.schemas import FACT_COLUMNS
 from tradeloom.workspace import cached, checkpoint
 

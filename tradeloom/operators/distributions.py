@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.codes import is_disclosed_good
 from tradeloom.functions.money import ratio, signed_log
-from tradeloom.operators.cleaning import goods_exports, known, with_year
 from tradeloom.operators.exports import PARTNER_YEAR, keep_largest
 from tradeloom.operators.joins import Lookup, join_lookup
+from tradeloom.operators.ordering import sum_before
+from tradeloom.operators.selections import goods_exports, known, with_year
 from tradeloom.workspace import cached, checkpoint
 
 # A value lying exactly on a limit must not be pushed across it by floating-point noise.
@@ -82,23 +83,7 @@ def top_export_percentile(trade: DataFrame) -> DataFrame:
     candidates = overview.where(known("year")).select(*PARTNER_YEAR, "code", "value")
     winners = keep_largest(candidates, "value").where(is_disclosed_good(F.col("code")))
     histogram = overview.where(known("band")).select("code", "band", "count")
-
-    n_peers = F.sum("count").over(Window.partitionBy("code"))
-    bands = _with_rows_below(histogram, ["code"], "band", "below_band").withColumn("n_peers", n_peers)
-    winning_bands = winners.select("code", _band(value).alias("band"), F.lit(True).alias("has_winner")).distinct()
-    opened = Lookup(
-        bands.join(winners, "code", "left_semi")
-        .join(winning_bands, ["code", "band"], "left")
-        .where(F.col("has_winner") | _holds_median(F.col("below_band")))
-        .select("code", "band", "below_band", "n_peers")
-    )
-
-    frequencies = opened.join(peers, ["code", "band"]).groupBy("code", "band", "below_band", "n_peers", "value").count()
-    ranked = checkpoint(
-        _with_rows_below(frequencies, ["code", "band"], "value", "below_in_band").select(
-            "code", "value", "count", "n_peers", (F.col("below_band") + F.col("below_in_band")).alias("below")
-        )
-    )
+    ranked = checkpoint(_ranks_within(_bands_to_open(histogram, winners), peers))
     medians = (
         ranked.where(_holds_median(F.col("below")))
         .groupBy("code")
@@ -112,6 +97,26 @@ def top_export_percentile(trade: DataFrame) -> DataFrame:
     )
 
 
+def _bands_to_open(histogram: DataFrame, winners: DataFrame) -> DataFrame:
+    """Pick the bands that hold a winner or its good's median, each with the number of rows below it."""
+    good = Window.partitionBy("code")
+    winning_bands = winners.select("code", _band(F.col("value")).alias("band"), F.lit(True).alias("has_winner"))
+    return (
+        histogram.join(winning_bands.distinct(), ["code", "band"], "left")
+        .withColumn("below_band", sum_before("count", good.orderBy("band")))
+        .withColumns({"n_peers": F.sum("count").over(good), "good_has_winner": F.max("has_winner").over(good)})
+        .where(F.col("has_winner") | (F.col("good_has_winner") & _holds_median(F.col("below_band"))))
+        .select("code", "band", "below_band", "n_peers")
+    )
+
+
+def _ranks_within(bands: DataFrame, peers: DataFrame) -> DataFrame:
+    """Give each distinct value in the bands its ``count`` and the number of its good's rows ``below`` it."""
+    frequencies = join_lookup(peers, bands, ["code", "band"]).groupBy(*bands.columns, "value").count()
+    below = F.col("below_band") + sum_before("count", Window.partitionBy("code", "band").orderBy("value"))
+    return frequencies.select("code", "value", "count", "n_peers", below.alias("below"))
+
+
 def _moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     value = F.col("value").cast("double")
     return rows.groupBy(*keys).agg(
@@ -128,11 +133,6 @@ def _band(value: Column) -> Column:
     return F.floor(signed_log(value) * _BAND_DENSITY)
 
 
-def _with_rows_below(counts: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
-    up_to_here = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return counts.withColumn(name, F.sum("count").over(up_to_here) - F.col("count"))
-
-
 def _holds_median(below: Column) -> Column:
     """Tell whether the ``count`` rows that follow ``below`` others include a middle one."""
     return (below * 2 <= F.col("n_peers")) & ((below + F.col("count")) * 2 >= F.col("n_peers"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.codes import code_number, is_disclosed_good
 from tradeloom.functions.money import mean_to_cents, rounded_quotient
-from tradeloom.operators.cleaning import exports_and_imports, goods_exports, known, with_year, yearly_totals
 from tradeloom.operators.joins import join_lookup
+from tradeloom.operators.selections import exports_and_imports, goods_exports, known, with_year, yearly_totals
 from tradeloom.schemas import MONEY_TOTAL, SERVICES
 from tradeloom.workspace import checkpoint
 

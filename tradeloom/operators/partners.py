@@ -4,14 +4,15 @@ Every operator sums the facts first. Windows then run over one row per period, w
 bounds however many facts a partner has.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.money import ratio, trend_label
-from tradeloom.operators.cleaning import known
+from tradeloom.operators.ordering import first_rows, with_previous
+from tradeloom.operators.selections import known
 from tradeloom.workspace import checkpoint
 
 # The two partners that the figures published so far compare.
@@ -21,11 +22,6 @@ TREND_AMOUNTS = ("total_a", "total_b", "prev_a", "prev_b", "diff_a", "diff_b")
 TREND_COLUMNS = ("year", "month", *TREND_AMOUNTS, "change_a", "change_b")
 
 
-def first_rows(frame: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
-    """Return the first ``k`` rows in ``order`` with their ``pos``. Each task hands on only ``k`` rows."""
-    return frame.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("pos"), "*")
-
-
 def top_partners(trade: DataFrame, k: int = 2, by: Literal["total", "n_rows"] = "total") -> DataFrame:
     """Rank partners by their total value or their number of transactions; ties go by country code."""
     measure = {"total": F.sum("value"), "n_rows": F.count("*")}[by]
@@ -39,14 +35,6 @@ def period_totals(trade: DataFrame) -> DataFrame:
     )
 
 
-def with_previous(
-    frame: DataFrame, previous: Mapping[str, str], order: Sequence[str], partition: Sequence[str], offset: int = 1
-) -> DataFrame:
-    """Add the values from ``offset`` rows earlier; ``previous`` maps each column to its new name."""
-    series = Window.partitionBy(*partition).orderBy(*order)
-    return frame.withColumns({name: F.lag(column, offset).over(series) for column, name in previous.items()})
-
-
 def period_change(trade: DataFrame) -> DataFrame:
     """Compare each partner's total with that of its preceding period that has rows.
 

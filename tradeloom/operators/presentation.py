@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField
 
-from tradeloom.operators.partners import first_rows
+from tradeloom.operators.ordering import first_rows
 
 
 def exact_column(name: str) -> Column:

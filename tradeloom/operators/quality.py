@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tradeloom.functions.codes import is_goods_heading, is_total_label
 from tradeloom.functions.money import ratio, sum_or_zero
 from tradeloom.functions.periods import parse_period
-from tradeloom.operators.cleaning import clean_trade, date_periods, known
+from tradeloom.operators.cleaning import clean_trade, date_periods
+from tradeloom.operators.selections import known
 from tradeloom.schemas import EXPORTS, GOODS, IMPORTS, SERVICES
 
 

@@ -1,9 +1,10 @@
 """Repeatable samples of an exact size from strata of any size."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import join_lookup
+from tradeloom.operators.ordering import sum_before
 
 
 def stratified_sample(
@@ -29,7 +30,7 @@ def stratified_sample(
         hashed.groupBy(stratum, "_bucket")
         .agg(F.count("*").alias("_rows"))
         .withColumn("_population", F.sum("_rows").over(whole_stratum))
-        .withColumn("_bucket_start", _rows_before(whole_stratum.orderBy("_bucket")))
+        .withColumn("_bucket_start", sum_before("_rows", whole_stratum.orderBy("_bucket")))
     )
     sample_size = F.least(F.col("_population"), F.lit(size))
     weight = F.col("_population") / sample_size
@@ -49,10 +50,6 @@ def stratified_sample(
         join_lookup(hashed, chosen_buckets, [stratum, "_bucket"])
         .groupBy(*columns, "_hash", "_bucket", "_bucket_start", "_population")
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_draws", places_from(F.col("_bucket_start") + _rows_before(in_bucket)).cast("int"))
+        .withColumn("_draws", places_from(F.col("_bucket_start") + sum_before("_rows", in_bucket)).cast("int"))
         .select(*columns, F.explode(F.array_repeat(weight, F.col("_draws"))).alias("weight"))
     )
-
-
-def _rows_before(order: WindowSpec) -> Column:
-    return F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_rows")

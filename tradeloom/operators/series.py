@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.money import ratio, trend_label
 from tradeloom.functions.periods import quarter_number, quarter_of, year_of
-from tradeloom.operators.cleaning import exports_and_imports, goods_exports, known, totals_per
+from tradeloom.operators.selections import exports_and_imports, goods_exports, known, totals_per
 
 _ACCOUNT_SERIES = ("country_code", "account")
 _GOODS_SERIES = ("country_code", "code")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.cleaning import date_periods, exclude_totals, exports_and_imports, known, with_year
+from tradeloom.operators.cleaning import date_periods, exclude_totals
 from tradeloom.operators.distributions import export_values
+from tradeloom.operators.selections import exports_and_imports, known, with_year
 from tradeloom.workspace import checkpoint
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.codes import code_number, is_disclosed_good
 from tradeloom.functions.money import ratio, sum_or_zero
-from tradeloom.operators.cleaning import exports_and_imports, known, with_year, yearly_totals
+from tradeloom.operators.selections import exports_and_imports, known, with_year, yearly_totals
 from tradeloom.schemas import EXPORTS, GOODS, SERVICES
 
 SUBTOTAL_DIMENSIONS = ("year", "country_code", "account", "product_type")

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.cleaning import clean_trade, known
+from tradeloom.operators.cleaning import clean_trade
 from tradeloom.operators.exports import PARTNER_YEAR, annual_export_sums, most_sold_goods
 from tradeloom.operators.joins import Lookup
 from tradeloom.operators.revisions import current_records, deciding_versions, live, report_changes
+from tradeloom.operators.selections import known
 from tradeloom.schemas import FACT_COLUMNS
 from tradeloom.sources.store import LocatedRows, Snapshot, StoredTable, TableStore
 

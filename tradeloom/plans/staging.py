@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.functions.periods import period_starts_with_year
-from tradeloom.operators.cleaning import clean_trade, with_year
+from tradeloom.operators.cleaning import clean_trade
 from tradeloom.operators.deliveries import accepted_and_rejected
+from tradeloom.operators.selections import with_year
 from tradeloom.plans.reports import cleaned_classifications
 from tradeloom.sources.csv import read_csv
 from tradeloom.sources.parquet import write_parquet, write_single_file

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tradeloom.functions.codes import code_number, is_disclosed_good
 from tradeloom.functions.money import ratio
 from tradeloom.operators import cleaning, exports, partners, presentation
-from tradeloom.operators.cleaning import goods_exports, known, with_year
 from tradeloom.operators.exports import PARTNER_YEAR
 from tradeloom.operators.joins import join_lookup
+from tradeloom.operators.ordering import with_previous
 from tradeloom.operators.partners import PUBLISHED_PARTNERS
 from tradeloom.operators.presentation import plain_numbers
+from tradeloom.operators.selections import goods_exports, known, with_year
 from tradeloom.queries.common import IS_TOTAL, TRADE, load_facts, load_goods, load_trade, number_of
 from tradeloom.queries.exports import DEVIATIONS, WINNERS
 from tradeloom.workspace import checkpoint
@@ -184,7 +185,7 @@ FROM periods a JOIN periods b USING (time_ref) WHERE a.country_code = 'CN' AND b
 def lag_previous_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each partner's period total beside its preceding one, before incomplete rows are dropped."""
     totals = partners.period_totals(load_trade(spark, data_dir).where(known("time_ref"))).drop("n_rows", "n_values")
-    return plain_numbers(partners.with_previous(totals, {"total": "prev_total"}, ["time_ref"], ["country_code"]))
+    return plain_numbers(with_previous(totals, {"total": "prev_total"}, ["time_ref"], ["country_code"]))
 
 
 LAG_PREVIOUS_PERIOD_SQL = f"""

@@ -8,9 +8,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.operators.cleaning import clean_trade, goods_exports, with_year
+from tradeloom.operators.cleaning import clean_trade
 from tradeloom.operators.exports import PARTNER_YEAR, deviation_report, merge_summaries, rows_at_maximum, value_summary
 from tradeloom.operators.partners import period_totals, trend_from_totals
+from tradeloom.operators.selections import goods_exports, with_year
 from tradeloom.sources.store import Snapshot, StoredTable
 from tradeloom.streaming.job import IncrementalJob, StreamJob
 from tradeloom.workspace import checkpoint

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tradeloom.operators.cleaning import clean_trade, goods_exports
+from tradeloom.operators.cleaning import clean_trade
 from tradeloom.operators.joins import Lookup
 from tradeloom.operators.revisions import hourly_releases, live
+from tradeloom.operators.selections import goods_exports
 from tradeloom.plans.revisions import RECORDS_TABLE, record_changes
 from tradeloom.schemas import MONEY, MONEY_TOTAL, REVISIONS
 from tradeloom.sources.parquet import BatchLog
