@@ -11,7 +11,7 @@ from tests.support import rows_of
 from tradeloom import workspace
 from tradeloom.operators.joins import Lookup
 from tradeloom.sources.parquet import BatchLog
-from tradeloom.sources.store import CommitConflict, TableStore
+from tradeloom.sources.store import PARTS_BETWEEN_COMPACTIONS, CommitConflict, StoredTable, TableStore
 
 
 @pytest.fixture
@@ -24,7 +24,7 @@ def test_written_rows_show_only_after_a_commit_and_snapshots_never_change(spark,
     with pytest.raises(KeyError):
         store.read("numbers")
     before = store.commit(store.latest(), {"numbers": first, "other": first})
-    store.commit(before, {"numbers": first.plus(store.write(spark.range(5, 6)))})
+    store.commit(before, {"numbers": store.append(first, spark.range(5, 6))})
     assert rows_of(store.read("numbers")) == [(0,), (1,), (5,)]
     assert rows_of(store.read("other")) == rows_of(store.read(store.snapshot(1).tables["numbers"])) == [(0,), (1,)]
 
@@ -56,6 +56,14 @@ def test_replacing_rows_rewrites_only_the_files_that_hold_them(spark, store):
     assert len(set(store.read(table).inputFiles()) & set(store.read(changed).inputFiles())) == 3
 
 
+def test_many_small_appends_end_in_few_files(spark, store):
+    table, n_appends = StoredTable(spark.range(0).schema), PARTS_BETWEEN_COMPACTIONS + 2
+    for n in range(n_appends):
+        table = store.append(table, spark.range(n, n + 1, numPartitions=1))
+    assert rows_of(store.read(table)) == [(n,) for n in range(n_appends)]
+    assert len(store.read(table).inputFiles()) == 3
+
+
 def test_only_superseded_and_abandoned_folders_expire(spark, store):
     superseded, abandoned, current = (store.write(spark.range(1)) for _ in range(3))
     for table in (superseded, current):
@@ -72,7 +80,6 @@ def test_a_repeated_batch_replaces_itself_in_a_log(spark, tmp_path):
     for batch_id in (0, 1, 1):
         log.write(spark.range(batch_id, batch_id + 1), batch_id)
     assert rows_of(log.read()) == [(0,), (1,)]
-    assert rows_of(log.read(before_batch=1)) == [(0,)]
 
 
 def test_new_folders_lie_in_the_folder_that_the_cluster_names():

@@ -148,7 +148,7 @@ def test_a_spike_alerts_once_and_is_never_cancelled(spark, trade_of, send_versio
     for batch in ([spike, spike], [spike, *later]):
         send_versions(*batch)
         crash_and_resume(job, arriving_revisions(spark, inbox))
-    assert rows_of(job.alerts.read()) == [(1, 1, "AU", "04", 20, 2, 18)]
+    assert rows_of(job.alerts()) == [(1, 1, "AU", "04", 20, 2, 18)]
 
 
 def test_tables_that_are_ahead_of_the_stream_are_not_silently_reused(spark, send_versions, inbox, home):

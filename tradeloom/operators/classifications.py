@@ -106,15 +106,10 @@ def _product_key() -> Column:
 
 
 def _with_prefixes(coded: DataFrame, services: DataFrame) -> DataFrame:
-    """Repeat each row for every ``prefix`` of its code that is as long as some listed service code.
+    """Repeat each row for every ``prefix`` left by cutting its code to the length of a listed service code.
 
     This turns "starts with" into an equality, which Spark can join on without comparing all pairs.
     """
-    listed_lengths = services.agg(F.collect_set(F.length("code"))).scalar()
-    return (
-        coded.withColumn("_lengths", listed_lengths)
-        .withColumn("_length", F.explode("_lengths"))
-        .where(F.col("_length") <= F.length("code"))
-        .withColumn("prefix", F.left(F.col("code"), F.col("_length")))
-        .drop("_lengths", "_length")
-    )
+    lengths = services.agg(F.collect_set(F.length("code"))).first()[0]
+    prefixes = F.array(*[F.substring("code", 1, length) for length in lengths]).cast("array<string>")
+    return coded.withColumn("prefix", F.explode(F.array_distinct(prefixes)))

@@ -32,7 +32,7 @@ def load_deliveries(store: TableStore, deliveries: DataFrame, lines: DataFrame)
     replaced = store.locate(base.table(STAGED_TABLE, rows.schema), taking_over, ["file_name"])
     writes = {
         STAGED_TABLE: partial(replaced.replace_with, rows),
-        DELIVERIES_TABLE: lambda: register.plus(store.write(unseen)),
+        DELIVERIES_TABLE: partial(store.append, register, unseen),
     }
     store.commit(base, run_together(store.spark, writes))
 

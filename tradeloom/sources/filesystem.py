@@ -20,6 +20,10 @@ class Folder:
         """List the entries; a folder that does not exist has none."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._root)] if self.exists() else []
 
+    def size_of(self, name: str) -> int:
+        """Return the bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """Read a whole file as UTF-8."""
         stream = self._fs.open(self._at(name))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tradeloom.sources.filesystem import Folder
 
@@ -37,14 +37,12 @@ class BatchLog:
     path: str
     schema: StructType
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch's rows and return them as stored."""
-        return write_parquet(rows.select(self.schema.fieldNames()), f"{self.path}/batch_id={batch_id}")
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch's rows."""
+        write_parquet(rows.select(self.schema.fieldNames()), f"{self.path}/batch_id={batch_id}")
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """Read all rows, or only those of the batches before a given one."""
+    def read(self) -> DataFrame:
+        """Read the rows of all batches."""
         if not Folder(self.spark, self.path).exists():
             return empty_table(self.spark, self.schema)
-        with_batch_id = StructType([*self.schema, StructField("batch_id", LongType())])
-        rows = self.spark.read.schema(with_batch_id).parquet(self.path)
-        return (rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)).drop("batch_id")
+        return self.spark.read.schema(self.schema).parquet(self.path).drop("batch_id")

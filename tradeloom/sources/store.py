@@ -24,6 +24,9 @@ from tradeloom.operators.joins import Lookup
 from tradeloom.sources.filesystem import Folder
 from tradeloom.sources.parquet import empty_table, write_parquet
 
+PARTS_BETWEEN_COMPACTIONS = 32
+_SMALL_PART_BYTES = 64 * 1024 * 1024
+
 
 class CommitConflict(RuntimeError):
     """Another writer committed after the snapshot that this commit builds on."""
@@ -36,10 +39,6 @@ class StoredTable:
     schema: StructType
     parts: tuple[str, ...] = ()
 
-    def plus(self, other: "StoredTable") -> "StoredTable":
-        """Append another table's rows without copying them."""
-        return StoredTable(self.schema, self.parts + other.parts)
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -95,6 +94,17 @@ class TableStore:
         folder = f"{int(time.time())}-{uuid.uuid4().hex}"
         return StoredTable(write_parquet(frame, f"{self._data}/{folder}").schema, (folder,))
 
+    def append(self, table: StoredTable, frame: DataFrame) -> StoredTable:
+        """Return ``table`` with more rows. Now and then its small parts are merged, so that they don't pile up."""
+        parts = (*table.parts, *self.write(frame).parts)
+        if len(parts) % PARTS_BETWEEN_COMPACTIONS == 0:
+            data = Folder(self.spark, self._data)
+            small = {part for part in parts if data.size_of(part) < _SMALL_PART_BYTES}
+            if len(small) > 1:
+                merged = self.write(self.read(StoredTable(table.schema, tuple(sorted(small)))).hint("rebalance"))
+                parts = (*(part for part in parts if part not in small), *merged.parts)
+        return StoredTable(table.schema, parts)
+
     def locate(self, table: StoredTable, keys: Lookup, on: Sequence[str]) -> "LocatedRows":
         """Find the rows of ``table`` that match ``keys``, reading only its key columns to do so."""
         holding: set[str] = set()
@@ -183,7 +193,7 @@ class LocatedRows:
 
     def replace_with(self, rows: DataFrame) -> StoredTable:
         """Return the table with ``rows`` in place of the matching ones, rewriting only their files."""
-        return self.untouched.plus(self.store.write(self.bystanders.unionByName(rows)))
+        return self.store.append(self.untouched, self.bystanders.unionByName(rows))
 
 
 def _manifest_name(commit: int | str) -> str:

@@ -65,10 +65,10 @@ class IncrementalJob(StreamJob):
         if batch_id < base.position:
             raise RuntimeError(f"the tables under {self.home} are ahead of the stream's progress; use a new home")
         if batch_id > base.position:
-            self.store.commit(base, self.update(base, batch, batch_id), position=batch_id)
+            self.store.commit(base, self.update(base, batch), position=batch_id)
 
     @abstractmethod
-    def update(self, base: Snapshot, batch: DataFrame, batch_id: int) -> Mapping[str, StoredTable]:
+    def update(self, base: Snapshot, batch: DataFrame) -> Mapping[str, StoredTable]:
         """Write the tables as they are after ``batch``, given how they were in ``base``."""
 
     def with_stored(self, base: Snapshot, name: str, rows: DataFrame) -> DataFrame:

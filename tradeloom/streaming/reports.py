@@ -64,7 +64,7 @@ class TopExportJob(IncrementalJob):
     def prepare(self, source: DataFrame) -> DataFrame:
         return with_year(goods_exports(clean_trade(source)))
 
-    def update(self, base: Snapshot, batch: DataFrame, batch_id: int) -> Mapping[str, StoredTable]:
+    def update(self, base: Snapshot, batch: DataFrame) -> Mapping[str, StoredTable]:
         store, keys = self.store, [*PARTNER_YEAR, "code"]
         summaries = store.write(merge_summaries(self.with_stored(base, "summaries", value_summary(batch, keys)), keys))
         # Winners that the report leaves out are stored too, since they still hold off smaller rows.

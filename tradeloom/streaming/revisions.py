@@ -5,33 +5,26 @@ has to be remembered for ever lies in Parquet tables, not in the executors' stat
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tradeloom.operators.cleaning import clean_trade
 from tradeloom.operators.joins import Lookup
 from tradeloom.operators.revisions import hourly_releases, live
 from tradeloom.operators.selections import goods_exports
 from tradeloom.plans.revisions import RECORDS_TABLE, record_changes
-from tradeloom.schemas import MONEY, MONEY_TOTAL, REVISIONS
-from tradeloom.sources.parquet import BatchLog
+from tradeloom.schemas import MONEY_TOTAL
 from tradeloom.sources.store import Snapshot, StoredTable
-from tradeloom.streaming.job import IncrementalJob, StreamJob
-from tradeloom.workspace import run_together
-
-RECEIPTS = StructType([REVISIONS[name] for name in ("revision_id", "released_at", "received_at", "withdrawn")])
-ALERTS = StructType(
-    [REVISIONS[name] for name in ("revision_id", "record_id", "country_code", "code", "value")]
-    + [StructField("mean_value", MONEY), StructField("deviation", MONEY_TOTAL)]
-)
+from tradeloom.streaming.job import IncrementalJob
+from tradeloom.workspace import checkpoint, run_together
 
 
 class RevisionTotalsJob(IncrementalJob):
     """Keeps partner totals per period, taking back what a replaced or withdrawn version had added."""
 
-    def update(self, base: Snapshot, batch: DataFrame, batch_id: int) -> Mapping[str, StoredTable]:
+    def update(self, base: Snapshot, batch: DataFrame) -> Mapping[str, StoredTable]:
         changes = record_changes(self.store, base, batch)
         entries = _ledger_entries(changes.before.rows, sign=-1).union(_ledger_entries(changes.after, sign=1))
         totals = (
@@ -44,7 +37,7 @@ class RevisionTotalsJob(IncrementalJob):
             )
             .where(F.col("n_records") > 0)
         )
-        return run_together(self.spark, {RECORDS_TABLE: changes.write, "totals": lambda: self.store.write(totals)})
+        return run_together(self.spark, {RECORDS_TABLE: changes.write, "totals": partial(self.store.write, totals)})
 
     def totals(self) -> DataFrame:
         """Read the totals as of the last batch."""
@@ -54,33 +47,37 @@ class RevisionTotalsJob(IncrementalJob):
 class ReleaseMonitorJob(IncrementalJob):
     """Keeps the feed's volume, withdrawals and delays per hour of release, counting each version once."""
 
-    def __init__(self, spark: SparkSession, home: str):
-        super().__init__(spark, home)
-        self._receipts = BatchLog(spark, f"{self.home}/receipts", RECEIPTS)
-
     def prepare(self, source: DataFrame) -> DataFrame:
-        return source.select(RECEIPTS.fieldNames())
+        return source.select("revision_id", "released_at", "received_at", "withdrawn")
 
-    def update(self, base: Snapshot, batch: DataFrame, batch_id: int) -> Mapping[str, StoredTable]:
-        additions = hourly_releases(_log_first_sightings(self._receipts, batch, batch_id))
+    def update(self, base: Snapshot, batch: DataFrame) -> Mapping[str, StoredTable]:
+        receipts = base.table("receipts", batch.select("revision_id").schema)
+        fresh = checkpoint(_first_sightings(batch, self.store.read(receipts)))
         counts = [F.sum(name).alias(name) for name in ("n_versions", "n_withdrawn", "n_late")]
-        hours = self.with_stored(base, "hours", additions).groupBy("window_start")
-        return {"hours": self.store.write(hours.agg(*counts, F.max("max_delay_seconds").alias("max_delay_seconds")))}
+        hours = (
+            self.with_stored(base, "hours", hourly_releases(fresh))
+            .groupBy("window_start")
+            .agg(*counts, F.max("max_delay_seconds").alias("max_delay_seconds"))
+        )
+        writes = {
+            "receipts": partial(self.store.append, receipts, fresh.select("revision_id")),
+            "hours": partial(self.store.write, hours),
+        }
+        return run_together(self.spark, writes)
 
     def hours(self) -> DataFrame:
         """Read the hourly figures as of the last batch."""
         return self.store.read("hours")
 
 
-class DeviationAlertJob(StreamJob):
-    """Appends to ``alerts`` every arriving goods export worth at least ``factor`` times its good's mean.
+class DeviationAlertJob(IncrementalJob):
+    """Appends an alert for every arriving goods export worth at least ``factor`` times its good's mean.
 
     ``means`` holds ``code`` and ``mean_value``. It is computed once and stays fixed while the job lives.
     """
 
     def __init__(self, spark: SparkSession, home: str, means: DataFrame, factor: int = 10):
         super().__init__(spark, home)
-        self.alerts = BatchLog(spark, f"{self.home}/alerts", ALERTS)
         self._means = Lookup(means.where(F.col("mean_value") > 0))
         self._factor = factor
 
@@ -88,10 +85,19 @@ class DeviationAlertJob(StreamJob):
         exports = goods_exports(clean_trade(live(source)))
         return exports.select("revision_id", "record_id", "country_code", "code", "value")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def update(self, base: Snapshot, batch: DataFrame) -> Mapping[str, StoredTable]:
         value, mean = F.col("value"), F.col("mean_value")
-        spikes = self._means.join(batch, ["code"]).where(value >= mean * self._factor)
-        _log_first_sightings(self.alerts, spikes.withColumn("deviation", (value - mean).cast(MONEY_TOTAL)), batch_id)
+        spikes = (
+            self._means.join(batch, ["code"])
+            .where(value >= mean * self._factor)
+            .select(*batch.columns, mean, (value - mean).alias("deviation"))
+        )
+        alerts = base.table("alerts", spikes.schema)
+        return {"alerts": self.store.append(alerts, _first_sightings(spikes, self.store.read(alerts)))}
+
+    def alerts(self) -> DataFrame:
+        """Read all alerts up to the last batch."""
+        return self.store.read("alerts")
 
 
 def _ledger_entries(versions: DataFrame, sign: int) -> DataFrame:
@@ -105,14 +111,13 @@ def _ledger_entries(versions: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _log_first_sightings(log: BatchLog, versions: DataFrame, batch_id: int) -> DataFrame:
-    """Append the versions that no earlier batch has logged, once each, and return them.
+def _first_sightings(versions: DataFrame, seen: DataFrame) -> DataFrame:
+    """Keep, once each, the versions whose ``revision_id`` is not in ``seen``.
 
-    The batch's ids are sent to the log, so the log is not shuffled. Their range lets Parquet skip the
-    parts of the log that are older than anything in the batch.
+    The batch's ids are sent to ``seen``, so that ever-growing table is not shuffled. Their range lets
+    Parquet skip the parts of it that are older than anything in the batch.
     """
     arrivals = Lookup(versions.distinct())
     lowest, highest = arrivals.frame.agg(F.min("revision_id"), F.max("revision_id")).first()
-    logged = log.read(before_batch=batch_id).select("revision_id").where(F.col("revision_id").between(lowest, highest))
-    repeats = arrivals.join(logged, ["revision_id"], "left_semi")
-    return log.write(arrivals.frame.join(repeats, "revision_id", "left_anti"), batch_id)
+    in_range = seen.select("revision_id").where(F.col("revision_id").between(lowest, highest))
+    return arrivals.frame.join(arrivals.join(in_range, ["revision_id"], "left_semi"), "revision_id", "left_anti")
