@@ -13,7 +13,7 @@ from tradeloom import schemas
 from tradeloom.operators import deliveries
 from tradeloom.sources.csv import read_csv, read_lines, write_csv
 
-ON_ONE_LINE = ["a", " ", '"', ",", "\\", "\t", "#", "'", "NA", "null", "\ufeff", "\ufffd", "\u2028", "é", "😀"]
+ON_ONE_LINE = ["a", " ", '"', ",", "\\", "\t", "#", "'", "\0", "NA", "null", "\ufeff", "\ufffd", "\u2028", "é", "😀"]
 
 
 @pytest.fixture

@@ -21,35 +21,32 @@ def stratified_sample(
     """
     if size < 1 or buckets < 1:
         raise ValueError("size and buckets must be positive")
-    columns = frame.columns
-    hashed = frame.withColumn("_hash", F.xxhash64(F.lit(seed), *columns))
-    hashed = hashed.withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+    content = F.xxhash64(F.lit(seed), *frame.columns)
+    hashed = frame.withColumn("_hash", content).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+    population, n_rows = F.col("_population"), F.col("_rows")
+    n_drawn = F.least(population, F.lit(size))
+    random_start = F.pmod(F.xxhash64(stratum, F.lit(seed)), population)
+
+    def chosen_before(place: Column) -> Column:
+        return F.call_function("div", place * n_drawn + random_start, population)
+
+    def chosen_among_rows_from(place: Column) -> Column:
+        return (chosen_before(place + n_rows) - chosen_before(place)).cast("int")
 
     whole_stratum = Window.partitionBy(stratum)
     chosen_buckets = (
         hashed.groupBy(stratum, "_bucket")
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_population", F.sum("_rows").over(whole_stratum))
+        .withColumn("_population", F.sum(n_rows).over(whole_stratum))
         .withColumn("_bucket_start", sum_before("_rows", whole_stratum.orderBy("_bucket")))
+        .where(chosen_among_rows_from(F.col("_bucket_start")) > 0)
+        .drop("_rows")
     )
-    sample_size = F.least(F.col("_population"), F.lit(size))
-    weight = F.col("_population") / sample_size
-    random_start = F.pmod(F.xxhash64(stratum, F.lit(seed)), F.col("_population"))
-
-    def places_from(start: Column) -> Column:
-        """Count the chosen places among the ``_rows`` places that begin at ``start``."""
-        before, through = (
-            F.call_function("div", place * sample_size + random_start, F.col("_population"))
-            for place in (start, start + F.col("_rows"))
-        )
-        return through - before
-
-    chosen_buckets = chosen_buckets.where(places_from(F.col("_bucket_start")) > 0).drop("_rows")
-    in_bucket = Window.partitionBy(stratum, "_bucket").orderBy("_hash", *columns)
+    in_bucket = Window.partitionBy(stratum, "_bucket").orderBy("_hash", *frame.columns)
     return (
         join_lookup(hashed, chosen_buckets, [stratum, "_bucket"])
-        .groupBy(*columns, "_hash", "_bucket", "_bucket_start", "_population")
+        .groupBy(*hashed.columns, "_bucket_start", "_population")
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_draws", places_from(F.col("_bucket_start") + sum_before("_rows", in_bucket)).cast("int"))
-        .select(*columns, F.explode(F.array_repeat(weight, F.col("_draws"))).alias("weight"))
+        .withColumn("_draws", chosen_among_rows_from(F.col("_bucket_start") + sum_before("_rows", in_bucket)))
+        .select(*frame.columns, F.explode(F.array_repeat(population / n_drawn, F.col("_draws"))).alias("weight"))
     )

@@ -4,6 +4,7 @@ Text survives unchanged, including quotes, backslashes, line breaks and outer sp
 text reads as null, so the country code ``NA`` stays a country.
 """
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +14,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tradeloom.operators.joins import join_lookup
 from tradeloom.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -28,13 +31,17 @@ def read_csv(
     quick pass over the text finds out, so that ordinary files are read in parallel however large.
     """
     multiline = _has_line_break_in_field(spark, path) if multiline is None else multiline
-    options = {**_DIALECT, "multiLine": multiline, "mode": "FAILFAST"}
+    # Left unset, the escape of the escape is the NUL character, which would then vanish from quoted text.
+    options = {**_DIALECT, "charToEscapeQuoteEscaping": '"', "multiLine": multiline, "mode": "FAILFAST"}
     if schema is None:
         return spark.read.csv(path, inferSchema=True, **options)
     declared = {field.name.lower(): field for field in schema}
     header = spark.read.csv(path, **_DIALECT).columns or schema.fieldNames()
-    if not declared.keys() & {name.lower() for name in header}:
-        raise ValueError(f"the header of {path} names none of {schema.fieldNames()}")
+    absent = sorted(declared.keys() - {name.lower() for name in header})
+    if len(absent) == len(declared):
+        raise ValueError(f"the header of {path} names none of {absent}")
+    if absent:
+        log.warning("%s lacks the columns %s, which are read as null", path, absent)
     columns = [declared.get(name.lower(), StructField(name, StringType())) for name in header]
     # Every file's header is checked against these names, and Spark has called an empty one _c<place>.
     as_written = [StructField(re.sub(r"^_c\d+$", "", column.name), column.dataType) for column in columns]
