@@ -28,6 +28,7 @@ def test_row_level_results_need_no_shuffle(plan, name):
         "format_measures",
         "period_change",
         "partner_side_by_side",
+        "top_export_rows",
         "top_export_by_annual_sum",
         "cleaning_audit",
         "totals_reconciliation",
@@ -48,6 +49,10 @@ def test_facts_are_read_once_and_aggregated_before_any_shuffle(plan, name):
     assert "HashAggregate" in text[text.rindex("Exchange") :]
 
 
+def test_each_task_passes_on_only_its_own_leaders(plan):
+    assert re.search(r"WindowGroupLimit .* Partial", plan("top_export_rows"))
+
+
 def test_only_the_needed_columns_are_read(plan):
     assert "ReadSchema: struct<country_code:string,value:decimal(18,2)>" in plan("top_partners")
 

@@ -93,6 +93,13 @@ def test_deviation_report(trade, goods):
     )
 
 
+def test_further_columns_reach_the_report_and_keep_winners_apart(trade, goods):
+    by_port = trade.withColumn("port.name", F.explode(F.lit(["north", "south", "south"])))
+    report = exports.top_export_deviation(by_port, goods).where("country_code = 'NA'")
+    assert rows_of(report, "`port.name`", "value") == [("north", 25), ("south", 25)]
+    assert exports.top_export_rows(by_port).columns == [*by_port.columns, "year"]
+
+
 def test_lost_winners_are_explained(trade, goods):
     assert rows_of(exports.lost_winners(trade, goods)) == [
         ("JP", 2021, "96", 15, "label_taken"),

@@ -7,7 +7,7 @@ from tradeloom.functions.codes import code_number
 from tradeloom.functions.money import ratio, sum_or_zero
 from tradeloom.operators.cleaning import date_periods, exclude_totals
 from tradeloom.operators.joins import join_lookup
-from tradeloom.operators.selections import exports_and_imports, goods_exports, known, yearly_totals
+from tradeloom.operators.selections import columns_of, exports_and_imports, goods_exports, known, yearly_totals
 from tradeloom.schemas import GOODS, SERVICES
 
 
@@ -30,7 +30,7 @@ def labelled_facts(trade: DataFrame, goods: DataFrame, countries: DataFrame, ser
     named = join_lookup(trade, countries.select("country_code", "country_label"), ["country_code"], "left")
     keyed = named.withColumn("product_key", _product_key())
     labelled = join_lookup(keyed, product_labels(goods, services), ["product_type", "product_key"], "left")
-    return labelled.select(*trade.columns, "country_label", "product_label")
+    return labelled.select(*columns_of(trade), "country_label", "product_label")
 
 
 def lookup_orphans(trade: DataFrame, goods: DataFrame, countries: DataFrame, services: DataFrame) -> DataFrame:

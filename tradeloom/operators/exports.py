@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.codes import code_number, is_disclosed_good
 from tradeloom.functions.money import mean_to_cents, rounded_quotient
-from tradeloom.operators.joins import join_lookup
-from tradeloom.operators.selections import exports_and_imports, goods_exports, known, with_year, yearly_totals
+from tradeloom.operators.selections import (
+    columns_of,
+    exports_and_imports,
+    goods_exports,
+    known,
+    with_year,
+    yearly_totals,
+)
 from tradeloom.schemas import MONEY_TOTAL, SERVICES
 from tradeloom.workspace import checkpoint
 
@@ -58,31 +64,38 @@ def category_means(trade: DataFrame, goods: DataFrame) -> DataFrame:
     return with_category(checkpoint(code_means(trade)), goods).select("code", "goods_category", "mean_value")
 
 
-def rows_at_maximum(rows: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Keep the distinct rows that hold the largest value of their partner and year.
+def keep_largest(aggregated: DataFrame, amount: str, group: Sequence[str] = PARTNER_YEAR) -> DataFrame:
+    """Keep the rows that tie for the largest ``amount`` of their group; null groups and amounts win nothing.
 
-    ``summaries`` is a :func:`value_summary` of the rows by at least partner and year. The maxima
-    go to the rows, so the rows are neither sorted nor shuffled, and copies collapse where they lie.
+    Spark turns the rank into a limit on both sides of the shuffle, so each task passes on only its own leaders.
     """
-    maxima = merge_summaries(summaries, PARTNER_YEAR).select(*PARTNER_YEAR, F.col("largest").alias("value"))
-    return join_lookup(rows, maxima, [*PARTNER_YEAR, "value"], "left_semi").select(rows.columns).distinct()
+    ranked = aggregated.withColumn("_rank", F.rank().over(Window.partitionBy(*group).orderBy(F.desc(amount))))
+    return ranked.where((F.col("_rank") == 1) & known(*group, amount)).drop("_rank")
+
+
+def condense(sold: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Reduce exports, in one pass, to the rows that can still win and to a :func:`value_summary` per code.
+
+    Of rows that differ only in value just the largest can win. That also collapses copies before the shuffle.
+    """
+    alike = checkpoint(value_summary(sold, columns_of(sold, "value")))
+    return alike.withColumnRenamed("largest", "value").select(columns_of(sold)), merge_summaries(alike, ["code"])
 
 
 def top_export_rows(trade: DataFrame) -> DataFrame:
-    """Find the largest single goods export to each partner in each year, keeping ties.
+    """Find the largest single goods export to each partner in each year, keeping ties but not copies.
 
     An undisclosed good can win. It is dropped afterwards, and no runner-up takes its place.
     """
-    sold = with_year(goods_exports(trade))
-    winners = checkpoint(rows_at_maximum(sold, value_summary(sold, PARTNER_YEAR)))
-    return winners.where(is_disclosed_good(F.col("code")))
+    sold = goods_exports(trade)
+    candidates = sold.groupBy(columns_of(sold, "value")).agg(F.max("value").alias("value")).select(columns_of(sold))
+    return keep_largest(with_year(candidates), "value").where(is_disclosed_good(F.col("code")))
 
 
 def top_export_deviation(trade: DataFrame, goods: DataFrame) -> DataFrame:
     """Report each of :func:`top_export_rows` with its category, its good's mean and the difference."""
-    sold = with_year(goods_exports(trade))
-    summaries = checkpoint(value_summary(sold, [*PARTNER_YEAR, "code"]))
-    return deviation_report(checkpoint(rows_at_maximum(sold, summaries)), summaries, goods)
+    candidates, per_code = condense(goods_exports(trade))
+    return deviation_report(keep_largest(with_year(candidates), "value"), per_code, goods)
 
 
 def deviation_report(winners: DataFrame, summaries: DataFrame, goods: DataFrame) -> DataFrame:
@@ -90,7 +103,7 @@ def deviation_report(winners: DataFrame, summaries: DataFrame, goods: DataFrame)
     means = with_category(rounded_means(summaries).where(is_disclosed_good(F.col("code"))), goods)
     deviation = F.col("value") - F.col("mean_value")
     return winners.join(means, "code").select(
-        *winners.columns, "goods_category", "mean_value", deviation.alias("deviation")
+        *columns_of(winners), "goods_category", "mean_value", deviation.alias("deviation")
     )
 
 
@@ -99,12 +112,6 @@ def with_deviation_pct(report: DataFrame) -> DataFrame:
     return report.withColumn("deviation_pct", rounded_quotient(F.col("deviation") * 100, F.col("mean_value")))
 
 
-def keep_largest(per_code: DataFrame, amount: str, group: Sequence[str] = PARTNER_YEAR) -> DataFrame:
-    """Of a table with one row per group and code, keep the codes that tie for the largest amount."""
-    best = F.max(amount).over(Window.partitionBy(*group))
-    return per_code.withColumn("_best", best).where(F.col(amount) == F.col("_best")).drop("_best")
-
-
 def winning_codes(trade: DataFrame) -> DataFrame:
     """List the code and ``value`` of each partner's largest goods export per year, in a single pass."""
     sold = with_year(goods_exports(trade).where(known("time_ref", "value")))

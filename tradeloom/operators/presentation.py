@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField
 
 from tradeloom.operators.ordering import first_rows
-
-
-def exact_column(name: str) -> Column:
-    """Address a column by its literal name, even one with dots or backticks from a CSV header."""
-    return F.col("`" + name.replace("`", "``") + "`")
+from tradeloom.operators.selections import columns_of
 
 
 def preview_rows(frame: DataFrame, n: int = 20) -> DataFrame:
     """Show the ``n`` rows that sort first by all columns, so that a preview is the same every time."""
-    return first_rows(frame, [exact_column(name) for name in frame.columns], n)
+    return first_rows(frame, columns_of(frame), n)
 
 
 def profile_table(frame: DataFrame) -> DataFrame:
@@ -27,7 +23,7 @@ def profile_table(frame: DataFrame) -> DataFrame:
     """
 
     def profile(pos: int, field: StructField) -> DataFrame:
-        frequencies = frame.groupBy(exact_column(field.name).alias("value")).count()
+        frequencies = frame.groupBy(F.col(columns_of(frame)[pos - 1]).alias("value")).count()
         return frequencies.agg(
             F.lit(pos).alias("pos"),
             F.lit(field.name).alias("column_name"),
@@ -53,10 +49,9 @@ def suffix_columns(frame: DataFrame, suffix: str) -> DataFrame:
 def plain_numbers(frame: DataFrame) -> DataFrame:
     """Hand money out as ``double`` and whole numbers as ``bigint``, which every client understands."""
 
-    def widened(field: StructField) -> Column:
-        column = exact_column(field.name)
+    def widened(column: Column, field: StructField) -> Column:
         if isinstance(field.dataType, DecimalType):
             return column.cast("double").alias(field.name)
         return column.cast("bigint").alias(field.name) if isinstance(field.dataType, IntegralType) else column
 
-    return frame.select([widened(field) for field in frame.schema])
+    return frame.select([widened(F.col(name), field) for name, field in zip(columns_of(frame), frame.schema)])

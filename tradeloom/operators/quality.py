@@ -7,7 +7,7 @@ from tradeloom.functions.codes import is_goods_heading, is_total_label
 from tradeloom.functions.money import ratio, sum_or_zero
 from tradeloom.functions.periods import parse_period
 from tradeloom.operators.cleaning import clean_trade, date_periods
-from tradeloom.operators.selections import known
+from tradeloom.operators.selections import columns_of, known
 from tradeloom.schemas import EXPORTS, GOODS, IMPORTS, SERVICES
 
 
@@ -68,9 +68,9 @@ def totals_reconciliation(facts: DataFrame) -> DataFrame:
 
 def distinct_rows(facts: DataFrame) -> DataFrame:
     """List each cleaned row once, with its ``n_copies`` and the ``n_raw_forms`` that led to it."""
-    raw_forms = facts.groupBy(*facts.columns).agg(F.count("*").alias("n_copies"))
+    raw_forms = facts.groupBy(*columns_of(facts)).agg(F.count("*").alias("n_copies"))
     return (
         clean_trade(raw_forms)
-        .groupBy(*facts.columns)
+        .groupBy(*columns_of(facts))
         .agg(F.sum("n_copies").alias("n_copies"), F.count("*").alias("n_raw_forms"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import join_lookup
 from tradeloom.operators.ordering import sum_before
+from tradeloom.operators.selections import columns_of
 
 
 def stratified_sample(
@@ -21,7 +22,8 @@ def stratified_sample(
     """
     if size < 1 or buckets < 1:
         raise ValueError("size and buckets must be positive")
-    content = F.xxhash64(F.lit(seed), *frame.columns)
+    columns = columns_of(frame)
+    content = F.xxhash64(F.lit(seed), *columns)
     hashed = frame.withColumn("_hash", content).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
     population, n_rows = F.col("_population"), F.col("_rows")
     n_drawn = F.least(population, F.lit(size))
@@ -42,11 +44,11 @@ def stratified_sample(
         .where(chosen_among_rows_from(F.col("_bucket_start")) > 0)
         .drop("_rows")
     )
-    in_bucket = Window.partitionBy(stratum, "_bucket").orderBy("_hash", *frame.columns)
+    in_bucket = Window.partitionBy(stratum, "_bucket").orderBy("_hash", *columns)
     return (
         join_lookup(hashed, chosen_buckets, [stratum, "_bucket"])
-        .groupBy(*hashed.columns, "_bucket_start", "_population")
+        .groupBy(*columns_of(hashed), "_bucket_start", "_population")
         .agg(F.count("*").alias("_rows"))
         .withColumn("_draws", chosen_among_rows_from(F.col("_bucket_start") + sum_before("_rows", in_bucket)))
-        .select(*frame.columns, F.explode(F.array_repeat(population / n_drawn, F.col("_draws"))).alias("weight"))
+        .select(*columns, F.explode(F.array_repeat(population / n_drawn, F.col("_draws"))).alias("weight"))
     )

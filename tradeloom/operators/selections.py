@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from tradeloom.schemas import EXPORTS, GOODS, IMPORTS
 
 
+def columns_of(frame: DataFrame, *except_for: str) -> list[str]:
+    """Name a table's columns in quotes, since those passed through from a CSV header may hold dots."""
+    return ["`" + name.replace("`", "``") + "`" for name in frame.columns if name not in except_for]
+
+
 def known(*columns: str) -> Column:
     """Match rows in which none of the columns is null. Unlike ``dropna``, this reaches the scan."""
     condition = F.col(columns[0]).isNotNull()

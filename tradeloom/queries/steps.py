@@ -207,7 +207,8 @@ MAX_BY_PARTNER_YEAR_SQL = f"WITH {WINNERS} SELECT {_ROWS} FROM maxima"
 def join_back_group_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rows that hold those largest values, undisclosed goods still included."""
     sold = _sold(spark, data_dir)
-    return plain_numbers(exports.rows_at_maximum(sold, exports.value_summary(sold, PARTNER_YEAR)))
+    maxima = sold.groupBy(*PARTNER_YEAR).agg(F.max("value").alias("value"))
+    return plain_numbers(join_lookup(sold, maxima, maxima.columns, "left_semi").select(sold.columns).distinct())
 
 
 JOIN_BACK_GROUP_MAX_SQL = f"WITH {WINNERS} SELECT {_ROWS} FROM winners"

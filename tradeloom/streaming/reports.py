@@ -1,20 +1,21 @@
 """Partner totals and both reports, kept current from a stream of raw trade figures.
 
-State has one row per partner and period or per partner, year and good. It does not grow with the
+State has one row per partner and period, per winner or per good. It does not grow with the
 number of facts, so no watermark is needed and a late row corrects its period however old that is.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators.cleaning import clean_trade
-from tradeloom.operators.exports import PARTNER_YEAR, deviation_report, merge_summaries, rows_at_maximum, value_summary
+from tradeloom.operators.exports import condense, deviation_report, keep_largest, merge_summaries
 from tradeloom.operators.partners import period_totals, trend_from_totals
 from tradeloom.operators.selections import goods_exports, with_year
 from tradeloom.sources.store import Snapshot, StoredTable
 from tradeloom.streaming.job import IncrementalJob, StreamJob
-from tradeloom.workspace import checkpoint
+from tradeloom.workspace import checkpoint, run_together
 
 
 class PartnerTotalsJob(StreamJob):
@@ -62,15 +63,17 @@ class TopExportJob(IncrementalJob):
         self._goods = checkpoint(goods.select("code", "goods_category"))
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return with_year(goods_exports(clean_trade(source)))
+        return goods_exports(clean_trade(source))
 
     def update(self, base: Snapshot, batch: DataFrame) -> Mapping[str, StoredTable]:
-        store, keys = self.store, [*PARTNER_YEAR, "code"]
-        summaries = store.write(merge_summaries(self.with_stored(base, "summaries", value_summary(batch, keys)), keys))
+        store = self.store
+        candidates, per_code = condense(batch)
         # Winners that the report leaves out are stored too, since they still hold off smaller rows.
-        winners = store.write(rows_at_maximum(self.with_stored(base, "winners", batch), store.read(summaries)))
-        report = store.write(deviation_report(store.read(winners), store.read(summaries), self._goods))
-        return {"summaries": summaries, "winners": winners, "report": report}
+        winners = keep_largest(self.with_stored(base, "winners", with_year(candidates)), "value").distinct()
+        sums = merge_summaries(self.with_stored(base, "sums", per_code), ["code"])
+        state = run_together(self.spark, {"winners": partial(store.write, winners), "sums": partial(store.write, sums)})
+        report = deviation_report(store.read(state["winners"]), store.read(state["sums"]), self._goods)
+        return {**state, "report": store.write(report)}
 
     def report(self) -> DataFrame:
         """Read the top export report as of the last batch."""
