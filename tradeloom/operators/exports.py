@@ -61,6 +61,7 @@ def with_category(per_code: DataFrame, goods: DataFrame) -> DataFrame:
 
 def category_means(trade: DataFrame, goods: DataFrame) -> DataFrame:
     """Give each good's all-time mean export value, labelled with its category."""
+    # Without the checkpoint, the join's test for a numeric code is pushed down and runs on every fact.
     return with_category(checkpoint(code_means(trade)), goods).select("code", "goods_category", "mean_value")
 
 
@@ -125,6 +126,7 @@ def annual_export_sums(trade: DataFrame) -> DataFrame:
 
 def most_sold_goods(annual_sums: DataFrame) -> DataFrame:
     """Pick from :func:`annual_export_sums` the disclosed goods with each partner's largest yearly total."""
+    # Blanking the total, unlike a filter, is not pushed down to run the code pattern on every fact.
     eligible_total = F.when(is_disclosed_good(F.col("code")), F.col("total"))
     return keep_largest(annual_sums.select(*PARTNER_YEAR, "code", eligible_total.alias("total")), "total")
 
@@ -154,7 +156,7 @@ def top_service_deviation(trade: DataFrame, services: DataFrame) -> DataFrame:
     traded = exports_and_imports(trade).where((F.col("product_type") == SERVICES) & known("code", "value"))
     group = ["country_code", "account", "year"]
     summaries = checkpoint(value_summary(with_year(traded), [*group, "code"]))
-    winners = keep_largest(summaries.where(known("year")), "largest", group)
+    winners = keep_largest(summaries, "largest", group)
     deviation = F.col("value") - F.col("mean_value")
     return (
         winners.select(*group, "code", F.col("largest").alias("value"))
