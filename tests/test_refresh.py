@@ -9,13 +9,14 @@ from tests.datasets import EXAMPLE_FACTS, EXAMPLE_GOODS, HEADER
 from tests.support import assert_same_rows, export, frame_of, rows_of
 from tradeloom import cli, schemas
 from tradeloom.operators.cleaning import clean_trade
+from tradeloom.operators.partners import period_totals
 from tradeloom.plans import refresh, staging
 from tradeloom.plans.controls import control_totals
 from tradeloom.plans.reports import FACTS_TABLE, GOODS_TABLE, PUBLISHED_TABLES, cleaned_classifications
 from tradeloom.sources.csv import write_csv
 from tradeloom.sources.embedded import embedded_database
 from tradeloom.sources.tables import DataFolder
-from tradeloom.streaming.reports import TopExportJob
+from tradeloom.streaming.reports import PartnerTotalsJob, TopExportJob
 from tradeloom.workspace import run_together
 
 EXAMPLE_TOTALS = [
@@ -114,6 +115,7 @@ def test_refreshing_printing_and_watching_from_the_command_line(spark, facts_of,
     cli.main(["refresh", *input_options(inputs), "--output", output, "--isolated"])
     cli.main(["reports", "--refreshed", output])
     printed = capsys.readouterr().out.replace(" ", "")
+    assert "|1|CN|730.00|" in printed
     assert "|2020|6|200|60|150|60|50|0|Increase|Decrease|" in printed
     assert "|2021|TO|5.00|52.50|Dairy|-47.50|" in printed
 
@@ -126,6 +128,11 @@ def test_refreshing_printing_and_watching_from_the_command_line(spark, facts_of,
     assert_same_rows(TopExportJob(spark, home, tables[GOODS_TABLE]).report(), tables["task2"])
 
 
+def test_watching_csv_figures_from_the_command_line(spark, trade_of, inputs, tmp_path):
+    cli.main(["watch", "partner-totals", "--csv", "--inbox", inputs.facts, "--home", str(tmp_path), "--once"])
+    assert_same_rows(PartnerTotalsJob(spark, str(tmp_path)).totals(), period_totals(trade_of(EXAMPLE_FACTS)))
+
+
 def test_publishing_to_a_database_from_the_command_line(spark, facts_of, inputs):
     database = embedded_database(spark)
     cli.main(["database", *input_options(inputs), "--url", database.url, "--option", "pushDownPredicate", "false"])

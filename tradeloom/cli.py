@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators.exports import code_means
-from tradeloom.operators.partners import TREND_AMOUNTS
+from tradeloom.operators.partners import TREND_AMOUNTS, top_partners
 from tradeloom.operators.presentation import format_measures
 from tradeloom.plans import refresh, staging, warehouse
 from tradeloom.plans.controls import control_totals
@@ -63,8 +63,9 @@ def _database(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the two reports of a refresh for reading."""
+    """Print the two largest partners and the two reports of a refresh for reading."""
     tables = _refreshed_tables(spark, options)
+    format_measures(top_partners(tables[FACTS_TABLE]), ["total"], places=2).show(truncate=False)
     format_measures(tables[TREND_REPORT], TREND_AMOUNTS).orderBy("year", "month").show(options.rows, truncate=False)
     shown = ["year", "country_code", "value", "mean_value", "goods_category", "deviation"]
     tables[DEVIATION_REPORT].select(shown).orderBy(shown).show(options.rows, truncate=40)
@@ -79,6 +80,10 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep tables current from the files that arrive in a folder."""
     job_class, open_inbox = STREAM_JOBS[options.job]
+    if options.csv:
+        if open_inbox is not inbox.arriving_facts:
+            raise SystemExit(f"--csv does not apply to the {options.job} job")
+        open_inbox = inbox.arriving_csv_facts
     if job_class is TopExportJob:
         job = TopExportJob(spark, options.home, _refreshed_tables(spark, options)[GOODS_TABLE])
     elif job_class is DeviationAlertJob:
@@ -143,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("watch", _watch, inbox="folder in which files arrive", home="folder for progress and tables")
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("--every", default=EVERY_MINUTE, help="time between batches (default: %(default)s)")
+    command.add_argument("--csv", action="store_true", help="figures arrive as CSV instead of Parquet")
     command.add_argument("--once", action="store_true", help="stop when caught up")
     command.add_argument("--files-per-batch", type=int, help="most files in one batch (default: all new ones)")
     command.add_argument("--refreshed", help="output folder of a refresh, for top-exports and alerts")

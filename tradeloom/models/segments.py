@@ -1,5 +1,7 @@
 """Market segments, learned by k-means from the mix of goods that partners buy."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.linalg import VectorUDT
@@ -13,6 +15,8 @@ from tradeloom.operators.exports import PARTNER_YEAR
 from tradeloom.operators.joins import join_lookup
 from tradeloom.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 _RESTARTS = 10
 
 
@@ -55,7 +59,8 @@ def _cluster(profiles: DataFrame, n_segments: int, seed: int) -> KMeansModel:
         n_used = sum(size > 0 for size in model.summary.clusterSizes)
         every_profile_is_a_centre = model.summary.trainingCost < 1e-20
         if n_used == n_segments or every_profile_is_a_centre:
-            break
+            return model
+    log.warning("only %d of %d segments are in use after %d starts", n_used, n_segments, _RESTARTS)
     return model
 
 

@@ -29,8 +29,8 @@ from tradeloom.workspace import cached, checkpoint
 HEADER_LINE = 1
 REASONS = BAD_SHAPE, BAD_PERIOD, BAD_VALUE = ("shape", "period", "value")
 
-# Fifteen hexadecimal digits fit a bigint; two such parts carry 120 bits of a line's digest.
-_DIGEST_PART_DIGITS = 15
+# Spark converts up to sixteen hexadecimal digits at a time; two such parts carry 128 bits of a line's digest.
+_DIGEST_PART_DIGITS = 16
 _DIGEST_PARTS = 2
 
 
@@ -153,13 +153,13 @@ def content_fingerprints(lines: DataFrame) -> DataFrame:
 
     The fingerprint adds up the lines' SHA-256 digests, so their order is lost but their frequency
     is not, and tasks can sum their share of a file independently (Clarke et al., "Incremental
-    multiset hash functions", 2003). Two different contents agree with a chance of 2^-120 at most.
+    multiset hash functions", 2003). Two different contents agree with a chance of 2^-128 at most.
     """
     digests = lines.where(F.col("line_no") > HEADER_LINE).select(
         "file_id", F.sha2(without_carriage_return(F.col("line_text")), 256).alias("digest")
     )
     parts = [F.substring("digest", 1 + i * _DIGEST_PART_DIGITS, _DIGEST_PART_DIGITS) for i in range(_DIGEST_PARTS)]
-    sums = [F.sum(F.conv(part, 16, 10).cast("decimal(20,0)")) for part in parts]
+    sums = [F.sum(F.conv(part, 16, 10).cast("decimal(28,0)")) for part in parts]
     return digests.groupBy("file_id").agg(F.count("*").alias("n_lines"), F.concat_ws(":", *sums).alias("fingerprint"))
 
 

@@ -73,7 +73,7 @@ class Tile:
             slab = self.dense(first, min(_FEATURES_PER_SLAB, n_features - first), absent=0.0)
             products += slab @ slab.T
         norms = np.sqrt(products.diagonal())
-        return products / np.outer(norms, norms)
+        return np.minimum(products / np.outer(norms, norms), 1.0)
 
 
 def nearest_partners(

@@ -17,6 +17,14 @@ from tradeloom.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+READ_OPTIONS = {
+    **_DIALECT,
+    "mode": "FAILFAST",
+    # Check every file's header against the schema, instead of trusting the order of its columns.
+    "enforceSchema": False,
+    # Left unset this is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def read_csv(
@@ -31,8 +39,7 @@ def read_csv(
     quick pass over the text finds out, so that ordinary files are read in parallel however large.
     """
     multiline = _has_line_break_in_field(spark, path) if multiline is None else multiline
-    # Left unset, the escape of the escape is the NUL character, which would then vanish from quoted text.
-    options = {**_DIALECT, "charToEscapeQuoteEscaping": '"', "multiLine": multiline, "mode": "FAILFAST"}
+    options = {**READ_OPTIONS, "multiLine": multiline}
     if schema is None:
         return spark.read.csv(path, inferSchema=True, **options)
     declared = {field.name.lower(): field for field in schema}
@@ -43,9 +50,9 @@ def read_csv(
     if absent:
         log.warning("%s lacks the columns %s, which are read as null", path, absent)
     columns = [declared.get(name.lower(), StructField(name, StringType())) for name in header]
-    # Every file's header is checked against these names, and Spark has called an empty one _c<place>.
+    # Spark has called a column without a name _c<place>, which the check of the header would not accept.
     as_written = [StructField(re.sub(r"^_c\d+$", "", column.name), column.dataType) for column in columns]
-    rows = spark.read.csv(path, schema=StructType(as_written), enforceSchema=False, **options)
+    rows = spark.read.csv(path, schema=StructType(as_written), **options)
     unknown = [column for column in columns if column.name.lower() not in declared]
     return rows.toDF(*[column.name for column in columns]).to(StructType([*schema, *unknown]))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tradeloom import schemas
-from tradeloom.sources.csv import located_lines
+from tradeloom.sources.csv import READ_OPTIONS, located_lines
 
 
 def arriving_facts(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -12,6 +12,11 @@ def arriving_facts(spark: SparkSession, folder: str, files_per_batch: int | None
     return _reader(spark, files_per_batch).schema(schemas.FACTS).parquet(folder)
 
 
+def arriving_csv_facts(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream well-formed CSV files of raw trade figures. Another header or a damaged line stops the stream."""
+    return _reader(spark, files_per_batch).schema(schemas.FACTS).options(**READ_OPTIONS).csv(folder, multiLine=True)
+
+
 def arriving_revisions(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream Parquet files of the revision feed."""
     return _reader(spark, files_per_batch).schema(schemas.REVISIONS).parquet(folder)
