@@ -49,6 +49,12 @@ def test_facts_are_read_once_and_aggregated_before_any_shuffle(plan, name):
     assert "HashAggregate" in text[text.rindex("Exchange") :]
 
 
+@pytest.mark.parametrize("name", ["preview_rows", "top_partners", "format_measures"])
+def test_the_first_rows_are_found_without_a_full_sort(plan, name):
+    text = plan(name)
+    assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
+
+
 def test_each_task_passes_on_only_its_own_leaders(plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan("top_export_rows"))
 

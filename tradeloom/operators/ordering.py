@@ -6,9 +6,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def first_rows(frame: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
-    """Return the first ``k`` rows in ``order`` with their ``pos``. Each task hands on only ``k`` rows."""
-    return frame.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("pos"), "*")
+def first_rows(frame: DataFrame, keys: Sequence[Column | str], k: int) -> DataFrame:
+    """Return the ``k`` rows with the smallest ``keys``, nulls first, with their ``pos`` from 1.
+
+    Each task hands on only ``k`` rows, and only the final ``k`` are gathered to be numbered.
+    """
+    entry = F.struct(F.struct(*keys).alias("keys"), F.struct("*").alias("row"))
+    ranking = frame.orderBy(*keys).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    numbered = ranking.select(F.posexplode("entries").alias("index", "entry"))
+    return numbered.select((F.col("index") + 1).alias("pos"), "entry.row.*")
 
 
 def with_previous(

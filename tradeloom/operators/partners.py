@@ -123,7 +123,7 @@ def side_by_side(
 
 
 def _largest_first(measure: str) -> list[Column]:
-    return [F.desc_nulls_last(measure), F.asc("country_code")]
+    return [F.isnull(measure), -F.col(measure), F.col("country_code")]
 
 
 def _year_and_month() -> list[Column]:
