@@ -10,7 +10,7 @@ import pytest
 from tests.support import rows_of
 from tradeloom import workspace
 from tradeloom.operators.joins import Lookup
-from tradeloom.sources.parquet import BatchLog
+from tradeloom.sources.parquet import BatchLog, write_parquet
 from tradeloom.sources.store import PARTS_BETWEEN_COMPACTIONS, CommitConflict, StoredTable, TableStore
 
 
@@ -74,6 +74,14 @@ def test_only_superseded_and_abandoned_folders_expire(spark, store):
     assert all(folder.exists() for folder in expired)
 
 
+def test_only_parquet_tables_are_overwritten(spark, tmp_path):
+    (tmp_path / "facts.csv").write_text("time_ref\n")
+    for mistyped in (tmp_path, tmp_path / "facts.csv"):
+        with pytest.raises(FileExistsError, match="facts.csv"):
+            write_parquet(spark.range(1), str(mistyped))
+    assert (tmp_path / "facts.csv").read_text() == "time_ref\n"
+
+
 def test_a_repeated_batch_replaces_itself_in_a_log(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), spark.range(0).schema)
     assert rows_of(log.read()) == []

@@ -151,6 +151,14 @@ def test_a_spike_alerts_once_and_is_never_cancelled(spark, trade_of, send_versio
     assert rows_of(job.alerts()) == [(1, 1, "AU", "04", 20, 2, 18)]
 
 
+def test_a_restarted_alert_job_keeps_its_first_means(spark, trade_of, send_versions, inbox, home):
+    DeviationAlertJob(spark, home, exports.code_means(trade_of([export(202003, "CN", 2)])))
+    restarted = DeviationAlertJob(spark, home, exports.code_means(trade_of([export(202003, "CN", 1000)])))
+    send_versions(version(1, 1, "2020-01-01", export(202003, "AU", 20)))
+    restarted.catch_up(arriving_revisions(spark, inbox))
+    assert rows_of(restarted.alerts(), "revision_id", "mean_value") == [(1, 2)]
+
+
 def test_tables_that_are_ahead_of_the_stream_are_not_silently_reused(spark, send_versions, inbox, home):
     job = ReleaseMonitorJob(spark, home)
     job.store.commit(job.store.latest(), {}, position=5)

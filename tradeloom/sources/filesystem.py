@@ -1,5 +1,7 @@
 """Small-file operations on whichever file system Spark itself uses for a path."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,9 +18,10 @@ class Folder:
         """Tell whether an entry, by default the folder itself, is there."""
         return self._fs.exists(self._at(name))
 
-    def names(self) -> list[str]:
-        """List the entries; a folder that does not exist has none."""
-        return [status.getPath().getName() for status in self._fs.listStatus(self._root)] if self.exists() else []
+    def names(self) -> Iterator[str]:
+        """Go through the entries; a folder that does not exist has none."""
+        statuses = self._fs.listStatus(self._root) if self.exists() else []
+        return (status.getPath().getName() for status in statuses)
 
     def size_of(self, name: str) -> int:
         """Return the bytes in a file, or in all files under a folder."""

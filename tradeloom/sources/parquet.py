@@ -1,7 +1,9 @@
 """Parquet, the working format of every staged table and report."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +11,19 @@ from pyspark.sql.types import StructType
 
 from tradeloom.sources.filesystem import Folder
 
+# What Spark leaves in a table's folder: data files, partition folders, and hidden bookkeeping.
+_TABLE_ENTRY = re.compile(r"part-.*\.parquet|[^=]+=.*|[_.].*")
+_ENTRIES_INSPECTED = 200
+
 
 def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite ``path`` with Snappy Parquet and return the table as it is stored there."""
+    """Overwrite the table at ``path`` with Snappy Parquet, and return it as it is stored there.
+
+    A path that holds anything but a Parquet table is refused, so that a mistyped one destroys nothing.
+    """
+    for name in islice(Folder(frame.sparkSession, path).names(), _ENTRIES_INSPECTED):
+        if not _TABLE_ENTRY.fullmatch(name):
+            raise FileExistsError(f"not overwriting {path}: {name} is no part of a Parquet table")
     frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression="snappy")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -73,12 +73,16 @@ class ReleaseMonitorJob(IncrementalJob):
 class DeviationAlertJob(IncrementalJob):
     """Appends an alert for every arriving goods export worth at least ``factor`` times its good's mean.
 
-    ``means`` holds ``code`` and ``mean_value``. It is computed once and stays fixed while the job lives.
+    ``means`` holds ``code`` and ``mean_value``. It is stored when ``home`` is first used and then stays
+    fixed, also across restarts, so that all alerts in one table were judged alike.
     """
 
     def __init__(self, spark: SparkSession, home: str, means: DataFrame, factor: int = 10):
         super().__init__(spark, home)
-        self._means = Lookup(means.where(F.col("mean_value") > 0))
+        base = self.store.latest()
+        if "means" not in base.tables:
+            base = self.store.commit(base, {"means": self.store.write(means.where(F.col("mean_value") > 0))})
+        self._means = Lookup(self.store.read(base.tables["means"]))
         self._factor = factor
 
     def prepare(self, source: DataFrame) -> DataFrame:
