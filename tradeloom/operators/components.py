@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import join_lookup
+from tradeloom.operators.joins import join_summary
 from tradeloom.workspace import checkpoint
 
 
@@ -36,13 +36,13 @@ def _lowest_neighbours(links: DataFrame, within: Sequence[str]) -> DataFrame:
 def _large_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Hand each node's larger neighbours on to its lowest one."""
     shortcuts = _lowest_neighbours(links, within).withColumnRenamed("node", "root")
-    handed_on = join_lookup(links, shortcuts, [*within, "root"], "left")
+    handed_on = join_summary(links, shortcuts, [*within, "root"], "left")
     return _pointing_down(handed_on.withColumn("root", F.coalesce("lowest", "root")), within)
 
 
 def _small_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Tie each node and its smaller neighbours to the lowest of them."""
-    tied = join_lookup(links, _lowest_neighbours(links, within), [*within, "node"])
+    tied = join_summary(links, _lowest_neighbours(links, within), [*within, "node"])
     ends = [F.explode(F.array("node", "root")).alias("node"), F.col("lowest").alias("root")]
     return _pointing_down(tied.select(*within, *ends), within)
 

@@ -13,8 +13,8 @@ ROWS_PER_TASK_SETTING = "spark.tradeloom.join.rowsPerTask"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _DEFAULT_ROWS_PER_TASK = 1_000_000
 _HASH_ENTRY_BYTES = 32
-# Any key outside this many of the most frequent holds under a ten-thousandth of the rows.
-_SALTED_KEYS = 10_000
+# A part is never smaller than this share of the rows, so fewer keys than this can need a second part.
+_MOST_HOT_KEYS = 10_000
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -51,10 +51,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return Lookup(lookup).join(rows, on, how)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate that is expected to grow with them.
+
+    The aggregate is stored first. Both sides then reach the join straight from a shuffle, which is the only
+    shape in which adaptive execution splits a hot key over several tasks.
+    """
+    return rows.join(checkpoint(summary), list(on), how)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, rows_per_task: int) -> DataFrame:
     """Split each hot key of ``rows`` into parts, and copy its lookup rows to every part."""
-    parts_per_key = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task).alias("_parts"))
-    hot_keys = checkpoint(parts_per_key.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_SALTED_KEYS))
+    key_rows = checkpoint(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
+    part_rows = max(rows_per_task, (key_rows.agg(F.sum("_rows")).first()[0] or 0) / _MOST_HOT_KEYS)
+    hot_keys = key_rows.withColumn("_parts", F.ceil(F.col("_rows") / part_rows)).where(F.col("_parts") > 1)
     # Structs compare nulls as equal, so a mass of null keys is spread as well.
     hot_keys = F.broadcast(hot_keys.select(F.struct(*on).alias("_key"), "_parts"))
     parts = F.coalesce("_parts", F.lit(1))
