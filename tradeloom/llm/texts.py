@@ -50,6 +50,15 @@ class Ragged:
         """Put other values into the same rows."""
         return Ragged(values, self.offsets)
 
+    def closed_by(self, value: int) -> "Ragged":
+        """Add a value to the end of every row."""
+        return Ragged.of_lengths(np.insert(self.values, self.offsets[1:], value), self.lengths + 1)
+
+    def where(self, keep: np.ndarray) -> "Ragged":
+        """Keep the marked values in their rows."""
+        places = np.flatnonzero(keep)
+        return Ragged(self.values[places], np.searchsorted(places, self.offsets))
+
     def sums(self, numbers: np.ndarray) -> np.ndarray:
         """Add up, row by row, one number or vector per value. An empty row gives zero."""
         filled = self.lengths > 0
@@ -156,10 +165,20 @@ def window_hashes(tokens: Ragged, width: int) -> Ragged:
     return Ragged.of_lengths(hashes[within_row], np.maximum(tokens.lengths - width + 1, 0))
 
 
-def byte_grams(data: np.ndarray, width: int) -> np.ndarray:
-    """Read the ``width`` bytes that end at each place, at most eight, as a big-endian number. Zeros lead in."""
-    padded = np.concatenate([np.zeros(7, np.uint8), data])
-    return np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64) & _LOW_BYTES[width]
+def byte_grams(text: Ragged, width: int, edge: int) -> Ragged:
+    """Read the ``width`` bytes that end at each byte of a text, at most seven, as a big-endian number.
+
+    The byte ``edge`` closes every text, and stands in for whatever lies before its start.
+    """
+    closed = text.closed_by(edge)
+    padded = np.concatenate([np.zeros(7, np.uint8), closed.values])
+    grams = np.ndarray(len(closed.values), ">i8", padded, strides=(1,)).astype(np.int64)
+    grams &= (1 << 8 * width) - 1
+    for n_own in range(1, width):
+        early = closed.offsets[:-1][closed.lengths >= n_own] + n_own - 1
+        lead_in = int.from_bytes(bytes([edge] * (width - n_own)) + bytes(n_own))
+        grams[early] = grams[early] & (1 << 8 * n_own) - 1 | lead_in
+    return closed.like(grams)
 
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
