@@ -1,11 +1,21 @@
 """Ready-made corpus queries: each applies one operator to a whole table of a data folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeloom.llm.bpe import Vocabulary, decode_texts, encode_texts
+from tradeloom.llm.cotraining import cotrain, score_quality
+from tradeloom.llm.decontamination import flag_contamination
+from tradeloom.llm.language_id import identify_languages, learn_profiles
 from tradeloom.llm.line_rules import apply_line_rules
 from tradeloom.llm.minhash import near_duplicate_classes
 from tradeloom.llm.personal_data import BASE_RECOGNISERS, find_personal_data
+from tradeloom.llm.text_scoring import score_texts, train_text_model
+from tradeloom.llm.warc import read_warc, resolve_revisits, write_warc
+from tradeloom.workspace import new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,6 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """Load the lower-casing 49k vocabulary from a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return Vocabulary.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Tell whether a document belongs to a fold, by the CRC-32 of its id. One without an id belongs to all."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(True))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
@@ -50,3 +70,72 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each page as it comes back from web archives written to ``output``, by default a new shared folder."""
+    folder = output or new_folder(spark, "warc")
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    records = read_warc(spark, folder).select(
+        "record_id",
+        "record_type",
+        "refers_to",
+        F.col("fields")["page-id"].cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        F.col("n_segments").cast("long"),
+    )
+    return resolve_revisits(records, ["page_id", "payload_bytes", "payload_digest"]).select(
+        "page_id",
+        F.coalesce("payload_bytes", "original.payload_bytes").alias("payload_bytes"),
+        F.coalesce("payload_digest", "original.payload_digest").alias("payload_digest"),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+        "n_segments",
+    )
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a context tree and a unigram baseline, both learned from nine tenths."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 10)
+    model = train_text_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, by a classifier co-trained on ``labels``, and its verdict."""
+    docs = read_table(spark, data_dir, "documents")
+    model = cotrain(docs, read_table(spark, data_dir, "labels"))
+    return score_quality(docs, model).select("doc_id", "score", "kept", "content_score", "metadata_score")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its mixture, as in ``en:0.7,fr:0.3``, learned from three quarters."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    shares = F.transform(F.map_entries("proportions"), lambda one: F.concat_ws(":", one.key, F.round(one.value, 2)))
+    return identify_languages(docs, learn_profiles(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.array_join(shares, ",").alias("mixture")
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    vocabulary = word_vocabulary(tokenizer_dir)
+    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary, packed=True)
+    digests = {"n_tokens": (F.length("ids") / 4).cast("long"), "ids_sha256": F.sha2("ids", 256)}
+    decoded = decode_texts(encoded.withColumns(digests), vocabulary)
+    return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of ``benchmark``, verbatim or with other numbers, names and units."""
+    return flag_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
