@@ -25,6 +25,8 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
+from tradeloom.operators.selections import columns_of
+
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
@@ -286,5 +288,8 @@ def _replace_column(
                 part = batch.slice(first, _ROWS_AT_ONCE)
                 yield part.append_column(new, convert(part[old])).drop_columns([old])
 
-    rows = rows.drop(new)
-    return rows.mapInArrow(replace, rows.withColumn(new, F.lit(None).cast(kind)).drop(old).schema)
+    # The other columns travel under their numbers, since not every name is one that mapInArrow accepts.
+    others = rows.drop(old, new)
+    numbered = rows.select(*columns_of(others), old).toDF(*map(str, range(len(others.columns))), old)
+    schema = numbered.withColumn(new, F.lit(None).cast(kind)).drop(old).schema
+    return numbered.mapInArrow(replace, schema).toDF(*others.columns, new)
