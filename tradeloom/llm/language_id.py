@@ -31,10 +31,11 @@ _RESULT = "struct<lang_pred:string,score:double,proportions:map<string,double>>"
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The sorted languages, and for each the log-likelihood of every n-gram bucket."""
+    """The sorted languages, each one's log-likelihood of every n-gram bucket, and the buckets that any has seen."""
 
     languages: tuple[str, ...]
     log_likelihoods: np.ndarray
+    is_seen: np.ndarray
 
 
 def learn_profiles(docs: DataFrame, max_languages: int = 200) -> LanguageProfiles:
@@ -66,7 +67,7 @@ def learn_profiles(docs: DataFrame, max_languages: int = 200) -> LanguageProfile
     shares /= shares.sum(axis=1, keepdims=True)
     background = (shares.sum(axis=0) + 0.5**_BUCKET_BITS) / (len(languages) + 1)
     likelihoods = (1 - _BACKGROUND_SHARE) * shares + _BACKGROUND_SHARE * background
-    return LanguageProfiles(languages, np.log(likelihoods).astype(np.float32))
+    return LanguageProfiles(languages, np.log(likelihoods).astype(np.float32), shares.any(axis=0))
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles, penalty: float = 8.0) -> DataFrame:
@@ -74,7 +75,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, penalty: flo
 
     ``proportions`` maps the selected languages to their shares of the text, and ``lang_pred`` is the largest of
     them, or the first by name in a tie. ``score`` is its share, times its probability against the languages that
-    were not selected. A further language has to gain ``penalty`` plus half the log of the number of segments.
+    were not selected, times the share of the text's n-grams seen in training, so an unknown script scores low.
+    A further language has to gain ``penalty`` plus half the log of the number of segments.
 
     Every row stays. A null text or one without a letter is ``und`` with score 0, as is every text if no language
     was learned.
@@ -108,10 +110,9 @@ def _buckets(grams: Ragged) -> list[np.ndarray]:
     return [(of_order >> (32 - _BUCKET_BITS)).astype(np.intp) for of_order in hashes]
 
 
-def _segments(text: Ragged, profiles: LanguageProfiles) -> Ragged:
+def _segments(grams: Ragged, buckets: list[np.ndarray], profiles: LanguageProfiles) -> Ragged:
     """Give each text's segments their likelihood under every language, relative to the best."""
-    grams = _letter_grams(text)
-    buckets, n_segments = _buckets(grams), np.maximum(grams.lengths // _SEGMENT_BYTES, 1)
+    n_segments = np.maximum(grams.lengths // _SEGMENT_BYTES, 1)
     segments = Ragged.of_lengths(np.arange(n_segments.sum()), n_segments)
     starts = grams.offsets[segments.owners] + (segments.values - segments.offsets[segments.owners]) * _SEGMENT_BYTES
     sums = [np.add.reduceat(sum(map(profile.take, buckets)), starts) for profile in profiles.log_likelihoods]
@@ -150,12 +151,15 @@ def _select_languages(segments: Ragged, penalty: float) -> np.ndarray:
 
 
 def _describe(text: Ragged, profiles: LanguageProfiles, penalty: float) -> pa.StructArray:
-    segments, languages = _segments(text, profiles), pa.array(profiles.languages)
+    grams = _letter_grams(text)
+    buckets = _buckets(grams)
+    segments, languages = _segments(grams, buckets, profiles), pa.array(profiles.languages)
+    seen_share = grams.sums(sum(map(profiles.is_seen.take, buckets), np.uint8(0))) / grams.lengths / len(_ORDERS)
     proportions = _select_languages(segments, penalty)
     selected, main = proportions > 0, proportions.argmax(axis=1)
     alone = segments.sums(np.log(segments.values))
     odds_of_others = np.exp(np.minimum(alone - alone[np.arange(len(main)), main, None], 0)) * ~selected
-    score = np.minimum(proportions.max(axis=1) / (1 + odds_of_others.sum(axis=1)), 1)
+    score = np.minimum(seen_share * proportions.max(axis=1) / (1 + odds_of_others.sum(axis=1)), 1)
     offsets = np.concatenate([[0], np.cumsum(selected.sum(axis=1))])
     shares = pa.MapArray.from_arrays(offsets, languages.take(np.nonzero(selected)[1]), proportions[selected])
     return pa.StructArray.from_arrays([languages.take(main), score, shares], ["lang_pred", "score", "proportions"])
