@@ -38,6 +38,29 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                      '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+placed AS (SELECT doc_id, len(words) AS n, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM worded),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle FROM placed
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n - 4, 1)),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+shared AS (
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT shared.* FROM shared JOIN sizes a ON a.doc_id = shared.doc_id JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n >= 75 * (a.n_shingles + b.n_shingles - n)),
+reach AS (
+    SELECT doc_id, doc_id AS origin FROM documents UNION SELECT other, origin FROM reach JOIN links USING (doc_id))
+SELECT doc_id, n_shingles, min(origin) AS component_id, doc_id = min(origin) AS kept
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and repetition counts, and its verdict once its host's boilerplate is gone."""
     return apply_line_rules(read_table(spark, data_dir, "documents")).select(
@@ -54,6 +77,40 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LINE_QUALITY_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, source AS host, coalesce(text, '') AS text, count(*) OVER (PARTITION BY source) AS peers,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+placed AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts),
+windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS three
+    FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place)),
+repeated AS (SELECT * FROM windows QUALIFY count(three) OVER (PARTITION BY doc_id, three) > 1),
+repeats AS (SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps (step) GROUP BY ALL),
+lines AS (
+    SELECT doc_id, host, peers, line, len(line_words) AS n_line_words,
+           count(DISTINCT doc_id) OVER (
+               PARTITION BY host, regexp_replace(lower(array_to_string(line_words, ' ')), '[0-9]+', '0', 'g')) AS n
+    FROM (SELECT *, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS line_words
+          FROM (SELECT doc_id, host, peers, unnest(string_split(text, chr(10))) AS line FROM texts))
+    WHERE len(line_words) > 0),
+per_text AS (
+    SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup, count(*) FILTER (is_frequent) AS n_lines_gone,
+           sum(n_line_words) FILTER (is_frequent) AS n_words_gone
+    FROM (SELECT *, n > 10 OR (n >= 3 AND 100 * n > 30 * peers) AS is_frequent FROM lines) GROUP BY doc_id),
+measured AS (
+    SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, coalesce(n_dup, 0) AS n_dup_lines,
+           coalesce(repeats.n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+           coalesce(n_lines_gone, 0) AS lines_gone, n_words - coalesce(n_words_gone, 0)::BIGINT AS n_left
+    FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN per_text USING (doc_id))
+SELECT * EXCLUDE (lines_gone, n_left), NOT base_failed AND n_left >= 20 AND 100 * n_left >= 20 * n_words AS kept,
+       lines_gone AS n_removed_lines, n_words - n_left AS n_removed_words
+FROM measured
+"""
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest for the four base kinds, and the places of all kinds."""
 
