@@ -2,12 +2,14 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType, TimestampNTZType
@@ -105,6 +107,34 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_moved(spark: SparkSession, action: Callable[[], object], folder: Path) -> int:
+    """Count the rows that an action shuffles, writes or checkpoints, from an event log kept in a new folder."""
+    folder.mkdir()
+    jvm, context, checkpoints = spark._jvm, spark._jsc.sc(), []
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), location, settings)
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def noted_checkpoint(frame: DataFrame) -> DataFrame:
+        checkpoints.append(checkpoint(frame))
+        return checkpoints[-1]
+
+    log.start()
+    context.addSparkListener(log)
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(frame_class, "checkpoint", noted_checkpoint)
+            action()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    written = re.findall(r'"(?:Shuffle )?Records Written":(\d+)', (folder / "events").read_text())
+    return sum(map(int, written)) + sum(frame.count() for frame in checkpoints)
+
+
 def _agree(one, other) -> bool:
     if one is not None and other is not None and float in (type(one), type(other)):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-7)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tradeloom.operators.joins import join_lookup
-from tradeloom.workspace import checkpoint
+from tradeloom.sources.filesystem import check_overwritable
 
 log = logging.getLogger(__name__)
 
+SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 READ_OPTIONS = {
     **_DIALECT,
@@ -27,18 +29,15 @@ READ_OPTIONS = {
 }
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool | None = None
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False) -> DataFrame:
     """Read a CSV file, or a folder of files that share a header. A value of the wrong type is an error.
 
     Columns are matched to ``schema`` by name, in any order and case. Unknown columns pass through as
     text and absent ones are null. Without a schema the types are inferred, which turns ``0401`` into 401.
 
-    Spark cannot split a file whose fields span lines. Unless ``multiline`` says whether any do, one
-    quick pass over the text finds out, so that ordinary files are read in parallel however large.
+    Declare ``multiline`` if fields may hold line breaks. Spark then gives each file to one task, whereas
+    other files are read in parallel however large they are.
     """
-    multiline = _has_line_break_in_field(spark, path) if multiline is None else multiline
     options = {**READ_OPTIONS, "multiLine": multiline}
     if schema is None:
         return spark.read.csv(path, inferSchema=True, **options)
@@ -58,7 +57,8 @@ def read_csv(
 
 
 def write_csv(frame: DataFrame, path: str, line_end: str = "\n") -> None:
-    """Overwrite ``path`` with CSV files that :func:`read_csv` reads back unchanged."""
+    """Overwrite the table at ``path`` with CSV files that :func:`read_csv` reads back unchanged."""
+    check_overwritable(frame.sparkSession, path, "csv")
     frame.write.csv(path, mode="overwrite", lineSep=line_end, **_DIALECT)
 
 
@@ -66,7 +66,7 @@ def located_lines(text: DataFrame) -> DataFrame:
     """Note on each row of a text source, batch or stream, the file and the block that it was read from."""
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.struct("_metadata.file_block_start", "_metadata.file_block_length").alias("block"),
         F.col("value").alias("line_text"),
     )
 
@@ -76,26 +76,22 @@ def number_lines(located: DataFrame) -> DataFrame:
 
     A task reads a block's lines in order, also when it is retried. Counting the lines of each block
     therefore tells by how much its running row ids differ from the line numbers. ``located`` is read
-    twice and must be split alike both times, as a micro-batch or a checkpointed table is.
+    twice. If Spark splits it differently the second time, that is an error and never a wrong number.
     """
     block = ["file_path", "block"]
     lines = located.withColumn("row_id", F.monotonically_increasing_id())
     blocks = lines.groupBy(*block).agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("block"))
     shifts = blocks.select(*block, (last_line_no - F.col("last_id")).alias("shift"))
-    line_no = F.col("row_id") + F.col("shift")
-    return join_lookup(lines, shifts, block).select("file_path", line_no.alias("line_no"), "line_text")
+    line_no = F.col("row_id") + F.coalesce("shift", F.raise_error(f"files were split anew; set {SPLITS_SETTING}"))
+    return join_lookup(lines, shifts, block, "left").select("file_path", line_no.alias("line_no"), "line_text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read files as ``file_path``, ``line_no`` and ``line_text``, blank and damaged lines included."""
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    # How Spark splits files depends on the executors alive at that moment, so one split is pinned.
-    return number_lines(checkpoint(located_lines(text)))
+    return number_lines(located_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
 
 
-def _has_line_break_in_field(spark: SparkSession, path: str) -> bool:
-    """A line break inside a quoted field leaves a line with an odd number of quotes."""
-    line = F.col("value")
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return spark.read.text(path).where(line.contains('"') & (n_quotes % 2 == 1)).count() > 0
+def steady_splits(spark: SparkSession) -> dict[str, str | int]:
+    """Give the setting under which the split of files no longer depends on the executors alive at the moment."""
+    return {SPLITS_SETTING: spark.conf.get(SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism}

@@ -1,10 +1,23 @@
 """Small-file operations on whichever file system Spark itself uses for a path."""
 
+import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# A table's folder may hold this record of what the table was made from. Spark's readers pass over it.
+SOURCES_FILE = "_sources.json"
+
+
+class FileEntry(NamedTuple):
+    """A file's path below a folder, its bytes, and its last change in milliseconds since the epoch."""
+
+    name: str
+    size: int
+    changed_at: int
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
@@ -23,6 +36,18 @@ class Folder:
         statuses = self._fs.listStatus(self._root) if self.exists() else []
         return (status.getPath().getName() for status in statuses)
 
+    def files(self) -> Iterator[FileEntry]:
+        """Go through the files at any depth. The path may also be that of a single file, or a pattern."""
+        matches = [self._fs.getFileStatus(self._root)] if self.exists() else self._fs.globStatus(self._root) or []
+        pending, prefix = list(matches), f"{self._fs.makeQualified(self._root).toString()}/"
+        while pending:
+            status = pending.pop()
+            if status.isDirectory():
+                pending.extend(self._fs.listStatus(status.getPath()))
+            else:
+                name = status.getPath().toString().removeprefix(prefix)
+                yield FileEntry(name, status.getLen(), status.getModificationTime())
+
     def size_of(self, name: str) -> int:
         """Return the bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._at(name)).getLength()
@@ -49,3 +74,12 @@ class Folder:
 
     def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(self._root, name)
+
+
+def check_overwritable(spark: SparkSession, path: str, extension: str) -> None:
+    """Refuse a path that holds any file but those of one table written by Spark, so that a typo destroys nothing."""
+    folders = r"(?:[^/=]+=[^/]*/)*(?:(?:_temporary|\.spark-staging-[^/]+)/(?:[^/]+/)*)?"
+    own_file = re.compile(rf"{folders}\.?(?:part-[^/]*\.{extension}|_SUCCESS|{re.escape(SOURCES_FILE)})(?:\.crc)?")
+    for file in Folder(spark, path).files():
+        if not own_file.fullmatch(file.name):
+            raise FileExistsError(f"not overwriting {path}: {file.name} is no part of a {extension} table")

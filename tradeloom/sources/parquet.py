@@ -1,19 +1,13 @@
 """Parquet, the working format of every staged table and report."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeloom.sources.filesystem import Folder
-
-# What Spark leaves in a table's folder: data files, partition folders, and hidden bookkeeping.
-_TABLE_ENTRY = re.compile(r"part-.*\.parquet|[^=]+=.*|[_.].*")
-_ENTRIES_INSPECTED = 200
+from tradeloom.sources.filesystem import Folder, check_overwritable
 
 
 def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -21,9 +15,7 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
 
     A path that holds anything but a Parquet table is refused, so that a mistyped one destroys nothing.
     """
-    for name in islice(Folder(frame.sparkSession, path).names(), _ENTRIES_INSPECTED):
-        if not _TABLE_ENTRY.fullmatch(name):
-            raise FileExistsError(f"not overwriting {path}: {name} is no part of a Parquet table")
+    check_overwritable(frame.sparkSession, path, "parquet")
     frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression="snappy")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -48,10 +40,11 @@ class BatchLog:
     spark: SparkSession
     path: str
     schema: StructType
+    partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's rows."""
-        write_parquet(rows.select(self.schema.fieldNames()), f"{self.path}/batch_id={batch_id}")
+        write_parquet(rows.select(self.schema.fieldNames()), f"{self.path}/batch_id={batch_id}", self.partition_by)
 
     def read(self) -> DataFrame:
         """Read the rows of all batches."""

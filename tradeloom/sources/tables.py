@@ -16,12 +16,12 @@ class DataFolder:
     path: str
 
     def facts(self) -> DataFrame:
-        """The seven known columns of the raw trade figures."""
-        return self._read("trade_facts", schemas.FACTS)
-
-    def facts_as_stored(self) -> DataFrame:
-        """The raw trade figures with whatever columns their files have."""
-        return self.spark.read.parquet(f"{self.path}/trade_facts.parquet")
+        """The raw trade figures with all their stored columns, of which the seven known ones are checked."""
+        stored = self.spark.read.parquet(f"{self.path}/trade_facts.parquet")
+        if absent := [name for name in schemas.FACT_COLUMNS if name not in stored.columns]:
+            raise ValueError(f"the trade figures in {self.path} lack the columns {absent}")
+        declared = {field.name: field for field in schemas.FACTS}
+        return stored.to(StructType([declared.get(field.name, field) for field in stored.schema]))
 
     def revisions(self) -> DataFrame:
         """The change feed, one row per version of a trade record."""

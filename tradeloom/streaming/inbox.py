@@ -2,19 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tradeloom import schemas
 from tradeloom.sources.csv import READ_OPTIONS, located_lines
 
 
-def arriving_facts(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream Parquet files of raw trade figures."""
-    return _reader(spark, files_per_batch).schema(schemas.FACTS).parquet(folder)
+def arriving_facts(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, schema: StructType = schemas.FACTS
+) -> DataFrame:
+    """Stream Parquet files of raw trade figures. Further columns pass through if ``schema`` declares them."""
+    return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
-def arriving_csv_facts(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream well-formed CSV files of raw trade figures. Another header or a damaged line stops the stream."""
-    return _reader(spark, files_per_batch).schema(schemas.FACTS).options(**READ_OPTIONS).csv(folder, multiLine=True)
+def arriving_csv_facts(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    schema: StructType = schemas.FACTS,
+    multiline: bool = False,
+) -> DataFrame:
+    """Stream well-formed CSV files of raw trade figures. Another header or a damaged line stops the stream.
+
+    Declare ``multiline`` if fields may hold line breaks, at the price of one task per file.
+    """
+    return _reader(spark, files_per_batch).schema(schema).options(**READ_OPTIONS).csv(folder, multiLine=multiline)
 
 
 def arriving_revisions(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Helpers for running work: intermediate results that survive a lost executor, and concurrent actions."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -25,7 +27,8 @@ def is_single_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
 
-    A cluster has to name it. Only a single-process session falls back to a temporary folder.
+    A cluster has to name it. Only a single-process session falls back to a temporary folder, which lasts
+    as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -33,6 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tradeloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -62,14 +66,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change Spark SQL settings for a moment. Threads take turns, so that each restores the true original."""
     with _SETTINGS_LOCK:
-        originals = {key: spark.conf.get(key) for key in settings}
+        originals = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
                 spark.conf.set(key, value)
             yield
         finally:
             for key, value in originals.items():
-                spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
