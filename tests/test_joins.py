@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, frame_of, plan_of
+from tests.support import assert_matches_sql, assert_same_rows, frame_of, plan_of, rows_of
+from tradeloom.operators import joins
 from tradeloom.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, Lookup, join_lookup
 from tradeloom.queries.catalog import all_queries
 
@@ -52,6 +53,16 @@ def test_hot_and_null_keys_are_spread_over_tasks(no_broadcasts, configure, skewe
     assert per_task.agg(F.max("count")).first()[0] < 1000
 
 
+def test_the_list_of_hot_keys_is_bounded_without_leaving_one_out(no_broadcasts, configure, skewed, labels, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 64)
+    monkeypatch.setattr(joins, "_MOST_HOT_KEYS", 30)
+    many_warm_keys = skewed.withColumn("key", F.col("key") % 100)
+    per_task = join_lookup(many_warm_keys, labels, ["key"], "left").groupBy("key", F.spark_partition_id()).count()
+    assert rows_of(per_task.groupBy("key").count().where("count > 1"), "key") == [(0,), (None,)]
+    assert per_task.agg(F.max("count")).first()[0] < 1000
+
+
 def test_joins_that_would_repeat_salted_copies_are_refused(skewed, labels):
     with pytest.raises(ValueError):
         join_lookup(skewed, labels, ["key"], "full")

@@ -3,11 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import plan_of
-from tradeloom.operators import partners
+from tests.datasets import EXAMPLE_GOODS
+from tests.support import export, frame_of, plan_of, rows_moved, rows_of
+from tradeloom import schemas
+from tradeloom.operators import exports, partners
+from tradeloom.operators.cleaning import clean_goods, clean_trade
 from tradeloom.queries.catalog import all_queries
 from tradeloom.queries.common import load_trade
+from tradeloom.streaming.inbox import arriving_facts
+from tradeloom.streaming.reports import TopExportJob
 
 
 @pytest.fixture
@@ -28,7 +34,6 @@ def test_row_level_results_need_no_shuffle(plan, name):
         "format_measures",
         "period_change",
         "partner_side_by_side",
-        "top_export_rows",
         "top_export_by_annual_sum",
         "cleaning_audit",
         "totals_reconciliation",
@@ -56,7 +61,7 @@ def test_the_first_rows_are_found_without_a_full_sort(plan, name):
 
 
 def test_each_task_passes_on_only_its_own_leaders(plan):
-    assert re.search(r"WindowGroupLimit .* Partial", plan("top_export_rows"))
+    assert re.search(r"WindowGroupLimit .* Partial", plan("top_export_by_annual_sum"))
 
 
 def test_only_the_needed_columns_are_read(plan):
@@ -73,3 +78,25 @@ def test_fanout_reads_two_partners_and_joins_nothing(spark, sample_dir, configur
     text = plan_of(partners.partner_trend(load_trade(spark, sample_dir), ("CN", "AU"), fanout=True))
     assert "Join" not in text
     assert "In(country_code, [AU,CN])" in text
+
+
+@pytest.mark.parametrize("name", ["category_means", "top_service_deviation", "export_churn", "approx_frequent_flows"])
+def test_plain_aggregates_store_nothing_when_they_are_called(plan, name):
+    assert "ExistingRDD" not in plan(name)
+
+
+def test_the_top_export_report_moves_only_sums_and_winners(spark, facts_of, tmp_path):
+    facts = facts_of([export(202003, "CN" if n % 3 else "AU", n, status=f"note {n}") for n in range(20_000)])
+    facts.withColumn("row_id", F.monotonically_increasing_id()).repartition(4).write.parquet(str(tmp_path / "inbox"))
+    facts = spark.read.parquet(str(tmp_path / "inbox"))
+    goods = clean_goods(frame_of(spark, EXAMPLE_GOODS, schemas.GOODS_CLASSES))
+    job = TopExportJob(spark, str(tmp_path / "home"), goods)
+    actions = {
+        "rows": lambda: exports.top_export_rows(clean_trade(facts)).collect(),
+        "report": lambda: exports.top_export_deviation(clean_trade(facts), goods).collect(),
+        "stream": lambda: job.catch_up(arriving_facts(spark, str(tmp_path / "inbox"), schema=facts.schema)),
+    }
+    for name, action in actions.items():
+        assert 0 < rows_moved(spark, action, tmp_path / name) < 100
+    assert rows_of(job.report(), "country_code", "value") == [("AU", 19_998), ("CN", 19_999)]
+    assert "row_id" in job.report().columns

@@ -3,14 +3,17 @@
 import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.datasets import EXAMPLE_FACTS, EXAMPLE_GOODS
+from tests.datasets import EXAMPLE_FACTS, EXAMPLE_GOODS, write_folder
 from tests.support import assert_same_rows, export, frame_of, rows_of
 from tradeloom import schemas
 from tradeloom.operators import exports, partners, presentation
 from tradeloom.operators.cleaning import clean_goods, clean_trade
+from tradeloom.queries import steps
+from tradeloom.queries.catalog import all_queries
 from tradeloom.queries.common import load_goods, load_trade
 
 
@@ -131,3 +134,37 @@ def test_amounts_are_formatted_with_halves_to_even(spark):
     expected = {"1234.50": "1,234", "1235.50": "1,236", "-0.40": "-0", "-1000000.51": "-1,000,001"}
     amounts = frame_of(spark, [(text, text) for text in expected], "text string, amount decimal(28,2)")
     assert dict(rows_of(presentation.format_measures(amounts, ["amount"]))) == expected
+
+
+@pytest.fixture
+def example_dir(tmp_path):
+    facts = [*EXAMPLE_FACTS, export(202003, "AA", None), export(202003, "AB", 35)]
+    return write_folder(tmp_path, {"trade_facts": facts, "goods_classes": EXAMPLE_GOODS})
+
+
+def test_sorted_results_come_in_their_order(spark, example_dir):
+    largest_first = [row.country_code for row in steps.sort_descending(spark, example_dir).collect()]
+    assert largest_first == ["CN", "AU", "US", "NA", "AB", "JP", "TO", "AA"]
+    periods = steps.sort_ascending(spark, example_dir).collect()
+    assert [f"{row.country_code}{row.time_ref.month if row.time_ref else ''}" for row in periods] == (
+        "AA3 AB3 AU3 AU6 AU12 CN3 CN6 CN9 CN12 JP JP3 NA3 TO3 US3".split()
+    )
+
+
+def test_joining_the_maxima_back_keeps_a_repeated_one(spark, example_dir):
+    rows = steps.join_back_group_max(spark, example_dir).where("country_code IN ('NA', 'US')")
+    assert rows_of(rows, "country_code", "code", "value") == [("NA", "44", 25), ("NA", "44", 25), ("US", "00", 70)]
+
+
+@pytest.mark.parametrize("name", ["parquet_sink", "stage_by_year", "top_export_deviation"])
+def test_a_further_column_of_the_facts_reaches_the_stored_table(spark, example_dir, name):
+    facts = pq.read_table(f"{example_dir}/trade_facts.parquet")
+    pq.write_table(facts.append_column("mode", [["sea"] * len(facts)]), f"{example_dir}/trade_facts.parquet")
+    all_queries()[name].run(spark, example_dir, f"{example_dir}/output")
+    assert set(rows_of(spark.read.parquet(f"{example_dir}/output"), "mode")) == {("sea",)}
+
+
+def test_facts_that_lack_a_known_column_are_refused(spark, facts_of, tmp_path):
+    facts_of([]).drop("value").write.parquet(str(tmp_path / "trade_facts.parquet"))
+    with pytest.raises(ValueError, match="value"):
+        load_trade(spark, str(tmp_path))

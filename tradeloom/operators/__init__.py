@@ -2,4 +2,7 @@
 
 Arguments named ``facts`` are raw trade figures, and arguments named ``trade`` are the output of
 :func:`tradeloom.operators.cleaning.clean_trade`. Money stays decimal throughout.
+
+Results are lazy, except that an operator which sends a computed table to the facts measures that table when it
+is called, and an iterative one stores its rounds.
 """

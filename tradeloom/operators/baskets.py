@@ -43,16 +43,15 @@ def export_churn(trade: DataFrame) -> DataFrame:
     year, before, after = F.col("year"), F.lag("year").over(history), F.lead("year").over(history)
     arrival = F.when(before.isNull(), "new").when(before == year - 1, "kept").otherwise("resumed")
     departure = F.when(~after.eqNullSafe(year + 1), "lost")
+    baskets = export_baskets(trade)
     events = (
-        export_baskets(trade)
-        .select("country_code", F.create_map(year, arrival, year + 1, departure).alias("events"))
+        baskets.select("country_code", F.create_map(year, arrival, year + 1, departure).alias("events"))
         .select("country_code", F.explode("events").alias("year", "event"))
         .where(known("event"))
     )
     tallies = [F.count_if(F.col("event") == event).alias(f"n_{event}") for event in ("new", "resumed", "kept", "lost")]
-    counts = checkpoint(events.groupBy(*PARTNER_YEAR).agg(*tallies))
     # Everything bought in the last year looks lost in the year after, which has not happened yet.
-    return counts.where(year < counts.agg(F.max("year")).scalar())
+    return events.where(year <= baskets.agg(F.max("year")).scalar()).groupBy(*PARTNER_YEAR).agg(*tallies)
 
 
 def growth_contribution(trade: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.codes import code_number, is_disclosed_good
 from tradeloom.functions.money import mean_to_cents, rounded_quotient
+from tradeloom.operators.joins import join_lookup
 from tradeloom.operators.selections import (
     columns_of,
+    computed_once,
     exports_and_imports,
     goods_exports,
     known,
@@ -55,14 +57,13 @@ def category_numbers(goods: DataFrame) -> DataFrame:
 
 def with_category(per_code: DataFrame, goods: DataFrame) -> DataFrame:
     """Repeat each row for every category whose number equals its code; codes without one drop out."""
-    numbered = per_code.withColumn("chapter", code_number(F.col("code")))
+    numbered = computed_once(per_code, {"chapter": code_number(F.col("code"))})
     return numbered.join(category_numbers(goods), "chapter").drop("chapter")
 
 
 def category_means(trade: DataFrame, goods: DataFrame) -> DataFrame:
     """Give each good's all-time mean export value, labelled with its category."""
-    # Without the checkpoint, the join's test for a numeric code is pushed down and runs on every fact.
-    return with_category(checkpoint(code_means(trade)), goods).select("code", "goods_category", "mean_value")
+    return with_category(code_means(trade), goods).select("code", "goods_category", "mean_value")
 
 
 def keep_largest(aggregated: DataFrame, amount: str, group: Sequence[str] = PARTNER_YEAR) -> DataFrame:
@@ -74,13 +75,18 @@ def keep_largest(aggregated: DataFrame, amount: str, group: Sequence[str] = PART
     return ranked.where((F.col("_rank") == 1) & known(*group, amount)).drop("_rank")
 
 
-def condense(sold: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Reduce exports, in one pass, to the rows that can still win and to a :func:`value_summary` per code.
+def export_summaries(sold: DataFrame) -> DataFrame:
+    """Reduce exports with a ``year`` to a :func:`value_summary` per partner, year and code."""
+    return value_summary(sold, [*PARTNER_YEAR, "code"])
 
-    Of rows that differ only in value just the largest can win. That also collapses copies before the shuffle.
+
+def winning_rows(sold: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Pick, once each, the exports that hold the ``largest`` value which ``summaries`` know for their partner's year.
+
+    The maxima are computed and measured right away, and sent to the rows. Only the winners are shuffled.
     """
-    alike = checkpoint(value_summary(sold, columns_of(sold, "value")))
-    return alike.withColumnRenamed("largest", "value").select(columns_of(sold)), merge_summaries(alike, ["code"])
+    maxima = summaries.groupBy(*PARTNER_YEAR).agg(F.max("largest").alias("value"))
+    return join_lookup(sold, maxima, maxima.columns, "left_semi").select(columns_of(sold)).distinct()
 
 
 def top_export_rows(trade: DataFrame) -> DataFrame:
@@ -88,20 +94,23 @@ def top_export_rows(trade: DataFrame) -> DataFrame:
 
     An undisclosed good can win. It is dropped afterwards, and no runner-up takes its place.
     """
-    sold = goods_exports(trade)
-    candidates = sold.groupBy(columns_of(sold, "value")).agg(F.max("value").alias("value")).select(columns_of(sold))
-    return keep_largest(with_year(candidates), "value").where(is_disclosed_good(F.col("code")))
+    sold = with_year(goods_exports(trade))
+    winners = winning_rows(sold, value_summary(sold, PARTNER_YEAR))
+    judged = computed_once(winners, {"_disclosed": is_disclosed_good(F.col("code"))})
+    return judged.where("_disclosed").drop("_disclosed")
 
 
 def top_export_deviation(trade: DataFrame, goods: DataFrame) -> DataFrame:
     """Report each of :func:`top_export_rows` with its category, its good's mean and the difference."""
-    candidates, per_code = condense(goods_exports(trade))
-    return deviation_report(keep_largest(with_year(candidates), "value"), per_code, goods)
+    sold = with_year(goods_exports(trade))
+    summaries = checkpoint(export_summaries(sold))
+    return deviation_report(winning_rows(sold, summaries), summaries, goods)
 
 
 def deviation_report(winners: DataFrame, summaries: DataFrame, goods: DataFrame) -> DataFrame:
     """Label winning rows and measure them against the means from ``summaries``, which hold ``code``."""
     means = with_category(rounded_means(summaries).where(is_disclosed_good(F.col("code"))), goods)
+    winners = winners.drop("goods_category", "mean_value", "deviation")
     deviation = F.col("value") - F.col("mean_value")
     return winners.join(means, "code").select(
         *columns_of(winners), "goods_category", "mean_value", deviation.alias("deviation")
@@ -155,12 +164,13 @@ def top_service_deviation(trade: DataFrame, services: DataFrame) -> DataFrame:
     """Measure each partner's largest service export and import of a year against that service's mean."""
     traded = exports_and_imports(trade).where((F.col("product_type") == SERVICES) & known("code", "value"))
     group = ["country_code", "account", "year"]
-    summaries = checkpoint(value_summary(with_year(traded), [*group, "code"]))
-    winners = keep_largest(summaries, "largest", group)
+    service = Window.partitionBy("account", "code")
+    mean = mean_to_cents(F.sum("total").over(service).cast(MONEY_TOTAL), F.sum("n_values").over(service))
+    summaries = value_summary(with_year(traded), [*group, "code"]).withColumn("mean_value", mean)
     deviation = F.col("value") - F.col("mean_value")
     return (
-        winners.select(*group, "code", F.col("largest").alias("value"))
-        .join(rounded_means(summaries, ["account", "code"]), ["account", "code"])
+        keep_largest(summaries, "largest", group)
+        .withColumnRenamed("largest", "value")
         .join(services, "code", "left")
         .select(*group, "code", "service_label", "value", "mean_value", deviation.alias("deviation"))
     )

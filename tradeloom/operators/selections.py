@@ -1,5 +1,7 @@
 """The slices and sums of the cleaned figures that reports start from."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,15 @@ def known(*columns: str) -> Column:
     return condition
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns through a one-row generator.
+
+    The optimizer copies a plain column's expression into every later filter on it, and may push that filter
+    below an aggregate, where it runs on every fact. It does not look through a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
 def goods_exports(trade: DataFrame) -> DataFrame:
     """Keep the exports of goods."""
     return trade.where((F.col("account") == EXPORTS) & (F.col("product_type") == GOODS))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tradeloom.operators.cleaning import date_periods, exclude_totals
 from tradeloom.operators.distributions import export_values
 from tradeloom.operators.selections import exports_and_imports, known, with_year
-from tradeloom.workspace import checkpoint
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -44,6 +43,6 @@ def frequent_flows(trade: DataFrame, one_in: int = 1000) -> DataFrame:
     Counts are exact: tasks count before they shuffle, which costs no more than a sketch would.
     """
     flow = ["country_code", "account", "code"]
-    counts = checkpoint(trade.where(known(*flow)).groupBy(*flow).agg(F.count("*").alias("n_rows")))
+    counts = trade.where(known(*flow)).groupBy(*flow).agg(F.count("*").alias("n_rows"))
     with_whole = counts.withColumn("n_all", counts.agg(F.sum("n_rows")).scalar())
     return with_whole.where(F.col("n_rows") * one_in >= F.col("n_all"))

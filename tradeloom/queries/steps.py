@@ -14,10 +14,9 @@ from tradeloom.operators.joins import join_lookup
 from tradeloom.operators.ordering import with_previous
 from tradeloom.operators.partners import PUBLISHED_PARTNERS
 from tradeloom.operators.presentation import plain_numbers
-from tradeloom.operators.selections import goods_exports, known, with_year
+from tradeloom.operators.selections import columns_of, computed_once, goods_exports, known, with_year
 from tradeloom.queries.common import IS_TOTAL, TRADE, load_facts, load_goods, load_trade, number_of
 from tradeloom.queries.exports import DEVIATIONS, WINNERS
-from tradeloom.workspace import checkpoint
 
 _ROWS = "* REPLACE (value::DOUBLE AS value)"
 
@@ -205,13 +204,16 @@ MAX_BY_PARTNER_YEAR_SQL = f"WITH {WINNERS} SELECT {_ROWS} FROM maxima"
 
 
 def join_back_group_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the rows that hold those largest values, undisclosed goods still included."""
+    """Show the rows that hold those largest values, copies and undisclosed goods still included."""
     sold = _sold(spark, data_dir)
     maxima = sold.groupBy(*PARTNER_YEAR).agg(F.max("value").alias("value"))
-    return plain_numbers(join_lookup(sold, maxima, maxima.columns, "left_semi").select(sold.columns).distinct())
+    return plain_numbers(join_lookup(sold, maxima, maxima.columns, "left_semi").select(columns_of(sold)))
 
 
-JOIN_BACK_GROUP_MAX_SQL = f"WITH {WINNERS} SELECT {_ROWS} FROM winners"
+JOIN_BACK_GROUP_MAX_SQL = f"""
+WITH {WINNERS}
+SELECT sold.* EXCLUDE (q) REPLACE (value::DOUBLE AS value) FROM sold JOIN maxima USING (country_code, year, value)
+"""
 
 
 def mean_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,8 +227,8 @@ MEAN_BY_CODE_SQL = f"WITH {TRADE} SELECT code, avg(value) AS mean_value FROM sol
 
 def canonical_category_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the one chapter that stands for each category, with the number of exports that it labels."""
-    per_code = checkpoint(_sold(spark, data_dir).groupBy("code").count())
-    per_chapter = per_code.groupBy(code_number(F.col("code")).alias("chapter")).agg(F.sum("count").alias("n_rows"))
+    per_code = computed_once(_sold(spark, data_dir).groupBy("code").count(), {"chapter": code_number(F.col("code"))})
+    per_chapter = per_code.groupBy("chapter").agg(F.sum("count").alias("n_rows"))
     categories = exports.category_numbers(load_goods(spark, data_dir)).join(per_chapter, "chapter", "left")
     return plain_numbers(categories.select("goods_category", "chapter", F.coalesce("n_rows", F.lit(0)).alias("n_rows")))
 
@@ -240,7 +242,7 @@ FROM categories LEFT JOIN sold ON chapter = {number_of("code")} GROUP BY ALL
 
 def join_category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each good's export count, total and largest value with its category; unmatched codes drop out."""
-    per_code = checkpoint(exports.value_summary(_sold(spark, data_dir), ["code"]))
+    per_code = exports.value_summary(_sold(spark, data_dir), ["code"])
     return plain_numbers(exports.with_category(per_code, load_goods(spark, data_dir)))
 
 
@@ -255,7 +257,7 @@ def join_group_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set its good's all-time mean beside every goods export, not only beside the winners."""
     trade = load_trade(spark, data_dir)
     rows = join_lookup(goods_exports(trade), exports.code_means(trade), ["code"])
-    return plain_numbers(rows.select(*trade.columns, "mean_value"))
+    return plain_numbers(rows.select(*columns_of(trade), "mean_value"))
 
 
 JOIN_GROUP_STATISTIC_SQL = f"""

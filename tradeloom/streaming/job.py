@@ -20,12 +20,12 @@ class StreamJob(ABC):
     """
 
     output_mode: ClassVar[str] = "append"
-    settings: ClassVar[Mapping[str, str | int]] = {}
 
     def __init__(self, spark: SparkSession, home: str):
         self.spark = spark
         self.home = home.rstrip("/")
         self.store = TableStore(spark, f"{self.home}/tables")
+        self.settings: Mapping[str, str | int] = {}
 
     def start(self, source: DataFrame, every: str | None = EVERY_MINUTE) -> StreamingQuery:
         """Process new input at an interval until stopped or, with ``every=None``, until caught up."""

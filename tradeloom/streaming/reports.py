@@ -1,29 +1,35 @@
 """Partner totals and both reports, kept current from a stream of raw trade figures.
 
-State has one row per partner and period, per winner or per good. It does not grow with the
-number of facts, so no watermark is needed and a late row corrects its period however old that is.
+State has one row per partner and period, per winner, or per partner, year and good. It does not
+grow with the number of facts, so no watermark is needed and a late row corrects its period however old that is.
 """
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators.cleaning import clean_trade
-from tradeloom.operators.exports import condense, deviation_report, keep_largest, merge_summaries
+from tradeloom.operators.exports import PARTNER_YEAR, deviation_report, export_summaries, merge_summaries, winning_rows
 from tradeloom.operators.partners import period_totals, trend_from_totals
 from tradeloom.operators.selections import goods_exports, with_year
 from tradeloom.sources.store import Snapshot, StoredTable
 from tradeloom.streaming.job import IncrementalJob, StreamJob
-from tradeloom.workspace import checkpoint, run_together
+from tradeloom.workspace import checkpoint
 
 
 class PartnerTotalsJob(StreamJob):
-    """Keeps each partner's row counts and total per period."""
+    """Keeps each partner's row counts and total per period.
+
+    The state is split into ``state_partitions``, by default the session's number of shuffle partitions. Each
+    commits a state store in every batch, and Spark fixes their number when ``home`` is first used.
+    """
 
     output_mode = "complete"
-    # Every partition commits a state store of its own in every batch, and a few hold all partners and periods.
-    settings = {"spark.sql.shuffle.partitions": 8}
+
+    def __init__(self, spark: SparkSession, home: str, state_partitions: int | None = None):
+        super().__init__(spark, home)
+        if state_partitions:
+            self.settings = {"spark.sql.shuffle.partitions": state_partitions}
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return period_totals(clean_trade(source))
@@ -63,17 +69,16 @@ class TopExportJob(IncrementalJob):
         self._goods = checkpoint(goods.select("code", "goods_category"))
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return goods_exports(clean_trade(source))
+        return with_year(goods_exports(clean_trade(source)))
 
     def update(self, base: Snapshot, batch: DataFrame) -> Mapping[str, StoredTable]:
         store = self.store
-        candidates, per_code = condense(batch)
-        # Winners that the report leaves out are stored too, since they still hold off smaller rows.
-        winners = keep_largest(self.with_stored(base, "winners", with_year(candidates)), "value").distinct()
-        sums = merge_summaries(self.with_stored(base, "sums", per_code), ["code"])
-        state = run_together(self.spark, {"winners": partial(store.write, winners), "sums": partial(store.write, sums)})
-        report = deviation_report(store.read(state["winners"]), store.read(state["sums"]), self._goods)
-        return {**state, "report": store.write(report)}
+        sums = merge_summaries(self.with_stored(base, "sums", export_summaries(batch)), [*PARTNER_YEAR, "code"])
+        sums = store.write(sums)
+        # Winners that the report leaves out are stored too, in case a restarted job's classification lists them.
+        winners = store.write(winning_rows(self.with_stored(base, "winners", batch), store.read(sums)))
+        report = deviation_report(store.read(winners), store.read(sums), self._goods)
+        return {"sums": sums, "winners": winners, "report": store.write(report)}
 
     def report(self) -> DataFrame:
         """Read the top export report as of the last batch."""
