@@ -20,13 +20,18 @@ def long_tailed(seed: int, n: int) -> list[Decimal]:
     return [Decimal(int(draw.lognormvariate(6, 2) * draw.choice([1, 1, 1, -1]))) / 100 for _ in range(n)]
 
 
-def test_a_value_exactly_three_deviations_out_is_no_outlier(trade_of):
-    # Both ends of this sample lie exactly three sample standard deviations from its mean.
-    on_the_limit = trade_of([export(202003, "CN", value) for value in ["0.80", "1.40", *["1.10"] * 17]])
-    assert distributions.export_outliers(on_the_limit).isEmpty()
-    assert distributions.clipped_means(on_the_limit).first().n_kept == 19
-    beyond = on_the_limit.union(trade_of([export(202003, "CN", "1.10")]))
-    assert rows_of(distributions.export_outliers(beyond), "value") == [(Decimal("0.80"),), (Decimal("1.40"),)]
+@pytest.mark.parametrize("mean", ["1.10", "1234.56", "98765.43", "777777777.77", "-9999999999999990.00"])
+def test_a_value_exactly_three_deviations_out_is_no_outlier(trade_of, mean):
+    def samples(n_middle, *further):
+        values = {code: [*pair, *[mean] * n_middle, *further] for code, pair in ends.items()}
+        return trade_of([export(202003, "CN", value, code) for code in values for value in values[code]])
+
+    # With seventeen values in the middle, both ends lie exactly three sample standard deviations from it.
+    ends = {f"{cents:02}": [Decimal(mean) + Decimal(side * cents) / 100 for side in (-1, 1)] for cents in (1, 3, 7, 30)}
+    assert distributions.export_outliers(samples(17)).isEmpty()
+    assert rows_of(distributions.clipped_means(samples(17, -50_000)), "n_values", "n_kept") == [(20, 19)] * 4
+    beyond = distributions.export_outliers(samples(18))
+    assert rows_of(beyond, "code", "value") == [(code, value) for code in ends for value in ends[code]]
 
 
 def test_clipping_removes_what_plain_python_removes(trade_of):
@@ -128,3 +133,9 @@ def test_every_row_has_the_same_chance(spark):
     rows = spark.range(20_000).selectExpr("id div 10 AS stratum", "least(id % 10, 6) AS x")
     drawn = dict(rows_of(stratified_sample(rows, "stratum", size=3).groupBy("x").count()))
     assert drawn == pytest.approx({**dict.fromkeys(range(6), 600), 6: 2400}, abs=90)
+
+
+def test_a_flow_right_on_the_share_is_frequent(trade_of):
+    rows = [*[export(202003, "CN", None)] * 5, *[export(None, "AU", 1)] * 2, export(202003, "NA", 9)]
+    trade = trade_of([*rows, export(202003, "NA", 9, code=None)])
+    assert rows_of(sketches.frequent_flows(trade, 4)) == [("AU", "Exports", "04", 2, 8), ("CN", "Exports", "04", 5, 8)]

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tradeloom.schemas import DECREASE, INCREASE, MONEY, MONEY_TOTAL
 
+# Bands per factor of e, so that the values in one band differ by less than 1.6%.
+_BAND_DENSITY = 64
+
 
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     """Divide to two decimals with halves away from zero; null if the denominator is zero.
@@ -34,6 +37,11 @@ def signed_log(amount: Column) -> Column:
     return F.signum(number) * F.log1p(F.abs(number))
 
 
+def value_band(amount: Column) -> Column:
+    """Map amounts to whole numbers that never decrease as the amount grows. Money has fewer than 5,000 bands."""
+    return F.floor(signed_log(amount) * _BAND_DENSITY)
+
+
 def sum_or_zero(amount: Column, where: Column | None = None) -> Column:
     """Aggregate the amounts that meet ``where``, giving zero instead of null if there are none."""
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.codes import is_disclosed_good
-from tradeloom.functions.money import ratio, signed_log
+from tradeloom.functions.money import ratio, value_band
 from tradeloom.operators.exports import PARTNER_YEAR, keep_largest
 from tradeloom.operators.joins import Lookup, join_lookup
 from tradeloom.operators.ordering import sum_before
@@ -15,8 +15,6 @@ from tradeloom.workspace import cached, checkpoint
 
 # A value lying exactly on a limit must not be pushed across it by floating-point noise.
 _LIMIT_SLACK = 1 + 1e-12
-# Bands per factor of e, so that the values in one band differ by less than 1.6%.
-_BAND_DENSITY = 64
 
 
 def export_values(trade: DataFrame) -> DataFrame:
@@ -28,8 +26,8 @@ def export_outliers(trade: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Return every export more than ``deviations`` standard deviations from its good's and partner's mean."""
     flow = ["country_code", "code"]
     rows = export_values(trade).select(*flow, "time_ref", "value")
-    spread = _moments(rows, flow).where(F.col("stddev") > 0).select(*flow, "mean_value", "stddev")
-    z_score = (F.col("value").cast("double") - F.col("mean_value")) / F.col("stddev")
+    spread = _moments(rows, flow).where(F.col("stddev") > 0).drop("n_values", "largest_offset")
+    z_score = (_offset() - F.col("mean_offset")) / F.col("stddev")
     return (
         join_lookup(rows, spread, flow)
         .select(*flow, "time_ref", "value", "mean_value", z_score.alias("z_score"))
@@ -44,17 +42,17 @@ def clipped_means(trade: DataFrame, deviations: float = 3.0, max_passes: int = 5
     good to the values and aggregates again. The facts are read once and never shuffled.
     """
     reach = F.col("stddev") * (deviations * _LIMIT_SLACK)
-    low, high = F.col("mean_value") - reach, F.col("mean_value") + reach
-    loses_values = (F.col("stddev") > 0) & ((F.col("smallest") < low) | (F.col("largest") > high))
-    interval = [F.greatest(low, "smallest").alias("low"), F.least(high, "largest").alias("high")]
+    low, high = F.col("mean_offset") - reach, F.col("mean_offset") + reach
+    loses_values = (F.col("stddev") > 0) & ((low > 0) | (F.col("largest_offset") > high))
+    interval = ["origin", F.greatest(low, F.lit(0)).alias("low"), F.least(high, "largest_offset").alias("high")]
     with cached(export_values(trade).select("code", "value")) as rows:
         history = current = checkpoint(_moments(rows, ["code"]))
         for _ in range(max_passes):
             limits = Lookup(current.where(loses_values).select("code", *interval))
             if limits.is_empty:
                 break
-            remaining = limits.join(rows, ["code"]).where(F.col("value").between(F.col("low"), F.col("high")))
-            current = checkpoint(_moments(remaining, ["code"]))
+            remaining = limits.join(rows, ["code"]).where(_offset().between(F.col("low"), F.col("high")))
+            current = checkpoint(_moments(remaining.select("code", "value"), ["code"]))
             history = history.union(current)
     # Every pass that touches a good leaves it fewer values, so the counts order its history.
     return history.groupBy("code").agg(
@@ -73,7 +71,7 @@ def top_export_percentile(trade: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     # Rows without a code stay in for now: when one of them wins, no runner-up takes its place.
-    peers = with_year(goods_exports(trade).where(known("value"))).withColumn("band", _band(value))
+    peers = with_year(goods_exports(trade).where(known("value"))).withColumn("band", value_band(value))
     # One pass gives both the histogram and the candidates for top export, which have no band.
     overview = checkpoint(
         peers.groupingSets([["code", "band"], [*PARTNER_YEAR, "code"]], *PARTNER_YEAR, "code", "band").agg(
@@ -100,7 +98,7 @@ def top_export_percentile(trade: DataFrame) -> DataFrame:
 def _bands_to_open(histogram: DataFrame, winners: DataFrame) -> DataFrame:
     """Pick the bands that hold a winner or its good's median, each with the number of rows below it."""
     good = Window.partitionBy("code")
-    winning_bands = winners.select("code", _band(F.col("value")).alias("band"), F.lit(True).alias("has_winner"))
+    winning_bands = winners.select("code", value_band(F.col("value")).alias("band"), F.lit(True).alias("has_winner"))
     return (
         histogram.join(winning_bands.distinct(), ["code", "band"], "left")
         .withColumn("below_band", sum_before("count", good.orderBy("band")))
@@ -118,19 +116,24 @@ def _ranks_within(bands: DataFrame, peers: DataFrame) -> DataFrame:
 
 
 def _moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    value = F.col("value").cast("double")
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("n_values"),
-        ratio(F.sum("value"), F.count("*")).alias("mean_value"),
-        F.stddev_samp(value).alias("stddev"),
-        F.min(value).alias("smallest"),
-        F.max(value).alias("largest"),
+    """Measure each group's spread from its smallest value, the ``origin``, so that large values lose no cents."""
+    origins = rows.groupBy(*keys).agg(F.min("value").alias("origin"))
+    return (
+        join_lookup(rows, origins, keys)
+        .groupBy(*keys, "origin")
+        .agg(
+            F.count("*").alias("n_values"),
+            ratio(F.sum("value"), F.count("*")).alias("mean_value"),
+            F.avg(_offset()).alias("mean_offset"),
+            F.stddev_samp(_offset()).alias("stddev"),
+            F.max(_offset()).alias("largest_offset"),
+        )
     )
 
 
-def _band(value: Column) -> Column:
-    """Map values to whole numbers that never decrease as the value grows."""
-    return F.floor(signed_log(value) * _BAND_DENSITY)
+def _offset() -> Column:
+    """The cents from ``origin`` up to ``value``, subtracted exactly before they become floating-point."""
+    return ((F.col("value") - F.col("origin")) * 100).cast("double")
 
 
 def _holds_median(below: Column) -> Column:
