@@ -31,6 +31,7 @@ def test_forecasts_beat_repeating_last_year(spark, larger_dir, tmp_path):
     errors = [abs(math.log(row.forecast / row.actual)) for row in forecasts.collect()]
     assert accuracy.model_error == pytest.approx(np.mean(errors))
     assert accuracy.model_error < 0.9 * accuracy.last_year_error
+    assert accuracy.methods == "ridge regression"
 
 
 def test_the_test_year_does_not_leak_into_forecasts(spark, sample_dir):
@@ -43,6 +44,7 @@ def test_the_test_year_does_not_leak_into_forecasts(spark, sample_dir):
 def test_without_history_to_learn_from_last_year_is_repeated(trade_of):
     trade = trade_of([export(period, "CN", value) for value, period in enumerate(QUARTERS[:6], 1)])
     assert rows_of(forecasting.quarter_forecast(trade), "quarter", "actual", "forecast") == [(1, 5, 1.0), (2, 6, 2.0)]
+    assert forecasting.forecast_accuracy(forecasting.quarter_forecast(trade)).first().methods == "last year"
 
 
 def test_directions_beat_guessing_the_commoner_one(spark, larger_dir, tmp_path):
@@ -68,7 +70,7 @@ def test_a_quarter_does_not_leak_into_its_own_direction(spark, sample_dir):
 
 def test_a_history_of_rises_only_predicts_a_rise(trade_of):
     trade = trade_of([export(period, "CN", value) for value, period in enumerate(QUARTERS[:5])])
-    assert rows_of(forecasting.trend_direction(trade)) == [("CN", 2018, 1, "Increase", 0.8, "Increase")]
+    assert rows_of(forecasting.trend_direction(trade)) == [("CN", 2018, 1, "Increase", 0.8, "Increase", "share of rises")]
 
 
 def test_wild_swings_give_finite_predictions(trade_of):
@@ -99,6 +101,12 @@ def test_imputation_with_one_known_value_or_none(trade_of):
     assert_same_rows(model.impute().select("n_missing", "estimate"), [(2, 8.0)])
 
 
+def test_estimates_learn_from_the_held_out_values_too(spark, sample_dir):
+    tenth, half = (ValueModel(load_trade(spark, sample_dir), hold_out_one_in) for hold_out_one_in in (10, 2))
+    assert_same_rows(tenth.impute(), half.impute())
+    assert tenth.accuracy().first().n_held_out < half.accuracy().first().n_held_out
+
+
 def test_segments_are_a_fixed_point_of_k_means(spark, sample_dir):
     cells = sql_over(sample_dir, f"WITH {BASKETS} SELECT * REPLACE (total::DOUBLE AS total) FROM baskets").df()
     amounts = cells.pivot(index=["country_code", "year"], columns="code", values="total").fillna(0)
@@ -123,10 +131,14 @@ def test_each_of_a_few_different_profiles_gets_its_own_segment(trade_of, n_profi
 
 
 def test_recommendations_come_from_similar_partners_and_are_new(trade_of):
-    bought = {"A": ["1", "02"], "B": ["01", "02", "03", "00", "X1"], "C": ["01", "02", "03", "04"], "D": ["50", "51"]}
-    trade = trade_of([export(202003, partner, 100, code) for partner, codes in bought.items() for code in codes])
+    # Two markets of twelve partners. Each partner lacks one of its own market's six chapters.
+    gaps = {f"P{n:02}": (10 if n < 12 else 50) + n % 6 for n in range(24)}
+    bought = [(name, gap // 10 * 10 + n) for name, gap in gaps.items() for n in range(6) if n != gap % 10]
+    rows = [export(202003, name, 100, f"{chapter}{'0110' * (chapter % 2)}") for name, chapter in bought]
+    trade = trade_of([*rows, export(202003, "P00", 100, "00"), export(202003, "P00", 100, "X1")])
     recommended = opportunities.recommend(opportunities.chapter_purchases(trade))
-    assert rows_of(recommended.drop("score")) == [("A", 1, 3, 2), ("A", 2, 4, 1), ("B", 1, 4, 1)]
+    assert dict(rows_of(recommended.where("pos = 1"), "country_code", "chapter")) == gaps
+    assert recommended.count() == 5 * 24 and not set(rows_of(recommended, "country_code", "chapter")) & set(bought)
 
 
 def test_recommendations_come_true_more_often_than_chance(spark, larger_dir):

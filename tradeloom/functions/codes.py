@@ -21,6 +21,15 @@ def rollup_goods_code(code: Column, product_type: Column) -> Column:
     return F.when(is_goods_heading(code, product_type), F.left(code, F.length(code) - 2)).otherwise(code)
 
 
+def goods_chapter(code: Column) -> Column:
+    """Read the chapter of a goods code at any level of detail: ``4``, ``401``, ``04.01`` and ``040110`` all give 4.
+
+    Outer spaces and dots are ignored. Anything but one to six digits gives null, and undisclosed goods give 0.
+    """
+    digits = F.replace(F.trim(code), F.lit("."))
+    return F.when(digits.rlike(r"\A[0-9]{1,6}\z"), F.left(digits, 2 - F.length(digits) % 2).try_cast("int"))
+
+
 def code_number(code: Column) -> Column:
     """Read a code as a 32-bit integer, allowing a sign and outer white space; null otherwise."""
     # A failing try_cast throws and catches inside the JVM, which costs far more than the pattern.

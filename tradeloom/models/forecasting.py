@@ -31,6 +31,9 @@ def quarter_forecast(trade: DataFrame) -> DataFrame:
     A ridge regression predicts how far a quarter lies from last year's level, on the logarithmic
     scale, from longer-run levels and from the partner's own and the common seasons. The noisier a
     series is, the less its last year is trusted. ``year_before`` is the same quarter's previous total.
+
+    No forecast moves further from the level than any past quarter did. A history with nothing to learn from
+    repeats last year. ``method`` says for each row which of these applied.
     """
     totals = quarterly_totals(trade, "country_code").where(F.col("total") > 0)
     totals = checkpoint(totals.select("*", *year_and_quarter(), F.log("total").alias("size")))
@@ -58,13 +61,15 @@ def quarter_forecast(trade: DataFrame) -> DataFrame:
     examples = history.withColumns({"label": F.col("size") - level, "weight": 1 / noise})
     training, test = _hold_out_latest_year(examples, features, totals)
 
-    forecast = F.col("year_before").cast("double")
+    forecast, method = F.col("year_before").cast("double"), F.lit("last year")
     if span := _label_span(training):
         test = LinearRegression(regParam=_RIDGE_PENALTY, weightCol="weight").fit(training).transform(test)
         # A model learned from few rows can extrapolate wildly, so no forecast moves further than any past one.
         lowest, highest = map(F.lit, span)
         forecast = F.exp(level + F.least(F.greatest("prediction", lowest), highest))
-    return test.select(*_KEY, F.col("total").alias("actual"), forecast.alias("forecast"), "year_before")
+        method = F.when(F.col("prediction").between(*span), "ridge regression").otherwise("ridge regression, limited")
+    outcome = [F.col("total").alias("actual"), forecast.alias("forecast"), "year_before", method.alias("method")]
+    return test.select(*_KEY, *outcome)
 
 
 def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
@@ -77,6 +82,7 @@ def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
         F.count("*").alias("n_forecasts"),
         mean_error("forecast").alias("model_error"),
         mean_error("year_before").alias("last_year_error"),
+        _methods_used(),
     )
 
 
@@ -85,6 +91,7 @@ def trend_direction(trade: DataFrame) -> DataFrame:
 
     A logistic regression weighs how far the preceding quarter lay from the partner's recent levels
     and how the partner usually moves at this time of year, all in units of the series' own noise.
+    A history with only one direction gives its smoothed share of rises instead, as ``method`` then says.
     """
     totals = quarterly_totals(trade, "country_code")
     totals = checkpoint(totals.select("*", *year_and_quarter(), signed_log(F.col("total")).alias("size")))
@@ -111,14 +118,16 @@ def trend_direction(trade: DataFrame) -> DataFrame:
 
     if _label_span(training):
         test = LogisticRegression(regParam=_RIDGE_PENALTY, tol=1e-4).fit(training).transform(test)
-        p_increase = F.get(vector_to_array("probability"), 1)
+        p_increase, method = F.get(vector_to_array("probability"), 1), "logistic regression"
     else:
         p_increase = F.lit(training.agg((F.count_if(F.col("diff") > 0) + 1) / (F.count("*") + 2)).first()[0])
+        method = "share of rises"
     return test.select(
         *_KEY,
         trend_label(F.col("diff")).alias("change"),
         p_increase.alias("p_increase"),
         trend_label(p_increase - 0.5).alias("predicted"),
+        F.lit(method).alias("method"),
     )
 
 
@@ -129,9 +138,14 @@ def direction_accuracy(predictions: DataFrame) -> DataFrame:
         F.count("*").alias("n_predictions"),
         F.avg((F.col("predicted") == F.col("change")).cast("double")).alias("accuracy"),
         F.greatest(rose, 1 - rose).alias("majority_share"),
+        _methods_used(),
     )
 
 
+def _methods_used() -> Column:
+    return F.array_join(F.sort_array(F.collect_set("method")), "; ").alias("methods")
+
+
 def _quarter_flags() -> list[Column]:
     return [(F.col("quarter") == quarter).cast("double") for quarter in (2, 3, 4)]
 

@@ -1,6 +1,6 @@
 """Typical values for suppressed or missing figures."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import Lookup
@@ -17,54 +17,52 @@ _PRIOR_ROWS = 1.0
 class ValueModel:
     """A figure's value as a common level times an effect each of its partner, product and period.
 
-    Effects are fitted one after the other to what the earlier ones leave unexplained, on the
-    logarithmic scale. Fitting needs only sums per cell, so it reads the facts once.
+    Fitting needs only sums per cell, so it reads the facts once. Estimates are learned from all positive
+    values. Accuracy is that of a second fit, without a share that a hash picks so that copies stay on one side.
     """
 
     def __init__(self, trade: DataFrame, hold_out_one_in: int = 10, seed: int = 0):
-        """Learn from the positive values, keeping some back by a hash so that copies stay on one side."""
-        rows = trade.where(known(*CELL)).withColumn("log_value", F.log("value"))
-        by_hash = F.pmod(F.xxhash64(F.lit(seed), *CELL, "value"), F.lit(hold_out_one_in)) == 0
-        # With so few values that all are kept back, estimating matters more than testing.
-        for is_held_out in (by_hash, F.lit(False)):
-            self._cells = _summed_cells(rows, is_held_out)
-            self._log_level = self._cells.agg(F.try_divide(F.sum("log_sum"), F.sum("n_known"))).first()[0]
-            if self._log_level is not None:
-                break
-        self._held_out = rows.where(is_held_out & (F.col("value") > 0))
-
-        self._effects: dict[tuple[str, ...], Lookup] = {}
-        unexplained = F.sum(F.col("log_sum") - F.col("n_known") * F.col("log_estimate"))
-        effect = unexplained / (F.sum("n_known") + _PRIOR_ROWS)
-        for factor in FACTORS:
-            self._effects[factor] = Lookup(self._estimate(self._cells).groupBy(*factor).agg(effect.alias("effect")))
+        is_held_out = F.pmod(F.xxhash64(F.lit(seed), *CELL, "value"), F.lit(hold_out_one_in)) == 0
+        rows = trade.where(known(*CELL)).select(*CELL, "value")
+        self._rows = rows.withColumns({"log_value": F.log("value"), "held_out": is_held_out})
+        sums = self._rows.groupBy(*CELL, "held_out").agg(
+            F.count_if(F.col("value").isNull()).alias("n_missing"),
+            F.count("log_value").alias("n_known"),
+            F.sum("log_value").alias("log_sum"),
+        )
+        self._sums = checkpoint(sums)
 
     def impute(self) -> DataFrame:
         """Give every cell that holds a null value its ``n_missing`` and an ``estimate`` for one row."""
-        incomplete = self._estimate(self._cells.where(F.col("n_missing") > 0))
+        # A cell's null values hash alike, so they are all counted in one of its two rows.
+        incomplete = _Effects(self._sums).estimate(self._sums.where(F.col("n_missing") > 0))
         return incomplete.select(*CELL, "n_missing", F.exp("log_estimate").alias("estimate"))
 
     def accuracy(self) -> DataFrame:
         """Give the mean absolute logarithmic error on held-out values, beside that of the common level."""
-        return self._estimate(self._held_out).agg(
+        effects = _Effects(self._sums.where(~F.col("held_out")))
+        return effects.estimate(self._rows.where(F.col("held_out") & (F.col("value") > 0))).agg(
             F.count("*").alias("n_held_out"),
             F.avg(F.abs(F.col("log_value") - F.col("log_estimate"))).alias("model_error"),
-            F.avg(F.abs(F.col("log_value") - F.lit(self._log_level))).alias("common_level_error"),
+            F.avg(F.abs(F.col("log_value") - effects.log_level)).alias("common_level_error"),
         )
 
-    def _estimate(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("log_estimate", F.lit(self._log_level).cast("double"))
+
+class _Effects:
+    """Effects on the logarithmic scale, each fitted to what the earlier ones leave unexplained."""
+
+    def __init__(self, sums: DataFrame):
+        self.log_level = F.lit(sums.agg(F.try_divide(F.sum("log_sum"), F.sum("n_known"))).first()[0]).cast("double")
+        self._effects: dict[tuple[str, ...], Lookup] = {}
+        unexplained = F.sum(F.col("log_sum") - F.col("n_known") * F.col("log_estimate"))
+        effect = unexplained / (F.sum("n_known") + _PRIOR_ROWS)
+        for factor in FACTORS:
+            self._effects[factor] = Lookup(self.estimate(sums).groupBy(*factor).agg(effect.alias("effect")))
+
+    def estimate(self, rows: DataFrame) -> DataFrame:
+        """Add the ``log_estimate`` of each row's cell."""
+        rows = rows.withColumn("log_estimate", self.log_level)
         with_effect = F.col("log_estimate") + F.coalesce("effect", F.lit(0.0))
         for factor, effects in self._effects.items():
             rows = effects.join(rows, factor, "left").withColumn("log_estimate", with_effect).drop("effect")
         return rows
-
-
-def _summed_cells(rows: DataFrame, is_held_out: Column) -> DataFrame:
-    learned_from = F.when(~is_held_out, F.col("log_value"))
-    cells = rows.groupBy(*CELL).agg(
-        F.count_if(F.col("value").isNull()).alias("n_missing"),
-        F.count(learned_from).alias("n_known"),
-        F.sum(learned_from).alias("log_sum"),
-    )
-    return checkpoint(cells)

@@ -1,51 +1,55 @@
 """Goods that a partner has never bought but is likely to, learned from similar partners."""
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.codes import code_number
+from tradeloom.functions.codes import goods_chapter
 from tradeloom.functions.money import ratio
 from tradeloom.operators.baskets import export_baskets
-from tradeloom.operators.joins import join_lookup
-from tradeloom.operators.similarity import nearest_partners
 from tradeloom.workspace import checkpoint
 
 _PURCHASE = ["country_code", "chapter"]
 _FIRST_CHAPTER, _LAST_CHAPTER = 1, 99
+_NUMBERING_BUCKETS = 256
+# Few and strongly damped factors: there are only 99 chapters, and a close fit would explain every gap away.
+_FACTORISATION = {"rank": 4, "regParam": 1.0, "alpha": 1.0, "maxIter": 6}
 
 
 def chapter_purchases(trade: DataFrame) -> DataFrame:
-    """Give each partner's ``total`` per year and goods chapter, however the chapter's code is spelled."""
-    chapter = code_number(F.col("code")).alias("chapter")
+    """Give each partner's ``total`` per year and :func:`goods_chapter`, without undisclosed goods."""
+    chapter = goods_chapter(F.col("code")).alias("chapter")
     purchases = export_baskets(trade).groupBy("year", "country_code", chapter).agg(F.sum("total").alias("total"))
-    return checkpoint(purchases).where(F.col("chapter").between(_FIRST_CHAPTER, _LAST_CHAPTER))
+    return checkpoint(purchases).where(F.col("chapter") >= _FIRST_CHAPTER)
 
 
-def recommend(purchases: DataFrame, per_partner: int = 5, neighbours: int = 30) -> DataFrame:
-    """Rank the chapters that each partner lacks in :func:`chapter_purchases`.
+def recommend(purchases: DataFrame, per_partner: int = 5, seed: int = 0) -> DataFrame:
+    """Rank the chapters that each partner lacks in :func:`chapter_purchases` and that somebody buys.
 
-    ``score`` is the share of the partner's nearest neighbours that buy the chapter, weighted by
-    similarity, and ``n_buyers`` counts them. Baskets are compared by the logarithm of their amounts,
-    so that the range of goods counts and not only the largest.
+    Alternating least squares for implicit feedback gives partners with similar baskets similar factors, without
+    comparing any two (Hu, Koren and Volinsky, 2008). ``score`` is the predicted preference, about 1 for a sure
+    buyer. A purchase weighs as the logarithm of its amount, so that the range of goods counts and not only the largest.
     """
-    bought = checkpoint(purchases.groupBy(*_PURCHASE).agg(F.log1p(F.sum("total")).alias("total")))
-    partner = Window.partitionBy("country_code")
-    votes = nearest_partners(bought.withColumnRenamed("chapter", "code"), neighbours, within=()).select(
-        "country_code", "other_country", (F.col("similarity") / F.sum("similarity").over(partner)).alias("vote")
-    )
-    bought_by_other = bought.select(F.col("country_code").alias("other_country"), "chapter")
+    bought = checkpoint(purchases.groupBy(*_PURCHASE).agg(F.log1p(F.sum("total")).alias("rating")))
+    partners = checkpoint(_numbered(bought.groupBy("country_code").agg(F.collect_list("chapter").alias("chapters"))))
+    gaps = F.array_except(F.sequence(F.lit(_FIRST_CHAPTER), F.lit(_LAST_CHAPTER)), "chapters")
+    lacking = partners.select("country_code", "partner_no", F.explode(gaps).alias("chapter"))
+    if bought.isEmpty():
+        scored = lacking.withColumn("prediction", F.lit(0.0))
+    else:
+        estimator = ALS(userCol="partner_no", itemCol="chapter", implicitPrefs=True, seed=seed, **_FACTORISATION)
+        model = estimator.fit(checkpoint(bought.join(partners.drop("chapters"), "country_code")))
+        scored = checkpoint(model.setColdStartStrategy("drop").transform(lacking))
+    best_first = Window.partitionBy("country_code").orderBy(F.desc("score"), "chapter")
     return (
-        join_lookup(votes, bought_by_other, ["other_country"])
-        .groupBy(*_PURCHASE)
-        .agg(F.round(F.sum("vote"), 9).alias("score"), F.count("*").alias("n_buyers"))
-        .join(bought, _PURCHASE, "left_anti")
-        .withColumn("pos", F.row_number().over(partner.orderBy(F.desc("score"), "chapter")))
+        scored.withColumn("score", F.round(F.col("prediction").cast("double"), 5))
+        .withColumn("pos", F.row_number().over(best_first))
         .where(F.col("pos") <= per_partner)
-        .select("country_code", "pos", "chapter", "score", "n_buyers")
+        .select("country_code", "pos", "chapter", "score")
     )
 
 
-def recommendation_accuracy(trade: DataFrame, per_partner: int = 5, neighbours: int = 30) -> DataFrame:
+def recommendation_accuracy(trade: DataFrame, per_partner: int = 5) -> DataFrame:
     """Recommend without the latest year, and give the ``hit_rate``: the share that was then bought in it.
 
     ``chance_rate`` is the same share among all chapters that the partners lacked.
@@ -62,8 +66,15 @@ def recommendation_accuracy(trade: DataFrame, per_partner: int = 5, neighbours:
         .agg(F.count("*"))
     )
     return (
-        recommend(earlier, per_partner, neighbours)
+        recommend(earlier, per_partner)
         .join(latest, _PURCHASE, "left")
         .agg(F.count("*").alias("n_recommended"), ratio(F.count("year"), F.count("*")).alias("hit_rate"))
         .withColumn("chance_rate", ratio(n_taken_up.scalar(), n_lacking.scalar()))
     )
+
+
+def _numbered(partners: DataFrame) -> DataFrame:
+    """Give every partner a small ``partner_no`` of its own, numbering buckets of them in parallel."""
+    bucket = F.pmod(F.hash("country_code"), F.lit(_NUMBERING_BUCKETS))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy("country_code"))
+    return partners.withColumn("partner_no", place * _NUMBERING_BUCKETS + bucket)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.codes import code_number, is_disclosed_good
+from tradeloom.functions.codes import goods_chapter
 from tradeloom.functions.money import ratio, sum_or_zero
 from tradeloom.operators.selections import exports_and_imports, known, with_year, yearly_totals
 from tradeloom.schemas import EXPORTS, GOODS, SERVICES
@@ -36,14 +36,15 @@ def two_way_trade(trade: DataFrame) -> DataFrame:
     """Measure how much of each partner's yearly goods trade runs both ways within the same chapter.
 
     ``two_way_share`` is the Grubel-Lloyd index: 0 if every chapter is only sold or only bought, and 1 if
-    every chapter is balanced. Only positive values count, and ``04`` and ``4`` are one chapter.
+    every chapter is balanced. Only positive values of disclosed goods count, each under its :func:`goods_chapter`.
     """
     goods = exports_and_imports(trade).where((F.col("product_type") == GOODS) & (F.col("value") > 0))
     total, is_export = F.col("total"), F.col("account") == EXPORTS
-    disclosed = F.when(is_disclosed_good(F.col("code")), total)
+    chapter = goods_chapter(F.col("code"))
+    disclosed = F.when(chapter > 0, total)
     chapters = (
         yearly_totals(goods, "country_code", "account", "code")
-        .groupBy("country_code", "year", code_number(F.col("code")))
+        .groupBy("country_code", "year", chapter)
         .agg(sum_or_zero(disclosed, is_export).alias("sold"), sum_or_zero(disclosed, ~is_export).alias("bought"))
     )
     return (

@@ -43,6 +43,12 @@ def number_of(code: str) -> str:
     return f"TRY_CAST({digits} AS INTEGER)"
 
 
+def chapter_of(code: str) -> str:
+    """Write the SQL for the chapter of a goods code at any level of detail."""
+    digits = f"replace(trim({code}, ' '), '.', '')"
+    return f"TRY_CAST(regexp_extract({digits}, '^([0-9][0-9]?)([0-9][0-9]){{0,2}}$', 1) AS INTEGER)"
+
+
 def quotient_in_cents(numerator: str, denominator: str) -> str:
     """Write the SQL for an exact quotient at two decimals, halves away from zero."""
     top, bottom = (f"CAST(({amount}) * 100 AS HUGEINT)" for amount in (numerator, denominator))

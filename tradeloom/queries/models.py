@@ -21,14 +21,14 @@ def quarter_forecast(spark: SparkSession, data_dir: str, accuracy_path: str | No
     """Forecast each partner's quarterly trade a year ahead, tested on the latest year."""
     forecasts = forecasting.quarter_forecast(load_trade(spark, data_dir))
     _report_accuracy("forecast", forecasting.forecast_accuracy(forecasts), accuracy_path)
-    return plain_numbers(forecasts.drop("year_before"))
+    return plain_numbers(forecasts.drop("year_before", "method"))
 
 
 def trend_direction_model(spark: SparkSession, data_dir: str, accuracy_path: str | None = None) -> DataFrame:
     """Predict whether each partner's trade will rise or fall in the next quarter, tested on the latest year."""
     predictions = forecasting.trend_direction(load_trade(spark, data_dir))
     _report_accuracy("direction", forecasting.direction_accuracy(predictions), accuracy_path)
-    return plain_numbers(predictions)
+    return plain_numbers(predictions.drop("method"))
 
 
 def impute_suppressed_values(spark: SparkSession, data_dir: str, accuracy_path: str | None = None) -> DataFrame:

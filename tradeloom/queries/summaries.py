@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import summaries
 from tradeloom.operators.presentation import plain_numbers
-from tradeloom.queries.common import TRADE, load_trade, number_of
+from tradeloom.queries.common import TRADE, chapter_of, load_trade
 from tradeloom.sources.tables import DataFolder
 
 
@@ -35,7 +35,7 @@ def two_way_trade(spark: SparkSession, data_dir: str) -> DataFrame:
 TWO_WAY_TRADE_SQL = f"""
 WITH {TRADE},
 chapters AS (
-    SELECT country_code, year, {number_of("code")} AS chapter, sum(value) AS gross,
+    SELECT country_code, year, {chapter_of("code")} AS chapter, sum(value) AS gross,
            abs(sum(if(account = 'Exports', value, -value))) AS net
     FROM valued WHERE product_type = 'Goods' AND account IN ('Exports', 'Imports') AND value > 0 GROUP BY ALL)
 SELECT country_code, year, sum(gross)::DOUBLE AS total, sum(gross - net)::DOUBLE AS two_way_total,
