@@ -7,17 +7,23 @@ import pytest
 
 from tests.datasets import QUARTERS
 from tests.support import assert_matches_sql, assert_same_rows, export, frame_of, rows_of
-from tradeloom.operators import similarity
+from tradeloom.operators import series, similarity
 from tradeloom.operators.components import component_roots
 from tradeloom.operators.presentation import plain_numbers
-from tradeloom.queries.catalog import all_queries
 from tradeloom.queries.common import load_trade
+from tradeloom.queries.similarity import CORRELATIONS, PARTNER_GROUPS_SQL, SIMILAR_PARTNERS_SQL
 
+SQL = {
+    "similar_partners": SIMILAR_PARTNERS_SQL,
+    "partner_groups": PARTNER_GROUPS_SQL,
+    "partner_correlation": f"WITH {CORRELATIONS} FROM correlations WHERE country_a < country_b",
+}
 
-@pytest.mark.parametrize("name", ["similar_partners", "partner_groups", "partner_correlation"])
+
+@pytest.mark.parametrize("name", SQL)
 def test_small_blocks_give_the_same_result_as_comparing_all_pairs(spark, sample_dir, name):
     result = getattr(similarity, name)(load_trade(spark, sample_dir), block_size=40)
-    assert_matches_sql(plain_numbers(result), sample_dir, all_queries()[name].sql)
+    assert_matches_sql(plain_numbers(result), sample_dir, SQL[name])
 
 
 def test_ties_go_by_code_point_and_strangers_are_no_candidates(trade_of):
@@ -47,6 +53,7 @@ def test_correlation_is_null_for_a_constant_change(trade_of):
     trade = trade_of([export(period, name, value) for name in totals for period, value in zip(QUARTERS, totals[name])])
     expected = [("A", "B", 8, 0, -1.0), ("A", "UP", 8, 8, None), ("B", "UP", 8, 0, None)]
     assert_same_rows(similarity.partner_correlation(trade), expected)
+    assert_same_rows(series.leader_correlation(trade, n_leaders=1), [("B", "A", 8, 0, -1.0), ("UP", "A", 8, 8, None)])
 
 
 def test_components_of_chains_stars_and_random_graphs(spark):

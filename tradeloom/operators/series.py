@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.money import ratio, trend_label
 from tradeloom.functions.periods import quarter_number, quarter_of, year_of
+from tradeloom.operators.partners import top_partners
 from tradeloom.operators.selections import exports_and_imports, goods_exports, known, totals_per
 
 _ACCOUNT_SERIES = ("country_code", "account")
@@ -41,6 +42,30 @@ def quarterly_differences(trade: DataFrame) -> DataFrame:
     return totals.select("country_code", "quarter_no", diff.alias("diff")).where(known("diff"))
 
 
+def leader_correlation(trade: DataFrame, n_leaders: int = 2, min_quarters: int = 8) -> DataFrame:
+    """Correlate every partner's quarterly changes with those of each of the largest partners.
+
+    ``n_same`` counts the shared quarters in which both rose or neither did. The correlation is null if either
+    change is constant. The leaders' side is broadcast, since it has at most four rows a year for each.
+    """
+    differences = quarterly_differences(trade)
+    leaders = differences.join(F.broadcast(top_partners(trade, n_leaders)), "country_code", "left_semi")
+    shared = differences.join(F.broadcast(leaders.toDF("leader", "quarter_no", "leader_diff")), "quarter_no")
+    own, theirs = F.col("diff"), F.col("leader_diff")
+    both_vary = (F.min(own) < F.max(own)) & (F.min(theirs) < F.max(theirs))
+    correlation = F.try_divide(F.covar_pop(own, theirs), F.stddev_pop(own) * F.stddev_pop(theirs))
+    return (
+        shared.where(F.col("country_code") != F.col("leader"))
+        .groupBy("country_code", "leader")
+        .agg(
+            F.count("*").alias("n_quarters"),
+            F.count_if((own > 0) == (theirs > 0)).alias("n_same"),
+            F.when(both_vary, correlation).alias("correlation"),
+        )
+        .where(F.col("n_quarters") >= min_quarters)
+    )
+
+
 def series_gaps(trade: DataFrame) -> DataFrame:
     """List the runs of absent quarters inside each partner's export and import series."""
     next_present = F.lead("quarter_no").over(in_time_order(*_ACCOUNT_SERIES))

@@ -30,6 +30,8 @@ from tradeloom.workspace import checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SIZE = 512
+# Even a few partners are spread over ten tiles, so that no task makes a whole comparison.
+_MIN_BLOCKS = 4
 # Similarities are compared at this many decimals, so that the order of summation decides no tie.
 SIMILARITY_DECIMALS = 9
 _FEATURES_PER_SLAB = 2048
@@ -76,29 +78,22 @@ class Tile:
         return np.minimum(products / np.outer(norms, norms), 1.0)
 
 
-def nearest_partners(
-    baskets: DataFrame, k: int, within: Sequence[str] = ("year",), block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """Find the ``k`` partners whose ``total`` per ``code`` has the largest cosine with each partner's.
+def similar_partners(trade: DataFrame, k: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Find, for each partner and year, the ``k`` partners whose mix of goods has the largest cosine with its own.
 
     Only partners that share a good qualify, and ties go by country code.
     """
-    entries = baskets.select(*within, "country_code", F.col("code").alias("feature"), F.col("total").alias("amount"))
+    entries = export_baskets(trade).withColumnsRenamed({"code": "feature", "total": "amount"})
     columns = "country_code string, other_country string, similarity double, score double"
-    candidates = _map_tiles(entries, within, partial(_nearest_in_tile, k=k), columns, block_size)
-    best_first = Window.partitionBy(*within, "country_code").orderBy(F.desc("score"), "other_country")
+    candidates = _map_tiles(entries, ["year"], partial(_nearest_in_tile, k=k), columns, block_size)
+    best_first = Window.partitionBy("year", "country_code").orderBy(F.desc("score"), "other_country")
     return (
         candidates.withColumn("pos", F.row_number().over(best_first))
         .where(F.col("pos") <= k)
-        .select(*within, "country_code", "pos", "other_country", "similarity")
+        .select("year", "country_code", "pos", "other_country", "similarity")
     )
 
 
-def similar_partners(trade: DataFrame, k: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Find, for each partner and year, the ``k`` partners that buy the most similar mix of goods."""
-    return nearest_partners(export_baskets(trade), k, block_size=block_size)
-
-
 def partner_groups(trade: DataFrame, min_similarity: float = 0.8, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Group each year's partners into markets connected by chains of similar baskets.
 
@@ -116,7 +111,11 @@ def partner_groups(trade: DataFrame, min_similarity: float = 0.8, block_size: in
 
 
 def partner_correlation(trade: DataFrame, min_quarters: int = 8, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Correlate the quarterly changes of partners that both have at least ``min_quarters`` of them."""
+    """Correlate the quarterly changes of partners that both have at least ``min_quarters`` of them.
+
+    The result has a row per pair, so this is for the trade of a chosen group of partners. For all partners, use
+    :func:`tradeloom.operators.series.leader_correlation`.
+    """
     entries = quarterly_differences(trade).withColumnsRenamed({"quarter_no": "feature", "diff": "amount"})
     columns = "country_a string, country_b string, n_quarters bigint, n_same bigint, correlation double"
     return _map_tiles(entries, [], partial(_correlations_in_tile, min_quarters=min_quarters), columns, block_size)
@@ -134,7 +133,7 @@ def _map_tiles(
     ``entries`` has one row per ``country_code`` and ``feature`` with its ``amount``.
     """
     entries = checkpoint(entries.withColumn("amount", F.col("amount").cast("double")))
-    n_blocks = max(1, math.ceil(entries.agg(F.count_distinct("country_code")).first()[0] / block_size))
+    n_blocks = max(_MIN_BLOCKS, math.ceil(entries.agg(F.count_distinct("country_code")).first()[0] / block_size))
     tiled = (
         entries.withColumn("block", F.pmod(F.xxhash64("country_code"), F.lit(n_blocks)))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.operators import similarity
+from tradeloom.operators import series, similarity
 from tradeloom.operators.presentation import plain_numbers
 from tradeloom.queries.common import BASKETS, load_trade
 from tradeloom.queries.series import DIFFERENCES
@@ -48,16 +48,21 @@ FROM reach GROUP BY year, country_code
 """
 
 
-def partner_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the partners whose trade rises and falls together."""
-    return plain_numbers(similarity.partner_correlation(load_trade(spark, data_dir)))
+def leader_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the partners whose trade rises and falls with that of the two largest."""
+    return plain_numbers(series.leader_correlation(load_trade(spark, data_dir)))
 
 
-PARTNER_CORRELATION_SQL = f"""
-WITH {DIFFERENCES}
-SELECT a.country_code AS country_a, b.country_code AS country_b, count(*) AS n_quarters,
-       count(*) FILTER ((a.diff > 0) = (b.diff > 0)) AS n_same,
-       CASE WHEN min(a.diff) < max(a.diff) AND min(b.diff) < max(b.diff) THEN corr(a.diff, b.diff) END AS correlation
-FROM differences a JOIN differences b USING (q)
-WHERE a.country_code < b.country_code GROUP BY ALL HAVING count(*) >= 8
+CORRELATIONS = f"""{DIFFERENCES},
+correlations AS (
+    SELECT a.country_code AS country_a, b.country_code AS country_b, count(*) AS n_quarters,
+           count(*) FILTER ((a.diff > 0) = (b.diff > 0)) AS n_same,
+           if(min(a.diff) < max(a.diff) AND min(b.diff) < max(b.diff), corr(a.diff, b.diff), NULL) AS correlation
+    FROM differences a JOIN differences b USING (q)
+    WHERE a.country_code <> b.country_code GROUP BY ALL HAVING count(*) >= 8)"""
+
+LEADER_CORRELATION_SQL = f"""
+WITH {CORRELATIONS}
+SELECT country_a AS country_code, country_b AS leader, n_quarters, n_same, correlation FROM correlations
+WHERE country_b IN (SELECT country_code FROM trade GROUP BY 1 ORDER BY sum(value) DESC NULLS LAST, 1 LIMIT 2)
 """
