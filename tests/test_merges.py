@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import HEADER
-from tests.support import assert_same_rows, export, frame_of, rows_of, sql_over, version
+from tests.support import assert_same_rows, export, frame_of, rows_moved, rows_of, sql_over, version
 from tradeloom import schemas
 from tradeloom.operators import revisions
 from tradeloom.operators.joins import BROADCAST_BYTES_SETTING
 from tradeloom.plans import redeliveries
 from tradeloom.plans.revisions import (
     MOST_SOLD_REPORT,
+    RECENT_TABLE,
+    SETTLED_TABLE,
     merge_revisions,
     publish_most_sold,
     revise_most_sold,
@@ -50,6 +52,28 @@ def test_only_a_newer_version_revives_a_withdrawn_record(store, feed_of):
     assert rows_of(stored_records(store), "record_id", "revision_id", "value") == [(7, 3, None)]
 
 
+def test_a_merge_costs_what_its_batch_costs(spark, configure, store, feed_of, tmp_path):
+    def release(month, records):
+        return feed_of(*[version(month * 10**6 + n, n, f"2020-0{month}-01", export(201912, "CN", n)) for n in records])
+
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    merge_revisions(store, release(2, range(30_000)))
+    settled, scattered = store.latest().tables[SETTLED_TABLE], range(0, 30_000, 150)
+    assert len(store.read(settled).inputFiles()) == 8
+
+    assert rows_moved(spark, lambda: merge_revisions(store, release(3, scattered)), tmp_path / "log") < 3000
+    merged = store.latest().tables
+    assert merged[SETTLED_TABLE] == settled and store.read(RECENT_TABLE).count() == 200
+    for repeated_or_outdated in (3, 1):
+        merge_revisions(store, release(repeated_or_outdated, scattered))
+        assert store.latest().tables == merged
+
+    merge_revisions(store, release(4, range(20_000)))
+    assert store.read(RECENT_TABLE).isEmpty()
+    months = stored_records(store).groupBy(F.month("released_at")).count()
+    assert rows_of(months) == [(2, 9934), (3, 66), (4, 20_000)]
+
+
 def test_history_merges_unchanged_versions_within_and_across_days(feed_of):
     one, two = export(201912, "CN", 1), export(201912, "CN", 2)
     timeline = [("01 08", one), ("01 09", two), ("01 10", one), ("02 08", one), ("03 08", one), ("03 09", None)]
@@ -94,4 +118,16 @@ def test_the_latest_delivery_of_a_name_replaces_all_its_rows(spark, store, order
     for batch in order:
         redeliveries.load_deliveries(store, files.where(F.col("file_id").isin(batch)), lines)
     assert rows_of(redeliveries.delivery_status(store)) == [("a", 3, 3, 2, 6), ("b", 5, 2, 0, 0), ("c", 6, 1, 1, 6)]
-    assert rows_of(store.read(redeliveries.STAGED_TABLE), "file_id", "line_no") == [(3, 2), (3, 3), (6, 2)]
+    assert rows_of(redeliveries.staged_rows(store), "file_id", "line_no") == [(3, 2), (3, 3), (6, 2)]
+
+
+def test_staged_files_stay_until_most_of_their_rows_are_superseded(spark, store):
+    def deliver(file_id, name):
+        lines = [(file_id, n, "202003,Exports,0401,CN,Goods,1,F") for n in range(1, 12)]
+        files = frame_of(spark, [(file_id, name, "2020-01-01")], schemas.DELIVERIES)
+        redeliveries.load_deliveries(store, files, frame_of(spark, lines, schemas.DELIVERY_LINES))
+        return set(store.read(redeliveries.STAGED_TABLE).inputFiles())
+
+    assert deliver(1, "a") < deliver(2, "b") < deliver(3, "a") < deliver(4, "a") == deliver(4, "a")
+    deliver(5, "a")
+    assert rows_of(store.read(redeliveries.STAGED_TABLE).groupBy("file_id").count()) == [(2, 10), (5, 10)]

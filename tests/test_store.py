@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import rows_of
 from tradeloom import workspace
-from tradeloom.operators.joins import Lookup
+from tradeloom.sources.csv import write_csv
 from tradeloom.sources.parquet import BatchLog, write_parquet
 from tradeloom.sources.store import PARTS_BETWEEN_COMPACTIONS, CommitConflict, StoredTable, TableStore
 
@@ -47,15 +47,6 @@ def test_of_simultaneous_commits_exactly_one_wins(spark, store):
         assert [position for position in outcomes.values() if position is not None] == [store.latest().position]
 
 
-def test_replacing_rows_rewrites_only_the_files_that_hold_them(spark, store):
-    table = store.write(spark.range(40, numPartitions=4))
-    located = store.locate(table, Lookup(spark.range(11, 13)), ["id"])
-    changed = located.replace_with(spark.range(99, 100))
-    assert rows_of(located.rows) == [(11,), (12,)]
-    assert rows_of(store.read(changed)) == [(n,) for n in [*range(11), *range(13, 40), 99]]
-    assert len(set(store.read(table).inputFiles()) & set(store.read(changed).inputFiles())) == 3
-
-
 def test_many_small_appends_end_in_few_files(spark, store):
     table, n_appends = StoredTable(spark.range(0).schema), PARTS_BETWEEN_COMPACTIONS + 2
     for n in range(n_appends):
@@ -82,6 +73,23 @@ def test_only_parquet_tables_are_overwritten(spark, tmp_path):
     assert (tmp_path / "facts.csv").read_text() == "time_ref\n"
 
 
+@pytest.mark.parametrize("name", ["year=2020/x.csv", "_notes.txt", ".git/config", "other-table/part-0.parquet"])
+def test_a_foreign_file_is_noticed_at_any_depth_and_among_any_number(spark, tmp_path, name):
+    for own in [*[f"part-{n}.parquet" for n in range(300)], name]:
+        (tmp_path / own).parent.mkdir(exist_ok=True)
+        (tmp_path / own).touch()
+    with pytest.raises(FileExistsError, match=name):
+        write_parquet(spark.range(1), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
+
+
+def test_what_a_stopped_write_left_behind_is_overwritten(spark, tmp_path):
+    (tmp_path / "_temporary/0/task_1/year=2020").mkdir(parents=True)
+    (tmp_path / "_temporary/0/task_1/year=2020/part-0.snappy.parquet").touch()
+    assert rows_of(write_parquet(spark.range(1), str(tmp_path))) == [(0,)]
+
+
 def test_a_repeated_batch_replaces_itself_in_a_log(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), spark.range(0).schema)
     assert rows_of(log.read()) == []

@@ -1,46 +1,66 @@
-"""Keeping the staged facts right when files are resent or corrected."""
+"""Keeping the staged facts right when files are resent or corrected.
 
-from functools import partial
+A batch only appends. A register, with a row per delivery and not per line, tells which deliveries' rows still
+stand, and readers leave out the others. Those are cleared away once they are the majority, so the cost of that is
+in proportion to the rows that were loaded since.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.deliveries import accepted_rows, latest_deliveries, scan_lines
-from tradeloom.operators.joins import Lookup
-from tradeloom.sources.store import TableStore
-from tradeloom.workspace import run_together
+from tradeloom.operators.joins import Lookup, join_lookup
+from tradeloom.sources.store import Snapshot, TableStore
+from tradeloom.workspace import checkpoint
 
 DELIVERIES_TABLE = "deliveries"
 STAGED_TABLE = "staged"
+# The deliveries that have rows in the staged files: how many, and whether they are ``superseded``.
+HOLDINGS_TABLE = "holdings"
 
 
 def load_deliveries(store: TableStore, deliveries: DataFrame, lines: DataFrame) -> None:
     """Load a batch of whole files. A name's latest delivery replaces all its rows, even with none.
 
     Every delivery is remembered, so batches may come in any order and any number of times. Only the
-    lines of deliveries that take over are parsed, and only files holding replaced rows are rewritten.
+    lines of deliveries that take over are parsed, and rows staged earlier are not even read.
     """
     base = store.latest()
     register = base.table(DELIVERIES_TABLE, deliveries.schema)
-    batch = Lookup(deliveries.select("file_name").distinct())
-    earlier = batch.join(store.read(register), ["file_name"], "left_semi")
-    unseen = deliveries.join(earlier, "file_id", "left_anti")
-    latest = latest_deliveries(earlier.unionByName(unseen))
-    taking_over = Lookup(latest.join(unseen, "file_id", "left_semi").select("file_id", "file_name"))
+    unseen = checkpoint(deliveries.join(store.read(register), "file_id", "left_anti"))
+    if unseen.isEmpty() and STAGED_TABLE in base.tables:
+        return
+    register = store.append(register, unseen)
+    standing = latest_deliveries(store.read(register)).select("file_id", "file_name")
+    taking_over = Lookup(standing.join(unseen, "file_id", "left_semi"))
+    arrived = store.write(accepted_rows(scan_lines(taking_over.join(lines, ["file_id"]))))
+    staged = store.append(base.table(STAGED_TABLE, arrived.schema), arrived)
 
-    rows = accepted_rows(scan_lines(taking_over.join(lines, ["file_id"])))
-    replaced = store.locate(base.table(STAGED_TABLE, rows.schema), taking_over, ["file_name"])
-    writes = {
-        STAGED_TABLE: partial(replaced.replace_with, rows),
-        DELIVERIES_TABLE: partial(store.append, register, unseen),
-    }
-    store.commit(base, run_together(store.spark, writes))
+    sizes = store.read(arrived).groupBy("file_id").agg(F.count("*").alias("n_rows"))
+    sizes = sizes.union(store.read(base.table(HOLDINGS_TABLE, sizes.schema)).select(sizes.columns))
+    is_superseded = F.col("file_name").isNull().alias("superseded")
+    holdings = checkpoint(sizes.join(standing, "file_id", "left").select(*sizes.columns, is_superseded))
+    n_rows = dict(holdings.groupBy("superseded").sum("n_rows").collect())
+    if n_rows.get(True, 0) > n_rows.get(False, 0):
+        staged = store.write(_standing_rows(store.read(staged), holdings))
+        holdings = holdings.where(~F.col("superseded"))
+    store.commit(base, {DELIVERIES_TABLE: register, STAGED_TABLE: staged, HOLDINGS_TABLE: store.write(holdings)})
+
+
+def staged_rows(store: TableStore, snapshot: Snapshot | None = None) -> DataFrame:
+    """Read the cleaned rows of each name's latest delivery, with their file and line."""
+    tables = (snapshot or store.latest()).tables
+    return _standing_rows(store.read(tables[STAGED_TABLE]), store.read(tables[HOLDINGS_TABLE]))
 
 
 def delivery_status(store: TableStore) -> DataFrame:
     """Show for each file name which delivery stands, how many came, and its staged rows and their total."""
-    tables = store.latest().tables
-    staged = store.read(tables[STAGED_TABLE])
+    snapshot = store.latest()
+    staged = staged_rows(store, snapshot)
     amounts = staged.groupBy("file_name").agg(F.count("*").alias("n_rows"), F.sum("value").alias("total"))
-    status = latest_deliveries(store.read(tables[DELIVERIES_TABLE])).join(amounts, "file_name", "left")
+    status = latest_deliveries(store.read(snapshot.tables[DELIVERIES_TABLE])).join(amounts, "file_name", "left")
     return status.fillna(0, ["n_rows", "total"])
+
+
+def _standing_rows(staged: DataFrame, holdings: DataFrame) -> DataFrame:
+    return join_lookup(staged, holdings.where("superseded").select("file_id"), ["file_id"], "left_anti")

@@ -1,57 +1,78 @@
-"""Applying the revision feed to durable tables, a batch at a time."""
+"""Applying the revision feed to durable tables, a batch at a time.
+
+Records lie in two tables. The settled one has a row per record, in order of id. A batch only appends the versions
+that change something to the recent one, and readers let those prevail. The two are folded together once the
+recent one is half as large, so the cost of that is in proportion to what was merged since.
+"""
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.cleaning import clean_trade
 from tradeloom.operators.exports import PARTNER_YEAR, annual_export_sums, most_sold_goods
-from tradeloom.operators.joins import Lookup
+from tradeloom.operators.joins import Lookup, join_lookup
 from tradeloom.operators.revisions import current_records, deciding_versions, live, report_changes
 from tradeloom.operators.selections import known
 from tradeloom.schemas import FACT_COLUMNS
-from tradeloom.sources.store import LocatedRows, Snapshot, StoredTable, TableStore
+from tradeloom.sources.store import Snapshot, StoredTable, TableStore
+from tradeloom.workspace import checkpoint
 
-RECORDS_TABLE = "records"
+SETTLED_TABLE = "records"
+RECENT_TABLE = "recent_versions"
 ANNUAL_SUMS_TABLE = "annual_sums"
 MOST_SOLD_REPORT = "most_sold_goods"
 
 _RECORD_COLUMNS = ("record_id", "revision_id", "released_at", *FACT_COLUMNS, "withdrawn")
 _REPORT_KEY = (*PARTNER_YEAR, "code")
+_KEY_RANGES = 32
 
 
 @dataclass(frozen=True)
 class RecordChanges:
-    """The deciding versions of the records that a batch mentions, ``before`` and ``after`` it."""
+    """The deciding versions of the records that a batch changes, ``before`` and ``after`` it."""
 
-    before: LocatedRows
+    before: DataFrame
     after: DataFrame
 
-    def write(self) -> StoredTable:
-        """Write the changed table of records, ready to be committed."""
-        return self.before.replace_with(self.after)
-
 
 def record_changes(store: TableStore, base: Snapshot, revisions: DataFrame) -> RecordChanges:
-    """Work out what a batch of versions does to the stored records.
+    """Work out what a batch of versions does to the stored records. Repeated and outdated ones do nothing.
 
     A withdrawn record stays stored as a marker, so that an older version coming late cannot revive it.
     """
     arrivals = Lookup(deciding_versions(revisions.select(*_RECORD_COLUMNS)))
-    stored = store.locate(base.table(RECORDS_TABLE, arrivals.frame.schema), arrivals, ["record_id"])
-    return RecordChanges(stored, deciding_versions(stored.rows.unionByName(arrivals.frame)))
+    settled, recent = (store.read(base.table(name, arrivals.frame.schema)) for name in (SETTLED_TABLE, RECENT_TABLE))
+    nearby = settled.union(recent).where(_in_key_ranges(arrivals.frame))
+    stored = checkpoint(deciding_versions(arrivals.join(nearby, ["record_id"], "left_semi")))
+    deciding = deciding_versions(stored.union(arrivals.frame))
+    after = checkpoint(deciding.join(stored, ["record_id", "revision_id"], "left_anti"))
+    return RecordChanges(stored.join(after, "record_id", "left_semi"), after)
+
+
+def write_versions(store: TableStore, base: Snapshot, versions: DataFrame) -> dict[str, StoredTable]:
+    """Write the newer versions of :func:`record_changes`, and return the tables to commit."""
+    settled, recent = (base.table(name, versions.schema) for name in (SETTLED_TABLE, RECENT_TABLE))
+    if not versions.isEmpty():
+        recent = store.append(recent, versions)
+    if 2 * store.size_of(recent) > store.size_of(settled):
+        records = _overlaid(store.read(settled), store.read(recent))
+        settled, recent = store.write(records.orderBy("record_id")), StoredTable(versions.schema)
+    return {SETTLED_TABLE: settled, RECENT_TABLE: recent}
 
 
 def merge_revisions(store: TableStore, revisions: DataFrame) -> None:
     """Insert, update and withdraw records in one commit. Batches may come in any order and repeatedly."""
     base = store.latest()
-    store.commit(base, {RECORDS_TABLE: record_changes(store, base, revisions).write()})
+    store.commit(base, write_versions(store, base, record_changes(store, base, revisions).after))
 
 
 def stored_records(store: TableStore) -> DataFrame:
     """Read the records that currently stand."""
-    return live(store.read(RECORDS_TABLE)).drop("withdrawn")
+    tables = store.latest().tables
+    return live(_overlaid(store.read(tables[SETTLED_TABLE]), store.read(tables[RECENT_TABLE]))).drop("withdrawn")
 
 
 def publish_most_sold(store: TableStore, facts: DataFrame) -> None:
@@ -73,5 +94,22 @@ def revise_most_sold(store: TableStore, revisions: DataFrame) -> DataFrame:
     report = most_sold_goods(all_sums.groupBy(*_REPORT_KEY).agg(F.sum("total").alias("total")))
     changes = Lookup(report_changes(store.read(published), report.to(published.schema), _REPORT_KEY))
     upserts = changes.frame.where(known("total_after")).select(*_REPORT_KEY, F.col("total_after").alias("total"))
-    store.commit(base, {MOST_SOLD_REPORT: store.locate(published, changes, _REPORT_KEY).replace_with(upserts)})
+    if not changes.is_empty:
+        unchanged = changes.join(store.read(published), _REPORT_KEY, "left_anti")
+        store.commit(base, {MOST_SOLD_REPORT: store.write(unchanged.unionByName(upserts))})
     return changes.frame
+
+
+def _overlaid(settled: DataFrame, recent: DataFrame) -> DataFrame:
+    untouched = join_lookup(settled, recent.select("record_id").distinct(), ["record_id"], "left_anti")
+    return untouched.union(deciding_versions(recent))
+
+
+def _in_key_ranges(arrivals: DataFrame) -> Column:
+    """Cover a batch's ids with a few ranges, by which Parquet skips the rest of the sorted records."""
+    key = F.col("record_id")
+    lowest, highest = arrivals.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return F.lit(False)
+    ranges = arrivals.groupBy(F.floor(key / ((highest - lowest) / _KEY_RANGES + 1))).agg(F.min(key), F.max(key))
+    return reduce(lambda one, other: one | other, (key.between(low, high) for _, low, high in ranges.collect()))

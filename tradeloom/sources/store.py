@@ -1,7 +1,7 @@
 """Parquet tables that change together or not at all.
 
 Overwriting a Parquet folder deletes it first, so a reader can meet half a table and a job that stops
-can lose it. Here files are only ever added. A numbered manifest names the files of every table,
+can lose it. Here files are only ever added. A numbered manifest names the folders of every table,
 and readers follow the highest number::
 
     <root>/data/<seconds since the epoch>-<random>/*.parquet
@@ -11,16 +11,13 @@ and readers follow the highest number::
 import json
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeloom.operators.joins import Lookup
 from tradeloom.sources.filesystem import Folder
 from tradeloom.sources.parquet import empty_table, write_parquet
 
@@ -34,7 +31,7 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A schema and the ``parts`` that hold the rows: whole folders or single files under the data folder."""
+    """A schema and the ``parts`` that hold the rows, which are folders under the data folder."""
 
     schema: StructType
     parts: tuple[str, ...] = ()
@@ -87,16 +84,20 @@ class TableStore:
             table = tables[table]
         if not table.parts:
             return empty_table(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*[f"{self._data}/{name}" for name in table.parts])
+        return self.spark.read.schema(table.schema).parquet(*self.folders_of(table))
+
+    def folders_of(self, table: StoredTable) -> list[str]:
+        """Give the full paths of a table's parts."""
+        return [f"{self._data}/{name}" for name in table.parts]
 
     def write(self, frame: DataFrame) -> StoredTable:
         """Write rows to new files, which no reader sees until a commit names them."""
         folder = f"{int(time.time())}-{uuid.uuid4().hex}"
         return StoredTable(write_parquet(frame, f"{self._data}/{folder}").schema, (folder,))
 
-    def append(self, table: StoredTable, frame: DataFrame) -> StoredTable:
+    def append(self, table: StoredTable, rows: DataFrame | StoredTable) -> StoredTable:
         """Return ``table`` with more rows. Now and then its small parts are merged, so that they don't pile up."""
-        parts = (*table.parts, *self.write(frame).parts)
+        parts = (*table.parts, *(rows if isinstance(rows, StoredTable) else self.write(rows)).parts)
         if len(parts) % PARTS_BETWEEN_COMPACTIONS == 0:
             data = Folder(self.spark, self._data)
             small = {part for part in parts if data.size_of(part) < _SMALL_PART_BYTES}
@@ -105,20 +106,9 @@ class TableStore:
                 parts = (*(part for part in parts if part not in small), *merged.parts)
         return StoredTable(table.schema, parts)
 
-    def locate(self, table: StoredTable, keys: Lookup, on: Sequence[str]) -> "LocatedRows":
-        """Find the rows of ``table`` that match ``keys``, reading only its key columns to do so."""
-        holding: set[str] = set()
-        if table.parts and not keys.is_empty:
-            origins = self.read(table).select(*on, F.col("_metadata.file_path").alias("file"))
-            paths = keys.join(origins, on, "left_semi").select("file").distinct().collect()
-            holding = {_relative_name(row.file) for row in paths}
-        touched = self.read(StoredTable(table.schema, tuple(sorted(holding))))
-        return LocatedRows(
-            store=self,
-            rows=keys.join(touched, on, "left_semi").select(touched.columns),
-            bystanders=keys.join(touched, on, "left_anti").select(touched.columns),
-            untouched=self._without(table, holding),
-        )
+    def size_of(self, table: StoredTable) -> int:
+        """Return the bytes that a table takes."""
+        return sum(map(Folder(self.spark, self._data).size_of, table.parts))
 
     def commit(self, base: Snapshot, tables: Mapping[str, StoredTable], position: int | None = None) -> Snapshot:
         """Publish ``tables`` in one step, keeping the other tables of ``base``.
@@ -155,22 +145,13 @@ class TableStore:
         in_use: set[str] = set()
         for version in range(self._latest_version(), 0, -1):
             snapshot = self.snapshot(version)
-            in_use.update(_folder_of(part) for table in snapshot.tables.values() for part in table.parts)
+            in_use.update(part for table in snapshot.tables.values() for part in table.parts)
             if snapshot.committed_at <= horizon:
                 break
         unused = set(Folder(self.spark, self._data).names()) - in_use
         begun = {name: name.partition("-")[0] for name in unused}
         return sorted(f"{self._data}/{name}" for name, at in begun.items() if at.isdigit() and int(at) <= horizon)
 
-    def _without(self, table: StoredTable, files: set[str]) -> StoredTable:
-        """Take files out of a table. Only a folder that loses some has its other files named one by one."""
-        parts = set(table.parts)
-        for folder in parts & {_folder_of(file) for file in files}:
-            names = Folder(self.spark, f"{self._data}/{folder}").names()
-            parts.remove(folder)
-            parts.update(f"{folder}/{name}" for name in names if name.endswith(".parquet"))
-        return StoredTable(table.schema, tuple(sorted(parts - files)))
-
     def _latest_version(self) -> int:
         """Versions have no gaps, so doubling and halving a stride finds the last without listing them."""
         version, stride = 0, 1
@@ -182,27 +163,5 @@ class TableStore:
         return version
 
 
-@dataclass(frozen=True)
-class LocatedRows:
-    """Matching ``rows`` of a table, the ``bystanders`` that share their files, and the ``untouched`` rest."""
-
-    store: TableStore
-    rows: DataFrame
-    bystanders: DataFrame
-    untouched: StoredTable
-
-    def replace_with(self, rows: DataFrame) -> StoredTable:
-        """Return the table with ``rows`` in place of the matching ones, rewriting only their files."""
-        return self.store.append(self.untouched, self.bystanders.unionByName(rows))
-
-
 def _manifest_name(commit: int | str) -> str:
     return f"{commit}/manifest.json"
-
-
-def _folder_of(part: str) -> str:
-    return part.partition("/")[0]
-
-
-def _relative_name(uri: str) -> str:
-    return "/".join(unquote(uri).split("/")[-2:])

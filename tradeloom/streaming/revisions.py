@@ -14,7 +14,7 @@ from tradeloom.operators.cleaning import clean_trade
 from tradeloom.operators.joins import Lookup
 from tradeloom.operators.revisions import hourly_releases, live
 from tradeloom.operators.selections import goods_exports
-from tradeloom.plans.revisions import RECORDS_TABLE, record_changes
+from tradeloom.plans.revisions import record_changes, write_versions
 from tradeloom.schemas import MONEY_TOTAL
 from tradeloom.sources.store import Snapshot, StoredTable
 from tradeloom.streaming.job import IncrementalJob
@@ -26,7 +26,7 @@ class RevisionTotalsJob(IncrementalJob):
 
     def update(self, base: Snapshot, batch: DataFrame) -> Mapping[str, StoredTable]:
         changes = record_changes(self.store, base, batch)
-        entries = _ledger_entries(changes.before.rows, sign=-1).union(_ledger_entries(changes.after, sign=1))
+        entries = _ledger_entries(changes.before, sign=-1).union(_ledger_entries(changes.after, sign=1))
         totals = (
             self.with_stored(base, "totals", entries)
             .groupBy("country_code", "time_ref")
@@ -37,7 +37,7 @@ class RevisionTotalsJob(IncrementalJob):
             )
             .where(F.col("n_records") > 0)
         )
-        return run_together(self.spark, {RECORDS_TABLE: changes.write, "totals": partial(self.store.write, totals)})
+        return {"totals": self.store.write(totals), **write_versions(self.store, base, changes.after)}
 
     def totals(self) -> DataFrame:
         """Read the totals as of the last batch."""
