@@ -39,6 +39,17 @@ def cleaned_classifications(goods: DataFrame, countries: DataFrame, services: Da
     return {GOODS_TABLE: clean_goods(goods), COUNTRIES_TABLE: countries, SERVICES_TABLE: services}
 
 
-def report_builders(trade: DataFrame, goods: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+@dataclass(frozen=True)
+class TrendChoice:
+    """Which trend to publish: that of two named ``partners`` or of the largest two, true or with the ``fanout``."""
+
+    partners: tuple[str, str] | None = None
+    fanout: bool = False
+
+
+def report_builders(trade: DataFrame, goods: DataFrame, trend: TrendChoice) -> dict[str, Callable[[], DataFrame]]:
     """Return a function for each report, by name, so that both can be computed at the same time."""
-    return {TREND_REPORT: lambda: partner_trend(trade), DEVIATION_REPORT: lambda: top_export_deviation(trade, goods)}
+    return {
+        TREND_REPORT: lambda: partner_trend(trade, trend.partners, trend.fanout),
+        DEVIATION_REPORT: lambda: top_export_deviation(trade, goods),
+    }
