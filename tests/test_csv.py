@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from tests.datasets import HEADER
 from tests.support import assert_same_rows, frame_of, rows_of
@@ -33,10 +34,10 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path, line_end, pieces
     draw = random.Random(3)
     rows = [tuple("".join(draw.choices(pieces, k=draw.randrange(5))) or None for _ in "ab") for _ in range(3000)]
     write_csv(frame_of(spark, rows, schemas.COUNTRY_CLASSES), str(tmp_path), line_end)
-    assert_same_rows(read_csv(spark, str(tmp_path), schemas.COUNTRY_CLASSES), rows)
+    assert_same_rows(read_csv(spark, str(tmp_path), schemas.COUNTRY_CLASSES, multiline="\n" in pieces), rows)
 
 
-@pytest.mark.parametrize("multiline", [None, True])
+@pytest.mark.parametrize("multiline", [False, True])
 def test_columns_are_matched_by_name_in_any_order_and_case(spark, tmp_path, multiline):
     with open(tmp_path / "goods.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file).writerows([["Level_1_desc", "unit.name", "Level_1"], ['Milk, "raw"', "007", "04"]])
@@ -86,6 +87,23 @@ def test_one_large_file_is_read_by_many_tasks_and_still_numbered_right(spark, co
     assert rows_of(lines, "line_no", "line_text") == [(1, texts[0]), *enumerate(texts, 1)]
 
 
+def test_a_stray_quote_does_not_stop_a_file_from_being_split(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    statuses = ['5" pipe', *["F"] * 999]
+    (tmp_path / "facts.csv").write_text("\n".join([HEADER, *[f"202003,,,CN,,1,{status}" for status in statuses]]))
+    facts = read_csv(spark, str(tmp_path), schemas.FACTS)
+    assert facts.rdd.getNumPartitions() > 5
+    assert rows_of(facts, "status") == list(zip(statuses))
+
+
+def test_files_that_are_split_anew_get_no_wrong_line_numbers(spark, configure, tmp_path):
+    (tmp_path / "a.csv").write_text("line\n" * 1000)
+    lines = read_lines(spark, str(tmp_path))
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    with pytest.raises(SparkRuntimeException, match="split anew"):
+        lines.collect()
+
+
 def test_the_first_reason_that_applies_is_given(lines_of):
     reasons = {
         '202003,"Exports",0401,NA,Goods,-1.5,"a ""b"", c"\r': None,
@@ -122,3 +140,22 @@ def test_copies_may_differ_in_order_and_header_but_not_in_frequency(spark, lines
     lines = lines_of("h\na\na\nb", "other\nb\r\na\na", "h\na\nb\nb", "h", "h")
     files = frame_of(spark, [(n, f"{n}.csv", f"2020-01-{9 - n:02}") for n in range(5)], schemas.DELIVERIES)
     assert rows_of(deliveries.duplicate_deliveries(files, lines)) == [(0, "0.csv", 1, 3)]
+
+
+def test_a_resent_file_is_compared_with_the_one_just_before_it(spark, lines_of):
+    one, same_as_one, two = "202003,,,CN,,1,", '0202003,"",,CN,,1.00,\r', "202003,,,CN,,2,"
+    lines = lines_of(f"h\n{one}\n{one}", f"h\n{same_as_one}\nrejected\n{one}", f"h\n{two}\n{one}", "h", f"h\n{two}")
+    arrivals = [("a", "01"), ("a", "01"), ("a", "02"), ("a", "03"), ("b", "02")]
+    files = frame_of(spark, [(n, name, f"2020-01-{day}") for n, (name, day) in enumerate(arrivals)], schemas.DELIVERIES)
+    changes = rows_of(deliveries.delivery_changes(files, lines), "file_id", "prev_file_id", "value", "n_change")
+    assert changes == [(2, 1, 1, -1), (2, 1, 2, 1), (3, 2, 1, -1), (3, 2, 2, -1)]
+
+
+def test_health_counts_rejections_by_reason_and_notices_other_headers(spark, lines_of):
+    lines = lines_of(f"\ufeff{HEADER}\r\n,,,,,,\nshort\n\nQ1,,,,,x,\n,,,,,x,", f"{HEADER},mode\n,,,,,,,air")
+    files = frame_of(spark, [(n, f"{n}.csv", "2020-01-01") for n in range(3)], schemas.DELIVERIES)
+    assert rows_of(deliveries.delivery_health(files, lines)) == [
+        (0, "0.csv", True, 5, 2, 1, 1),
+        (1, "1.csv", False, 1, 1, 0, 0),
+        (2, "2.csv", False, 0, 0, 0, 0),
+    ]

@@ -63,15 +63,18 @@ def test_totals_and_trend_follow_late_rows_and_new_leaders(spark, facts_of, trad
         assert rows_of(job.report()) == [(*row, *leaders) for row in rows_of(partners.partner_trend(trade_of(arrived)))]
 
 
-def test_running_at_an_interval_and_restarting_without_input(spark, configure, facts_of, trade_of, inbox, home):
-    configure("spark.sql.shuffle.partitions", 500)
+@pytest.mark.parametrize(("state_partitions", "expected"), [(None, 11), (3, 3)])
+def test_running_at_an_interval_and_restarting_without_input(
+    spark, configure, facts_of, trade_of, inbox, home, state_partitions, expected
+):
+    configure("spark.sql.shuffle.partitions", 11)
     facts_of(EXAMPLE_FACTS).repartition(3).write.parquet(inbox, mode="append")
-    job = PartnerTotalsJob(spark, home)
+    job = PartnerTotalsJob(spark, home, state_partitions)
     running = job.start(arriving_facts(spark, inbox, files_per_batch=1), every="100 milliseconds")
     running.processAllAvailable()
     running.stop()
-    assert running.lastProgress.stateOperators[0].numShufflePartitions == 8
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert running.lastProgress.stateOperators[0].numShufflePartitions == expected
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "11"
     job.catch_up(arriving_facts(spark, inbox))
     assert job.store.latest().version == 3
     assert_same_rows(job.totals(), partners.period_totals(trade_of(EXAMPLE_FACTS)))
@@ -101,7 +104,7 @@ def test_each_file_is_loaded_once_however_old_it_looks(spark, tmp_path, inbox, h
         crash_and_resume(job, arriving_lines(spark, inbox))
     summary = job.load_summary().withColumn("file_path", F.substring_index("file_path", "/", -1))
     assert rows_of(summary) == [("new.csv", 1, 2, 1.5), ("old.csv", 1, 0, 0)]
-    assert rows_of(job.quarantine.read().drop("file_path")) == [(3, "", "shape"), (4, "202003,Exp", "shape")]
+    assert rows_of(job.quarantine().drop("file_path")) == [(3, "", "shape"), (4, "202003,Exp", "shape")]
 
 
 def test_revision_totals_equal_those_of_the_current_records(spark, awkward_dir, inbox, home):

@@ -23,13 +23,17 @@ def date_periods(facts: DataFrame) -> DataFrame:
     return facts.withColumn("time_ref", parse_period(F.col("time_ref")))
 
 
+def standardise(facts: DataFrame) -> DataFrame:
+    """Date the periods and roll goods headings up to chapters, keeping every row."""
+    return date_periods(facts).withColumn("code", rollup_goods_code(F.col("code"), F.col("product_type")))
+
+
 def clean_trade(facts: DataFrame) -> DataFrame:
     """Drop total rows, date the periods and roll goods headings up to chapters.
 
     Nothing is trimmed, case-folded or merged, and any further columns pass through.
     """
-    chapter = rollup_goods_code(F.col("code"), F.col("product_type"))
-    return date_periods(exclude_totals(facts)).withColumn("code", chapter)
+    return standardise(exclude_totals(facts))
 
 
 def clean_goods(goods_classes: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ Lines are processed where they lie. A file's lines are never gathered in one tas
 needed per file is aggregated before it is shuffled.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeloom.functions.codes import is_total_label
 from tradeloom.functions.csv_text import (
     TYPES_BY_WIDTH,
     field_amount,
@@ -20,11 +20,11 @@ from tradeloom.functions.csv_text import (
     without_byte_order_mark,
     without_carriage_return,
 )
-from tradeloom.operators.cleaning import clean_trade
+from tradeloom.operators.cleaning import clean_trade, standardise
 from tradeloom.operators.joins import join_lookup
-from tradeloom.operators.selections import known
+from tradeloom.operators.selections import computed_once, known
 from tradeloom.schemas import FACT_COLUMNS
-from tradeloom.workspace import cached, checkpoint
+from tradeloom.workspace import checkpoint
 
 HEADER_LINE = 1
 REASONS = BAD_SHAPE, BAD_PERIOD, BAD_VALUE = ("shape", "period", "value")
@@ -46,7 +46,7 @@ def scan_lines(lines: DataFrame) -> DataFrame:
         .when((fields["time_ref"] != "") & F.col("time_ref").isNull(), BAD_PERIOD)
         .when((fields["value"] != "") & F.col("value").isNull(), BAD_VALUE)
     )
-    judged = _computed_once(_body_fields(lines), _typed(fields)).withColumn("reason", reason).drop("fields")
+    judged = computed_once(_body_fields(lines), _typed(fields)).withColumn("reason", reason).drop("fields")
     return judged.withColumns({name: F.when(F.col("reason").isNull(), F.col(name)) for name in FACT_COLUMNS})
 
 
@@ -55,12 +55,10 @@ def accepted_rows(scanned: DataFrame) -> DataFrame:
     return clean_trade(scanned.where(F.col("reason").isNull()).drop("reason", "line_text"))
 
 
-@contextmanager
-def accepted_and_rejected(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Parse lines once for two sinks: the cleaned rows, and the rejected lines with their text and reason."""
+def cleaned_or_rejected(lines: DataFrame) -> DataFrame:
+    """Parse lines once into one table: cleaned rows, and rejected lines with their ``line_text`` and ``reason``."""
     scanned = scan_lines(lines).withColumn("line_text", F.when(known("reason"), F.col("line_text")))
-    with cached(scanned):
-        yield accepted_rows(scanned), scanned.where(known("reason")).drop(*FACT_COLUMNS)
+    return standardise(scanned.where(known("reason") | ~is_total_label(F.col("country_code"))))
 
 
 def delivery_health(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
@@ -124,28 +122,31 @@ def load_by_header(lines: DataFrame) -> DataFrame:
     Unreadable periods and values become null. The fields of unknown columns are kept in ``extras``
     as ``name=text``, joined by semicolons.
     """
-    names = F.col("fields")
-
-    def extra_name(name: Column, index: Column) -> Column:
-        is_taken = name.isin(*FACT_COLUMNS) & (F.array_position(names, name) == index + 1)
-        return F.when(~is_taken, F.coalesce(field_text(name), F.lit("")))
-
-    layouts = _header_fields(lines).select(
-        "file_id",
-        F.array_size(names).alias("n_names"),
-        F.array(*[(F.array_position(names, name) - 1).cast("int") for name in FACT_COLUMNS]).alias("places"),
-        F.transform(names, extra_name).alias("extra_names"),
-    )
-    layouts = layouts.withColumn("has_extras", F.array_size(F.array_compact("extra_names")) > 0)
-    fields = {name: F.get("fields", F.get("places", index)) for index, name in enumerate(FACT_COLUMNS)}
     pairs = F.zip_with("extra_names", "fields", lambda name, field: F.concat(name, F.lit("="), field_text(field)))
     extras = F.when(F.col("has_extras"), F.nullif(F.array_join(pairs, ";"), F.lit("")))
-    return (
-        _body_fields(join_lookup(lines, layouts, ["file_id"]))
-        .where(F.array_size("fields") == F.col("n_names"))
-        .withColumns(_typed(fields))
-        .select("file_id", "line_no", *FACT_COLUMNS, extras.alias("extras"))
-    )
+    return _matched_to_header(lines).select("file_id", "line_no", *FACT_COLUMNS, extras.alias("extras"))
+
+
+def further_headers(lines: DataFrame, most: int = 10_000) -> list[str]:
+    """List the non-empty header names beyond the seven known ones. More than ``most`` are an error."""
+    names = _header_fields(lines).select(F.explode("fields").alias("field")).select(field_text(F.col("field")))
+    further = names.where(~names[0].isin(*FACT_COLUMNS)).distinct().take(most + 1)
+    if len(further) > most:
+        raise ValueError(f"the headers name more than {most} further columns")
+    return sorted(row[0] for row in further)
+
+
+def load_with_columns(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Read files as :func:`load_by_header` does, with a text column for each header name that ``columns`` maps.
+
+    A column takes the first field of that name, and is null where that is empty or absent.
+    """
+
+    def field_named(header: str) -> Column:
+        return field_text(F.get("fields", (F.array_position("extra_names", header) - 1).cast("int")))
+
+    further = [field_named(header).alias(name) for header, name in columns.items()]
+    return _matched_to_header(lines).select("file_id", "line_no", *FACT_COLUMNS, *further)
 
 
 def content_fingerprints(lines: DataFrame) -> DataFrame:
@@ -183,6 +184,62 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def delivery_changes(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """List the accepted rows that each resent file adds or removes, as ``n_change``, against its ``prev_file_id``.
+
+    Only files that have a predecessor or a successor are parsed, and each just once: its rows count for its own
+    comparison and against the next one.
+    """
+    comparison = ["file_name", "file_id", "prev_file_id"]
+    sides = F.explode(F.create_map(F.lit(1), "file_id", F.lit(-1), "prev_file_id")).alias("sign", "file_id")
+    roles = _resent_files(deliveries).select(F.struct(*comparison).alias("comparison"), sides)
+    files = roles.groupBy("file_id").agg(F.collect_list(F.struct("comparison", "sign")).alias("roles"))
+    accepted = scan_lines(join_lookup(lines, files, ["file_id"])).where(F.col("reason").isNull())
+    return (
+        accepted.select(F.inline("roles"), *FACT_COLUMNS)
+        .select("comparison.*", "sign", *FACT_COLUMNS)
+        .groupBy(*comparison, *FACT_COLUMNS)
+        .agg(F.sum("sign").alias("n_change"))
+        .where(F.col("n_change") != 0)
+    )
+
+
+def _resent_files(deliveries: DataFrame) -> DataFrame:
+    """Find each delivery's predecessor within its day of arrival first, so that a busy name is spread over tasks."""
+    dated = deliveries.withColumn("day", F.to_date("arrived_at"))
+    arrival = F.struct("arrived_at", "file_id")
+    within_day = F.lag("file_id").over(Window.partitionBy("file_name", "day").orderBy(arrival))
+    across_days = F.lag("last_id").over(Window.partitionBy("file_name").orderBy("day"))
+    days = dated.groupBy("file_name", "day").agg(
+        F.min_by("file_id", arrival).alias("file_id"), F.max_by("file_id", arrival).alias("last_id")
+    )
+    return (
+        dated.select("file_name", "file_id", within_day.alias("prev_file_id"))
+        .union(days.select("file_name", "file_id", across_days))
+        .where(known("prev_file_id"))
+    )
+
+
+def _matched_to_header(lines: DataFrame) -> DataFrame:
+    """Give the lines that are as wide as their header the seven columns, their ``fields`` and the ``extra_names``."""
+    names = F.col("fields")
+
+    def extra_name(name: Column, index: Column) -> Column:
+        is_taken = name.isin(*FACT_COLUMNS) & (F.array_position(names, name) == index + 1)
+        return F.when(~is_taken, F.coalesce(field_text(name), F.lit("")))
+
+    layouts = _header_fields(lines).select(
+        "file_id",
+        F.array_size(names).alias("n_names"),
+        F.array(*[(F.array_position(names, name) - 1).cast("int") for name in FACT_COLUMNS]).alias("places"),
+        F.transform(names, extra_name).alias("extra_names"),
+    )
+    layouts = layouts.withColumn("has_extras", F.array_size(F.array_compact("extra_names")) > 0)
+    fields = {name: F.get("fields", F.get("places", index)) for index, name in enumerate(FACT_COLUMNS)}
+    bodies = _body_fields(join_lookup(lines, layouts, ["file_id"]))
+    return bodies.where(F.array_size("fields") == F.col("n_names")).withColumns(_typed(fields))
+
+
 def _typed(fields: Mapping[str, Column]) -> dict[str, Column]:
     readers = {"time_ref": field_period, "value": field_amount}
     return {name: readers.get(name, field_text)(field) for name, field in fields.items()}
@@ -190,17 +247,8 @@ def _typed(fields: Mapping[str, Column]) -> dict[str, Column]:
 
 def _header_fields(lines: DataFrame) -> DataFrame:
     names = split_fields(without_byte_order_mark(F.col("line_text")))
-    return _computed_once(lines.where(F.col("line_no") == HEADER_LINE), {"fields": names})
+    return computed_once(lines.where(F.col("line_no") == HEADER_LINE), {"fields": names})
 
 
 def _body_fields(lines: DataFrame) -> DataFrame:
-    return _computed_once(lines.where(F.col("line_no") > HEADER_LINE), {"fields": split_fields(F.col("line_text"))})
-
-
-def _computed_once(lines: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns through a one-row generator.
-
-    The optimizer copies a plain column's expression into every later filter on it, which would run
-    the same patterns several times per line. It does not look through a generator.
-    """
-    return lines.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+    return computed_once(lines.where(F.col("line_no") > HEADER_LINE), {"fields": split_fields(F.col("line_text"))})

@@ -7,23 +7,49 @@ from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.functions.periods import period_starts_with_year
-from tradeloom.operators.cleaning import clean_trade
-from tradeloom.operators.deliveries import accepted_and_rejected
-from tradeloom.operators.selections import with_year
-from tradeloom.plans.reports import cleaned_classifications
-from tradeloom.sources.csv import read_csv
+from tradeloom.operators.cleaning import clean_goods, clean_trade
+from tradeloom.operators.deliveries import cleaned_or_rejected
+from tradeloom.operators.repairs import repair_facts
+from tradeloom.operators.selections import known, with_year
+from tradeloom.plans.reports import RawTables, cleaned_classifications
+from tradeloom.sources.csv import read_csv, read_lines, steady_splits
 from tradeloom.sources.parquet import write_parquet, write_single_file
-from tradeloom.workspace import run_together
+from tradeloom.workspace import run_together, session_settings
 
+# Sound and rejected rows leave in one write, to the subfolders ``outcome=staged`` and ``outcome=quarantined``.
+STAGED, QUARANTINED = "staged", "quarantined"
 
-def ingest_deliveries(lines: DataFrame, staging: str, quarantine: str) -> DataFrame:
-    """Overwrite ``staging`` with the cleaned rows of delivered CSV lines, and return them as stored.
 
-    Rejected lines overwrite ``quarantine``, with their file, line number, text and reason.
-    """
-    with accepted_and_rejected(lines) as (accepted, rejected):
-        write_parquet(rejected, quarantine)
-        return write_parquet(accepted, staging)
+def with_outcome(judged: DataFrame) -> DataFrame:
+    """Add the ``outcome`` that follows from having a ``reason`` or none."""
+    return judged.withColumn("outcome", F.when(known("reason"), QUARANTINED).otherwise(STAGED))
+
+
+def staged_rows(ingested: DataFrame) -> DataFrame:
+    """Read the cleaned rows of ingested deliveries, with their file and line number."""
+    return ingested.where(F.col("outcome") == STAGED).drop("line_text", "reason", "outcome")
+
+
+def quarantined_lines(ingested: DataFrame) -> DataFrame:
+    """Read the rejected lines of ingested deliveries, with their file, line number, text and reason."""
+    return ingested.where(F.col("outcome") == QUARANTINED).drop(*schemas.FACT_COLUMNS, "outcome")
+
+
+def ingest_deliveries(lines: DataFrame, output: str) -> DataFrame:
+    """Overwrite ``output`` with the cleaned rows and the rejected lines of deliveries, and return it as stored."""
+    return write_parquet(with_outcome(cleaned_or_rejected(lines)), output, partition_by=["outcome"])
+
+
+def ingest_inbox(spark: SparkSession, inbox: str, output: str) -> DataFrame:
+    """Run :func:`ingest_deliveries` on all files under a folder."""
+    with session_settings(spark, steady_splits(spark)):
+        return ingest_deliveries(read_lines(spark, inbox), output)
+
+
+def stage_repaired(raw: RawTables, output: str) -> DataFrame:
+    """Overwrite ``output`` with the repaired facts and those beyond repair, and return it as stored."""
+    judged = repair_facts(raw.facts, clean_goods(raw.goods), raw.countries, raw.services)
+    return write_parquet(with_outcome(judged), output, partition_by=["outcome"])
 
 
 def stage_classifications(
@@ -41,7 +67,8 @@ def stage_classifications(
 
 def stage_by_year(facts: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with the cleaned facts in one folder per year, undated rows in their own."""
-    return write_parquet(with_year(clean_trade(facts)), path, partition_by=["year"])
+    # Rebalancing gives files of even size: a large year is split, and late rows make no file each.
+    return write_parquet(with_year(clean_trade(facts)).hint("rebalance", "year"), path, partition_by=["year"])
 
 
 def reload_year(facts: DataFrame, path: str, year: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import deliveries
 from tradeloom.operators.presentation import plain_numbers
-from tradeloom.plans.staging import ingest_deliveries
+from tradeloom.plans.staging import ingest_deliveries, staged_rows
 from tradeloom.queries.common import cleaning_of
 from tradeloom.schemas import FACT_COLUMNS
 from tradeloom.sources.tables import DataFolder
@@ -54,9 +54,8 @@ CSV_SCAN_SQL = f"WITH {SCANNED} SELECT * REPLACE (value::DOUBLE AS value) FROM s
 
 def ingest_clean_stage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set bad delivered lines aside, clean the rest, stage them as Parquet and read them back."""
-    output = output or new_folder(spark, "ingest")
     lines = DataFolder(spark, data_dir).delivery_lines()
-    return plain_numbers(ingest_deliveries(lines, f"{output}/staged", f"{output}/quarantine"))
+    return plain_numbers(staged_rows(ingest_deliveries(lines, output or new_folder(spark, "ingest"))))
 
 
 INGEST_CLEAN_STAGE_SQL = f"WITH {SCANNED} SELECT * REPLACE (value::DOUBLE AS value) FROM staged"
@@ -104,16 +103,41 @@ def csv_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_numbers(deliveries.load_by_header(DataFolder(spark, data_dir).delivery_lines()))
 
 
+BY_HEADER = f"""{_BODIES},
+placed AS (SELECT *, [list_position(names, name) FOR name IN {list(FACT_COLUMNS)}] AS places FROM bodies),
+by_header AS (
+    SELECT *, CASE WHEN {_IS_PERIOD.format("f[places[1]]")} THEN f[places[1]]::BIGINT END AS time_ref,
+           f[places[2]] AS account, f[places[3]] AS code, f[places[4]] AS country_code, f[places[5]] AS product_type,
+           CASE WHEN {_IS_AMOUNT.format("f[places[6]]")} THEN f[places[6]]::DECIMAL(18, 2) END AS value,
+           f[places[7]] AS status
+    FROM placed)"""
+
 CSV_LOAD_BY_HEADER_SQL = f"""
-WITH {_BODIES},
-placed AS (SELECT *, [list_position(names, name) FOR name IN {list(FACT_COLUMNS)}] AS places FROM bodies)
-SELECT file_id, line_no,
-       CASE WHEN {_IS_PERIOD.format("f[places[1]]")} THEN f[places[1]]::BIGINT END AS time_ref,
-       f[places[2]] AS account, f[places[3]] AS code, f[places[4]] AS country_code, f[places[5]] AS product_type,
-       CASE WHEN {_IS_AMOUNT.format("f[places[6]]")} THEN f[places[6]]::DOUBLE END AS value, f[places[7]] AS status,
+WITH {BY_HEADER}
+SELECT * EXCLUDE (f, names, places) REPLACE (value::DOUBLE AS value),
        list_aggregate([coalesce(names[i], '') || '=' || f[i] FOR i IN range(1, len(f) + 1)
                        IF list_position(places, i) IS NULL], 'string_agg', ';') AS extras
-FROM placed
+FROM by_header
+"""
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each resent file into the rows that it adds and removes, so that corrections can be reviewed."""
+    data = DataFolder(spark, data_dir)
+    return plain_numbers(deliveries.delivery_changes(data.deliveries(), data.delivery_lines()))
+
+
+DELIVERY_CHANGES_SQL = f"""
+WITH {SCANNED},
+resent AS (
+    SELECT file_name, file_id, lag(file_id) OVER (PARTITION BY file_name ORDER BY arrived_at, file_id) AS prev_file_id
+    FROM trade_files QUALIFY prev_file_id IS NOT NULL),
+sides AS (SELECT *, unnest([file_id, prev_file_id]) AS side, unnest([1, -1]) AS sign FROM resent)
+SELECT file_name, sides.file_id, prev_file_id, time_ref, account, code, country_code, product_type,
+       scanned.value::DOUBLE AS value, status, sum(sign)::BIGINT AS n_change
+FROM sides JOIN scanned ON scanned.file_id = side WHERE reason IS NULL
+GROUP BY file_name, sides.file_id, prev_file_id, {", ".join(f"scanned.{name}" for name in FACT_COLUMNS)}
+HAVING n_change <> 0
 """
 
 

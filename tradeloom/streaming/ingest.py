@@ -6,36 +6,42 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tradeloom import schemas
 from tradeloom.functions.money import sum_or_zero
-from tradeloom.operators.deliveries import accepted_and_rejected
+from tradeloom.operators.deliveries import cleaned_or_rejected
+from tradeloom.plans.staging import quarantined_lines, staged_rows, with_outcome
 from tradeloom.sources.csv import number_lines
 from tradeloom.sources.parquet import BatchLog
 from tradeloom.streaming.job import StreamJob
 
 _ORIGIN = [StructField("file_path", StringType()), StructField("line_no", LongType())]
-STAGED_ROWS = StructType([*_ORIGIN, *schemas.CLEANED_FACTS])
-REJECTED_LINES = StructType([*_ORIGIN, StructField("line_text", StringType()), StructField("reason", StringType())])
+_REJECTION = [StructField(name, StringType()) for name in ("line_text", "reason", "outcome")]
+_INGESTED = StructType([*_ORIGIN, *schemas.CLEANED_FACTS, *_REJECTION])
 
 
 class FileIngestJob(StreamJob):
-    """Appends each arriving file's cleaned rows to ``staged`` and its bad lines to ``quarantine``, once.
+    """Appends each arriving file's cleaned rows to the staged table and its bad lines to the quarantine, once.
 
     The source is :func:`tradeloom.streaming.inbox.arriving_lines`.
     """
 
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
-        self.staged = BatchLog(spark, f"{self.home}/staged", STAGED_ROWS)
-        self.quarantine = BatchLog(spark, f"{self.home}/quarantine", REJECTED_LINES)
+        self._log = BatchLog(spark, f"{self.home}/ingested", _INGESTED, partition_by=["outcome"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with accepted_and_rejected(number_lines(batch)) as (accepted, rejected):
-            self.quarantine.write(rejected, batch_id)
-            self.staged.write(accepted, batch_id)
+        self._log.write(with_outcome(cleaned_or_rejected(number_lines(batch))), batch_id)
+
+    def staged(self) -> DataFrame:
+        """Read the cleaned rows of all files so far."""
+        return staged_rows(self._log.read())
+
+    def quarantine(self) -> DataFrame:
+        """Read the rejected lines of all files so far."""
+        return quarantined_lines(self._log.read())
 
     def load_summary(self) -> DataFrame:
         """Give each file's ``n_staged`` and ``n_rejected`` rows and the ``total`` that it staged."""
-        rows = self.staged.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
-        return rows.groupBy("file_path").agg(
+        files = self._log.read().groupBy("file_path")
+        return files.agg(
             F.count_if(F.col("reason").isNull()).alias("n_staged"),
             F.count("reason").alias("n_rejected"),
             sum_or_zero(F.col("value")).alias("total"),
