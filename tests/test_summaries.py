@@ -5,9 +5,9 @@ import datetime
 import pytest
 
 from tests.datasets import EXAMPLE_FACTS
-from tests.support import assert_same_rows, export, frame_of, rows_of
+from tests.support import assert_same_rows, export, frame_of, rows_of, version
 from tradeloom import schemas
-from tradeloom.operators import classifications, quality, summaries
+from tradeloom.operators import classifications, drift, exports, presentation, quality, revisions, summaries
 from tradeloom.operators.cleaning import clean_goods
 
 
@@ -103,3 +103,75 @@ def test_trade_runs_both_ways_only_within_a_chapter(trade_of):
     bought = [(202003, "Imports", code, "CN", "Goods", 20, "F") for code in ("401", "8703", "00")]
     trade = trade_of([export(202003, "CN", 60), *bought])
     assert rows_of(summaries.two_way_trade(trade)) == [("CN", 2020, 100, 40, 0.4)]
+
+
+@pytest.mark.parametrize("code", ["040110", "40110", "04.01", "04", " 4"])
+def test_a_code_at_any_level_of_detail_trades_within_its_chapter(trade_of, code):
+    trade = trade_of([export(202003, "CN", 20, code), (202003, "Imports", "0401", "CN", "Goods", 20, "F")])
+    assert rows_of(summaries.two_way_trade(trade)) == [("CN", 2020, 40, 40, 1.0)]
+
+
+def test_the_balance_splits_into_goods_and_services(spark, trade_of):
+    rows = [export(202003, "CN", 100), service("S1", 7), service("S1", 30, "Imports"), service("S1", 9, "Re-exports")]
+    rows += [(202003, "Imports", "04", "CN", None, 2, "F"), export(202103, "ZZ", -5), export(202103, "AU", None)]
+    countries = frame_of(spark, [("CN", "First")], schemas.COUNTRY_CLASSES)
+    assert rows_of(summaries.trade_balance(trade_of(rows), countries)) == [
+        ("CN", 2020, "First", 107, 32, 75, 100, -23),
+        ("ZZ", 2021, None, -5, 0, -5, -5, 0),
+    ]
+
+
+def test_top_services_are_measured_against_the_mean_of_their_own_account(spark, trade_of):
+    rows = [service("S1", 10), service("S1", 10), service("S2", 10), service("S2", 1), service("S1", 4, "Imports")]
+    undated = (None, "Exports", "S1", "AU", "Services", 70, "F")
+    services = frame_of(spark, [("S1", "Freight")], schemas.SERVICE_CLASSES)
+    assert rows_of(exports.top_service_deviation(trade_of([*rows, undated]), services)) == [
+        ("CN", "Exports", 2020, "S1", "Freight", 10, 30, -20),
+        ("CN", "Imports", 2020, "S1", "Freight", 4, 4, 0),
+        ("CN", "Exports", 2020, "S2", None, 10, 5.5, 4.5),
+    ]
+
+
+def test_a_profile_counts_nulls_apart_from_values(spark):
+    table = frame_of(spark, [(1, "a"), (1, "A"), (None, "a "), (None, "a")], "number int, `odd.name` string")
+    expected = [(1, "number", "int", 4, 2, 1), (2, "odd.name", "string", 4, 0, 3)]
+    assert rows_of(presentation.profile_table(table)) == expected
+
+
+@pytest.fixture
+def feed(spark):
+    """One record is raised twice, one is withdrawn and comes back lower, and one stays withdrawn."""
+    histories = [
+        [("2020-04", 10), ("2020-09", 12), ("2022-01", 15)],
+        [("2020-05", 7), ("2021-05", None), ("2023-01", 4)],
+        [("2021-01", 100), ("2022-06", None)],
+    ]
+    releases = [(record, *release) for record, history in enumerate(histories) for release in history]
+    versions = [
+        version(n, record, f"{month}-01", value and export(202003, "CN", value))
+        for n, (record, month, value) in enumerate(releases)
+    ]
+    return frame_of(spark, versions * 2, schemas.REVISIONS)
+
+
+def test_vintages_show_the_total_at_each_year_end(feed):
+    assert_same_rows(
+        revisions.vintage_totals(feed).drop("country_code", "year"),
+        [(2020, 2, 19, None), (2021, 2, 112, 93), (2022, 1, 15, -97), (2023, 2, 19, 4)],
+    )
+
+
+def test_reliability_compares_standing_values_with_first_releases(feed):
+    assert rows_of(revisions.revision_reliability(feed)) == [("CN", 2020, 2, 2, 17, 2, 8)]
+
+
+def test_drift_is_exact_even_inside_one_band_of_values(trade_of):
+    values = {201903: [10**6, 10**6 + 1, 10**6 + 2, 10**6 + 9], 202003: [10**6 + 3, 10**6 + 4], 202103: [None, 10**6]}
+    rows = [export(period, "CN", value, status=value and "F") for period in values for value in values[period]]
+    distances = drift.quarter_drift(trade_of([*rows, export(202006, "CN", 1)]))
+    assert distances.count() == 12
+    assert rows_of(distances.where("distance > 0")) == [
+        (2020, 1, "value", 2, 4, 0.75),
+        (2021, 1, "status", 2, 2, 0.5),
+        (2021, 1, "value", 2, 2, 1.0),
+    ]

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.operators import cleaning, presentation, quality
+from tradeloom.operators import cleaning, drift, presentation, quality
 from tradeloom.operators.presentation import plain_numbers
 from tradeloom.queries.common import IS_TOTAL, PERIOD_DATE, TRADE, cleaning_of, load_facts
 from tradeloom.schemas import FACTS
-from tradeloom.sources.tables import DataFolder
 
 
 def clean_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date the periods, drop total rows and roll goods codes up to chapters; other columns pass through."""
-    trade = cleaning.clean_trade(DataFolder(spark, data_dir).facts_as_stored())
+    trade = cleaning.clean_trade(load_facts(spark, data_dir))
     return trade.withColumn("value", trade["value"].cast("double"))
 
 
@@ -20,7 +19,7 @@ CLEAN_TRADE_SQL = f"WITH {TRADE} SELECT * REPLACE (value::DOUBLE AS value) FROM
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of the raw figures: type, rows, nulls and distinct values."""
-    return plain_numbers(presentation.profile_table(DataFolder(spark, data_dir).facts_as_stored()))
+    return plain_numbers(presentation.profile_table(load_facts(spark, data_dir)))
 
 
 PROFILE_TABLE_SQL = " UNION ALL ".join(
@@ -102,3 +101,28 @@ SELECT time_ref, account, product_type, total_label, p::DOUBLE AS published,
        100 * gap / nullif(published, 0) AS gap_pct
 FROM labels LEFT JOIN partners USING (time_ref, account, product_type)
 """
+
+
+def quarter_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each column of a quarter is distributed differently from a year earlier."""
+    return plain_numbers(drift.quarter_drift(cleaning.clean_trade(load_facts(spark, data_dir))))
+
+
+QUARTER_DRIFT_SQL = f"""
+WITH {TRADE},
+dated AS (SELECT *, year(time_ref) * 4 + quarter(time_ref) - 1 AS q FROM trade WHERE time_ref IS NOT NULL),
+sizes AS (SELECT q, count(*) AS n FROM dated GROUP BY q),
+weighted AS (
+    SELECT * REPLACE (q + age AS q), if(age = 0, 1, -1) / n AS share
+    FROM dated JOIN sizes USING (q), (VALUES (0), (4)) AS ages (age)),
+texts AS (
+    SELECT q, column_name, abs(sum(share)) AS gap
+    FROM weighted UNPIVOT INCLUDE NULLS (text FOR column_name IN ({", ".join(drift.TEXT_COLUMNS)}))
+    GROUP BY q, column_name, text),
+amounts AS (SELECT q, abs(sum(share) OVER (PARTITION BY q ORDER BY value NULLS FIRST)) AS gap FROM weighted),
+distances AS (
+    SELECT q, column_name, sum(gap) / 2 AS distance FROM texts GROUP BY ALL
+    UNION ALL SELECT q, 'value', max(gap) FROM amounts GROUP BY q)
+SELECT now.q // 4 AS year, now.q % 4 + 1 AS quarter, column_name, now.n AS n_rows, prev.n AS n_prev, distance
+FROM distances JOIN sizes now USING (q) JOIN sizes prev ON prev.q = now.q - 4
+"""
