@@ -1,18 +1,21 @@
 """The full refresh, the staging jobs and the command line that runs them."""
 
+import shutil
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.datasets import EXAMPLE_FACTS, EXAMPLE_GOODS, HEADER
-from tests.support import assert_same_rows, export, frame_of, rows_of
+from tests.support import assert_same_rows, export, frame_of, rows_moved, rows_of
 from tradeloom import cli, schemas
-from tradeloom.operators.cleaning import clean_trade
-from tradeloom.operators.partners import period_totals
+from tradeloom.operators.cleaning import clean_goods, clean_trade
+from tradeloom.operators.partners import partner_trend, period_totals
 from tradeloom.plans import refresh, staging
 from tradeloom.plans.controls import control_totals
-from tradeloom.plans.reports import FACTS_TABLE, GOODS_TABLE, PUBLISHED_TABLES, cleaned_classifications
+from tradeloom.plans.reports import FACTS_TABLE, GOODS_TABLE, PUBLISHED_TABLES, TrendChoice, cleaned_classifications
 from tradeloom.sources.csv import write_csv
 from tradeloom.sources.embedded import embedded_database
 from tradeloom.sources.tables import DataFolder
@@ -48,7 +51,7 @@ def parquet_files(folder: Path) -> set[Path]:
 
 
 def test_a_rerun_after_a_stop_leaves_complete_tables(spark, inputs, tmp_path):
-    refresh.stage(spark, inputs, refresh.overwriting(str(tmp_path)))
+    refresh.stage(spark, inputs, refresh.PlainFolders(str(tmp_path)))
     for _ in range(2):
         refresh.refresh(spark, inputs, str(tmp_path))
         assert_same_rows(control_totals(refresh.published_tables(spark, str(tmp_path))), EXAMPLE_TOTALS)
@@ -58,7 +61,7 @@ def test_a_rerun_after_a_stop_leaves_complete_tables(spark, inputs, tmp_path):
 
 def test_readers_see_nothing_of_a_run_that_stops(spark, inputs, tmp_path):
     run = refresh.IsolatedRun(spark, str(tmp_path))
-    refresh.stage(spark, inputs, run.write)
+    refresh.stage(spark, inputs, run)
     with pytest.raises(RuntimeError, match="task1"):
         run.publish()
     assert refresh.published_tables(spark, str(tmp_path)) == {}
@@ -78,8 +81,41 @@ def test_a_slow_run_does_not_displace_a_later_one(spark, tmp_path):
 
 def test_simultaneous_runs_each_end_with_complete_tables(spark, inputs, tmp_path):
     runs = {name: partial(refresh.refresh_isolated, spark, inputs, str(tmp_path)) for name in "ab"}
-    for tables in run_together(spark, runs).values():
-        assert_same_rows(control_totals(tables), EXAMPLE_TOTALS)
+    for refreshed in run_together(spark, runs).values():
+        assert_same_rows(control_totals(refreshed.tables), EXAMPLE_TOTALS)
+
+
+@pytest.mark.parametrize("run", [partial(refresh.refresh, only_changed=True), refresh.refresh_isolated])
+def test_only_tables_behind_changed_files_or_settings_are_rewritten(spark, inputs, tmp_path, run):
+    facts, goods = (Path(shutil.copytree(getattr(inputs, name), tmp_path / name)) for name in ("facts", "goods"))
+    output, own_inputs = tmp_path / "output", replace(inputs, facts=str(facts), goods=str(goods))
+
+    def rewritten_by(trend=TrendChoice()):
+        return run(spark, own_inputs, str(output), trend).rewritten
+
+    assert rewritten_by() == set(PUBLISHED_TABLES)
+    written = parquet_files(output)
+    (facts / "_still-arriving.csv").touch()
+    assert rewritten_by() == set() and parquet_files(output) == written
+    assert rewritten_by(TrendChoice(("AU", "CN"))) == rewritten_by() == {"task1"}
+    for value in (1, 20):
+        (facts / "more.csv").write_text(f"{HEADER}\n202103,Imports,S12,NA,Services,{value},F\n")
+        assert rewritten_by() == {FACTS_TABLE, "task1", "task2"}
+    (facts / "more.csv").unlink()
+    assert rewritten_by() == {FACTS_TABLE, "task1", "task2"}
+    (goods / "none.csv").write_text(",".join(schemas.GOODS_CLASSES.fieldNames()))
+    assert rewritten_by() == {GOODS_TABLE, "task2"}
+    assert_same_rows(control_totals(refresh.published_tables(spark, str(output))), EXAMPLE_TOTALS)
+
+
+def test_reports_that_a_stopped_run_left_out_of_date_are_completed(spark, facts_of, inputs, tmp_path):
+    output = str(tmp_path / "output")
+    write_csv(facts_of(EXAMPLE_FACTS[:3]), str(tmp_path / "earlier"))
+    refresh.refresh(spark, replace(inputs, facts=str(tmp_path / "earlier")), output)
+    refresh.stage(spark, inputs, refresh.PlainFolders(output), only_changed=True)
+    refreshed = refresh.refresh(spark, inputs, output, only_changed=True)
+    assert refreshed.rewritten == {"task1", "task2"}
+    assert_same_rows(control_totals(refreshed.tables), EXAMPLE_TOTALS)
 
 
 def test_each_classification_is_staged_unchanged_as_one_file(spark, awkward_dir, tmp_path):
@@ -105,7 +141,7 @@ def test_reloading_a_year_leaves_the_other_years_files_alone(facts_of, tmp_path)
 
 
 def input_options(inputs: refresh.CsvInputs) -> list[str]:
-    return [f"--{name}={path}" for name, path in vars(inputs).items()]
+    return [f"--{name}={path}" for name, path in vars(inputs).items() if name != "multiline"]
 
 
 def test_refreshing_printing_and_watching_from_the_command_line(spark, facts_of, inputs, tmp_path, capsys):
@@ -119,13 +155,27 @@ def test_refreshing_printing_and_watching_from_the_command_line(spark, facts_of,
     assert "|2020|6|200|60|150|60|50|0|Increase|Decrease|" in printed
     assert "|2021|TO|5.00|52.50|Dairy|-47.50|" in printed
 
+    cli.main(["refresh", *input_options(inputs), "--output", output, "--isolated"])
+    assert "true" not in capsys.readouterr().out
     cli.main(["expired", "--store", output, "--hours", "0"])
     assert capsys.readouterr().out == ""
 
-    facts_of(EXAMPLE_FACTS).write.parquet(inbox)
-    cli.main(["watch", "top-exports", "--inbox", inbox, "--home", home, "--refreshed", output, "--once"])
+    facts_of(EXAMPLE_FACTS).withColumn("mode", F.lit("sea")).write.parquet(inbox)
+    options = ["--inbox", inbox, "--home", home, "--refreshed", output, "--further-columns", "mode string", "--once"]
+    cli.main(["watch", "top-exports", *options])
+    tables = refresh.published_tables(spark, output)
+    report = TopExportJob(spark, home, tables[GOODS_TABLE]).report()
+    assert_same_rows(report.where("mode = 'sea'").drop("mode"), tables["task2"])
+
+
+def test_choosing_the_trend_and_the_dialect_from_the_command_line(spark, facts_of, trade_of, inputs, tmp_path):
+    facts, output = [*EXAMPLE_FACTS, export(202003, "AU", 1, status="two\nlines")], str(tmp_path / "output")
+    write_csv(facts_of(facts), str(tmp_path / "facts"))
+    options = [*input_options(replace(inputs, facts=tmp_path / "facts")), "--multiline", "--only-changed"]
+    cli.main(["refresh", *options, "--output", output, "--partners", "AU", "CN", "--fanout"])
     tables = refresh.published_tables(spark, output)
-    assert_same_rows(TopExportJob(spark, home, tables[GOODS_TABLE]).report(), tables["task2"])
+    assert_same_rows(tables[FACTS_TABLE], trade_of(facts))
+    assert_same_rows(tables["task1"], partner_trend(trade_of(facts), ("AU", "CN"), fanout=True))
 
 
 def test_watching_csv_figures_from_the_command_line(spark, trade_of, inputs, tmp_path):
@@ -140,16 +190,47 @@ def test_publishing_to_a_database_from_the_command_line(spark, facts_of, inputs)
     assert_same_rows(database.read(FACTS_TABLE), clean_trade(facts_of(EXAMPLE_FACTS)))
 
 
-def test_every_delivered_line_is_staged_quarantined_or_dropped_as_a_total(spark, tmp_path):
-    inbox, staged, quarantine = (tmp_path / name for name in ("inbox", "staged", "quarantine"))
+def test_publishing_from_what_a_database_holds_from_the_command_line(spark, trade_of):
+    database, trade = embedded_database(spark), trade_of(EXAMPLE_FACTS)
+    database.replace("figures", trade)
+    database.replace("chapters", clean_goods(frame_of(spark, EXAMPLE_GOODS, schemas.GOODS_CLASSES)))
+    options = ["--facts-table", "figures", "--goods-table", "chapters", "--partners", "CN", "AU", "--fanout"]
+    cli.main(["publish", "--url", database.url, "--option", "pushDownPredicate", "false", *options])
+    assert_same_rows(database.read("task1"), partner_trend(trade, ("CN", "AU"), fanout=True))
+    assert_same_rows(database.read("figures"), trade)
+    tables = rows_of(database.read("SYS.SYSTABLES").where("tabletype = 'T'"), "tablename")
+    assert tables == [("CHAPTERS",), ("FIGURES",), ("TASK1",), ("TASK2",)]
+
+
+def test_every_delivered_line_is_staged_quarantined_or_dropped_in_one_write(spark, tmp_path, monkeypatch):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
     # The damaged line is made up for the test.
-    lines = [HEADER, "202003,Exports,0401,TOT,Goods,9,F", "202003,Exp", "202003,Exports,0401,CN,Goods,1,F"]
+    lines = [HEADER, "202003,Exports,0401,TOT,Goods,9,F", "202003,Exp", *["202003,Exports,0401,CN,Goods,1,F"] * 1000]
     (inbox / "a.csv").write_text("\n".join(lines))
-    for _ in range(2):
-        cli.main(["ingest", f"--inbox={inbox}", f"--staging={staged}", f"--quarantine={quarantine}"])
-    assert rows_of(spark.read.parquet(str(staged)), "line_no", "code", "value") == [(4, "04", 1)]
-    assert rows_of(spark.read.parquet(str(quarantine))) == [(f"file:{inbox}/a.csv", 3, "202003,Exp", "shape")]
+    ingest = partial(cli.main, ["ingest", f"--inbox={inbox}", f"--output={output}"])
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    ingest()
+    assert 1001 <= rows_moved(spark, ingest, tmp_path / "log") < 1020
+    ingested = spark.read.parquet(str(output))
+    assert rows_of(staging.staged_rows(ingested), "line_no", "code", "value") == [(n, "04", 1) for n in range(4, 1004)]
+    assert rows_of(staging.quarantined_lines(ingested)) == [(f"file:{inbox}/a.csv", 3, "202003,Exp", "shape")]
+
+
+def test_misspelt_rows_are_repaired_or_quarantined_with_their_raw_fields(spark, facts_of, inputs, tmp_path):
+    rows = [(202003, "exports ", code, " na", "GOODS", 1, "F") for code in ("401", "04.01", "040110", "0", "0501")]
+    rows += [(202003, "Imports", "s12", "NA", "services", 2, None), (202002, "Ímports", "S12", "XX", "Other", 3, None)]
+    raw = replace(inputs.read(spark), facts=facts_of(rows).withColumn("mode", F.lit("sea")))
+    staging.stage_repaired(raw, str(tmp_path))
+    staged, quarantined = (spark.read.parquet(f"{tmp_path}/outcome={name}") for name in ("staged", "quarantined"))
+    assert rows_of(staged, "account", "code", "country_code", "product_type", "mode") == [
+        *[("Exports", code, "NA", "Goods", "sea") for code in ("00", "04", "04", "04")],
+        ("Imports", "S12", "NA", "Services", "sea"),
+    ]
+    assert_same_rows(
+        quarantined.select("reason", "code", "country_code", "raw.time_ref", "raw.account"),
+        [("code", None, "NA", 202003, "exports "), ("time_ref", None, None, 202002, "Ímports")],
+    )
 
 
 def test_running_a_query_from_the_command_line(spark, sample_dir, tmp_path, capsys):

@@ -5,15 +5,18 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tradeloom import schemas
 from tradeloom.operators.exports import code_means
 from tradeloom.operators.partners import TREND_AMOUNTS, top_partners
 from tradeloom.operators.presentation import format_measures
 from tradeloom.plans import refresh, staging, warehouse
-from tradeloom.plans.controls import control_totals
-from tradeloom.plans.reports import DEVIATION_REPORT, FACTS_TABLE, GOODS_TABLE, PUBLISHED_TABLES, TREND_REPORT
+from tradeloom.plans.controls import control_totals, run_totals
+from tradeloom.plans.reports import DEVIATION_REPORT, FACTS_TABLE, GOODS_TABLE, PUBLISHED_TABLES, TREND_REPORT, TrendChoice
 from tradeloom.queries.catalog import all_queries
 from tradeloom.session import build_session
 from tradeloom.sources.csv import read_lines
@@ -50,16 +53,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean and stage the four CSV inputs, and publish both reports as Parquet."""
-    run = refresh.refresh_isolated if options.isolated else refresh.refresh
-    control_totals(run(spark, _csv_inputs(options), options.output)).show(truncate=False)
+    run = refresh.refresh_isolated if options.isolated else partial(refresh.refresh, only_changed=options.only_changed)
+    refreshed = run(spark, _csv_inputs(options), options.output, _trend_choice(options))
+    run_totals(refreshed.tables, refreshed.rewritten).show(truncate=False)
 
 
 def _database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean and stage the four CSV inputs in a database, and publish both reports there."""
-    credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    database = Database(spark, options.url, dict(options.option) | credentials, options.connections)
+    database = _connect(spark, options)
     warehouse.stage_tables(database, _csv_inputs(options).read(spark))
-    control_totals(warehouse.publish_reports(database)).show(truncate=False)
+    control_totals(warehouse.publish_reports(database, _trend_choice(options))).show(truncate=False)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish both reports in a database from the cleaned tables that it already holds."""
+    sources = options.facts_table, options.goods_table
+    reports = warehouse.publish_reports(_connect(spark, options), _trend_choice(options), *sources)
+    control_totals(reports).show(truncate=False)
 
 
 def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,17 +83,18 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stage a folder of CSV deliveries, setting damaged lines aside."""
-    staged = staging.ingest_deliveries(read_lines(spark, options.inbox), options.staging, options.quarantine)
-    print(f"staged {staged.count()} rows")
+    staging.ingest_inbox(spark, options.inbox, options.output).groupBy("outcome", "reason").count().show()
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep tables current from the files that arrive in a folder."""
     job_class, open_inbox = STREAM_JOBS[options.job]
-    if options.csv:
-        if open_inbox is not inbox.arriving_facts:
-            raise SystemExit(f"--csv does not apply to the {options.job} job")
-        open_inbox = inbox.arriving_csv_facts
+    if open_inbox is inbox.arriving_facts:
+        further = StructType.fromDDL(options.further_columns) if options.further_columns else []
+        open_facts = partial(inbox.arriving_csv_facts, multiline=options.multiline) if options.csv else open_inbox
+        open_inbox = partial(open_facts, schema=StructType([*schemas.FACTS, *further]))
+    elif options.csv or options.further_columns:
+        raise SystemExit(f"--csv and --further-columns do not apply to the {options.job} job")
     if job_class is TopExportJob:
         job = TopExportJob(spark, options.home, _refreshed_tables(spark, options)[GOODS_TABLE])
     elif job_class is DeviationAlertJob:
@@ -107,7 +118,16 @@ def _expired(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _csv_inputs(options: argparse.Namespace) -> refresh.CsvInputs:
-    return refresh.CsvInputs(options.facts, options.goods, options.countries, options.services)
+    return refresh.CsvInputs(options.facts, options.goods, options.countries, options.services, options.multiline)
+
+
+def _trend_choice(options: argparse.Namespace) -> TrendChoice:
+    return TrendChoice(tuple(options.partners) if options.partners else None, options.fanout)
+
+
+def _connect(spark: SparkSession, options: argparse.Namespace) -> Database:
+    credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+    return Database(spark, options.url, dict(options.option) | credentials, options.connections)
 
 
 def _refreshed_tables(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
@@ -132,18 +152,26 @@ def _parser() -> argparse.ArgumentParser:
 
     inputs = {name: f"CSV file or folder of the {name}" for name in ("facts", "goods", "countries", "services")}
 
-    command = add("refresh", _refresh, **inputs, output="folder for the six tables")
-    command.add_argument("--isolated", action="store_true", help="let runs overlap each other and their readers")
-
-    command = add("database", _database, **inputs, url="JDBC URL of the database")
-    command.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="JDBC option")
-    command.add_argument("--connections", type=int, default=8, help="connections per table (default: %(default)s)")
-    command.epilog = f"Credentials are read from {' and '.join(CREDENTIAL_VARIABLES.values())}."
+    refreshing = add("refresh", _refresh, **inputs, output="folder for the six tables")
+    refreshing.add_argument("--only-changed", action="store_true", help="keep tables whose inputs have not changed")
+    refreshing.add_argument("--isolated", action="store_true", help="the same, and safe beside other runs and readers")
+
+    loading = add("database", _database, **inputs, url="JDBC URL of the database")
+    publishing = add("publish", _publish, url="JDBC URL of the database")
+    publishing.add_argument("--facts-table", default=FACTS_TABLE, help="cleaned facts (default: %(default)s)")
+    publishing.add_argument("--goods-table", default=GOODS_TABLE, help="cleaned goods (default: %(default)s)")
+    for command in (loading, publishing):
+        command.add_argument("--option", nargs=2, action="append", default=[], help="JDBC option and its value")
+        command.add_argument("--connections", type=int, default=8, help="connections per table (default: %(default)s)")
+        command.epilog = f"Credentials are read from {' and '.join(CREDENTIAL_VARIABLES.values())}."
+    for command in (refreshing, loading, publishing):
+        command.add_argument("--partners", nargs=2, metavar="CODE", help="partners of the trend (default: largest two)")
+        command.add_argument("--fanout", action="store_true", help="sum the trend over all pairs of the partners' rows")
 
     command = add("reports", _reports, refreshed="output folder of a refresh")
     command.add_argument("--rows", type=int, default=20, help="rows to print (default: %(default)s)")
 
-    add("ingest", _ingest, inbox="folder of deliveries", staging="folder for rows", quarantine="folder for bad lines")
+    add("ingest", _ingest, inbox="folder of deliveries", output="folder for staged rows and quarantined lines")
 
     command = add("watch", _watch, inbox="folder in which files arrive", home="folder for progress and tables")
     command.add_argument("job", choices=STREAM_JOBS)
@@ -152,6 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--once", action="store_true", help="stop when caught up")
     command.add_argument("--files-per-batch", type=int, help="most files in one batch (default: all new ones)")
     command.add_argument("--refreshed", help="output folder of a refresh, for top-exports and alerts")
+    command.add_argument("--further-columns", help="columns of the figures beyond the seven, as in 'mode string'")
+    for reading_csv in (refreshing, loading, command):
+        reading_csv.add_argument("--multiline", action="store_true", help="CSV fields of figures may hold line breaks")
 
     queries = all_queries()
     command = add("query", _query, data="folder with one <table>.parquet per input table")

@@ -2,85 +2,150 @@
 
 :func:`refresh` overwrites six plain Parquet folders, for one run at a time. :func:`refresh_isolated`
 does the same work for a schedule on which runs may overlap each other and their readers.
+
+Once a table is complete, a record of the input files and settings behind it is put into its folder. Overwriting
+the table removes that first, so a run can trust any record that it finds, even after a stop.
 """
 
+import json
 import logging
+import re
 import time
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import schemas
-from tradeloom.plans.reports import FACTS_TABLE, GOODS_TABLE, PUBLISHED_TABLES, RawTables, report_builders
+from tradeloom.operators.cleaning import clean_goods, clean_trade
+from tradeloom.plans.reports import (
+    COUNTRIES_TABLE,
+    DEVIATION_REPORT,
+    FACTS_TABLE,
+    GOODS_TABLE,
+    PUBLISHED_TABLES,
+    SERVICES_TABLE,
+    TREND_REPORT,
+    RawTables,
+    TrendChoice,
+    report_builders,
+)
 from tradeloom.sources.csv import read_csv
-from tradeloom.sources.filesystem import Folder
+from tradeloom.sources.filesystem import SOURCES_FILE, Folder
 from tradeloom.sources.parquet import write_parquet
-from tradeloom.sources.store import CommitConflict, StoredTable, TableStore
+from tradeloom.sources.store import CommitConflict, TableStore
 from tradeloom.workspace import run_together
 
 log = logging.getLogger(__name__)
 
-# Stores a table under its name, and returns it as stored.
-Sink = Callable[[str, DataFrame], DataFrame]
+_INPUT_SCHEMAS = {
+    "facts": schemas.FACTS,
+    "goods": schemas.GOODS_CLASSES,
+    "countries": schemas.COUNTRY_CLASSES,
+    "services": schemas.SERVICE_CLASSES,
+}
+# Spark's readers pass over such names below an input folder.
+_HIDDEN = re.compile(r"(?:[^/:]+/)*[_.]")
 
 
 @dataclass(frozen=True)
 class CsvInputs:
-    """Where the four CSV inputs lie; each path is a file or a folder of files."""
+    """Where the four CSV inputs lie; each path is a file or a folder of files.
+
+    ``multiline`` declares that fields of the facts may hold line breaks, as those of the code lists always may.
+    """
 
     facts: str
     goods: str
     countries: str
     services: str
+    multiline: bool = False
+
+    def open(self, spark: SparkSession, name: str) -> DataFrame:
+        """Open one input with its declared schema."""
+        return read_csv(spark, getattr(self, name), _INPUT_SCHEMAS[name], self.multiline or name != "facts")
 
     def read(self, spark: SparkSession) -> RawTables:
-        """Open the inputs with their declared schemas."""
-        readers = {
-            "facts": partial(read_csv, spark, self.facts, schemas.FACTS),
-            "goods": partial(read_csv, spark, self.goods, schemas.GOODS_CLASSES, multiline=True),
-            "countries": partial(read_csv, spark, self.countries, schemas.COUNTRY_CLASSES, multiline=True),
-            "services": partial(read_csv, spark, self.services, schemas.SERVICE_CLASSES, multiline=True),
-        }
-        return RawTables(**run_together(spark, readers))
+        """Open all inputs."""
+        return RawTables(**run_together(spark, {name: partial(self.open, spark, name) for name in _INPUT_SCHEMAS}))
 
+    def describe(self, spark: SparkSession, name: str) -> dict:
+        """Say which files an input consists of just now, each with its size and time of last change."""
+        path = getattr(self, name)
+        files = sorted(file for file in Folder(spark, path).files() if not _HIDDEN.match(file.name))
+        return {"path": path, "files": files, "multiline": self.multiline or name != "facts"}
 
-def overwriting(output: str) -> Sink:
-    """Make a sink that overwrites one Snappy Parquet folder per table under ``output``."""
-    return lambda name, table: write_parquet(table, f"{output}/{name}")
 
+@dataclass(frozen=True)
+class Refreshed:
+    """The ``tables`` as they are stored after a run, and the names of those that it has ``rewritten``."""
 
-def stage(spark: SparkSession, inputs: CsvInputs, sink: Sink) -> dict[str, DataFrame]:
-    """Store the cleaned facts, and each classification as one file."""
-    writes = {
-        name: partial(sink, name, table if name == FACTS_TABLE else table.coalesce(1))
-        for name, table in inputs.read(spark).cleaned().items()
-    }
-    return run_together(spark, writes)
+    tables: dict[str, DataFrame]
+    rewritten: set[str]
+
+
+class Destination(Protocol):
+    """Where a run keeps its tables."""
+
+    def folder_of(self, name: str) -> str | None:
+        """Tell where a table lies, if it may exist at all."""
+
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        """Replace a table, and return it as stored."""
+
+
+@dataclass(frozen=True)
+class PlainFolders:
+    """A destination with one Snappy Parquet folder per table under ``output``."""
+
+    output: str
 
+    def folder_of(self, name: str) -> str:
+        return f"{self.output}/{name}"
+
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        return write_parquet(table, self.folder_of(name))
 
-def stage_and_report(spark: SparkSession, inputs: CsvInputs, sink: Sink) -> dict[str, DataFrame]:
-    """Stage the inputs, then compute both reports from what was just staged and store them too."""
-    staged = stage(spark, inputs, sink)
-    builders = report_builders(staged[FACTS_TABLE], staged[GOODS_TABLE])
 
-    def store_report(name: str) -> DataFrame:
-        return sink(name, builders[name]())
+def stage(spark: SparkSession, inputs: CsvInputs, destination: Destination, only_changed: bool = False) -> Refreshed:
+    """Store the cleaned facts, and each classification as one file."""
+    opened = partial(inputs.open, spark)
+    builders = {
+        FACTS_TABLE: lambda: clean_trade(opened("facts")),
+        GOODS_TABLE: lambda: clean_goods(opened("goods")).coalesce(1),
+        COUNTRIES_TABLE: lambda: opened("countries").coalesce(1),
+        SERVICES_TABLE: lambda: opened("services").coalesce(1),
+    }
+    sources = {table: inputs.describe(spark, name) for table, name in zip(builders, _INPUT_SCHEMAS)}
+    return _update(spark, destination, builders, sources, only_changed)
+
 
-    return staged | run_together(spark, {name: partial(store_report, name) for name in builders})
+def stage_and_report(
+    spark: SparkSession, inputs: CsvInputs, destination: Destination, trend: TrendChoice, only_changed: bool
+) -> Refreshed:
+    """Stage the inputs, then compute the reports from what is staged and store them too."""
+    staged = stage(spark, inputs, destination, only_changed)
+    facts, goods = (json.loads(_recorded_sources(spark, destination, name)) for name in (FACTS_TABLE, GOODS_TABLE))
+    sources = {TREND_REPORT: {"facts": facts, **asdict(trend)}, DEVIATION_REPORT: {"facts": facts, "goods": goods}}
+    builders = report_builders(staged.tables[FACTS_TABLE], staged.tables[GOODS_TABLE], trend)
+    reports = _update(spark, destination, builders, sources, only_changed)
+    return Refreshed(staged.tables | reports.tables, staged.rewritten | reports.rewritten)
 
 
-def refresh(spark: SparkSession, inputs: CsvInputs, output: str) -> dict[str, DataFrame]:
-    """Overwrite all six tables under ``output`` and return them as stored.
+def refresh(
+    spark: SparkSession, inputs: CsvInputs, output: str, trend: TrendChoice = TrendChoice(), only_changed: bool = False
+) -> Refreshed:
+    """Overwrite all six tables under ``output`` or, with ``only_changed``, those whose files or settings changed.
 
-    No table depends on an earlier run, so running again repairs whatever a stopped run left behind.
+    Either way, running again completes whatever a stopped run left behind.
     """
-    return stage_and_report(spark, inputs, overwriting(output))
+    return stage_and_report(spark, inputs, PlainFolders(output), trend, only_changed)
 
 
 class IsolatedRun:
-    """A refresh that writes only new files, and then replaces all six tables in one commit.
+    """A destination that takes only new files, and then replaces the published tables in one commit.
 
     It needs no lock and can stop anywhere. Readers always see the tables of one complete run, and a
     slow run never displaces one that started later.
@@ -88,12 +153,15 @@ class IsolatedRun:
 
     def __init__(self, spark: SparkSession, output: str):
         self._store = TableStore(spark, output)
-        self._tables: dict[str, StoredTable] = {}
+        published = self._store.latest()
+        self._tables = dict(published.tables)
         # Even on a machine whose clock lags, a run counts as later than all that had finished before it.
-        self._started = max(time.time_ns(), self._store.latest().position + 1)
+        self._started = max(time.time_ns(), published.position + 1)
+
+    def folder_of(self, name: str) -> str | None:
+        return self._store.folders_of(self._tables[name])[0] if name in self._tables else None
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
-        """Act as the run's sink, out of the readers' sight."""
         self._tables[name] = self._store.write(table)
         return self._store.read(self._tables[name])
 
@@ -111,12 +179,14 @@ class IsolatedRun:
         return False
 
 
-def refresh_isolated(spark: SparkSession, inputs: CsvInputs, output: str) -> dict[str, DataFrame]:
-    """Do one :class:`IsolatedRun`, and return the tables that readers see afterwards."""
+def refresh_isolated(
+    spark: SparkSession, inputs: CsvInputs, output: str, trend: TrendChoice = TrendChoice()
+) -> Refreshed:
+    """Do one :class:`IsolatedRun` that redoes only what changed, and return what readers see afterwards."""
     run = IsolatedRun(spark, output)
-    stage_and_report(spark, inputs, run.write)
+    rewritten = stage_and_report(spark, inputs, run, trend, only_changed=True).rewritten
     run.publish()
-    return published_tables(spark, output)
+    return Refreshed(published_tables(spark, output), rewritten)
 
 
 def published_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:
@@ -125,3 +195,28 @@ def published_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     if committed := store.latest().tables:
         return {name: store.read(committed[name]) for name in PUBLISHED_TABLES}
     return {name: spark.read.parquet(f"{output}/{name}") for name in PUBLISHED_TABLES if folder.exists(name)}
+
+
+def _recorded_sources(spark: SparkSession, destination: Destination, name: str) -> str | None:
+    path = destination.folder_of(name)
+    return folder.read_text(SOURCES_FILE) if path and (folder := Folder(spark, path)).exists(SOURCES_FILE) else None
+
+
+def _update(
+    spark: SparkSession,
+    destination: Destination,
+    builders: Mapping[str, Callable[[], DataFrame]],
+    sources: Mapping[str, dict],
+    only_changed: bool,
+) -> Refreshed:
+    records = {name: json.dumps(sources[name]) for name in builders}
+    due = {name for name in records if not only_changed or records[name] != _recorded_sources(spark, destination, name)}
+
+    def bring_up_to_date(name: str) -> DataFrame:
+        if name not in due:
+            return spark.read.parquet(destination.folder_of(name))
+        stored = destination.write(name, builders[name]())
+        Folder(spark, destination.folder_of(name)).write_text(SOURCES_FILE, records[name])
+        return stored
+
+    return Refreshed(run_together(spark, {name: partial(bring_up_to_date, name) for name in builders}), due)

@@ -83,15 +83,14 @@ def partner_trend_fanout(
     return published(report, "partner-trend-fanout", output)
 
 
-PARTNER_TREND_FANOUT_SQL = f"""
-WITH {TRADE},
+FANOUT_TREND = f"""{TRADE},
 periods AS (SELECT country_code, time_ref, sum(value) AS total, count(*) AS n FROM trade GROUP BY ALL),
 shared AS (
     SELECT time_ref, a.total * b.n AS total_a, b.total * a.n AS total_b
     FROM periods a JOIN periods b USING (time_ref) WHERE a.country_code = 'CN' AND b.country_code = 'AU'),
-{_TREND_OF_SHARED}
-SELECT {TREND_AS_DOUBLES} FROM trend
-"""
+{_TREND_OF_SHARED}"""
+
+PARTNER_TREND_FANOUT_SQL = f"WITH {FANOUT_TREND} SELECT {TREND_AS_DOUBLES} FROM trend"
 
 
 def fanout_distortion(spark: SparkSession, data_dir: str, pair: tuple[str, str] = PUBLISHED_PARTNERS) -> DataFrame:
