@@ -70,7 +70,8 @@ def test_a_quarter_does_not_leak_into_its_own_direction(spark, sample_dir):
 
 def test_a_history_of_rises_only_predicts_a_rise(trade_of):
     trade = trade_of([export(period, "CN", value) for value, period in enumerate(QUARTERS[:5])])
-    assert rows_of(forecasting.trend_direction(trade)) == [("CN", 2018, 1, "Increase", 0.8, "Increase", "share of rises")]
+    predictions = rows_of(forecasting.trend_direction(trade))
+    assert predictions == [("CN", 2018, 1, "Increase", 0.8, "Increase", "share of rises")]
 
 
 def test_wild_swings_give_finite_predictions(trade_of):

@@ -16,10 +16,16 @@ from tradeloom.operators.partners import TREND_AMOUNTS, top_partners
 from tradeloom.operators.presentation import format_measures
 from tradeloom.plans import refresh, staging, warehouse
 from tradeloom.plans.controls import control_totals, run_totals
-from tradeloom.plans.reports import DEVIATION_REPORT, FACTS_TABLE, GOODS_TABLE, PUBLISHED_TABLES, TREND_REPORT, TrendChoice
+from tradeloom.plans.reports import (
+    DEVIATION_REPORT,
+    FACTS_TABLE,
+    GOODS_TABLE,
+    PUBLISHED_TABLES,
+    TREND_REPORT,
+    TrendChoice,
+)
 from tradeloom.queries.catalog import all_queries
 from tradeloom.session import build_session
-from tradeloom.sources.csv import read_lines
 from tradeloom.sources.database import Database
 from tradeloom.sources.parquet import write_parquet
 from tradeloom.sources.store import TableStore
