@@ -44,8 +44,8 @@ def labelled_documents(spark, seed, n_each):
 @pytest.fixture(scope="module")
 def model(spark):
     docs, verdicts = labelled_documents(spark, 1, 120)
-    reviewed = find_candidates(docs).join(verdicts.withColumnRenamed("verdict", "is_secret"), "doc_id")
-    return train_secret_model(reviewed, [*WORDS, "it's"], ForestSettings(max_findings=800, n_context_words=8))
+    labelled = find_candidates(docs).join(verdicts.withColumnRenamed("verdict", "is_secret"), "doc_id")
+    return train_secret_model(labelled, [*WORDS, "it's"], ForestSettings(max_findings=800, n_context_words=8))
 
 
 def test_every_kind_of_false_positive_is_removed_from_unseen_documents(spark, model):
@@ -77,8 +77,8 @@ def test_odd_rows_and_a_secret_at_the_end_of_a_very_long_text(spark, model):
 
 @pytest.mark.parametrize(("verdict", "expected"), [(None, True), (True, True), (False, False)])
 def test_findings_of_one_class_decide_everything_and_none_remove_nothing(spark, verdict, expected):
-    reviewed = frame_of(spark, [(None, "x" * 30, None, None, verdict), ("a", None, "b", "c", True)], FINDINGS)
-    findings = scan_secrets(documents(spark, ["key=abcdefgh12"]), train_secret_model(reviewed, []))
+    labelled = frame_of(spark, [(None, "x" * 30, None, None, verdict), ("a", None, "b", "c", True)], FINDINGS)
+    findings = scan_secrets(documents(spark, ["key=abcdefgh12"]), train_secret_model(labelled, []))
     assert rows_of(findings, "is_secret") == [(expected,)]
 
 

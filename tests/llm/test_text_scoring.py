@@ -80,7 +80,8 @@ def test_the_query_learns_from_nine_tenths_and_scores_all(spark, tmp_path):
 
 def test_unseen_prose_costs_fewer_bits_than_the_same_prose_reversed(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents")
-    unseen = docs.where("doc_id % 5 = 0").select(F.posexplode(F.array("text", F.reverse("text")))).toDF("doc_id", "text")
+    both_ways = F.posexplode(F.array("text", F.reverse("text"))).alias("doc_id", "text")
+    unseen = docs.where("doc_id % 5 = 0").select(both_ways)
     scores = score_texts(unseen, train_text_model(docs.where("doc_id % 5 > 0")))
     (_, forwards), (_, backwards) = rows_of(scores.groupBy("doc_id").agg(F.avg("bits_per_byte")))
     assert forwards < 3 and backwards > 2 * forwards

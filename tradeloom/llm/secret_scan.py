@@ -2,7 +2,7 @@
 
 A wide pattern proposes candidates. The forest judges each by its length, its character transitions, how much of
 it is dictionary words, the words of its path and the words around it. It is fitted by Spark's own estimator to
-a bounded sample of reviewed findings. Scanning then takes built-in expressions only, and no shuffle.
+a bounded sample of labelled findings. Scanning then takes built-in expressions only, and no shuffle.
 """
 
 import json
@@ -42,7 +42,7 @@ _NODES = "array<struct<feature:int,threshold:double,left:int,right:int,vote:doub
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the forest. It learns from at most ``max_findings`` reviewed findings, drawn by hash.
+    """The size of the forest. It learns from at most ``max_findings`` labelled findings, drawn by hash.
 
     The ``n_context_words`` neighbouring words and ``n_path_words`` path words that these hold most often become
     features.
@@ -76,7 +76,7 @@ def common_words(docs: DataFrame, size: int = 5_000) -> list[str]:
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """List every candidate with its ``doc_id``, ``path``, ``value``, ``start``, ``end``, ``before`` and ``after``.
 
-    Places are in code points, the end exclusive. With a reviewer's ``is_secret``, such rows train the forest.
+    Places are in code points, the end exclusive. Labelled with ``is_secret``, such rows train the forest.
     """
     found = docs.select("doc_id", F.col(path).alias("path"), F.inline(matches(F.col("text"), CANDIDATE)))
     return found.drop("byte_start", "byte_end")
@@ -85,19 +85,19 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 def train_secret_model(
     findings: DataFrame, dictionary: Sequence[str], settings: ForestSettings = ForestSettings()
 ) -> SecretModel:
-    """Fit the forest to reviewed findings: ``path``, ``value``, ``before``, ``after`` and ``is_secret``.
+    """Fit the forest to labelled findings: ``path``, ``value``, ``before``, ``after`` and ``is_secret``.
 
     Findings without a value or a verdict are ignored. With none left there are no trees, and nothing is removed.
     """
-    reviewed = findings.select("path", "value", "before", "after", F.col("is_secret").cast("double").alias("label"))
-    reviewed = reviewed.where((F.length("value") > 0) & F.col("label").isNotNull()).withColumn("draw", F.xxhash64("*"))
-    n_reviewed = reviewed.count()
+    labelled = findings.select("path", "value", "before", "after", F.col("is_secret").cast("double").alias("label"))
+    labelled = labelled.where((F.length("value") > 0) & F.col("label").isNotNull()).withColumn("draw", F.xxhash64("*"))
+    n_labelled = labelled.count()
     words = sorted({word for word in map(str.lower, dictionary) if re.fullmatch("[a-z]+", word)})
-    if not n_reviewed:
+    if not n_labelled:
         return SecretModel(words, (), ())
     # A cut-off a little above the expected one keeps the sort small.
-    share = min(1.0, (1.1 * settings.max_findings + 100) / n_reviewed)
-    drawn = reviewed.where(F.col("draw") <= (2 * share - 1) * 2.0**63)
+    share = min(1.0, (1.1 * settings.max_findings + 100) / n_labelled)
+    drawn = labelled.where(F.col("draw") <= (2 * share - 1) * 2.0**63)
     sample = checkpoint(drawn.orderBy("draw").limit(settings.max_findings))
 
     context_words = _most_frequent(sample, _context_words(), settings.n_context_words)
