@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,6 +10,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, frame_of, rows_of
 from tradeloom.llm import queries
 from tradeloom.llm.decontamination import drop_contaminated, find_contamination, flag_contamination
+from tradeloom.llm.templates import to_templates
+from tradeloom.llm.texts import text_pieces
 
 ITEMS = "item_id long, text string"
 QUESTION = "{0} walks {2} to visit {1}, and then {4} walks {5} back with {3}. How far does {6} walk in all?"
@@ -64,6 +67,11 @@ def test_items_without_spaces_are_matched_by_character(spark):
     assert rows_of(find_contamination(docs, benchmark), "item_id", "coverage", "reparameterised") == [(1, 1.0, True)]
 
 
+def test_a_number_never_runs_on_into_the_next_text():
+    ((_, text),) = text_pieces(pa.array(["1.", "1", ",1"]))
+    assert len({tuple(spellings) for spellings in to_templates(text).spellings}) == 1
+
+
 def test_odd_rows_stay_and_every_row_of_a_contaminated_id_goes(spark, benchmark):
     texts = [*ODD_TEXTS, f"{prose(1, 200_000)} {ORIGINAL}", "clean", f"{ORIGINAL} " * 50, ORIGINAL]
     docs = documents(spark, texts, doc_id=[*range(len(ODD_TEXTS)), 50, 50, 60, None])

@@ -76,7 +76,8 @@ def to_templates(text: Ragged) -> Templates:
 def _token_spans(text: Ragged, folded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the starts and ends of the tokens, and which bytes belong to numbers."""
     is_digit = between(folded, "0", "9")
-    is_digit[1:-1] |= is_digit[:-2] & is_digit[2:] & ((folded[1:-1] == ord(".")) | (folded[1:-1] == ord(",")))
+    amid_digits = np.setdiff1d(np.flatnonzero(is_digit[:-2] & is_digit[2:]) + 1, [text.offsets, text.offsets - 1])
+    is_digit[amid_digits] |= np.isin(folded[amid_digits], list(b".,"))
     inside = is_digit | between(folded, "a", "z") | (folded >= 0x80)
 
     # In UTF-8, signs and punctuation start with C2 (Latin-1), E2 (general), E3 80 or EF BC (wide), or F0 9F (emoji).
