@@ -2,7 +2,8 @@
 
 A merge list limits how far back a later symbol can change the tokens (Berglund and van der Merwe, "Formalizing
 BPE tokenization", 2023). The transducer computes that limit, holds a buffer of fixed size and emits each token
-once it is out of reach, so a word of any length is merged in constant memory.
+once it is out of reach, so a word of any length is merged in constant memory. Texts pass in pieces of
+bounded size, and a stretch of text that a piece repeats is encoded once.
 
 Vocabularies are byte-level ``tokenizer.json`` files. Their normaliser and pre-tokeniser are run by the tokenizers
 library, so that the Unicode tables are the ones that the vocabulary was made with.
@@ -11,20 +12,22 @@ library, so that the Unicode tables are the ones that the vocabulary was made wi
 import codecs
 import json
 import re
-from array import array
+import string
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, islice, repeat
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
+from tradeloom.llm.texts import Ragged, between, text_pieces
 from tradeloom.operators.selections import columns_of
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 onwards.
@@ -33,15 +36,12 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)))
 }
 
-# A stretch ends where a space or line feed follows a visible character. No word of a tokenizer goes across that.
-_STRETCH = re.compile(r"\s*+\S++(?:[^\S \n]\s*+\S*+)*+|\s++")
-_STRETCH_END = re.compile(r"\S(?=[ \n])|\Z")
-_PROBE = "It's  a\ttest.\n\n Of 12, or ((more)) \n"
+# A tokenizer has to split this text alike whether it is given whole or in stretches.
+_PROBE = "It's  a\ttest.\n\n Of 12, or ((more)) a-b é 中\n x \n"
 
 _NO_MERGE = 1 << 29
-_CACHE_ENTRIES = 1 << 19
-_CACHED_CHARS = 48
-_CHARS_AT_ONCE = _TOKENS_AT_ONCE = 1 << 16
+_PIECE_BYTES = 16 << 20
+_TOKENS_AT_ONCE = 1 << 16
 _ROWS_AT_ONCE = 256
 
 
@@ -49,8 +49,9 @@ class MergeTransducer:
     """Applies a merge list to a stream of symbols. ``merges`` holds (left, right, product) ids by rank."""
 
     def __init__(self, merges: Sequence[tuple[int, int, int]]):
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        self._products = [product for _, _, product in merges]
+        lefts, rights, self._products = np.array(merges, np.int64).reshape(-1, 3).T
+        pairs = lefts << 32 | rights
+        self._pairs, self._ranks = np.append(np.sort(pairs), 2**63 - 1), np.append(np.argsort(pairs), _NO_MERGE)
         self._widths: dict[int, int] = {}
         used: set[int] = set()
         for left, right, product in merges:
@@ -59,20 +60,26 @@ class MergeTransducer:
             used |= {left, right}
             self._widths[product] = self._width(left) + self._width(right)
         self.lookahead = self._sufficient_lookahead(merges)
-        self.capacity = 2 * self.lookahead + max(self._widths.values(), default=1)
+        self.capacity = 6 * self.lookahead + max(self._widths.values(), default=1)
 
     def transduce(self, symbols: Iterator[int]) -> Iterator[int]:
         """Emit the tokens of one word, holding no more than ``capacity`` of its symbols."""
-        held = list(islice(symbols, self.capacity))
-        while len(held) == self.capacity:
-            done = 0
-            for token in self._merged(held):
-                if done + self._width(token) > self.capacity - self.lookahead:
+        held = []
+        while held := [*held, *islice(symbols, self.capacity - len(held))]:
+            n_stable = len(held) - self.lookahead * (len(held) == self.capacity)
+            for token in self._merged(Ragged.of_lengths(np.array(held), [len(held)])).values.tolist():
+                if (n_stable := n_stable - self._width(token)) < 0:
                     break
-                done += self._width(token)
+                del held[: self._width(token)]
                 yield token
-            held = [*held[done:], *islice(symbols, done)]
-        yield from self._merged(held)
+
+    def transduce_all(self, words: Ragged) -> Ragged:
+        """Give the tokens of many words. Those that end within their first buffer are flushed side by side."""
+        sizes = np.where(words.lengths < self.capacity, np.log2(words.lengths + 1).astype(int), -1)
+        streamed = [list(self.transduce(iter(word))) for word in words.take(np.flatnonzero(sizes < 0))]
+        groups = (words.take(np.flatnonzero(sizes == size)) for size in np.unique(sizes[sizes >= 0]))
+        tokens = [pa.array(streamed, pa.large_list(pa.int32())), *(self._merged(group).to_arrow() for group in groups)]
+        return Ragged.from_arrow(pa.concat_arrays(tokens)).take(np.argsort(np.argsort(sizes, kind="stable")))
 
     def _width(self, token: int) -> int:
         return self._widths.get(token, 1)
@@ -90,19 +97,27 @@ class MergeTransducer:
             reach[product] = max(reach.get(product, 0), reach[left])
         return max(reach.values(), default=0)
 
-    def _merged(self, symbols: list[int]) -> list[int]:
-        """Merge the leftmost pair of the lowest rank until none is left."""
-        tokens, rank_of = symbols.copy(), self._ranks.get
-        ranks = list(map(rank_of, zip(tokens, tokens[1:]), repeat(_NO_MERGE)))
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            at = ranks.index(lowest)
-            tokens[at] = product = self._products[lowest]
-            del tokens[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], product), _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((product, tokens[at + 1]), _NO_MERGE)
-        return tokens
+    def _merged(self, buffers: Ragged) -> Ragged:
+        """In each buffer, merge the pairs of its lowest rank from left to right, until none is left."""
+        closed = buffers.closed_by(-1)
+        tokens, offsets = closed.values.astype(np.int64), closed.offsets
+        ranks = self._rank_of(tokens, np.roll(tokens, -1))
+        while (lowest := np.minimum.reduceat(ranks, offsets[:-1])).min() < _NO_MERGE:
+            at = np.flatnonzero(ranks == np.repeat(np.minimum(lowest, _NO_MERGE - 1), offsets[1:] - offsets[:-1]))
+            if (overlaps := at[1:] - at[:-1] == 1).any():
+                run_starts = np.maximum.accumulate(at * np.concatenate([[True], ~overlaps]))
+                at = at[(at - run_starts) % 2 == 0]
+            tokens[at] = self._products[ranks[at]]
+            tokens, ranks = np.delete(tokens, at + 1), np.delete(ranks, at + 1)
+            offsets, at = offsets - at.searchsorted(offsets), at - np.arange(len(at))
+            changed = np.concatenate([at - 1, at])
+            ranks[changed] = self._rank_of(tokens[changed], tokens[changed + 1])
+        return Ragged(tokens.astype(np.int32), offsets).where(tokens >= 0)
+
+    def _rank_of(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        pairs = lefts << 32 | rights
+        places = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[places] == pairs, self._ranks[places], _NO_MERGE)
 
 
 @dataclass(frozen=True)
@@ -138,15 +153,48 @@ class Vocabulary:
         transducer = MergeTransducer([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
         added_ids = {token["content"]: token["id"] for token in added}
         loaded = cls(ids, added_ids, word_end, transducer, tokenizer.normalizer, tokenizer.pre_tokenizer, bool(decoder))
-        if loaded.words(_PROBE) != [word for stretch in _STRETCH.findall(_PROBE) for word in loaded.words(stretch)]:
-            raise ValueError(f"{path} does not end its words at white space")
+        stretches, _ = _stretches(next(text_pieces(pa.array([_PROBE])))[1], [])
+        if loaded.words(_PROBE) != [word for stretch in stretches.to_pylist() for word in loaded.words(stretch)]:
+            raise ValueError(f"{path} does not end its words at white space and punctuation")
         return loaded
 
     def words(self, text: str) -> list[str]:
-        """Normalise a text and split it into words, spelt with one character per byte."""
+        """Normalise a text and split it into words, spelt with one character per byte. Added tokens stay whole."""
+        if text in self.added_ids:
+            return [text]
         normal = self.normalizer.normalize_str(text) if self.normalizer is not None else text
         return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(normal)]
 
+    def encode(self, text: Ragged) -> Ragged:
+        """Turn the UTF-8 bytes of some texts into their ids."""
+        stretches, firsts = _stretches(text, list(self.added_ids))
+        coded = stretches.dictionary_encode()
+        words = self._words_of_each(coded.dictionary)
+        tokens = self.transducer.transduce_all(self._symbols(words.flatten()))
+        return tokens.joined(words.offsets.to_numpy()).take(coded.indices.to_numpy()).joined(firsts)
+
+    def _words_of_each(self, stretches: pa.Array) -> pa.ListArray:
+        """Split stretches into words. If a space and the small ASCII letters stay one word, any such stretch does."""
+        lead, letters, rest = " ".join(self.words(f" {string.ascii_lowercase}")).rpartition(string.ascii_lowercase)
+        are_plain = pc.and_(pc.match_substring_regex(stretches, "^ [a-z]+$"), bool(letters) and not rest)
+        words = [
+            f"{lead}{stretch[1:]}".split() if is_plain else self.words(stretch)
+            for stretch, is_plain in zip(stretches.to_numpy(False), are_plain.to_numpy(False))
+        ]
+        return pa.array(words, pa.list_(pa.string()))
+
+    def _symbols(self, words: pa.Array) -> Ragged:
+        """Spell words as ids, the last byte with the word end. An added token is one symbol that no merge uses."""
+        points = np.frombuffer("".join(words.to_numpy(False)).encode("utf-32-le"), "<u4")
+        spelt = Ragged.of_lengths(points, pc.utf8_length(words).to_numpy())
+        inner, last = ([self.ids.get(chr(point) + end, 0) for point in range(0x200)] for end in ("", self.word_end))
+        symbols, ends = np.take(inner, points, mode="clip"), spelt.offsets[1:] - 1
+        symbols[ends] = np.take(last, points[ends], mode="clip")
+        is_kept = np.ones(len(symbols), bool)
+        for row in np.flatnonzero(pc.is_in(words, pa.array(list(self.added_ids), pa.string()))):
+            symbols[ends[row]], is_kept[spelt.offsets[row] : ends[row]] = self.added_ids[words[row].as_py()], False
+        return spelt.like(symbols).where(is_kept)
+
     def token_bytes(self, readable: bool) -> pa.Array:
         """List by id what each token decodes to: its own bytes, or else a space and its spelling."""
         table = [b""] * (max(chain(self.ids.values(), self.added_ids.values())) + 1)
@@ -161,51 +209,6 @@ class Vocabulary:
         return pa.array(table, pa.binary())
 
 
-class _Cache(dict):
-    """Remembers a function's results for short keys, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        result = self._compute(key)
-        if len(key) <= _CACHED_CHARS:
-            if len(self) >= _CACHE_ENTRIES:
-                self.clear()
-            self[key] = result
-        return result
-
-
-def stream_encoder(vocabulary: Vocabulary) -> Callable[[str], Iterator[bytes]]:
-    """Make a function that emits a text's ids, as 32-bit numbers, while it goes through the text."""
-    id_of, added_ids = vocabulary.ids.__getitem__, vocabulary.added_ids
-    added_token = re.compile("|".join(map(re.escape, sorted(added_ids, key=len, reverse=True))) or "(?!)")
-
-    def encode_word(word: str) -> bytes:
-        symbols = map(id_of, chain(word[:-1], [word[-1] + vocabulary.word_end]))
-        return array("I", vocabulary.transducer.transduce(symbols)).tobytes()
-
-    words = _Cache(encode_word)
-    stretches = _Cache(lambda stretch: b"".join(map(words.__getitem__, vocabulary.words(stretch))))
-
-    def encode_plain(text: str, start: int, end: int) -> Iterator[bytes]:
-        while start < end:
-            cut = _STRETCH_END.search(text, min(start + _CHARS_AT_ONCE, end), end).end()
-            yield b"".join(map(stretches.__getitem__, _STRETCH.findall(text, start, cut)))
-            start = cut
-
-    def encode(text: str) -> Iterator[bytes]:
-        start = 0
-        for added in added_token.finditer(text):
-            yield from encode_plain(text, start, added.start())
-            yield array("I", [added_ids[added.group()]]).tobytes()
-            start = added.end()
-        yield from encode_plain(text, start, len(text))
-
-    return encode
-
-
 class StreamDecoder:
     """Turns the ids of one text into characters as they arrive.
 
@@ -239,17 +242,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False)
     that a text spells out get their own ids. Every row stays, and a null text has no tokens. Nothing is shuffled.
     """
 
-    def make_converter() -> Callable[[pa.Array], pa.Array]:
-        encode = stream_encoder(vocabulary)
-
-        def convert(texts: pa.Array) -> pa.Array:
-            encoded = [b"".join(encode(text or "")) for text in texts.to_pylist()]
-            return pa.array(encoded if packed else [np.frombuffer(ids, np.int32) for ids in encoded], kind)
-
-        return convert
+    def encode(texts: pa.Array) -> Iterator[pa.Array]:
+        for _, text in text_pieces(texts, _PIECE_BYTES):
+            ids = vocabulary.encode(text)
+            yield pa.array([row.tobytes() for row in ids]) if packed else ids.to_arrow().cast(pa.list_(pa.int32()))
 
-    kind, sql_kind = (pa.binary(), "binary") if packed else (pa.list_(pa.int32()), "array<int>")
-    return _replace_column(docs, "text", "ids", sql_kind, make_converter)
+    return _replace_column(docs, "text", "ids", "binary" if packed else "array<int>", encode)
 
 
 def decode_texts(encoded: DataFrame, vocabulary: Vocabulary, readable: bool | None = None) -> DataFrame:
@@ -273,20 +271,45 @@ def decode_texts(encoded: DataFrame, vocabulary: Vocabulary, readable: bool | No
         parts = [decoder.feed(ids[at : at + _TOKENS_AT_ONCE]) for at in range(0, len(ids), _TOKENS_AT_ONCE)]
         return "".join([*parts, decoder.finish()])
 
-    return _replace_column(encoded, "ids", "text", "string", lambda: lambda cells: pa.array(map(decode, cells)))
+    def decode_all(cells: pa.Array) -> Iterator[pa.Array]:
+        return (pa.array(map(decode, cells[at : at + _ROWS_AT_ONCE])) for at in range(0, len(cells), _ROWS_AT_ONCE))
+
+    return _replace_column(encoded, "ids", "text", "string", decode_all)
+
+
+def _stretches(text: Ragged, added_tokens: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where no word of a tokenizer can go on, and tell the first stretch of each text.
+
+    That is between a visible character and a space or line feed, between an ASCII letter and punctuation, and
+    around an added token. In UTF-8, no white space starts with C3 to DF, E0 or E4 to EF.
+    """
+    data = np.concatenate([np.zeros(3, np.uint8), text.values, np.zeros(1, np.uint8)])
+    third_last, second_last, last, here = (data[back : len(data) - 3 + back] for back in range(4))
+    after_visible = between(last, "!", "~") | between(second_last, 0xC3, 0xDF)
+    after_visible |= (third_last == 0xE0) | between(third_last, 0xE4, 0xEF)
+    cuts = after_visible & ((here == ord(" ")) | (here == ord("\n")))
+    cuts |= between(last | 0x20, "a", "z") & (between(here, "!", "/") | between(here, ":", "@"))
+    added = re.compile("|".join(map(re.escape, sorted(added_tokens, key=len, reverse=True))).encode())
+    for start, end in pairwise(text.offsets.tolist() if added_tokens else []):
+        for match in added.finditer(text.values, start, end):
+            cuts[match.start() : match.end()] = False
+            cuts[list(match.span())] = True
+    cuts[text.offsets] = True
+    bounds = np.flatnonzero(cuts)
+    stretches = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(text.values))
+    return stretches, np.searchsorted(bounds, text.offsets)
 
 
 def _replace_column(
-    rows: DataFrame, old: str, new: str, kind: str, make_converter: Callable[[], Callable[[pa.Array], pa.Array]]
+    rows: DataFrame, old: str, new: str, kind: str, convert: Callable[[pa.Array], Iterator[pa.Array]]
 ) -> DataFrame:
-    """Convert one column a few rows at a time, with one converter per task."""
+    """Replace one column by what ``convert`` yields for it, some consecutive rows at a time."""
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = make_converter()
         for batch in batches:
-            for first in range(0, len(batch), _ROWS_AT_ONCE):
-                part = batch.slice(first, _ROWS_AT_ONCE)
-                yield part.append_column(new, convert(part[old])).drop_columns([old])
+            for converted in convert(batch[old]):
+                yield batch[: len(converted)].append_column(new, converted).drop_columns([old])
+                batch = batch[len(converted) :]
 
     # The other columns travel under their numbers, since not every name is one that mapInArrow accepts.
     others = rows.drop(old, new)

@@ -29,6 +29,15 @@ class Ragged:
         """Cut ``values`` into rows of the given lengths."""
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def from_arrow(cls, lists: pa.LargeListArray) -> "Ragged":
+        """View a list array without nulls."""
+        return cls.of_lengths(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
+
+    def to_arrow(self) -> pa.LargeListArray:
+        """View the rows as a list array."""
+        return pa.LargeListArray.from_arrays(self.offsets, self.values)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -50,6 +59,14 @@ class Ragged:
         """Put other values into the same rows."""
         return Ragged(values, self.offsets)
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        """Pick rows by their numbers, in any order and any number of times."""
+        return Ragged.from_arrow(self.to_arrow().take(rows))
+
+    def joined(self, firsts: np.ndarray) -> "Ragged":
+        """Join the rows from each of ``firsts`` up to the next into one. The last entry is the number of rows."""
+        return Ragged(self.values, self.offsets[firsts])
+
     def closed_by(self, value: int) -> "Ragged":
         """Add a value to the end of every row."""
         return Ragged.of_lengths(np.insert(self.values, self.offsets[1:], value), self.lengths + 1)
@@ -67,7 +84,7 @@ class Ragged:
         return totals
 
 
-def text_pieces(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, Ragged]]:
+def text_pieces(texts: pa.Array | pa.ChunkedArray, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[slice, Ragged]]:
     """Go through whole texts as UTF-8 bytes, a piece at a time, with the rows they stand in. Null is empty."""
     passed = 0
     for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
@@ -79,7 +96,7 @@ def text_pieces(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, Ragg
         data = np.frombuffer(chunk.buffers()[2] or b"", np.uint8)
         first = 0
         while first < len(chunk):
-            end = min(len(chunk), int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES)))
+            end = min(len(chunk), int(np.searchsorted(offsets, offsets[first] + piece_bytes)))
             bounds = offsets[first : end + 1]
             yield slice(passed + first, passed + end), Ragged(data[bounds[0] : bounds[-1]], bounds - bounds[0])
             first = end
