@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.quality_views import VIEWS, category_hashes, view_features
@@ -121,16 +121,14 @@ def _sample(rows: DataFrame, bound: int) -> pa.Table:
 def _confident_picks(
     unlabelled: DataFrame, weights: list[np.ndarray], good_share: float, settings: CoTrainingSettings
 ) -> DataFrame:
-    """Let each view, as ``teacher``, label the documents that it is surest of."""
+    """Let each view, as ``teacher``, label the document that it is surest of in each of many random pools."""
     judged = unlabelled.select("key", *VIEWS, F.inline(F.array(*map(_opinion, VIEWS, weights))))
     judged = judged.withColumn("label", (F.col("log_odds") > 0).cast("int"))
     confident = judged.where(1 / (1 + F.exp(-F.abs("log_odds"))) >= settings.min_confidence)
-    surest_first = Window.partitionBy("teacher", "label").orderBy(F.abs("log_odds").desc(), "key")
-    # With a constant bound on the rank, every task passes on its own best only.
-    ranked = confident.withColumn("rank", F.row_number().over(surest_first))
-    ranked = ranked.where(F.col("rank") <= settings.picks_per_round)
     class_share = F.when(F.col("label") == 1, float(good_share)).otherwise(float(1 - good_share))
-    return ranked.where(F.col("rank") <= F.ceil(class_share * settings.picks_per_round))
+    pool = F.pmod("key", F.greatest(F.ceil(class_share * settings.picks_per_round), F.lit(1)))
+    surest = F.max(F.struct(F.abs("log_odds").alias("confidence"), "key", *VIEWS)).alias("surest")
+    return confident.groupBy("teacher", "label", pool).agg(surest).select("teacher", "label", "surest.*")
 
 
 def _opinion(view: str, weights: np.ndarray) -> Column:
