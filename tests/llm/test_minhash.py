@@ -2,11 +2,12 @@
 
 import itertools
 import random
+from functools import partial
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, assert_matches_corpus_sql, documents, prose, with_clashes, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_moved, rows_of
 from tradeloom.llm import queries
 from tradeloom.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicate_classes
 
@@ -64,6 +65,23 @@ def test_groups_of_copies_may_hold_most_of_the_rows(spark):
     assert classes == [(n, n if n % 3 == 2 else n % 3) for n in range(len(texts))]
 
 
+def test_work_on_texts_that_are_mostly_one_passage_grows_in_proportion(spark, tmp_path):
+    def rows_moved_for(n_texts):
+        texts = [prose("passage", 30) + "".join(f" {n}.{own}" for own in range(1 + n % 12)) for n in range(n_texts)]
+        classify = partial(near_duplicate_classes, documents(spark, texts), MinHashSettings(block_size=4))
+        return rows_moved(spark, classify, tmp_path / str(n_texts))
+
+    assert rows_moved_for(2400) < 1.1 * 8 * rows_moved_for(300)
+
+
+def test_links_that_the_hub_of_a_crowd_does_not_show_are_found_too(spark):
+    # Every text has eight of the same twelve passages, so no shingle is rare and few pairs are similar.
+    choices = random.Random(3).sample(list(itertools.combinations(range(12), 8)), 40)
+    texts = [" - - - - ".join(["", *(prose(passage, 12) for passage in choice), ""]) for choice in choices]
+    classes = near_duplicate_classes(documents(spark, texts), MinHashSettings(block_size=2))
+    assert_same_rows(classes, classes_of_all_pairs(texts))
+
+
 def test_repeated_and_missing_ids_and_further_columns(spark):
     a, b = prose("a", 50), prose("b", 50)
     docs = documents(spark, [a, a, b, b, a, None], doc_id=[1, 1, 1, 2, None, 3])

@@ -6,9 +6,11 @@ resemblance and containment of documents", 1997).
 1. Documents with equal shingle sets are collapsed, so exact copies cost nothing further.
 2. Sketch values are posted to inverted lists. Similar sketches share many values, so a sketch is posted under
    its rarest values only, and common boilerplate brings no documents together.
-3. Documents that share a list meet in tiles of bounded size. There the sketch of their union estimates their
+3. A list that is still crowded, as by documents that are mostly one passage, is split by the same rule on its
+   members' full sets. That is exact, and leaves only members that can reach the limit with another.
+4. Documents that share a list meet in tiles of bounded size. There the sketch of their union estimates their
    similarity, and the full sets confirm it. A tile emits a spanning forest, never its pairs.
-4. The links are closed into components.
+5. The links are closed into components. Members of a list that are not connected by then meet in further tiles.
 """
 
 import hashlib
@@ -64,18 +66,22 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashS
     texts. A row without an id is linked with nothing, has a null component and is kept.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = checkpoint(_sketches(texts, settings))
+    sketches = _sketches(texts, settings.shingle_words, settings.sketch_size)
     linkable = sketches.where(F.col("fingerprint").isNotNull())
     originals = checkpoint(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    pools = _pools(_postings(linkable, originals, settings), settings)
+    distinct_sets = linkable.join(originals, ["fingerprint", "doc_id"], "left_semi")
+    pools = _pools(_postings(distinct_sets, linkable, settings), settings)
     texts = checkpoint(texts.join(pools, "doc_id", "left_semi"))
 
+    is_crowded = F.col("n_blocks") > 1
+    if has_crowds := pools.where(is_crowded).count():
+        full_sets = _sketches(texts.join(pools.where(is_crowded), "doc_id", "left_semi"), settings.shingle_words)
+        pools = pools.where(~is_crowded).union(_pools(_postings(full_sets, full_sets, settings, True), settings))
     roots = component_roots(_links(_first_tiles(pools), texts, settings))
-    open_tiles = checkpoint(_remaining_tiles(_relabel(pools.where(F.col("n_blocks") > 1), roots), settings))
 
     classes = sketches.join(originals.withColumnRenamed("doc_id", "component_id"), "fingerprint", "left")
     classes = _relabel(classes.withColumn("component_id", F.coalesce("component_id", "doc_id")), roots)
-    if not open_tiles.isEmpty():
+    if has_crowds and (open_tiles := _remaining_tiles(_relabel(pools.where(is_crowded), roots), settings)).count():
         classes = _relabel(classes, component_roots(_links(open_tiles, texts, settings)))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return classes.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
@@ -96,53 +102,67 @@ def _shingle_sets(text: Ragged, width: int) -> list[np.ndarray]:
     return [sorted_distinct(row.view(np.int64)) for row in shingles]
 
 
-def _sketches(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Describe each set by its size, its sketch and a 128-bit fingerprint, which is null if it can't be linked."""
+def _sketches(texts: DataFrame, width: int, k: int | None = None) -> DataFrame:
+    """Store each set's size, its ``k`` smallest values or else all, and a fingerprint unless it can't be linked."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, text in text_pieces(batch["text"]):
-                sets = _shingle_sets(text, settings.shingle_words)
+                sets = _shingle_sets(text, width)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][rows],
                         "n_bytes": text.lengths,
                         "n_shingles": [len(shingles) for shingles in sets],
                         "fingerprint": [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
-                        "sketch": [shingles[: settings.sketch_size] for shingles in sets],
+                        "sketch": [shingles[:k] for shingles in sets],
                     }
                 )
 
     schema = "doc_id long, n_bytes long, n_shingles long, fingerprint binary, sketch array<long>"
     is_linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    return texts.mapInArrow(sketch, schema).withColumn("fingerprint", F.when(is_linkable, F.col("fingerprint")))
+    sketches = texts.mapInArrow(sketch, schema)
+    return checkpoint(sketches.withColumn("fingerprint", F.when(is_linkable, F.col("fingerprint"))))
 
 
-def _postings(sketches: DataFrame, originals: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Post the sketch of each distinct set to the inverted lists of its rarest values.
+def _postings(sketches: DataFrame, counted: DataFrame, settings: MinHashSettings, are_full: bool = False) -> DataFrame:
+    """Post each sketch to the inverted lists of those of its values that are rarest among the ``counted`` ones.
 
-    Sketches that share ``n`` values still share one when each loses its ``n - 1`` most frequent ones.
+    Sketches that share ``n`` values still share one when each loses its ``n - 1`` most frequent ones. ``reach`` is
+    the size of the largest set that can be a partner if the posted value is the rarest that they share.
     """
     value = F.explode("sketch").alias("value")
-    frequencies = sketches.select(value).groupBy("value").count().where(F.col("count") > 1)
-    distinct_sets = sketches.join(originals, ["fingerprint", "doc_id"], "left_semi")
-    retained = join_summary(distinct_sets.select("doc_id", "n_bytes", "n_shingles", value), frequencies, ["value"])
-    rarest_first = F.sort_array(F.collect_set(F.struct("count", "value")))["value"]
+    frequencies = counted.select(value).groupBy("value").count().where(F.col("count") > 1)
+    retained = join_summary(sketches.select("doc_id", "n_bytes", "n_shingles", value), frequencies, ["value"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
     ranked = retained.groupBy("doc_id", "n_bytes", "n_shingles").agg(rarest_first.alias("values"))
 
-    size, k = F.col("n_shingles"), settings.sketch_size
-    # Every partner of a small set fits its sketch whole, so no allowance for sampling is needed.
-    needed = F.when(100 * size <= settings.min_percent * k, F.ceil(size * settings.min_percent / 100))
-    needed = needed.otherwise(F.ceil(F.least(size, F.lit(k)) * settings.min_shared / k)).cast("int")
-    posted = F.slice("values", 1, F.greatest(F.size("values") - needed + 1, F.lit(0)))
+    size, k, percent = F.col("n_shingles"), settings.sketch_size, settings.min_percent
+    # Every partner of a small set fits its sketch whole, so it needs no allowance for sampling either.
+    is_exact = F.lit(are_full) | (100 * size <= percent * k)
+    needed = F.when(is_exact, size * percent / 100).otherwise(F.least(size, F.lit(k)) * settings.min_shared / k)
+    posted = F.slice("values", 1, F.greatest(F.size("values") - F.ceil(needed).cast("int") + 1, F.lit(0)))
+    postings = ranked.select("*", F.size("values").alias("n_values"), F.posexplode(posted).alias("rank", "value"))
+    most_shared = F.when(is_exact, F.col("n_values") - F.col("rank")).otherwise(size)
+    reach = F.floor(most_shared * (100 + percent) / percent) - size
     places = F.least(F.floor(F.col("n_bytes") / _BYTES_PER_PLACE), F.lit(settings.block_size // 4)) + 1
-    return checkpoint(ranked.select("doc_id", places.alias("places"), F.explode(posted).alias("value")))
+    return checkpoint(postings.select("value", "doc_id", size, reach.alias("reach"), places.alias("places")))
 
 
 def _pools(postings: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Merge the lists that start with the same document, since near copies share dozens of lists."""
-    lists = postings.groupBy("value").agg(F.min("doc_id").alias("pool"), F.max("doc_id").alias("last"))
-    members = join_summary(postings, lists.where(F.col("pool") < F.col("last")), ["value"])
+    """Keep the members whose size fits some other's, and merge the lists that have the same hub.
+
+    The hub, which names the pool, is the member of the widest reach. Near copies share dozens of lists, and so
+    meet only once.
+    """
+    lists = postings.groupBy("value").agg(
+        F.min_by("doc_id", F.struct(-F.col("reach"), "doc_id")).alias("pool"),
+        F.max("reach").alias("widest"),
+        F.min("n_shingles").alias("smallest"),
+        F.count("*").alias("n_members"),
+    )
+    members = join_summary(postings, lists.where(F.col("n_members") > 1), ["value"])
+    members = members.where((F.col("reach") >= F.col("smallest")) & (F.col("n_shingles") <= F.col("widest")))
     members = checkpoint(members.select("pool", "doc_id", "places").distinct())
     sizes = members.groupBy("pool").agg(F.ceil(F.sum("places") / settings.block_size).alias("n_blocks"))
     return checkpoint(join_summary(members, sizes, ["pool"]).withColumn("component_id", F.col("doc_id")))
@@ -153,12 +173,13 @@ def _block(n_blocks: Column, draw: int = 0) -> Column:
 
 
 def _first_tiles(pools: DataFrame) -> DataFrame:
-    """Make one tile of a small pool, and deal each member of a large one into two tiles.
+    """Make one tile of a small pool. Deal each member of a large one into two tiles, and its hub into all.
 
     The overlapping tiles connect a group of near copies of any size with work in proportion to it.
     """
-    two_tiles = F.array_distinct(F.array(*(_block(2 * F.col("n_blocks"), draw) for draw in (1, 2))))
-    tiles = F.when(F.col("n_blocks") > 1, two_tiles).otherwise(F.array(F.lit(0)))
+    n_tiles = F.when(F.col("n_blocks") > 1, 2 * F.col("n_blocks")).otherwise(1)
+    two_tiles = F.array_distinct(F.array(_block(n_tiles, 1), _block(n_tiles, 2)))
+    tiles = F.when(F.col("doc_id") == F.col("pool"), F.sequence(F.lit(0), n_tiles - 1)).otherwise(two_tiles)
     return pools.select("pool", F.explode(tiles).alias("tile"), "doc_id", "component_id")
 
 
@@ -179,7 +200,7 @@ def _remaining_tiles(pools: DataFrame, settings: MinHashSettings) -> DataFrame:
     own = F.when(is_main, n_other + _block(n_main)).otherwise(_block(n_other))
     met = F.sequence(F.lit(0), F.when(is_main, n_other).otherwise(n_other + n_main) - 1)
     tiles = F.transform(met, lambda other: F.greatest(own, other) * n_other + F.least(own, other))
-    return members.select("pool", F.explode(tiles).alias("tile"), "doc_id", "component_id")
+    return checkpoint(members.select("pool", F.explode(tiles).alias("tile"), "doc_id", "component_id"))
 
 
 def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
