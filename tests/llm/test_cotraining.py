@@ -33,6 +33,11 @@ def test_held_out_labels_are_predicted_by_calibrated_views(corpus, model):
         assert ((scored[name] - scored.quality) ** 2).mean() < 0.5 * scored.quality.var()
 
 
+def test_a_good_text_is_not_rejected_for_being_far_longer_than_any_labelled_one(spark, corpus, model):
+    good_texts = [text for (text,) in rows_of(corpus[0].join(corpus[2], "doc_id").where("quality = 1"), "text")]
+    assert score_quality(documents(spark, ["\n".join(good_texts)]), model).first().score > 0.9
+
+
 def test_each_view_teaches_the_other_in_every_round(corpus, model):
     assert all(120 < n_taught <= 3 * 61 for n_taught in model.n_pseudo_labels)
     untaught = cotrain(*corpus[:2], CoTrainingSettings(max_labelled=150, rounds=0))

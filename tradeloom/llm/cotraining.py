@@ -2,7 +2,7 @@
 
 Each view has its own logistic regression. In every round both go over all unlabelled documents, and each hands
 its most confident ones to the other as pseudo-labels. The views are calibrated on true labels that they were not
-fitted to, and their log-odds are then combined.
+fitted to, and their log-odds are then averaged by how well each did there.
 """
 
 from collections.abc import Sequence
@@ -79,7 +79,7 @@ def cotrain(docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings = C
         unlabelled = unlabelled.join(F.broadcast(picks.select("key")), "key", "left_anti")
 
     weights, log_odds = zip(*(_fit_view(labelled, taught[view], view) for view in VIEWS))
-    combination = _calibrate(np.stack(log_odds, axis=1), truth)
+    combination = _combine(np.stack(log_odds, axis=1), truth)
     return QualityModel(settings.categories, list(weights), combination, tuple(map(len, taught.values())))
 
 
@@ -158,6 +158,14 @@ def _fit_view(labelled: pa.Table, taught: pa.Table, view: str) -> tuple[np.ndarr
     return weights, slope * held_out[:, 0] + intercept
 
 
+def _combine(log_odds: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Weigh the views by the inverse of their held-out log loss, and calibrate their mean once more."""
+    reliability = 1 / np.logaddexp(0, log_odds * (1 - 2 * truth[:, None])).sum(axis=0)
+    shares = reliability / reliability.sum()
+    slope, intercept = _calibrate(log_odds @ shares[:, None], truth)
+    return np.append(slope * shares, intercept)
+
+
 def _calibrate(log_odds: np.ndarray, truth: np.ndarray) -> np.ndarray:
     """Fit Platt's sigmoid, whose targets stay short of 0 and 1 by one example of each class."""
     n_good, n_bad = truth.sum(), (1 - truth).sum()

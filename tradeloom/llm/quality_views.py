@@ -28,6 +28,8 @@ _GROUP_OF_BYTE = np.array(
 )
 _WORD_BUCKETS = 64
 _CATEGORY_BUCKETS = 64
+# Repeats count within passages of so many words, since any long text repeats most of its words somewhere.
+_PASSAGE_WORDS = 256
 
 
 def category_hashes(columns: Sequence[str]) -> Column:
@@ -48,7 +50,8 @@ def _content(text: Ragged) -> np.ndarray:
     for data, own_words, phrases in zip(text, words, window_hashes(words, 3)):
         n_words = max(len(own_words), 1)
         groups = np.bincount(_GROUP_OF_BYTE, np.bincount(data, minlength=256)) / max(len(data), 1)
-        repeats = [len(some) - len(sorted_distinct(some)) for some in (own_words, phrases)]
+        passages = np.arange(len(own_words), dtype=np.uint64) // _PASSAGE_WORDS
+        repeats = [len(some) - len(sorted_distinct(some + passages[: len(some)])) for some in (own_words, phrases)]
         repeats.append(np.count_nonzero(own_words[1:] == own_words[:-1]))
         buckets = np.bincount(own_words.view(np.int64) & (_WORD_BUCKETS - 1), minlength=_WORD_BUCKETS)
         shares.append(np.concatenate([groups, np.array(repeats) / n_words, buckets / n_words]))
