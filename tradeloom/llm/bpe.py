@@ -2,8 +2,8 @@
 
 A merge list limits how far back a later symbol can change the tokens (Berglund and van der Merwe, "Formalizing
 BPE tokenization", 2023). The transducer computes that limit, holds a buffer of fixed size and emits each token
-once it is out of reach, so a word of any length is merged in constant memory. Texts pass in pieces of
-bounded size, and a stretch of text that a piece repeats is encoded once.
+once it is out of reach, so a word of any length is merged in constant memory. Texts pass in small pieces,
+and a task remembers the tokens of a bounded amount of text that it has met.
 
 Vocabularies are byte-level ``tokenizer.json`` files. Their normaliser and pre-tokeniser are run by the tokenizers
 library, so that the Unicode tables are the ones that the vocabulary was made with.
@@ -40,10 +40,14 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 _PROBE = "It's  a\ttest.\n\n Of 12, or ((more)) a-b é 中\n x \n"
 
 _NO_MERGE = 1 << 29
-_PIECE_BYTES = 16 << 20
+_PIECE_BYTES = 2 << 20
+_MEMO_BYTES, _MEMO_ENTRY_BYTES = 64 << 20, 128
 _TOKENS_AT_ONCE = 1 << 16
 _ROWS_AT_ONCE = 256
 
+# Yields the new column for a batch of the old one, some consecutive rows at a time.
+_Converter = Callable[[pa.Array], Iterator[pa.Array]]
+
 
 class MergeTransducer:
     """Applies a merge list to a stream of symbols. ``merges`` holds (left, right, product) ids by rank."""
@@ -165,13 +169,10 @@ class Vocabulary:
         normal = self.normalizer.normalize_str(text) if self.normalizer is not None else text
         return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(normal)]
 
-    def encode(self, text: Ragged) -> Ragged:
-        """Turn the UTF-8 bytes of some texts into their ids."""
-        stretches, firsts = _stretches(text, list(self.added_ids))
-        coded = stretches.dictionary_encode()
-        words = self._words_of_each(coded.dictionary)
-        tokens = self.transducer.transduce_all(self._symbols(words.flatten()))
-        return tokens.joined(words.offsets.to_numpy()).take(coded.indices.to_numpy()).joined(firsts)
+    def tokens_of_each(self, stretches: pa.Array) -> Ragged:
+        """Encode stretches of text, each of which is an added token or holds none."""
+        words = self._words_of_each(stretches)
+        return self.transducer.transduce_all(self._symbols(words.flatten())).joined(words.offsets.to_numpy())
 
     def _words_of_each(self, stretches: pa.Array) -> pa.ListArray:
         """Split stretches into words. If a space and the small ASCII letters stay one word, any such stretch does."""
@@ -209,6 +210,30 @@ class Vocabulary:
         return pa.array(table, pa.binary())
 
 
+class StreamEncoder:
+    """Turns one piece of texts after another into ids. Its memo of stretches starts afresh when it is full."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._forget()
+
+    def feed(self, text: Ragged) -> Ragged:
+        """Return the ids of some whole texts, given as UTF-8 bytes."""
+        if self._memo_bytes > _MEMO_BYTES:
+            self._forget()
+        stretches, firsts = _stretches(text, list(self._vocabulary.added_ids))
+        coded, numbers = stretches.dictionary_encode(), self._numbers
+        rows = np.array([numbers.setdefault(one, len(numbers)) for one in coded.dictionary.to_numpy(False)], int)
+        unseen = coded.dictionary.filter(rows >= len(self._tokens))
+        self._tokens = pa.concat_arrays([self._tokens, self._vocabulary.tokens_of_each(unseen).to_arrow()])
+        self._memo_bytes += unseen.nbytes + _MEMO_ENTRY_BYTES * len(unseen)
+        return Ragged.from_arrow(self._tokens.take(rows[coded.indices.to_numpy()])).joined(firsts)
+
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = {}
+        self._tokens, self._memo_bytes = pa.array([], pa.large_list(pa.int32())), 0
+
+
 class StreamDecoder:
     """Turns the ids of one text into characters as they arrive.
 
@@ -242,12 +267,14 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False)
     that a text spells out get their own ids. Every row stays, and a null text has no tokens. Nothing is shuffled.
     """
 
-    def encode(texts: pa.Array) -> Iterator[pa.Array]:
-        for _, text in text_pieces(texts, _PIECE_BYTES):
-            ids = vocabulary.encode(text)
-            yield pa.array([row.tobytes() for row in ids]) if packed else ids.to_arrow().cast(pa.list_(pa.int32()))
+    def make_converter() -> _Converter:
+        encoder = StreamEncoder(vocabulary)
+        return lambda texts: (as_column(encoder.feed(text)) for _, text in text_pieces(texts, _PIECE_BYTES))
+
+    def as_column(ids: Ragged) -> pa.Array:
+        return pa.array([row.tobytes() for row in ids]) if packed else ids.to_arrow().cast(pa.list_(pa.int32()))
 
-    return _replace_column(docs, "text", "ids", "binary" if packed else "array<int>", encode)
+    return _replace_column(docs, "text", "ids", "binary" if packed else "array<int>", make_converter)
 
 
 def decode_texts(encoded: DataFrame, vocabulary: Vocabulary, readable: bool | None = None) -> DataFrame:
@@ -274,7 +301,7 @@ def decode_texts(encoded: DataFrame, vocabulary: Vocabulary, readable: bool | No
     def decode_all(cells: pa.Array) -> Iterator[pa.Array]:
         return (pa.array(map(decode, cells[at : at + _ROWS_AT_ONCE])) for at in range(0, len(cells), _ROWS_AT_ONCE))
 
-    return _replace_column(encoded, "ids", "text", "string", decode_all)
+    return _replace_column(encoded, "ids", "text", "string", lambda: decode_all)
 
 
 def _stretches(text: Ragged, added_tokens: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
@@ -301,11 +328,12 @@ def _stretches(text: Ragged, added_tokens: Sequence[str]) -> tuple[pa.Array, np.
 
 
 def _replace_column(
-    rows: DataFrame, old: str, new: str, kind: str, convert: Callable[[pa.Array], Iterator[pa.Array]]
+    rows: DataFrame, old: str, new: str, kind: str, make_converter: Callable[[], _Converter]
 ) -> DataFrame:
-    """Replace one column by what ``convert`` yields for it, some consecutive rows at a time."""
+    """Replace one column, with one converter per task."""
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        convert = make_converter()
         for batch in batches:
             for converted in convert(batch[old]):
                 yield batch[: len(converted)].append_column(new, converted).drop_columns([old])
