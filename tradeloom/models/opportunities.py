@@ -12,8 +12,8 @@ from tradeloom.workspace import checkpoint
 _PURCHASE = ["country_code", "chapter"]
 _FIRST_CHAPTER, _LAST_CHAPTER = 1, 99
 _NUMBERING_BUCKETS = 256
-# Few and strongly damped factors: there are only 99 chapters, and a close fit would explain every gap away.
-_FACTORISATION = {"rank": 4, "regParam": 1.0, "alpha": 1.0, "maxIter": 6}
+# Few and damped factors: there are only 99 chapters, and a close fit would explain every gap away.
+_FACTORISATION = {"rank": 10, "regParam": 0.2, "alpha": 0.1, "maxIter": 6}
 
 
 def chapter_purchases(trade: DataFrame) -> DataFrame:
