@@ -65,12 +65,13 @@ def test_groups_of_copies_may_hold_most_of_the_rows(spark):
     assert classes == [(n, n if n % 3 == 2 else n % 3) for n in range(len(texts))]
 
 
-def test_work_on_texts_that_are_mostly_one_passage_grows_in_proportion(spark, tmp_path):
+def test_work_on_texts_that_are_mostly_one_passage_grows_in_proportion(spark, configure, tmp_path):
     def rows_moved_for(n_texts):
         texts = [prose("passage", 30) + "".join(f" {n}.{own}" for own in range(1 + n % 12)) for n in range(n_texts)]
         classify = partial(near_duplicate_classes, documents(spark, texts), MinHashSettings(block_size=4))
         return rows_moved(spark, classify, tmp_path / str(n_texts))
 
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert rows_moved_for(2400) < 1.1 * 8 * rows_moved_for(300)
 
 
