@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tradeloom.llm.texts import Ragged, sorted_distinct, text_pieces, window_hashes, word_hashes
 from tradeloom.operators.components import component_roots
 from tradeloom.operators.joins import join_summary
-from tradeloom.workspace import checkpoint
+from tradeloom.workspace import checkpoint, session_settings
 
 # A text takes one more place in a block for each so many bytes.
 _BYTES_PER_PLACE = 16_384
@@ -65,32 +65,39 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashS
     ``kept`` (whether it is that document). Rows that repeat an id are one document with the links of all their
     texts. A row without an id is linked with nothing, has a null component and is kept.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Every step ends in a checkpoint, so its shuffle files can go at once instead of adding up on the disks.
+    with session_settings(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        classes = _classify(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), settings)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return classes.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
+    """Keep, with all their columns, the rows of the documents that :func:`near_duplicate_classes` keeps."""
+    copies = near_duplicate_classes(docs, settings).where(~F.col("kept")).select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").to(docs.schema)
+
+
+def _classify(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     sketches = _sketches(texts, settings.shingle_words, settings.sketch_size)
     linkable = sketches.where(F.col("fingerprint").isNotNull())
     originals = checkpoint(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
     distinct_sets = linkable.join(originals, ["fingerprint", "doc_id"], "left_semi")
-    pools = _pools(_postings(distinct_sets, linkable, settings), settings)
-    texts = checkpoint(texts.join(pools, "doc_id", "left_semi"))
+    pools = _pools(_postings(distinct_sets, linkable, settings, are_full=False), settings)
+    texts = checkpoint(texts.join(pools, "doc_id", "left_semi").distinct())
 
     is_crowded = F.col("n_blocks") > 1
-    if has_crowds := pools.where(is_crowded).count():
+    if n_crowded := pools.where(is_crowded).count():
         full_sets = _sketches(texts.join(pools.where(is_crowded), "doc_id", "left_semi"), settings.shingle_words)
-        pools = pools.where(~is_crowded).union(_pools(_postings(full_sets, full_sets, settings, True), settings))
+        split_pools = _pools(_postings(full_sets, full_sets, settings, are_full=True), settings)
+        pools = pools.where(~is_crowded).union(split_pools)
     roots = component_roots(_links(_first_tiles(pools), texts, settings))
 
     classes = sketches.join(originals.withColumnRenamed("doc_id", "component_id"), "fingerprint", "left")
     classes = _relabel(classes.withColumn("component_id", F.coalesce("component_id", "doc_id")), roots)
-    if has_crowds and (open_tiles := _remaining_tiles(_relabel(pools.where(is_crowded), roots), settings)).count():
+    if n_crowded and (open_tiles := _remaining_tiles(_relabel(pools.where(is_crowded), roots), settings)).count():
         classes = _relabel(classes, component_roots(_links(open_tiles, texts, settings)))
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return classes.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
-
-
-def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
-    """Keep, with all their columns, the rows of the documents that :func:`near_duplicate_classes` keeps."""
-    copies = near_duplicate_classes(docs, settings).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").to(docs.schema)
+    return classes
 
 
 def _shingle_sets(text: Ragged, width: int) -> list[np.ndarray]:
@@ -125,7 +132,7 @@ def _sketches(texts: DataFrame, width: int, k: int | None = None) -> DataFrame:
     return checkpoint(sketches.withColumn("fingerprint", F.when(is_linkable, F.col("fingerprint"))))
 
 
-def _postings(sketches: DataFrame, counted: DataFrame, settings: MinHashSettings, are_full: bool = False) -> DataFrame:
+def _postings(sketches: DataFrame, counted: DataFrame, settings: MinHashSettings, are_full: bool) -> DataFrame:
     """Post each sketch to the inverted lists of those of its values that are rarest among the ``counted`` ones.
 
     Sketches that share ``n`` values still share one when each loses its ``n - 1`` most frequent ones. ``reach`` is
@@ -134,7 +141,7 @@ def _postings(sketches: DataFrame, counted: DataFrame, settings: MinHashSettings
     value = F.explode("sketch").alias("value")
     frequencies = counted.select(value).groupBy("value").count().where(F.col("count") > 1)
     retained = join_summary(sketches.select("doc_id", "n_bytes", "n_shingles", value), frequencies, ["value"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
+    rarest_first = F.sort_array(F.collect_set(F.struct("count", "value")))["value"]
     ranked = retained.groupBy("doc_id", "n_bytes", "n_shingles").agg(rarest_first.alias("values"))
 
     size, k, percent = F.col("n_shingles"), settings.sketch_size, settings.min_percent
