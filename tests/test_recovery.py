@@ -27,5 +27,6 @@ def test_a_result_is_the_same_after_losing_the_executor(spark, awkward_dir, name
 
 @pytest.mark.parametrize("name", ["clipped_category_means", "ingest_clean_stage"])
 def test_jobs_leave_nothing_cached(spark, awkward_dir, name):
+    cached_by_others = set(spark._jsc.getPersistentRDDs())
     all_queries()[name].run(spark, awkward_dir)
-    assert not spark._jsc.getPersistentRDDs()
+    assert set(spark._jsc.getPersistentRDDs()) <= cached_by_others
