@@ -138,6 +138,9 @@ def test_reloading_a_year_leaves_the_other_years_files_alone(facts_of, tmp_path)
     assert rows_of(staging.reload_year(corrected, path, 2020), "year", "value") == [(2019, 1), (2020, 20), (None, 3)]
     assert rows_of(staging.reload_year(facts_of([]), path, 2020), "year", "value") == [(2019, 1), (None, 3)]
     assert len(others) == 2 and others <= parquet_files(tmp_path)
+    (tmp_path / "year=2019" / "raw.csv").touch()
+    with pytest.raises(FileExistsError, match="raw.csv"):
+        staging.reload_year(corrected, path, 2019)
 
 
 def input_options(inputs: refresh.CsvInputs) -> list[str]:

@@ -13,6 +13,7 @@ from tradeloom.operators.repairs import repair_facts
 from tradeloom.operators.selections import known, with_year
 from tradeloom.plans.reports import RawTables, cleaned_classifications
 from tradeloom.sources.csv import read_csv, read_lines, steady_splits
+from tradeloom.sources.filesystem import check_overwritable
 from tradeloom.sources.parquet import write_parquet, write_single_file
 from tradeloom.workspace import run_together, session_settings
 
@@ -82,6 +83,7 @@ def reload_year(facts: DataFrame, path: str, year: int) -> DataFrame:
         # A dynamic overwrite touches only the folders that it has rows for.
         write_parquet(rows.drop("year"), f"{path}/year={year}")
     else:
+        check_overwritable(facts.sparkSession, f"{path}/year={year}", "parquet")
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path, mode="overwrite", partitionBy="year", compression="snappy")
     return facts.sparkSession.read.schema(rows.schema).parquet(path)
