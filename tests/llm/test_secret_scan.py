@@ -58,7 +58,8 @@ def test_every_kind_of_false_positive_is_removed_from_unseen_documents(spark, mo
 
 
 def test_candidates_are_assigned_values_and_long_runs(spark):
-    text = "😀 a=short pw: 's3cr3t!pass', see https://example.org/x?key=abcdefgh1 or QUJDREVGR0hJSktMTU5PUFE=."
+    text = "😀 a=short pw: 's3cr3t!pass', see https://example.org/x?a_name_of_many_characters=abcdefgh1"
+    text += " or QUJDREVGR0hJSktMTU5PUFE=."
     found = rows_of(find_candidates(documents(spark, [text])), "start", "end", "value")
     assert [value for *_, value in found] == ["s3cr3t!pass", "abcdefgh1", "QUJDREVGR0hJSktMTU5PUFE="]
     assert all(text[start:end] == value for start, end, value in found)

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from tradeloom.llm.spans import let, matches
 from tradeloom.workspace import checkpoint
 
-# An assigned value of eight characters or more, or any run of twenty from the hex and base64 alphabets.
-CANDIDATE = (
-    r"(?<![A-Za-z0-9+/_-])(?=[^\s\"',;]{8})"
-    r"(?:(?<=[=:]\x20{0,2}[\"']?)(?!//)[^\s\"',;]++|[A-Za-z0-9+/_-]{20,}+={0,2})"
-)
+_ASSIGNED_VALUE = r"(?<=[=:]\x20{0,2}[\"']?)(?!//)[^\s\"',;]++"
+_ASSIGNED_NAME = r"[A-Za-z]*+[_-][A-Za-z_-]*+[\"']?\x20?[=:]"
+_LONG_RUN = r"[A-Za-z0-9+/_-]{20,}+={0,2}"
+# An assigned value of eight characters or more, or a long run of hex or base64 that is not the name before one.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?=[^\s\"',;]{{8}})(?:{_ASSIGNED_VALUE}|(?!{_ASSIGNED_NAME}){_LONG_RUN})"
 
 _MIN_WORD, _MAX_WORD = 4, 12
 # Places in a candidate that are counted per character: changes of class, then the classes themselves.
