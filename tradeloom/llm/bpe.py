@@ -13,7 +13,7 @@ import codecs
 import json
 import re
 import string
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, islice, pairwise
 from pathlib import Path
@@ -44,9 +44,7 @@ _PIECE_BYTES = 2 << 20
 _MEMO_BYTES, _MEMO_ENTRY_BYTES = 64 << 20, 128
 _TOKENS_AT_ONCE = 1 << 16
 _ROWS_AT_ONCE = 256
-
-# Yields the new column for a batch of the old one, some consecutive rows at a time.
-_Converter = Callable[[pa.Array], Iterator[pa.Array]]
+_ID_TYPES = {False: "array<int>", True: "binary"}
 
 
 class MergeTransducer:
@@ -267,14 +265,10 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False)
     that a text spells out get their own ids. Every row stays, and a null text has no tokens. Nothing is shuffled.
     """
 
-    def make_converter() -> _Converter:
-        encoder = StreamEncoder(vocabulary)
-        return lambda texts: (as_column(encoder.feed(text)) for _, text in text_pieces(texts, _PIECE_BYTES))
-
-    def as_column(ids: Ragged) -> pa.Array:
-        return pa.array([row.tobytes() for row in ids]) if packed else ids.to_arrow().cast(pa.list_(pa.int32()))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _with_ids(batches, vocabulary, packed)
 
-    return _replace_column(docs, "text", "ids", "binary" if packed else "array<int>", make_converter)
+    return _replace_column(docs, "text", {"ids": _ID_TYPES[packed]}, encode)
 
 
 def decode_texts(encoded: DataFrame, vocabulary: Vocabulary, readable: bool | None = None) -> DataFrame:
@@ -284,6 +278,39 @@ def decode_texts(encoded: DataFrame, vocabulary: Vocabulary, readable: bool | No
     between them. ``readable=True`` gives the normalised text instead, with a space after every word end.
     Every row stays. Null ids give an empty text, and an unknown or incomplete id is skipped.
     """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.drop_columns("ids") for batch in _with_texts(batches, vocabulary, readable))
+
+    return _replace_column(encoded, "ids", {"text": "string"}, decode)
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, readable: bool | None = None
+) -> DataFrame:
+    """Add the ``ids`` of :func:`encode_texts`, and replace ``text`` by what :func:`decode_texts` makes of them.
+
+    Both steps share one Python process, which halves the memory that a task needs beside the JVM.
+    """
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _with_texts(_with_ids(batches, vocabulary, packed), vocabulary, readable)
+
+    return _replace_column(docs, "text", {"ids": _ID_TYPES[packed], "text": "string"}, both)
+
+
+def _with_ids(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, packed: bool) -> Iterator[pa.RecordBatch]:
+    encoder = StreamEncoder(vocabulary)
+    for batch in batches:
+        for rows, text in text_pieces(batch["text"], _PIECE_BYTES):
+            ids = encoder.feed(text)
+            column = pa.array([row.tobytes() for row in ids]) if packed else ids.to_arrow().cast(pa.list_(pa.int32()))
+            yield batch[rows].append_column("ids", column).drop_columns("text")
+
+
+def _with_texts(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, readable: bool | None
+) -> Iterator[pa.RecordBatch]:
     readable = vocabulary.has_decoder if readable is None else readable
     token_bytes = vocabulary.token_bytes(readable)
 
@@ -298,10 +325,9 @@ def decode_texts(encoded: DataFrame, vocabulary: Vocabulary, readable: bool | No
         parts = [decoder.feed(ids[at : at + _TOKENS_AT_ONCE]) for at in range(0, len(ids), _TOKENS_AT_ONCE)]
         return "".join([*parts, decoder.finish()])
 
-    def decode_all(cells: pa.Array) -> Iterator[pa.Array]:
-        return (pa.array(map(decode, cells[at : at + _ROWS_AT_ONCE])) for at in range(0, len(cells), _ROWS_AT_ONCE))
-
-    return _replace_column(encoded, "ids", "text", "string", lambda: decode_all)
+    for batch in batches:
+        for part in (batch[at : at + _ROWS_AT_ONCE] for at in range(0, len(batch), _ROWS_AT_ONCE)):
+            yield part.append_column("text", pa.array(map(decode, part["ids"])))
 
 
 def _stretches(text: Ragged, added_tokens: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
@@ -327,20 +353,10 @@ def _stretches(text: Ragged, added_tokens: Sequence[str]) -> tuple[pa.Array, np.
     return stretches, np.searchsorted(bounds, text.offsets)
 
 
-def _replace_column(
-    rows: DataFrame, old: str, new: str, kind: str, make_converter: Callable[[], _Converter]
-) -> DataFrame:
-    """Replace one column, with one converter per task."""
-
-    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = make_converter()
-        for batch in batches:
-            for converted in convert(batch[old]):
-                yield batch[: len(converted)].append_column(new, converted).drop_columns([old])
-                batch = batch[len(converted) :]
-
+def _replace_column(rows: DataFrame, old: str, new_types: Mapping[str, str], convert: Callable) -> DataFrame:
+    """Map batches that end in the ``old`` column to batches that end in the new ones."""
     # The other columns travel under their numbers, since not every name is one that mapInArrow accepts.
-    others = rows.drop(old, new)
+    others = rows.drop(old, *new_types)
     numbered = rows.select(*columns_of(others), old).toDF(*map(str, range(len(others.columns))), old)
-    schema = numbered.withColumn(new, F.lit(None).cast(kind)).drop(old).schema
-    return numbered.mapInArrow(replace, schema).toDF(*others.columns, new)
+    schema = numbered.drop(old).withColumns({name: F.lit(None).cast(kind) for name, kind in new_types.items()}).schema
+    return numbered.mapInArrow(convert, schema).toDF(*others.columns, *new_types)

@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm.bpe import Vocabulary, decode_texts, encode_texts
+from tradeloom.llm.bpe import Vocabulary, encode_and_decode
 from tradeloom.llm.cotraining import cotrain, score_quality
 from tradeloom.llm.decontamination import flag_contamination
 from tradeloom.llm.language_id import identify_languages, learn_profiles
@@ -186,11 +186,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = word_vocabulary(tokenizer_dir)
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary, packed=True)
-    digests = {"n_tokens": (F.length("ids") / 4).cast("long"), "ids_sha256": F.sha2("ids", 256)}
-    decoded = decode_texts(encoded.withColumns(digests), vocabulary)
-    return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_and_decode(texts, word_vocabulary(tokenizer_dir), packed=True).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
