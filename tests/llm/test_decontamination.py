@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, frame_of, rows_of
 from tradeloom.llm import queries
 from tradeloom.llm.decontamination import drop_contaminated, find_contamination, flag_contamination
-from tradeloom.llm.templates import to_templates
+from tradeloom.llm.templates import readings_of
 from tradeloom.llm.texts import text_pieces
 
 ITEMS = "item_id long, text string"
@@ -69,7 +69,34 @@ def test_items_without_spaces_are_matched_by_character(spark):
 
 def test_a_number_never_runs_on_into_the_next_text():
     ((_, text),) = text_pieces(pa.array(["1.", "1", ",1"]))
-    assert len({tuple(spellings) for spellings in to_templates(text).spellings}) == 1
+    assert len({tuple(spellings) for reading in readings_of(text) for spellings in reading.spellings}) == 1
+
+
+def test_a_text_is_read_alike_whatever_its_neighbours():
+    def read(texts):
+        ((_, text),) = text_pieces(pa.array(texts))
+        rows = [zip(one.spellings, one.spellings.like(one.kinds)) for one in readings_of(text)]
+        return [[(list(spellings), list(kinds)) for spellings, kinds in of_text] for of_text in zip(*rows)]
+
+    texts = ["pay $", "5", "% off", "Mary ", "Jane", "", "$3", "€4 5%", "km", "2", "miles"]
+    assert read(texts) == [read([text, "end"])[0] for text in texts]
+
+
+def test_a_verbatim_copy_is_found_even_if_it_is_nearly_all_slots(spark):
+    items = ["Add 3 m, 4 cm, 5 km, 7 mm, 9 ft, 2 yd and 8 mi.", "Sort: 14, 3, 99, 27, 8, 51, 60, 2, 77, 35, 41, 19, 86"]
+    others = ["Add 1 m, 1 cm, 2 km, 3 mm, 5 ft, 8 yd and 13 mi.", "Sort: 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13"]
+    docs = documents(spark, [f"{prose(1, 20)} {passage} {prose(2, 20)}" for passage in items + others])
+    pairs = find_contamination(docs, frame_of(spark, enumerate(items), ITEMS))
+    assert rows_of(pairs, "doc_id", "item_id", "coverage", "reparameterised") == [(n, n, 1.0, False) for n in (0, 1)]
+
+
+def test_longer_names_and_unit_signs_do_not_hide_a_question(found_in):
+    assert found_in(
+        QUESTION.format("Mary Jane", "Jean-Luc", "4 km", "Mary Jane", "Jean-Luc", "4 km", "Mary Jane"),
+        QUESTION.format("Question Cleo", "Dan", "€7", "Cleo", "Dan", "7€", "Cleo"),
+        QUESTION.format("cleo", "dan", "$2 million", "cleo", "dan", "$2 million", "cleo"),
+        QUESTION.format("anna", "ben", "$2 million", "anna", "ben", "$2 million", "anna"),
+    ) == [(0, 1, True), (1, 1, True), (3, 1, True)]
 
 
 def test_odd_rows_stay_and_every_row_of_a_contaminated_id_goes(spark, benchmark):

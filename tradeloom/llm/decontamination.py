@@ -13,17 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.llm.templates import LITERAL, NAME, NUMBER, Templates, to_templates
+from tradeloom.llm.templates import LITERAL, NAME, Templates, readings_of
 from tradeloom.llm.texts import sliding_hashes, text_pieces
 from tradeloom.operators.joins import join_summary
 from tradeloom.workspace import checkpoint
 
-# Windows are taken with names as slots and again with names as words, since a copy may have lost its capitals.
-_LOWEST_SLOTS = (NAME, NUMBER)
 _FILTER_BITS_PER_WINDOW = 256
 _MAX_FILTER_BITS = 1 << 29
 _PROBE_SHIFTS = (0, 32)
-_WINDOWS = "id long, n_tokens long, place long, window long, spellings array<long>, kinds array<int>"
+_WINDOWS = "id long, reading long, n_tokens long, place long, window long, spellings array<long>, kinds array<int>"
 
 
 @dataclass(frozen=True)
@@ -33,7 +31,8 @@ class MatchRules:
     Windows have ``window_tokens`` tokens, of which at least half are not slots. An item of fewer tokens has
     windows of ``min_item_tokens``, and a still shorter one is never found. The matched windows must cover
     ``min_tokens`` of the item, or all of a shorter one. An alignment may contradict itself in at most
-    ``max_conflict_percent`` of its slots; beyond that only its verbatim windows count.
+    ``max_conflict_percent`` of its slots. Each of the three readings of a text is judged by itself, so a verbatim
+    copy is found whatever its slots.
     """
 
     window_tokens: int = 8
@@ -45,44 +44,36 @@ class MatchRules:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """List which documents hold which items (``item_id``, ``text``) of a benchmark.
 
-    Returns a row per such pair: ``doc_id``, ``item_id``, ``n_matched`` tokens of the item, their share of it as
-    ``coverage``, and ``reparameterised``, which tells that some slot was only found with another value. Case,
-    punctuation and spacing are ignored. Null and empty texts match nothing, rows without an id are passed over,
-    and rows that repeat an id count as one document or item.
+    Returns a row per such pair, from the reading that covers most of the item: ``doc_id``, ``item_id``,
+    ``n_matched`` tokens of the item, their share of it as ``coverage``, and ``reparameterised``, which tells that
+    some slot was only found with another value. Case, punctuation and spacing are ignored. Null and empty texts
+    match nothing, rows without an id are passed over, and rows that repeat an id count as one document or item.
     """
     items = checkpoint(_item_windows(benchmark, rules))
     n_windows, widths = items.agg(F.count("*"), F.collect_set(F.size("kinds"))).first()
     windows = _document_windows(docs, _bloom_filter(items, n_windows), sorted(widths))
-    hits = windows.alias("doc").join(items.alias("item"), "window")
-    tokens = hits.select(
-        F.col("doc.id").alias("doc_id"),
-        F.col("item.id").alias("item_id"),
-        "item.n_tokens",
-        "item.place",
-        (F.col("doc.place") - F.col("item.place")).alias("alignment"),
-        (F.col("doc.spellings") == F.col("item.spellings")).alias("is_verbatim"),
-        F.posexplode(
-            F.arrays_zip(
-                F.col("item.kinds").alias("kind"),
-                F.col("item.spellings").alias("expected"),
-                F.col("doc.spellings").alias("found"),
-            )
-        ).alias("step", "token"),
+    pair = ["doc_id", "item_id", "reading"]
+    tokens = windows.join(items, "window").select(
+        *pair,
+        "n_tokens",
+        "place",
+        (F.col("doc_place") - F.col("place")).alias("alignment"),
+        F.posexplode(F.arrays_zip(F.col("kinds").alias("kind"), "expected", "found")).alias("step", "token"),
     )
-    place = (F.col("place") + F.col("step")).alias("place")
-    aligned = tokens.groupBy("doc_id", "item_id", "n_tokens", "alignment", place, "token")
-    aligned = aligned.agg(F.bool_or("is_verbatim").alias("is_verbatim")).select("*", "token.*")
+    aligned = tokens.select(*pair, "n_tokens", "alignment", (F.col("place") + F.col("step")).alias("place"), "token.*")
 
-    matched = _consistent(aligned, rules).groupBy("doc_id", "item_id", "n_tokens", "place")
+    matched = _consistent(aligned.distinct(), rules).groupBy(*pair, "n_tokens", "place")
     matched = matched.agg(F.bool_and(F.col("found") != F.col("expected")).alias("is_changed"))
-    pairs = matched.groupBy("doc_id", "item_id").agg(
+    readings = matched.groupBy(*pair).agg(
         F.count_distinct("place").alias("n_matched"),
         F.max("n_tokens").alias("n_tokens"),
         F.bool_or("is_changed").alias("reparameterised"),
     )
+    readings = readings.where(F.col("n_matched") >= F.least("n_tokens", F.lit(rules.min_tokens)))
     coverage = (F.col("n_matched") / F.col("n_tokens")).alias("coverage")
-    pairs = pairs.where(F.col("n_matched") >= F.least("n_tokens", F.lit(rules.min_tokens)))
-    return pairs.select("doc_id", "item_id", "n_matched", coverage, "reparameterised")
+    best = F.max(F.struct(coverage, ~F.col("reparameterised"), "n_matched", "reparameterised")).alias("best")
+    pairs = readings.groupBy("doc_id", "item_id").agg(best)
+    return pairs.select("doc_id", "item_id", "best.n_matched", "best.coverage", "best.reparameterised")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -110,15 +101,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 
 
 def _consistent(aligned: DataFrame, rules: MatchRules) -> DataFrame:
-    """Keep the aligned tokens that lie in a verbatim window or in a consistent alignment.
+    """Keep the aligned tokens that lie in a consistent alignment.
 
     A slot conflicts if its value in the item was first replaced by something else, or if it is a name that first
     stood for somebody else.
     """
-    alignment = Window.partitionBy("doc_id", "item_id", "alignment")
+    alignment = Window.partitionBy("doc_id", "item_id", "reading", "alignment")
 
     def differs_from_first(value: str, given: str) -> Column:
-        same_given = Window.partitionBy("doc_id", "item_id", "alignment", "kind", given)
+        same_given = Window.partitionBy("doc_id", "item_id", "reading", "alignment", "kind", given)
         return F.col(value) != F.min(F.struct("place", value)).over(same_given)[value]
 
     conflicts = differs_from_first("found", "expected")
@@ -126,10 +117,12 @@ def _consistent(aligned: DataFrame, rules: MatchRules) -> DataFrame:
     judged = aligned.repartition("doc_id", "item_id").withColumn("conflicts", conflicts)
     n_conflicts, n_slots = (F.count_if(mark).over(alignment) for mark in ("conflicts", F.col("kind") != LITERAL))
     judged = judged.withColumn("is_consistent", 100 * n_conflicts <= rules.max_conflict_percent * n_slots)
-    return judged.where(F.col("is_consistent") | F.col("is_verbatim"))
+    return judged.where("is_consistent")
 
 
-def _window_rows(ids: pa.Array, templates: Templates, starts: np.ndarray, hashes: np.ndarray, width: int):
+def _window_rows(
+    ids: pa.Array, reading: int, templates: Templates, starts: np.ndarray, hashes: np.ndarray, width: int
+) -> pa.RecordBatch:
     """Describe the windows at some of the places of all tokens, unless they run over the end of their text."""
     spellings = templates.spellings
     owners = np.searchsorted(spellings.offsets, starts, side="right") - 1
@@ -139,6 +132,7 @@ def _window_rows(ids: pa.Array, templates: Templates, starts: np.ndarray, hashes
     return pa.record_batch(
         {
             "id": ids.take(owners),
+            "reading": np.full(len(starts), reading),
             "n_tokens": spellings.lengths[owners],
             "place": starts - spellings.offsets[owners],
             "window": hashes[starts].view(np.int64),
@@ -148,8 +142,15 @@ def _window_rows(ids: pa.Array, templates: Templates, starts: np.ndarray, hashes
     )
 
 
-def _templates_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Templates]]:
-    return ((batch["id"][rows], to_templates(text)) for batch in batches for rows, text in text_pieces(batch["text"]))
+def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, int, Templates]]:
+    for batch in batches:
+        for rows, text in text_pieces(batch["text"]):
+            yield from ((batch["id"][rows], *numbered) for numbered in enumerate(readings_of(text)))
+
+
+def _window_hashes(reading: int, templates: Templates, width: int) -> np.ndarray:
+    """Hash the window at every place, so that windows of different readings never meet."""
+    return sliding_hashes(templates.canonical, width) + np.uint64(reading)
 
 
 def _identified(texts: DataFrame, id_column: str) -> DataFrame:
@@ -158,18 +159,18 @@ def _identified(texts: DataFrame, id_column: str) -> DataFrame:
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, templates in _templates_of(batches):
+        for ids, reading, templates in _readings(batches):
             lengths = templates.spellings.lengths
             widths = np.where(lengths >= rules.window_tokens, rules.window_tokens, rules.min_item_tokens)
+            slots_before = np.concatenate([[0], np.cumsum(templates.kinds != LITERAL)])
             for width in np.unique(widths).tolist():
-                for lowest_slot in _LOWEST_SLOTS:
-                    hashes = sliding_hashes(templates.canonical(lowest_slot), width)
-                    slots_before = np.concatenate([[0], np.cumsum(templates.kinds >= lowest_slot)])
-                    starts = np.flatnonzero(np.repeat(widths, lengths)[: len(hashes)] == width)
-                    starts = starts[2 * (slots_before[starts + width] - slots_before[starts]) <= width]
-                    yield _window_rows(ids, templates, starts, hashes, width)
+                hashes = _window_hashes(reading, templates, width)
+                starts = np.flatnonzero(np.repeat(widths, lengths)[: len(hashes)] == width)
+                starts = starts[2 * (slots_before[starts + width] - slots_before[starts]) <= width]
+                yield _window_rows(ids, reading, templates, starts, hashes, width)
 
-    return _identified(benchmark, "item_id").mapInArrow(cut, _WINDOWS).distinct()
+    windows = _identified(benchmark, "item_id").mapInArrow(cut, _WINDOWS)
+    return windows.withColumnsRenamed({"id": "item_id", "spellings": "expected"}).distinct()
 
 
 def _bloom_filter(items: DataFrame, n_windows: int) -> np.ndarray:
@@ -192,10 +193,10 @@ def _document_windows(docs: DataFrame, bloom_filter: np.ndarray, widths: Sequenc
         return places
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, templates in _templates_of(batches):
+        for ids, reading, templates in _readings(batches):
             for width in widths:
-                for lowest_slot in _LOWEST_SLOTS:
-                    hashes = sliding_hashes(templates.canonical(lowest_slot), width)
-                    yield _window_rows(ids, templates, passing(hashes), hashes, width)
+                hashes = _window_hashes(reading, templates, width)
+                yield _window_rows(ids, reading, templates, passing(hashes), hashes, width)
 
-    return _identified(docs, "doc_id").mapInArrow(cut, _WINDOWS)
+    windows = _identified(docs, "doc_id").mapInArrow(cut, _WINDOWS)
+    return windows.select("id", "window", "place", "spellings").toDF("doc_id", "window", "doc_place", "found")

@@ -6,7 +6,7 @@ import numpy as np
 
 from tradeloom.llm.texts import Ragged, between, fold_case, hash_spans, runs
 
-LITERAL, NAME, NUMBER, UNIT = range(4)
+LITERAL, NAME, NUMBER, UNIT, _FORENAME = range(5)
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -22,6 +22,8 @@ UNIT_WORDS = """
     cent penny pence dollar euro yen yuan rupee peso franc usd eur gbp
     percent degree celsius fahrenheit kelvin watt kw kwh volt amp joule calorie newton hz byte kb mb gb tb
 """.split()
+# Signs that give the unit of a number which they touch on either side.
+UNIT_SIGNS = "$€£¥%°"
 
 
 def _hashes_of(words: list[str]) -> np.ndarray:
@@ -41,17 +43,22 @@ class Templates:
     spellings: Ragged
     kinds: np.ndarray
 
-    def canonical(self, lowest_slot: int) -> np.ndarray:
-        """Replace the tokens of that kind and the later kinds by their placeholders."""
-        return np.where(self.kinds >= lowest_slot, self.kinds, self.spellings.values)
+    @property
+    def canonical(self) -> np.ndarray:
+        """The tokens, with every slot replaced by the placeholder of its kind."""
+        return np.where(self.kinds == LITERAL, self.spellings.values, self.kinds)
 
 
-def to_templates(text: Ragged) -> Templates:
-    """Split texts into runs of letters and digits, and tell their kinds. Punctuation and symbols are dropped.
+def readings_of(text: Ragged) -> list[Templates]:
+    """Read texts in three ways: word for word, with numbers and units as slots, and with names as slots too.
+
+    The first finds an item that is nearly all slots, and the second a copy that has lost its capitals. Tokens are
+    runs of letters or digits, and each character of Chinese or Japanese. Punctuation and symbols are dropped.
 
     A number is digits with inner points or commas, or number words; several in a row are one slot. A unit is a
-    unit word after a number. A name is any other word that starts with a capital and ends without one, wherever
-    it stands in its sentence. Each character of Chinese or Japanese is a token of its own.
+    unit word after a number, or a unit sign beside it. A name is any other word that starts with a capital and
+    ends without one, wherever it stands in its sentence. Names with just a space or hyphen between them are one
+    slot, known by its last word.
     """
     data, folded = text.values, fold_case(text.values)
     starts, ends, is_digit = _token_spans(text, folded)
@@ -64,13 +71,50 @@ def to_templates(text: Ragged) -> Templates:
     suspects = np.flatnonzero(_MAY_BE_NUMBER[spellings.values >> 48])
     kinds[suspects[np.isin(spellings.values[suspects], _NUMBER_HASHES)]] = NUMBER
 
-    after_number = np.setdiff1d(np.flatnonzero(kinds == NUMBER) + 1, spellings.offsets)
-    kinds[after_number[np.isin(spellings.values[after_number], _UNIT_HASHES)]] = UNIT
-    opens_slot = np.ones(len(kinds), bool)
-    opens_slot[after_number[kinds[after_number] == NUMBER]] = False
-    firsts = np.flatnonzero(opens_slot)
-    joined = Ragged(np.add.reduceat(spellings.values, firsts), np.searchsorted(firsts, spellings.offsets))
-    return Templates(joined, kinds[firsts])
+    after_name = np.setdiff1d(np.flatnonzero(kinds == NAME) + 1, spellings.offsets)
+    is_close = (starts[after_name] - ends[after_name - 1] == 1) & np.isin(data[starts[after_name] - 1], list(b" -"))
+    kinds[after_name[is_close & (kinds[after_name] == NAME)] - 1] = _FORENAME
+
+    numbers = np.flatnonzero(kinds == NUMBER)
+    slotted = _with_quantities(Templates(spellings, kinds), _signs_beside(text, starts[numbers], ends[numbers]))
+    is_forename = slotted.kinds == _FORENAME
+    return [
+        Templates(spellings, np.zeros_like(kinds)),
+        Templates(slotted.spellings, slotted.kinds * ~(is_forename | (slotted.kinds == NAME))),
+        Templates(slotted.spellings.where(~is_forename), slotted.kinds[~is_forename]),
+    ]
+
+
+def _with_quantities(tokens: Templates, signs: np.ndarray) -> Templates:
+    """Make one slot of each run of numbers, and one after it of its unit word, or else of its numbers' sign."""
+    values, kinds, offsets = tokens.spellings.values.copy(), tokens.kinds.copy(), tokens.spellings.offsets
+    numbers = np.flatnonzero(kinds == NUMBER)
+    firsts, ends = runs(kinds == NUMBER, offsets)
+    among_numbers = np.searchsorted(numbers, firsts)
+    values[firsts], signs = np.add.reduceat(values[numbers], among_numbers), np.maximum.reduceat(signs, among_numbers)
+    has_word = ~np.isin(ends, offsets) & np.isin(values.take(ends, mode="clip"), _UNIT_HASHES)
+    kinds[ends[has_word]] = UNIT
+    stays = kinds != NUMBER
+    stays[firsts] = True
+
+    has_sign = (signs > 0) & ~has_word
+    added = ends[has_sign]
+    stays = np.insert(stays, added, True)
+    spellings = Ragged(np.insert(values, added, signs[has_sign]), offsets + np.searchsorted(added, offsets, "right"))
+    return Templates(spellings.where(stays), np.insert(kinds, added, UNIT)[stays])
+
+
+def _signs_beside(text: Ragged, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Give each span the code point of a unit sign that touches it within its text, or else 0."""
+    owners = np.searchsorted(text.offsets, starts, side="right") - 1
+    signs = np.zeros(len(starts), np.uint64)
+    for sign in UNIT_SIGNS:
+        spelt = np.frombuffer(sign.encode(), np.uint8)
+        for firsts in (starts - len(spelt), ends):
+            fits = (firsts >= text.offsets[owners]) & (firsts + len(spelt) <= text.offsets[owners + 1])
+            beside = text.values.take(firsts[:, None] + np.arange(len(spelt)), mode="clip")
+            signs[fits & (beside == spelt).all(axis=1)] = ord(sign)
+    return signs
 
 
 def _token_spans(text: Ragged, folded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
