@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, frame_of, rows_of
 from tradeloom.llm import queries
-from tradeloom.llm.decontamination import drop_contaminated, find_contamination, flag_contamination
+from tradeloom.llm.decontamination import MatchRules, drop_contaminated, find_contamination, flag_contamination
 from tradeloom.llm.templates import readings_of
 from tradeloom.llm.texts import text_pieces
 
@@ -61,6 +61,22 @@ def test_enough_of_an_item_has_to_match_even_if_it_is_interrupted(found_in):
     assert found_in(*map(" ".join, passages)) == [(0, 3, False), (2, 3, False)]
 
 
+def test_wording_that_many_items_share_pairs_a_document_with_one_of_them(spark):
+    lead_in, closing = prose("lead-in", 10), prose("closing", 15)
+    items = [f"{lead_in} {prose(n, 20)}" for n in range(30)] + [f"{prose(n, n)} {closing}" for n in range(30, 60)]
+    items += [ORIGINAL.replace("3", str(n)) for n in range(60, 90)] + [ORIGINAL.replace("3", "4", 1)]
+    unlike_numbers = QUESTION.format("Cleo", "Dan", "1 km", "Cleo", "Dan", "2 km", "Cleo")
+    texts = [lead_in, f"{lead_in} {prose(17, 3)}", closing, items[45], items[77], unlike_numbers]
+    docs, benchmark = documents(spark, texts), frame_of(spark, enumerate(items), ITEMS)
+    few, every = (
+        rows_of(find_contamination(docs, benchmark, MatchRules(max_conflict_percent=0, common_items=limit)))
+        for limit in (8, len(items))
+    )
+    assert set(few) <= set(every) and len(few) < 10 and len(every) > 90
+    assert {pair[0] for pair in few} == {pair[0] for pair in every} == {1, 2, 3, 4, 5}
+    assert {(1, 17), (2, 30), (3, 45), (4, 77), (5, 90)} <= {pair[:2] for pair in few}
+
+
 def test_items_without_spaces_are_matched_by_character(spark):
     benchmark = frame_of(spark, [(1, "小狗有3个苹果，吃了1个以后还剩下几个苹果？")], ITEMS)
     docs = documents(spark, ["今天的题目是小狗有25个苹果。吃了7个以后还剩下几个苹果呢"])

@@ -2,7 +2,8 @@
 
 Both sides become templates, and their windows are joined by hash. The windows that put an item at the same place
 in a document form an alignment, which counts if it fills the item's slots consistently. A Bloom filter of bounded
-size keeps nearly all other windows out of the shuffle, so the benchmark itself may have any size.
+size keeps nearly all other windows out of the shuffle, so the benchmark itself may have any size. Wording that many
+items share, such as an instruction, does not pair a document with each of them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -33,12 +34,17 @@ class MatchRules:
     ``min_tokens`` of the item, or all of a shorter one. An alignment may contradict itself in at most
     ``max_conflict_percent`` of its slots. Each of the three readings of a text is judged by itself, so a verbatim
     copy is found whatever its slots.
+
+    A window is common if over ``common_items`` items have it. Items with just the same common wording form a
+    class, and a document that holds nothing else of them is paired only with the smallest id of that class. So
+    this number never changes which documents are found.
     """
 
     window_tokens: int = 8
     min_item_tokens: int = 5
     min_tokens: int = 13
     max_conflict_percent: int = 10
+    common_items: int = 8
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -53,7 +59,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     n_windows, widths = items.agg(F.count("*"), F.collect_set(F.size("kinds"))).first()
     windows = _document_windows(docs, _bloom_filter(items, n_windows), sorted(widths))
     pair = ["doc_id", "item_id", "reading"]
-    tokens = windows.join(items, "window").select(
+    tokens = _hits(windows, items, rules).select(
         *pair,
         "n_tokens",
         "place",
@@ -100,6 +106,31 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     return join_summary(docs, contaminated, ["doc_id"], "left_anti").to(docs.schema)
 
 
+def _hits(windows: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
+    """Join equal windows. An item that another represents joins its common ones only to documents it already met."""
+    holders = items.groupBy("window").agg(F.count_distinct("item_id").alias("n_items"))
+    common = checkpoint(holders.where(F.col("n_items") > rules.common_items))
+    if common.isEmpty():
+        return windows.join(items, "window")
+    shared = checkpoint(items.join(common, "window", "left_semi"))
+    represented = checkpoint(shared.join(_representatives(shared, rules), ["item_id", "reading"], "left_anti"))
+    windows = checkpoint(windows)
+    hits = join_summary(windows, items.join(represented, ["item_id", "window"], "left_anti"), ["window"])
+    wanted = checkpoint(hits.select("doc_id", "item_id").distinct()).join(represented, "item_id")
+    return hits.unionByName(windows.join(wanted, ["doc_id", "window"]))
+
+
+def _representatives(shared: DataFrame, rules: MatchRules) -> DataFrame:
+    """Pick one of the items whose common windows lie alike, repeat their values alike and have as much to cover."""
+    item = ["item_id", "reading", "n_tokens"]
+    placed = shared.withColumn("place", F.col("place") - F.min("place").over(Window.partitionBy(*item)))
+    tokens = placed.select(*item, "window", "place", F.posexplode("expected").alias("step", "spelling")).distinct()
+    values = tokens.groupBy(*item, "spelling").agg(F.bit_xor(F.xxhash64("window", "place", "step")).alias("uses"))
+    wordings = values.groupBy(*item).agg(F.bit_xor(F.xxhash64("uses")).alias("wording"))
+    classes = wordings.groupBy("reading", "wording", F.least("n_tokens", F.lit(rules.min_tokens)))
+    return classes.agg(F.min("item_id").alias("item_id"))
+
+
 def _consistent(aligned: DataFrame, rules: MatchRules) -> DataFrame:
     """Keep the aligned tokens that lie in a consistent alignment.
 
