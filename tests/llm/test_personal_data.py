@@ -95,6 +95,24 @@ def test_numbers_that_run_into_each_other_are_still_found(spans_of):
     ]
 
 
+def test_national_spellings_are_found_and_dates_are_not(spans_of):
+    accounts = ["gb82 west 1234 5698 7654 32", "GB82-WEST-1234-5698-7654-32"]
+    phones = ["020 7946 0958", "01 99 00 45 67", "030-23125000"]
+    calls = " ".join(f"tél {phone}" for phone in phones)
+    assert spans_of(" or ".join(accounts), calls, "3782 822463 10005 2024", "call 01.02.2020 12:30") == [
+        [("iban", account, 0.8) for account in accounts],
+        [("local_phone", phone, 0.65) for phone in phones],
+        [("card_number", "3782 822463 10005", 0.6)],
+        [],
+    ]
+
+
+def test_an_address_with_accents_is_masked_whole(spark):
+    texts = ["a josé.garcía@example.org, b", "zoë@example.org", "a@mail.bücher.example.", "请写a@example.org谢谢"]
+    masked = ["a [INTL_EMAIL], b", "[INTL_EMAIL]", "[EMAIL].", "请写[EMAIL]谢谢"]
+    assert rows_of(mask_personal_data(documents(spark, texts)), "doc_id", "text") == list(enumerate(masked))
+
+
 def test_masking_changes_only_the_spans_in_texts_of_any_length(spark):
     masked = {text: text for text in [*ODD_TEXTS, "7" * 200_000, "1 " * 100_000, "a." * 100_000 + "@"]}
     masked["é😀 a@example.org,10.0.0.1"] = "é😀 [EMAIL],[IP]"

@@ -64,7 +64,7 @@ def passes_mod_97(account: Column) -> Column:
         number = F.conv(symbol, 36, 10).cast("int")
         return (rest * F.when(number < 10, 10).otherwise(100) + number) % 97
 
-    rotated = F.regexp_replace(F.replace(account, F.lit(" ")), "^(.{4})(.*)$", "$2$1")
+    rotated = F.regexp_replace(F.translate(account, " -", ""), "^(.{4})(.*)$", "$2$1")
     return F.aggregate(F.split(rotated, ""), F.lit(0), step) == 1
 
 
@@ -76,6 +76,15 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(10, 15)
 
 
+def _is_iban(value: Column) -> Column:
+    """Ask for enough digits too, since one in 97 runs of plain words would pass the checksum."""
+    return (F.length(_digits(value)) >= 10) & passes_mod_97(value)
+
+
+def _is_beyond_ascii(value: Column) -> Column:
+    return F.octet_length(value) > F.length(value)
+
+
 def _is_ip(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
@@ -104,13 +113,23 @@ class Recogniser:
     is_valid: Callable[[Column], Column] | None = None
 
 
+_EMAIL_WORDS = ("contact", "correo", "courriel", "email", "mail")
 _CARD_WORDS = ("amex", "card", "carte", "credit", "debit", "karte", "kreditkarte", "mastercard", "tarjeta", "visa")
-_PHONE_WORDS = ("call", "cell", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "telephone", "téléphone")
+_PHONE_WORDS = "call cell fax mobile phone tel tél telefon teléfono telephone téléphone".split()
 _ADDRESS_WORDS = ("address", "client", "host", "ip", "login", "server")
 _IBAN_FORMS = "|".join(
-    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:[\x20-]?[A-Z0-9]){{{length - 4}}}"
     for length, countries in IBAN_COUNTRIES.items()
 )
+# Digits, and the letters and accents of the Latin, Greek and Cyrillic scripts.
+_WIDE = r"A-Za-z0-9À-ԯḀ-῿"
+_WIDE_EMAIL = rf"(?<![{_WIDE}._%+-])[{_WIDE}._%+-]++@[{_WIDE}-]++(?:\.[{_WIDE}-]++)++"
+# Card numbers stand in one piece, in four groups of four, or in groups of four, six and the rest.
+_CARD_FORMS = r"[0-9]{14,19}|[0-9]{4}([\x20-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})"
+# National phone numbers: North American ones, and those with a leading zero, in one piece or in groups.
+_LOCAL_PHONE_FORMS = (
+    r"[0-9]{3}([\x20.-])[0-9]{3}\1[0-9]{4}|0[0-9]{9,10}|0[0-9]{1,4}([\x20.-])[0-9]{2,8}(?:\2[0-9]{2,4}){0,3}"
+)
 
 # These score so high that no doubting word takes them below the default limit.
 BASE_RECOGNISERS = (
@@ -118,7 +137,7 @@ BASE_RECOGNISERS = (
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         0.9,
-        ("contact", "correo", "courriel", "email", "mail"),
+        _EMAIL_WORDS,
     ),
     Recogniser("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", 0.7, _ADDRESS_WORDS, _is_ip),
     Recogniser("card", r"[0-9](?:[\x20-]?[0-9])++", 0.8, _CARD_WORDS, _is_card),
@@ -126,12 +145,11 @@ BASE_RECOGNISERS = (
 )
 # The first two find cards and phones that run into a neighbouring number, which spoils the base match.
 FURTHER_RECOGNISERS = (
-    Recogniser(
-        "card_number", r"\b(?:[0-9]{14,19}|[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b", 0.6, _CARD_WORDS, _is_card
-    ),
+    Recogniser("card_number", rf"(?=[0-9])\b(?:{_CARD_FORMS})\b", 0.6, _CARD_WORDS, _is_card),
     Recogniser("area_phone", r"(?:\+[0-9]{1,3}\x20?)?\([0-9]{3}\)\x20?[0-9]{3}[.-][0-9]{4}\b", 0.6, _PHONE_WORDS),
-    Recogniser("local_phone", r"\b(?:[0-9]{3}([\x20.-])[0-9]{3}\1[0-9]{4}|0[0-9]{9,10})\b", 0.3, _PHONE_WORDS),
-    Recogniser("iban", rf"(?=[A-Z]{{2}}[0-9])\b(?:{_IBAN_FORMS})\b", 0.8, ("account", "bank", "iban"), passes_mod_97),
+    Recogniser("local_phone", rf"(?=[0-9])\b(?:{_LOCAL_PHONE_FORMS})\b", 0.3, _PHONE_WORDS, _is_phone),
+    Recogniser("intl_email", _WIDE_EMAIL, 0.9, _EMAIL_WORDS, _is_beyond_ascii),
+    Recogniser("iban", rf"(?i)(?=..[0-9])\b(?:{_IBAN_FORMS})\b", 0.8, ("account", "bank", "iban"), _is_iban),
     Recogniser(
         "ipv6", r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+(?!:?\w)", 0.6, _ADDRESS_WORDS, _is_ipv6
     ),
