@@ -82,6 +82,14 @@ def test_records_are_found_however_the_archive_arrives():
     assert b"".join(block for _, block in parse_records(bytes([byte]) for byte in archive)) == MESSAGE
 
 
+@pytest.mark.parametrize("n_lost", [5, 8, 30, len(MESSAGE)])
+def test_a_record_that_is_cut_short_takes_no_later_record_with_it(n_lost):
+    overlong = response("overlong", MESSAGE).replace(b"Content-Length: ", b"Content-Length: 99")
+    archive = [response("cut", MESSAGE)[:-n_lost], response("next", MESSAGE), overlong, response("last", MESSAGE)]
+    found = [(fields["warc-record-id"], block == MESSAGE) for fields, block in parse_records(archive)]
+    assert found == [("cut", False), ("next", True), ("overlong", False), ("last", True)]
+
+
 @pytest.mark.parametrize("body", [b"", b"5\r\nhell", b"5\r\nhello!!0\r\n\r\n", b"-1\r\n\r\n", b"5\r\nhello\r\n"])
 def test_broken_chunks_give_no_payload(body):
     assert parse_response(CHUNKED + body) == (200, None)

@@ -12,6 +12,7 @@ import itertools
 import urllib.parse
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -38,6 +39,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _HTTP_RESPONSE = "application/http; msgtype=response"
 _MAX_SEGMENT_BYTES = 8 << 20
 _ROWS_AT_ONCE = 256
+_RENAMES_AT_ONCE = 16
 _SEGMENTS = "origin string, number long, total_length long, is_cut boolean, fields map<string,string>, block binary"
 _PAYLOADS = "fields map<string,string>, n_segments int, problem string, http_status int, payload binary, digest string"
 
@@ -88,10 +90,7 @@ def write_warc(pages: DataFrame, folder: str, layout: WarcLayout = WarcLayout())
 
     lines = _map_rows(pages, members, "member binary").select(F.col("member").cast("string"))
     lines.write.option("maxRecordsPerFile", layout.records_per_file).text(folder, compression="none", lineSep="\0")
-    archives = Folder(pages.sparkSession, folder)
-    for name in [name for name in archives.names() if name.endswith(".txt")]:
-        if not archives.rename(name, f"{name.removesuffix('.txt')}.warc.gz"):
-            raise OSError(f"could not rename {name} in {folder}")
+    _name_archives(pages.sparkSession, folder)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -136,6 +135,18 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
+def _name_archives(spark: SparkSession, folder: str) -> None:
+    """Give the text sink's files their true extension, several at once since each takes a call to the store."""
+    archives = Folder(spark, folder)
+
+    def rename(name: str) -> None:
+        if not archives.rename(name, f"{name.removesuffix('.txt')}.warc.gz"):
+            raise OSError(f"could not rename {name} in {folder}")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, [name for name in archives.names() if name.endswith(".txt")]))
+
+
 def _map_rows(rows: DataFrame, convert: Callable[[Iterable[dict]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream a task's rows through a generator, holding only a few of them as Python objects."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -30,7 +30,8 @@ def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], byt
     """Go through the fields and blocks of an archive that arrives in pieces, holding one record at a time.
 
     Field names are in lower case. Bytes between records are skipped, a record without a usable length has an
-    empty block, and one that the archive cuts short has what there is of its block.
+    empty block, and one that is cut short has what there is of its block. If no record end stands where the length
+    says, the block stops at the next record's start, so that the damage takes no further record with it.
     """
     pieces, held = iter(pieces), bytearray()
 
@@ -40,8 +41,11 @@ def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], byt
         return piece is not None
 
     def find(marker: bytes) -> int:
-        while (place := held.find(marker)) < 0 and read_more():
-            pass
+        searched = 0
+        while (place := held.find(marker, searched)) < 0:
+            searched = max(len(held) - len(marker), 0)
+            if not read_more():
+                break
         return place
 
     while (start := find(RECORD_START)) >= 0:
@@ -50,8 +54,11 @@ def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], byt
         fields = _parse_fields(held[:head_end])
         del held[: head_end + len(_BLANK_LINE)]
         length = whole_number(fields.get("content-length")) or 0
-        while len(held) < length and read_more():
+        while len(held) < length + len(RECORD_START) and read_more():
             pass
+        ends_there = len(held) >= length and _BLANK_LINE.startswith(held[length : length + len(_BLANK_LINE)])
+        if not ends_there and (next_start := held.find(RECORD_START, 0, length + len(RECORD_START))) >= 0:
+            length = next_start
         yield fields, bytes(held[:length])
         del held[:length]
 
