@@ -4,6 +4,12 @@ Filters come first, so that later stages work on less. Poor documents go before
 the document which stays of a group is a good one.
 """
 
+import argparse
+import hashlib
+import itertools
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +19,12 @@ from tradeloom.llm.decontamination import drop_contaminated
 from tradeloom.llm.minhash import drop_near_duplicates
 from tradeloom.llm.personal_data import mask_personal_data
 from tradeloom.llm.queries import read_table, word_vocabulary
+from tradeloom.session import build_session
+from tradeloom.sources.filesystem import Folder
 from tradeloom.workspace import new_folder
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier co-trained on ``labels`` rejects, which includes null and wordless texts."""
@@ -50,13 +60,49 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read again for the next.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last of :func:`run_stages`' results.
 
     Further columns pass through every stage, and an empty table gives an empty result.
     """
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    *_, last = run_stages(spark, sf_dir, output).values()
+    return spark.read.parquet(last)
+
+
+def run_stages(spark: SparkSession, sf_dir: str, output: str | None = None) -> dict[str, str]:
+    """Write each stage's result as Parquet and read it again for the next. Returns their paths by stage.
+
+    ``output`` is a shared folder, by default a new one. A run into the same folder goes on after the last stage
+    that was finished from the same input files, judged by their names, sizes and times. Nothing is overwritten:
+    a stage that was stopped halfway is written anew beside its remains.
+    """
+    folder = f"{output.rstrip('/')}/{_input_digest(spark, sf_dir)}" if output else new_folder(spark, "corpus")
+    stored, docs, paths = Folder(spark, folder), read_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        attempts = (f"{name}-{number}" for number in itertools.count(1))
+        attempt = next(one for one in attempts if stored.exists(f"{one}/_SUCCESS") or not stored.exists(one))
+        paths[name] = f"{folder}/{attempt}"
+        if not stored.exists(f"{attempt}/_SUCCESS"):
+            stage(spark, docs, sf_dir).write.parquet(paths[name])
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
+def _input_digest(spark: SparkSession, sf_dir: str) -> str:
+    files = [sorted(Folder(spark, f"{sf_dir}/{table}.parquet").files()) for table in INPUT_TABLES]
+    return hashlib.sha256(json.dumps(files).encode()).hexdigest()[:16]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and tell how many documents each stage kept and where."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mask and encode a corpus.")
+    parser.add_argument("--data", required=True, help=f"folder with the Parquet tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("--output", required=True, help="shared folder for the results; give it again to resume")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, path in run_stages(spark, options.data, options.output).items():
+        print(f"{name}: {spark.read.parquet(path).count()} documents in {path}")
+
+
+if __name__ == "__main__":
+    main()

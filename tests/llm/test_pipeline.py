@@ -1,6 +1,8 @@
 """The corpus pipeline on planted cases. The junk, the question and the personal data are made up for the tests."""
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -47,6 +49,32 @@ def test_each_stage_takes_odd_rows_as_its_own_input(spark, data_dir, name, stage
     assert len(rows_of(result)) == 2 * len(texts) - wordless
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage_unless_the_input_changed(
+    spark, data_dir, tmp_path, monkeypatch, capsys
+):
+    started, failing = [], {"second"}
+
+    def stage_named(name):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(F.assert_true((F.col("doc_id") < 0) | F.lit(name not in failing)).isNull())
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage_named("first"), stage_named("second")])
+    documents(spark, CLEAN).write.parquet(f"{data_dir}/documents.parquet")
+    output = str(tmp_path / "output")
+    with pytest.raises(PySparkException, match="is not true"):
+        corpus_pipeline.run(spark, data_dir, output)
+    failing.clear()
+    assert [corpus_pipeline.run(spark, data_dir, output).count() for _ in range(2)] == [20, 20]
+    assert started == ["first", "second", "second"]
+
+    documents(spark, JUNK).write.parquet(f"{data_dir}/documents.parquet", mode="append")
+    corpus_pipeline.main(["--data", data_dir, "--output", output])
+    assert started[3:] == ["first", "second"] and "second: 30 documents" in capsys.readouterr().out
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "ids") == []
