@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, frame_of, rows_of
-from tradeloom.llm import queries
+from tradeloom.llm import decontamination, queries
 from tradeloom.llm.decontamination import MatchRules, drop_contaminated, find_contamination, flag_contamination
 from tradeloom.llm.templates import readings_of
 from tradeloom.llm.texts import text_pieces
@@ -61,7 +61,7 @@ def test_enough_of_an_item_has_to_match_even_if_it_is_interrupted(found_in):
     assert found_in(*map(" ".join, passages)) == [(0, 3, False), (2, 3, False)]
 
 
-def test_wording_that_many_items_share_pairs_a_document_with_one_of_them(spark):
+def test_wording_that_many_items_share_pairs_a_document_with_each_of_them(spark):
     lead_in, closing = prose("lead-in", 10), prose("closing", 15)
     items = [f"{lead_in} {prose(n, 20)}" for n in range(30)] + [f"{prose(n, n)} {closing}" for n in range(30, 60)]
     items += [ORIGINAL.replace("3", str(n)) for n in range(60, 90)] + [ORIGINAL.replace("3", "4", 1)]
@@ -72,11 +72,38 @@ def test_wording_that_many_items_share_pairs_a_document_with_one_of_them(spark):
         rows_of(find_contamination(docs, benchmark, MatchRules(max_conflict_percent=0, common_items=limit)))
         for limit in (8, len(items))
     )
-    assert set(few) <= set(every) and len(few) < 10 and len(every) > 90
+    assert few == every and len(every) > 90
     assert {pair[0] for pair in few} == {pair[0] for pair in every} == {1, 2, 3, 4, 5}
     assert {(1, 17), (2, 30), (3, 45), (4, 77), (5, 90)} <= {pair[:2] for pair in few}
 
 
+def test_all_variants_of_a_template_are_counted_without_listing_them(spark):
+    benchmark = frame_of(spark, [(n, ORIGINAL.replace("3", str(n))) for n in range(10, 1010)], ITEMS)
+    docs = documents(spark, [ORIGINAL])
+    assert rows_of(flag_contamination(docs, benchmark)) == [(0, True, 1000, 10, 1.0, True)]
+    listed, _ = decontamination._pairs(docs, benchmark, MatchRules(), list_all=False)
+    assert listed.count() < 10
+
+
+def test_the_count_and_the_best_item_do_not_depend_on_what_is_common(spark):
+    closing, story = prose("closing", 15), "{} " + prose("story", 8) + " {} " + prose("goes on", 6)
+    price = prose("price", 6) + " {} " + prose("of it", 6)
+    items = [(n, f"{prose(n, 20 - n)} {closing}") for n in range(10)]
+    items += [(n, f"{story.format(n, n + 100)} {prose(n, n - 9)} {n}") for n in range(10, 20)]
+    items += [(n, price.format(f"Mary {prose(n, 1).title()}")) for n in range(20, 30)]
+    items += [(30, f"{prose(30, 25)} {closing}"), (30, f"{closing} {prose(31, 60)}")]
+    contradicts_the_shortest = f"{story.format(1, 2)} {prose(10, 1)} 3"
+    texts = [closing, contradicts_the_shortest, price.format(prose(20, 1).title()), items[3][1]]
+    docs, benchmark = documents(spark, texts), frame_of(spark, items, ITEMS)
+    for limit in (1, 8, len(items)):
+        assert rows_of(flag_contamination(docs, benchmark, MatchRules(common_items=limit))) == [
+            (0, True, 11, 9, 15 / 26, False),
+            (1, True, 9, 11, 16 / 19, True),
+            (2, True, 10, 20, 1.0, False),
+            (3, True, 11, 3, 1.0, False),
+        ]
+
+
 def test_items_without_spaces_are_matched_by_character(spark):
     benchmark = frame_of(spark, [(1, "小狗有3个苹果，吃了1个以后还剩下几个苹果？")], ITEMS)
     docs = documents(spark, ["今天的题目是小狗有25个苹果。吃了7个以后还剩下几个苹果呢"])

@@ -3,7 +3,7 @@
 Both sides become templates, and their windows are joined by hash. The windows that put an item at the same place
 in a document form an alignment, which counts if it fills the item's slots consistently. A Bloom filter of bounded
 size keeps nearly all other windows out of the shuffle, so the benchmark itself may have any size. Wording that many
-items share, such as an instruction, does not pair a document with each of them.
+items share, such as an instruction, is judged once for all of them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -36,8 +36,8 @@ class MatchRules:
     copy is found whatever its slots.
 
     A window is common if over ``common_items`` items have it. Items with just the same common wording form a
-    class, and a document that holds nothing else of them is paired only with the smallest id of that class. So
-    this number never changes which documents are found.
+    class, and one of them is judged for all of which a document holds nothing else. This number only saves work,
+    and never changes a result.
     """
 
     window_tokens: int = 8
@@ -55,31 +55,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     some slot was only found with another value. Case, punctuation and spacing are ignored. Null and empty texts
     match nothing, rows without an id are passed over, and rows that repeat an id count as one document or item.
     """
-    items = checkpoint(_item_windows(benchmark, rules))
-    n_windows, widths = items.agg(F.count("*"), F.collect_set(F.size("kinds"))).first()
-    windows = _document_windows(docs, _bloom_filter(items, n_windows), sorted(widths))
-    pair = ["doc_id", "item_id", "reading"]
-    tokens = _hits(windows, items, rules).select(
-        *pair,
-        "n_tokens",
-        "place",
-        (F.col("doc_place") - F.col("place")).alias("alignment"),
-        F.posexplode(F.arrays_zip(F.col("kinds").alias("kind"), "expected", "found")).alias("step", "token"),
-    )
-    aligned = tokens.select(*pair, "n_tokens", "alignment", (F.col("place") + F.col("step")).alias("place"), "token.*")
-
-    matched = _consistent(aligned.distinct(), rules).groupBy(*pair, "n_tokens", "place")
-    matched = matched.agg(F.bool_and(F.col("found") != F.col("expected")).alias("is_changed"))
-    readings = matched.groupBy(*pair).agg(
-        F.count_distinct("place").alias("n_matched"),
-        F.max("n_tokens").alias("n_tokens"),
-        F.bool_or("is_changed").alias("reparameterised"),
-    )
-    readings = readings.where(F.col("n_matched") >= F.least("n_tokens", F.lit(rules.min_tokens)))
-    coverage = (F.col("n_matched") / F.col("n_tokens")).alias("coverage")
-    best = F.max(F.struct(coverage, ~F.col("reparameterised"), "n_matched", "reparameterised")).alias("best")
-    pairs = readings.groupBy("doc_id", "item_id").agg(best)
-    return pairs.select("doc_id", "item_id", "best.n_matched", "best.coverage", "best.reparameterised")
+    pairs, _ = _pairs(docs, benchmark, rules, list_all=True)
+    return pairs
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -89,7 +66,11 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     For a clean document they are null, 0 and false.
     """
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised")).alias("best")
-    found = find_contamination(docs, benchmark, rules).groupBy("doc_id").agg(F.count("*").alias("n_items"), best)
+    pairs, unlisted = _pairs(docs, benchmark, rules, list_all=False)
+    found = pairs.groupBy("doc_id").agg(F.count("*").alias("n_items"), best)
+    if unlisted is not None:
+        found = found.unionByName(unlisted, allowMissingColumns=True)
+        found = found.groupBy("doc_id").agg(F.sum("n_items").alias("n_items"), F.min("best").alias("best"))
     return join_summary(docs.select("doc_id"), found, ["doc_id"], "left").select(
         "doc_id",
         F.col("best").isNotNull().alias("contaminated"),
@@ -102,33 +83,102 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """Keep, with all their columns, the rows of the documents that hold no item."""
-    contaminated = find_contamination(docs, benchmark, rules).select("doc_id")
-    return join_summary(docs, contaminated, ["doc_id"], "left_anti").to(docs.schema)
+    pairs, _ = _pairs(docs, benchmark, rules, list_all=False)
+    return join_summary(docs, pairs.select("doc_id"), ["doc_id"], "left_anti").to(docs.schema)
 
 
-def _hits(windows: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
-    """Join equal windows. An item that another represents joins its common ones only to documents it already met."""
+def _pairs(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules, list_all: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """Return pairs and, if there are classes, the further ``n_items`` that a ``doc_id`` holds of each class.
+
+    A document meets an item by a window that is not common. Such a pair is judged by itself, since that window
+    may add to the match or contradict it. All other members of a class share one verdict. Without ``list_all``,
+    only those that can be the best covered are listed, and the rest are counted.
+    """
+    items = checkpoint(_item_windows(benchmark, rules))
+    n_windows, widths = items.agg(F.count("*"), F.collect_set(F.size("kinds"))).first()
+    windows = _document_windows(docs, _bloom_filter(items, n_windows), sorted(widths))
     holders = items.groupBy("window").agg(F.count_distinct("item_id").alias("n_items"))
     common = checkpoint(holders.where(F.col("n_items") > rules.common_items))
     if common.isEmpty():
-        return windows.join(items, "window")
-    shared = checkpoint(items.join(common, "window", "left_semi"))
-    represented = checkpoint(shared.join(_representatives(shared, rules), ["item_id", "reading"], "left_anti"))
-    windows = checkpoint(windows)
-    hits = join_summary(windows, items.join(represented, ["item_id", "window"], "left_anti"), ["window"])
-    wanted = checkpoint(hits.select("doc_id", "item_id").distinct()).join(represented, "item_id")
-    return hits.unionByName(windows.join(wanted, ["doc_id", "window"]))
-
-
-def _representatives(shared: DataFrame, rules: MatchRules) -> DataFrame:
-    """Pick one of the items whose common windows lie alike, repeat their values alike and have as much to cover."""
+        return _best_readings(_judged(windows.join(items, "window"), rules)), None
+
+    # An id with several texts has no one layout or length, so it joins no class and is met by all its windows.
+    mixed = items.groupBy("item_id", "reading", "place").count().where(F.col("count") > 1)
+    shared = checkpoint(items.join(common, "window", "left_semi").join(mixed, "item_id", "left_anti"))
+    members, windows = checkpoint(_members(shared, rules)), checkpoint(windows)
+    classes = members.select("item_id", "class_id").distinct()
+    representatives = shared.join(classes.where("item_id = class_id"), "item_id", "left_semi")
+    held = _judged(join_summary(windows, representatives, ["window"]), rules)
+    held = checkpoint(held.select("doc_id", F.col("item_id").alias("class_id"), "reading"))
+    hits = join_summary(windows, items.join(shared, ["item_id", "window"], "left_anti"), ["window"])
+    met = checkpoint(hits.select("doc_id", "item_id").distinct())
+
+    def held_with_count(pairs: DataFrame) -> DataFrame:
+        counts = pairs.join(classes, "item_id").groupBy("doc_id", "class_id").count()
+        return held.join(counts, ["doc_id", "class_id"], "left").fillna(0, "count")
+
+    if list_all:
+        chosen = held.join(members, ["class_id", "reading"])
+    else:
+        # One member more than the document has met includes the shortest that it has not.
+        ranks = held_with_count(met).withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("count") + 1)))
+        chosen = ranks.join(members, ["class_id", "reading", "rank"])
+    listed = checkpoint(met.union(chosen.select("doc_id", "item_id")).distinct())
+    hits = hits.unionByName(windows.join(listed.join(shared, "item_id"), ["doc_id", "window"]))
+
+    sizes = classes.groupBy("class_id").agg(F.count("*").alias("n_members"))
+    unlisted = held_with_count(listed).drop("reading").distinct().join(sizes, "class_id")
+    n_unlisted = (F.col("n_members") - F.col("count")).alias("n_items")
+    return _best_readings(_judged(hits, rules)), unlisted.select("doc_id", n_unlisted)
+
+
+def _members(shared: DataFrame, rules: MatchRules) -> DataFrame:
+    """Class the items whose common windows lie alike, repeat their values alike and have as much to cover.
+
+    Returns a row per item and reading, with the smallest id of its class as ``class_id``, and its ``rank`` in the
+    class by ``n_tokens`` and then by id.
+    """
     item = ["item_id", "reading", "n_tokens"]
     placed = shared.withColumn("place", F.col("place") - F.min("place").over(Window.partitionBy(*item)))
     tokens = placed.select(*item, "window", "place", F.posexplode("expected").alias("step", "spelling")).distinct()
     values = tokens.groupBy(*item, "spelling").agg(F.bit_xor(F.xxhash64("window", "place", "step")).alias("uses"))
-    wordings = values.groupBy(*item).agg(F.bit_xor(F.xxhash64("uses")).alias("wording"))
-    classes = wordings.groupBy("reading", "wording", F.least("n_tokens", F.lit(rules.min_tokens)))
-    return classes.agg(F.min("item_id").alias("item_id"))
+    to_cover = F.least("n_tokens", F.lit(rules.min_tokens))
+    wordings = values.groupBy(*item).agg(F.bit_xor(F.xxhash64("uses", to_cover)).alias("wording"))
+    wordings = wordings.withColumn("wording", F.bit_xor("wording").over(Window.partitionBy("item_id")))
+    alike = Window.partitionBy("wording", "reading")
+    rank = F.row_number().over(alike.orderBy("n_tokens", "item_id"))
+    return wordings.select(*item, F.min("item_id").over(alike).alias("class_id"), rank.alias("rank"))
+
+
+def _judged(hits: DataFrame, rules: MatchRules) -> DataFrame:
+    """Turn equal windows into a row per document, item and reading in which enough of the item is matched."""
+    pair = ["doc_id", "item_id", "reading"]
+    tokens = hits.select(
+        *pair,
+        "n_tokens",
+        "place",
+        (F.col("doc_place") - F.col("place")).alias("alignment"),
+        F.posexplode(F.arrays_zip(F.col("kinds").alias("kind"), "expected", "found")).alias("step", "token"),
+    )
+    aligned = tokens.select(*pair, "n_tokens", "alignment", (F.col("place") + F.col("step")).alias("place"), "token.*")
+
+    matched = _consistent(aligned.distinct(), rules).groupBy(*pair, "n_tokens", "place")
+    matched = matched.agg(F.bool_and(F.col("found") != F.col("expected")).alias("is_changed"))
+    readings = matched.groupBy(*pair).agg(
+        F.count_distinct("place").alias("n_matched"),
+        F.max("n_tokens").alias("n_tokens"),
+        F.bool_or("is_changed").alias("reparameterised"),
+    )
+    return readings.where(F.col("n_matched") >= F.least("n_tokens", F.lit(rules.min_tokens)))
+
+
+def _best_readings(readings: DataFrame) -> DataFrame:
+    coverage = (F.col("n_matched") / F.col("n_tokens")).alias("coverage")
+    best = F.max(F.struct(coverage, ~F.col("reparameterised"), "n_matched", "reparameterised")).alias("best")
+    pairs = readings.groupBy("doc_id", "item_id").agg(best)
+    return pairs.select("doc_id", "item_id", "best.n_matched", "best.coverage", "best.reparameterised")
 
 
 def _consistent(aligned: DataFrame, rules: MatchRules) -> DataFrame:
