@@ -133,6 +133,18 @@ def test_a_verbatim_copy_is_found_even_if_it_is_nearly_all_slots(spark):
     assert rows_of(pairs, "doc_id", "item_id", "coverage", "reparameterised") == [(n, n, 1.0, False) for n in (0, 1)]
 
 
+def test_slots_that_crowd_together_do_not_hide_a_question(spark):
+    short = "{} paid {} ${} for {} apples, so what does each cost?"
+    crowded = "{} gave {} ${}, {} ${} and {} ${}, so who has most?"
+    items = [short.format("Tom", "Anna", 5, 3), crowded.format("Tom", "Anna", 5, "Ben", 6, "Cleo", 7)]
+    copies = [short.format("Max", "Lena", 8, 4), crowded.format("Max", "Lena", 1, "Dan", 2, "Eve", 3)]
+    docs = documents(spark, [*copies, short.format("Max", "Max", 8, 4)])
+    benchmark = frame_of(spark, enumerate(items), ITEMS)
+    pairs = find_contamination(docs, benchmark)
+    assert rows_of(pairs, "doc_id", "item_id", "coverage", "reparameterised") == [(n, n, 1.0, True) for n in (0, 1)]
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(2,)]
+
+
 def test_longer_names_and_unit_signs_do_not_hide_a_question(found_in):
     assert found_in(
         QUESTION.format("Mary Jane", "Jean-Luc", "4 km", "Mary Jane", "Jean-Luc", "4 km", "Mary Jane"),

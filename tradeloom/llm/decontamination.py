@@ -29,9 +29,9 @@ _WINDOWS = "id long, reading long, n_tokens long, place long, window long, spell
 class MatchRules:
     """When a document holds an item.
 
-    Windows have ``window_tokens`` tokens, of which at least half are not slots. An item of fewer tokens has
-    windows of ``min_item_tokens``, and a still shorter one is never found. The matched windows must cover
-    ``min_tokens`` of the item, or all of a shorter one. An alignment may contradict itself in at most
+    Windows have ``window_tokens`` tokens. An item of fewer tokens has windows of ``min_item_tokens``, and a still
+    shorter one is never found. The matched windows must cover ``min_tokens`` of the item, or all of a shorter one.
+    An alignment needs half a window of tokens that are not slots, anywhere in it, and may contradict itself in at most
     ``max_conflict_percent`` of its slots. Each of the three readings of a text is judged by itself, so a verbatim
     copy is found whatever its slots.
 
@@ -185,7 +185,7 @@ def _consistent(aligned: DataFrame, rules: MatchRules) -> DataFrame:
     """Keep the aligned tokens that lie in a consistent alignment.
 
     A slot conflicts if its value in the item was first replaced by something else, or if it is a name that first
-    stood for somebody else.
+    stood for somebody else. An alignment of nearly nothing but slots would fit any list, and does not count.
     """
     alignment = Window.partitionBy("doc_id", "item_id", "reading", "alignment")
 
@@ -198,7 +198,10 @@ def _consistent(aligned: DataFrame, rules: MatchRules) -> DataFrame:
     judged = aligned.repartition("doc_id", "item_id").withColumn("conflicts", conflicts)
     n_conflicts, n_slots = (F.count_if(mark).over(alignment) for mark in ("conflicts", F.col("kind") != LITERAL))
     judged = judged.withColumn("is_consistent", 100 * n_conflicts <= rules.max_conflict_percent * n_slots)
-    return judged.where("is_consistent")
+    of_one_text = Window.partitionBy("doc_id", "item_id", "reading", "alignment", "n_tokens")
+    width = F.when(F.col("n_tokens") >= rules.window_tokens, rules.window_tokens).otherwise(rules.min_item_tokens)
+    judged = judged.withColumn("is_worded", 2 * F.count_if(F.col("kind") == LITERAL).over(of_one_text) >= width)
+    return judged.where("is_consistent AND is_worded")
 
 
 def _window_rows(
@@ -243,11 +246,12 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
         for ids, reading, templates in _readings(batches):
             lengths = templates.spellings.lengths
             widths = np.where(lengths >= rules.window_tokens, rules.window_tokens, rules.min_item_tokens)
-            slots_before = np.concatenate([[0], np.cumsum(templates.kinds != LITERAL)])
+            literals_before = np.concatenate([[0], np.cumsum(templates.kinds == LITERAL)])
+            # No alignment can have more literal tokens than its whole item.
+            is_worded = 2 * np.diff(literals_before[templates.spellings.offsets]) >= widths
             for width in np.unique(widths).tolist():
                 hashes = _window_hashes(reading, templates, width)
-                starts = np.flatnonzero(np.repeat(widths, lengths)[: len(hashes)] == width)
-                starts = starts[2 * (slots_before[starts + width] - slots_before[starts]) <= width]
+                starts = np.flatnonzero(np.repeat(is_worded & (widths == width), lengths)[: len(hashes)])
                 yield _window_rows(ids, reading, templates, starts, hashes, width)
 
     windows = _identified(benchmark, "item_id").mapInArrow(cut, _WINDOWS)
