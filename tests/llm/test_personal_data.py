@@ -89,6 +89,20 @@ def test_nearby_words_raise_and_lower_the_score(spans_of):
     ]
 
 
+def test_one_word_supports_every_number_of_a_list_within_its_reach(spark):
+    masked = {
+        "Call 555-010-0199 or 555-010-0188": "Call [LOCAL_PHONE] or [LOCAL_PHONE]",
+        "SSN: 123-45-6789, 234-56-7890": "SSN: [SSN], [SSN]",
+        "123456780, 123456780 (routing)": "[ROUTING_NUMBER], [ROUTING_NUMBER] (routing)",
+    }
+    for filler in "-§€😀":
+        for n_fillers, far in ((25, "[SSN]"), (26, "234-56-7890")):
+            edge, gap = filler * 200, filler * n_fillers
+            masked[f"{edge}SSN 123-45-6789{gap}234-56-7890"] = f"{edge}SSN [SSN]{gap}{far}"
+            masked[f"234-56-7890{gap}123-45-6789 SSN{edge}"] = f"{far}{gap}[SSN] SSN{edge}"
+    assert rows_of(mask_personal_data(documents(spark, masked)), "doc_id", "text") == list(enumerate(masked.values()))
+
+
 def test_numbers_that_run_into_each_other_are_still_found(spans_of):
     assert spans_of("+1 (555) 010-0199 4111111111111111") == [
         [("area_phone", "+1 (555) 010-0199", 0.6), ("card_number", "4111111111111111", 0.6)]

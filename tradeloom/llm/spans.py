@@ -1,6 +1,7 @@
 """Column expressions that find the matches of a pattern together with their places in the text."""
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 # Characters on each side of a match that count as its neighbourhood.
 CONTEXT_CHARS = 40
 
+# A character takes at most four bytes, so one that is cut in two lies beyond the neighbourhood.
+_CONTEXT_BYTES = 4 * CONTEXT_CHARS
 _SCAN_LENGTH = 256
 _MATCHES = "array<struct<value:string,start:long,end:long,byte_start:long,byte_end:long,before:string,after:string>>"
 
@@ -47,29 +50,35 @@ def matches(text: Column, pattern: str) -> Column:
     """List the leftmost non-overlapping matches of a pattern that can't match nothing. A null text has none.
 
     Each has its ``value``, its ``start`` and exclusive ``end`` in code points, ``byte_start`` and ``byte_end``
-    in UTF-8, and the text ``before`` and ``after`` it, as far as ``CONTEXT_CHARS`` or the next match.
+    in UTF-8, and ``CONTEXT_CHARS`` of the text ``before`` and ``after`` it, other matches included.
     """
 
-    def located(values: Column, gaps: Column) -> Column:
+    def located(values: Column, gaps: Column, data: Column) -> Column:
         def ends_in(length: Callable[[Column], Column]) -> Column:
             return running_totals(F.transform(values, lambda value, i: length(gaps[i]) + length(value)))
 
+        def cut(start: Column, end: Column) -> Column:
+            return F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+
         def described(value: Column, i: Column, ends: Column) -> Column:
+            byte_start, byte_end = ends[1][i] - F.octet_length(value), ends[1][i]
+            before = cut(F.greatest(byte_start - _CONTEXT_BYTES, F.lit(0)), byte_start)
+            after = cut(byte_end, byte_end + _CONTEXT_BYTES)
             return F.struct(
                 value.alias("value"),
                 (ends[0][i] - F.length(value)).alias("start"),
                 ends[0][i].alias("end"),
-                (ends[1][i] - F.octet_length(value)).alias("byte_start"),
-                ends[1][i].alias("byte_end"),
-                F.right(gaps[i], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[i + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+                byte_start.alias("byte_start"),
+                byte_end.alias("byte_end"),
+                F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
+                F.substring(after, 1, CONTEXT_CHARS).alias("after"),
             )
 
         both_ends = F.array(ends_in(F.length), ends_in(F.octet_length))
         return let(both_ends, lambda ends: F.transform(values, lambda value, i: described(value, i, ends)))
 
     def if_any(values: Column) -> Column:
-        found = let(F.split(text, pattern), lambda gaps: located(values, gaps))
+        found = let(F.split(text, pattern), lambda gaps: let(text.cast("binary"), partial(located, values, gaps)))
         return F.when(F.size(values) > 0, found).otherwise(F.array().cast(_MATCHES))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
