@@ -65,6 +65,21 @@ def test_candidates_are_assigned_values_and_long_runs(spark):
     assert all(text[start:end] == value for start, end, value in found)
 
 
+def test_a_value_is_a_candidate_after_any_run_of_spaces_and_tabs(spark):
+    leads = [f"password:{gap}{quote}" for gap in ("", " " * 4, "\t", " \t" * 50_000) for quote in ("", "'")]
+    leads.append("a_name_of_many_characters \t = \t")
+    texts = [f"{lead}s3cr3t!pass" for lead in [*leads, "password:\n", "link:\t//"]]
+    found = rows_of(find_candidates(documents(spark, texts)), "doc_id", "start", "end", "value")
+    assert found == [(n, len(lead), len(lead) + 11, "s3cr3t!pass") for n, lead in enumerate(leads)]
+
+
+def test_an_aligned_value_is_judged_like_any_other(spark, model):
+    gaps = (" ", "\t", " " * 100)
+    texts = [f'{name} ={gap}"k3x9q7m2z8w4v6b1n5c0j7h3g9f2d8s4"' for gap in gaps for name in ("token", "commit")]
+    judged = [row[1:] for row in rows_of(scan_secrets(documents(spark, texts), model), "doc_id", "score")]
+    assert judged == judged[:2] * len(gaps) and judged[0] > judged[1]
+
+
 def test_odd_rows_and_a_secret_at_the_end_of_a_very_long_text(spark, model):
     secret = "k3x9q7m2z8w4v6b1n5c0j7h3g9f2d8s4"
     long = f'{prose(1, 100_000)} token = "{secret}"'

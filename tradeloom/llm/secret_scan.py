@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from tradeloom.llm.spans import let, matches
 from tradeloom.workspace import checkpoint
 
-_ASSIGNED_VALUE = r"(?<=[=:]\x20{0,2}[\"']?)(?!//)[^\s\"',;]++"
-_ASSIGNED_NAME = r"[A-Za-z]*+[_-][A-Za-z_-]*+[\"']?\x20?[=:]"
+# What stands between an assignment's sign and its value. It is matched too, as a look-behind has a bounded length.
+_PADDING = r"[\x20\t]*+[\"']?"
+_ASSIGNED_VALUE = rf"(?<=[=:]){_PADDING}(?!//)[^\s\"',;]{{8,}}+"
+_ASSIGNED_NAME = r"[A-Za-z]*+[_-][A-Za-z_-]*+[\"']?[\x20\t]*+[=:]"
 _LONG_RUN = r"[A-Za-z0-9+/_-]{20,}+={0,2}"
 # An assigned value of eight characters or more, or a long run of hex or base64 that is not the name before one.
-CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?=[^\s\"',;]{{8}})(?:{_ASSIGNED_VALUE}|(?!{_ASSIGNED_NAME}){_LONG_RUN})"
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?:{_ASSIGNED_VALUE}|(?!{_ASSIGNED_NAME}){_LONG_RUN})"
 
 _MIN_WORD, _MAX_WORD = 4, 12
 # Places in a candidate that are counted per character: changes of class, then the classes themselves.
@@ -77,9 +79,17 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """List every candidate with its ``doc_id``, ``path``, ``value``, ``start``, ``end``, ``before`` and ``after``.
 
     Places are in code points, the end exclusive. Labelled with ``is_secret``, such rows train the forest.
+    The padding of an assigned value ends ``before`` and does not use up its reach, so the name is still seen.
     """
     found = docs.select("doc_id", F.col(path).alias("path"), F.inline(matches(F.col("text"), CANDIDATE)))
-    return found.drop("byte_start", "byte_end")
+    padding = F.regexp_extract("value", f"^{_PADDING}", 0)
+    return found.drop("byte_start", "byte_end").withColumns(
+        {
+            "value": F.substr("value", F.length(padding) + 1),
+            "start": F.col("start") + F.length(padding),
+            "before": F.concat("before", padding),
+        }
+    )
 
 
 def train_secret_model(
@@ -170,7 +180,7 @@ def _features(model: SecretModel) -> Column:
         length,
         *(F.regexp_count("value", F.lit(pattern)) / length for pattern in _TRANSITIONS),
         _dictionary_chars(model.dictionary) / length,
-        before.rlike(r"[=:]\x20*[\"']?\z"),
+        before.rlike(rf"[=:]{_PADDING}\z"),
         before.rlike(r"[\"']\z"),
     ]
     return F.concat(
