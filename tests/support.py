@@ -135,6 +135,12 @@ def rows_moved(spark: SparkSession, action: Callable[[], object], folder: Path)
     return sum(map(int, written)) + sum(frame.count() for frame in checkpoints)
 
 
+def task_figures(spark: SparkSession, action: Callable[[], object], folder: Path, metric: str) -> list[int]:
+    """Give a metric of every task that an action runs, from an event log kept in a new folder."""
+    rows_moved(spark, action, folder)
+    return [int(figure) for figure in re.findall(rf'"{metric}":(\d+)', (folder / "events").read_text())]
+
+
 def _agree(one, other) -> bool:
     if one is not None and other is not None and float in (type(one), type(other)):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-7)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import EXAMPLE_FACTS, EXAMPLE_GOODS, HEADER
-from tests.support import assert_same_rows, export, frame_of, rows_moved, rows_of
+from tests.support import assert_same_rows, export, frame_of, rows_moved, rows_of, task_figures
 from tradeloom import cli, schemas
 from tradeloom.operators.cleaning import clean_goods, clean_trade
 from tradeloom.operators.partners import partner_trend, period_totals
@@ -143,6 +143,20 @@ def test_reloading_a_year_leaves_the_other_years_files_alone(facts_of, tmp_path)
         staging.reload_year(corrected, path, 2019)
 
 
+def test_staging_and_reloading_a_year_gather_no_rows_in_a_task(spark, facts_of, tmp_path):
+    facts, path = facts_of([export(201903 + n % 2 * 100, "CN", n) for n in range(2000)]), str(tmp_path / "staged")
+    for action in (partial(staging.stage_by_year, facts, path), partial(staging.reload_year, facts, path, 2020)):
+        assert max(task_figures(spark, action, tmp_path / action.func.__name__, "Peak Execution Memory")) == 0
+        assert_same_rows(spark.read.parquet(path).drop("year"), clean_trade(facts))
+
+
+def test_more_years_than_open_files_are_all_staged(facts_of, configure, tmp_path):
+    configure("spark.sql.maxConcurrentOutputFileWriters", 2)
+    facts = facts_of([export(201503 + n % 5 * 100, "CN", n) for n in range(50)])
+    staged = staging.stage_by_year(facts, str(tmp_path))
+    assert rows_of(staged, "value", "year") == [(n, 2015 + n % 5) for n in range(50)]
+
+
 def input_options(inputs: refresh.CsvInputs) -> list[str]:
     return [f"--{name}={path}" for name, path in vars(inputs).items() if name != "multiline"]
 

@@ -14,7 +14,7 @@ from tradeloom.operators.selections import known, with_year
 from tradeloom.plans.reports import RawTables, cleaned_classifications
 from tradeloom.sources.csv import read_csv, read_lines, steady_splits
 from tradeloom.sources.filesystem import check_overwritable
-from tradeloom.sources.parquet import write_parquet, write_single_file
+from tradeloom.sources.parquet import unsorted_writes, write_parquet, write_single_file
 from tradeloom.workspace import run_together, session_settings
 
 # Sound and rejected rows leave in one write, to the subfolders ``outcome=staged`` and ``outcome=quarantined``.
@@ -38,7 +38,7 @@ def quarantined_lines(ingested: DataFrame) -> DataFrame:
 
 def ingest_deliveries(lines: DataFrame, output: str) -> DataFrame:
     """Overwrite ``output`` with the cleaned rows and the rejected lines of deliveries, and return it as stored."""
-    return write_parquet(with_outcome(cleaned_or_rejected(lines)), output, partition_by=["outcome"])
+    return _write_in_folders(with_outcome(cleaned_or_rejected(lines)), output, "outcome")
 
 
 def ingest_inbox(spark: SparkSession, inbox: str, output: str) -> DataFrame:
@@ -50,7 +50,7 @@ def ingest_inbox(spark: SparkSession, inbox: str, output: str) -> DataFrame:
 def stage_repaired(raw: RawTables, output: str) -> DataFrame:
     """Overwrite ``output`` with the repaired facts and those beyond repair, and return it as stored."""
     judged = repair_facts(raw.facts, clean_goods(raw.goods), raw.countries, raw.services)
-    return write_parquet(with_outcome(judged), output, partition_by=["outcome"])
+    return _write_in_folders(with_outcome(judged), output, "outcome")
 
 
 def stage_classifications(
@@ -69,7 +69,7 @@ def stage_classifications(
 def stage_by_year(facts: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with the cleaned facts in one folder per year, undated rows in their own."""
     # Rebalancing gives files of even size: a large year is split, and late rows make no file each.
-    return write_parquet(with_year(clean_trade(facts)).hint("rebalance", "year"), path, partition_by=["year"])
+    return _write_in_folders(with_year(clean_trade(facts)).hint("rebalance", "year"), path, "year")
 
 
 def reload_year(facts: DataFrame, path: str, year: int) -> DataFrame:
@@ -85,5 +85,11 @@ def reload_year(facts: DataFrame, path: str, year: int) -> DataFrame:
     else:
         check_overwritable(facts.sparkSession, f"{path}/year={year}", "parquet")
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite", partitionBy="year", compression="snappy")
+        with session_settings(facts.sparkSession, unsorted_writes(facts.sparkSession)):
+            writer.parquet(path, mode="overwrite", partitionBy="year", compression="snappy")
     return facts.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _write_in_folders(rows: DataFrame, path: str, column: str) -> DataFrame:
+    with session_settings(rows.sparkSession, unsorted_writes(rows.sparkSession)):
+        return write_parquet(rows, path, partition_by=[column])

@@ -9,7 +9,7 @@ from tradeloom.functions.money import sum_or_zero
 from tradeloom.operators.deliveries import cleaned_or_rejected
 from tradeloom.plans.staging import quarantined_lines, staged_rows, with_outcome
 from tradeloom.sources.csv import number_lines
-from tradeloom.sources.parquet import BatchLog
+from tradeloom.sources.parquet import BatchLog, unsorted_writes
 from tradeloom.streaming.job import StreamJob
 
 _ORIGIN = [StructField("file_path", StringType()), StructField("line_no", LongType())]
@@ -26,6 +26,7 @@ class FileIngestJob(StreamJob):
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
         self._log = BatchLog(spark, f"{self.home}/ingested", _INGESTED, partition_by=["outcome"])
+        self.settings = unsorted_writes(spark)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._log.write(with_outcome(cleaned_or_rejected(number_lines(batch))), batch_id)
