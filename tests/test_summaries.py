@@ -5,7 +5,7 @@ import datetime
 import pytest
 
 from tests.datasets import EXAMPLE_FACTS
-from tests.support import assert_same_rows, export, frame_of, rows_of, version
+from tests.support import assert_same_rows, export, frame_of, rows_of, task_figures, version
 from tradeloom import schemas
 from tradeloom.operators import classifications, drift, exports, presentation, quality, revisions, summaries
 from tradeloom.operators.cleaning import clean_goods
@@ -45,6 +45,22 @@ def test_true_repeats_are_told_from_rows_that_cleaning_made_equal(facts_of):
     ]
 
 
+@pytest.mark.parametrize("n_values", [2000, 8000])
+def test_a_task_gets_no_more_rows_to_deduplicate_as_the_table_grows(spark, facts_of, configure, tmp_path, n_values):
+    configure("spark.tradeloom.distinct.rowsPerTask", 1000)
+    rows = [export(202003, "CN", n, code) for n in range(n_values) for code in ("0401", "0401", "0402")]
+    copies = [export(None, "AU", None, None)] * 5000
+    facts_of([*rows, *copies, export(202002, "AU", None, None)]).repartition(25).write.parquet(str(tmp_path / "facts"))
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    distinct, found = quality.distinct_rows(spark.read.parquet(str(tmp_path / "facts"))), []
+
+    def fetch():
+        found.extend(rows_of(distinct, "value", "n_copies", "n_raw_forms"))
+
+    assert max(task_figures(spark, fetch, tmp_path / "log", "Total Records Read")) < 2000
+    assert found == [*[(n, 3, 2) for n in range(n_values)], (None, 5001, 2)]
+
+
 def test_a_total_without_partner_rows_is_all_gap(facts_of):
     rows = [export(202003, "TOT", 10), export(202003, "tot", 8), export(202003, None, 1), export(202006, "TOT", 5)]
     assert rows_of(quality.totals_reconciliation(facts_of(rows)), "time_ref", "partner_total", "gap_pct") == [
