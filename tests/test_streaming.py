@@ -107,6 +107,16 @@ def test_each_file_is_loaded_once_however_old_it_looks(spark, tmp_path, inbox, h
     assert rows_of(job.quarantine().drop("file_path")) == [(3, "", "shape"), (4, "202003,Exp", "shape")]
 
 
+def test_a_backlog_of_files_is_loaded_whole_in_bounded_batches(spark, monkeypatch, tmp_path, inbox, home):
+    monkeypatch.setattr("tradeloom.streaming.inbox.DELIVERIES_PER_BATCH", 2, raising=False)
+    for n in range(5):
+        (tmp_path / "inbox" / f"{n}.csv").write_text(f"{HEADER}\n202003,Exports,0401,CN,Goods,{n},F\n")
+    job = FileIngestJob(spark, home)
+    job.catch_up(arriving_lines(spark, inbox))
+    assert rows_of(job.staged(), "value") == [(n,) for n in range(5)]
+    assert len(list((tmp_path / "home").rglob("batch_id=*"))) == 3
+
+
 def test_revision_totals_equal_those_of_the_current_records(spark, awkward_dir, inbox, home):
     feed, job = DataFolder(spark, awkward_dir).revisions(), RevisionTotalsJob(spark, home)
     for years in ([2018, 2019], [2021], [2022]):

@@ -184,7 +184,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", default=EVERY_MINUTE, help="time between batches (default: %(default)s)")
     command.add_argument("--csv", action="store_true", help="figures arrive as CSV instead of Parquet")
     command.add_argument("--once", action="store_true", help="stop when caught up")
-    command.add_argument("--files-per-batch", type=int, help="most files in one batch (default: all new ones)")
+    batch_help = f"most files in one batch (default: {inbox.DELIVERIES_PER_BATCH} deliveries, else all new ones)"
+    command.add_argument("--files-per-batch", type=int, help=batch_help)
     command.add_argument("--refreshed", help="output folder of a refresh, for top-exports and alerts")
     command.add_argument("--further-columns", help="columns of the figures beyond the seven, as in 'mode string'")
     for reading_csv in (refreshing, loading, command):

@@ -27,6 +27,11 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which names its file system even if the given path did not."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self, name: str = ".") -> bool:
         """Tell whether an entry, by default the folder itself, is there."""
         return self._fs.exists(self._at(name))

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 from tradeloom import schemas
 from tradeloom.sources.csv import READ_OPTIONS, located_lines
 
+DELIVERIES_PER_BATCH = 10_000
+
 
 def arriving_facts(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, schema: StructType = schemas.FACTS
@@ -35,8 +37,12 @@ def arriving_revisions(spark: SparkSession, folder: str, files_per_batch: int |
 
 
 def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the lines of CSV deliveries as they are, so that damaged ones can be quarantined."""
-    return located_lines(_reader(spark, files_per_batch).text(folder, lineSep="\n"))
+    """Stream the lines of CSV deliveries as they are, so that damaged ones can be quarantined.
+
+    The driver gathers details on every file of a batch, and again on a restart. So a backlog is worked off in
+    batches of ``files_per_batch``, by default ``DELIVERIES_PER_BATCH``.
+    """
+    return located_lines(_reader(spark, files_per_batch or DELIVERIES_PER_BATCH).text(folder, lineSep="\n"))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
