@@ -14,7 +14,7 @@ from tradeloom import cli, schemas
 from tradeloom.operators.cleaning import clean_goods, clean_trade
 from tradeloom.operators.partners import partner_trend, period_totals
 from tradeloom.plans import refresh, staging
-from tradeloom.plans.controls import control_totals
+from tradeloom.plans.controls import RunControls, control_totals, run_totals
 from tradeloom.plans.reports import FACTS_TABLE, GOODS_TABLE, PUBLISHED_TABLES, TrendChoice, cleaned_classifications
 from tradeloom.sources.csv import write_csv
 from tradeloom.sources.embedded import embedded_database
@@ -118,6 +118,46 @@ def test_reports_that_a_stopped_run_left_out_of_date_are_completed(spark, facts_
     assert_same_rows(control_totals(refreshed.tables), EXAMPLE_TOTALS)
 
 
+@pytest.mark.parametrize("run", [partial(refresh.refresh, only_changed=True), refresh.refresh_isolated])
+def test_totals_of_successive_runs_read_unchanged_facts_once(spark, facts_of, inputs, tmp_path, run):
+    write_csv(facts_of([*EXAMPLE_FACTS, *[export(None, "CN", None, None)] * 1000]), str(tmp_path / "facts"))
+    own_inputs, controls, passes = replace(inputs, facts=str(tmp_path / "facts")), RunControls(), []
+    for number, trend in enumerate([TrendChoice(), TrendChoice(), TrendChoice(("CN", "nobody"))]):
+        refreshed, found = run(spark, own_inputs, str(tmp_path / "the output"), trend), []
+
+        def take_totals():
+            found.append(controls.after_run(refreshed.tables, refreshed.rewritten))
+
+        passes.append(sum(task_figures(spark, take_totals, tmp_path / f"log{number}", "Records Read")) // 1000)
+        assert_same_rows(found[0], run_totals(refreshed.tables, refreshed.rewritten))
+    assert passes == [1, 0, 0]
+    assert ("task1", True, 0, None) in rows_of(found[0])
+
+
+def test_totals_show_files_that_changed_though_no_run_rewrote_them(spark, trade_of, tmp_path):
+    table, other, controls = tmp_path / "table", tmp_path / "other", RunControls()
+    trade_of([export(202003, "CN", 5)]).coalesce(1).write.parquet(str(table))
+    trade_of([export(202003, "CN", 7), export(None, "AU", None)]).coalesce(1).write.parquet(str(other))
+
+    def totals():
+        return controls.after_run({FACTS_TABLE: spark.read.parquet(str(table))}, rewritten=[])
+
+    taken = [totals()]
+    for file in [*parquet_files(table), *parquet_files(other)]:
+        shutil.copy(file, table / "stray.parquet")
+        taken.append(totals())
+    (table / "stray.parquet").unlink()
+    taken.append(totals())
+    assert [rows_of(line, "n_rows", "total") for line in taken] == [[(1, 5)], [(2, 10)], [(3, 12)], [(1, 5)]]
+
+
+def test_a_table_without_files_is_totalled_after_every_run(trade_of):
+    controls = RunControls()
+    for n_rows in (1, 2, 0):
+        totals = controls.after_run({FACTS_TABLE: trade_of([export(202003, "CN", 1)] * n_rows)}, rewritten=[])
+        assert rows_of(totals) == [(FACTS_TABLE, False, n_rows, n_rows or None)]
+
+
 def test_each_classification_is_staged_unchanged_as_one_file(spark, awkward_dir, tmp_path):
     data = DataFolder(spark, awkward_dir)
     tables = {str(tmp_path / name): getattr(data, name)() for name in ("goods", "countries", "services")}
