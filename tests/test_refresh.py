@@ -118,6 +118,17 @@ def test_reports_that_a_stopped_run_left_out_of_date_are_completed(spark, facts_
     assert_same_rows(control_totals(refreshed.tables), EXAMPLE_TOTALS)
 
 
+def test_both_reports_take_two_passes_over_the_staged_facts(spark, facts_of, inputs, tmp_path):
+    write_csv(facts_of([export(202003, "CN", n) for n in range(1000)]), str(tmp_path / "facts"))
+    own_inputs, output, passes = replace(inputs, facts=str(tmp_path / "facts")), str(tmp_path / "output"), []
+    refresh.stage(spark, own_inputs, refresh.PlainFolders(output))
+    # First both reports are due, then neither, then the trend alone.
+    for number, trend in enumerate([TrendChoice(), TrendChoice(), TrendChoice(("CN", "AU"))]):
+        run = partial(refresh.refresh, spark, own_inputs, output, trend, only_changed=True)
+        passes.append(sum(task_figures(spark, run, tmp_path / f"log{number}", "Records Read")) // 1000)
+    assert passes == [2, 0, 1]
+
+
 @pytest.mark.parametrize("run", [partial(refresh.refresh, only_changed=True), refresh.refresh_isolated])
 def test_totals_of_successive_runs_read_unchanged_facts_once(spark, facts_of, inputs, tmp_path, run):
     write_csv(facts_of([*EXAMPLE_FACTS, *[export(None, "CN", None, None)] * 1000]), str(tmp_path / "facts"))

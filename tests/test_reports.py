@@ -12,6 +12,8 @@ from tests.support import assert_same_rows, export, frame_of, rows_of
 from tradeloom import schemas
 from tradeloom.operators import exports, partners, presentation
 from tradeloom.operators.cleaning import clean_goods, clean_trade
+from tradeloom.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
+from tradeloom.plans.reports import DEVIATION_REPORT, TREND_REPORT, TrendChoice, report_builders
 from tradeloom.queries import steps
 from tradeloom.queries.catalog import all_queries
 from tradeloom.queries.common import load_goods, load_trade
@@ -103,6 +105,37 @@ def test_further_columns_reach_the_report_and_keep_winners_apart(trade, goods):
     assert exports.top_export_rows(by_port).columns == [*by_port.columns, "year"]
 
 
+def assert_sharing_changes_no_report(trade, goods, trend=TrendChoice()):
+    builders = report_builders(trade, goods, trend, share_totals=True)
+    alone = {
+        TREND_REPORT: partners.partner_trend(trade, trend.partners, trend.fanout),
+        DEVIATION_REPORT: exports.top_export_deviation(trade, goods),
+    }
+    for name, expected in alone.items():
+        report = builders[name]()
+        assert report.dtypes == expected.dtypes
+        assert_same_rows(report, expected)
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("trend", [TrendChoice(), TrendChoice(("NA", "TO"), fanout=True)])
+def test_shared_totals_give_the_same_reports_on_nulls_copies_and_odd_rows(spark, request, folder, trend):
+    data_dir = request.getfixturevalue(folder)
+    assert_sharing_changes_no_report(load_trade(spark, data_dir), load_goods(spark, data_dir), trend)
+
+
+def test_shared_totals_keep_further_columns_of_any_name(trade, goods):
+    by_port = trade.withColumn("port.name", F.explode(F.lit(["north", "south", "south", None])))
+    named_like_sums = {name: F.lit(name) for name in ("winner", "largest", "total", "n_values", "mean_value")}
+    assert_sharing_changes_no_report(by_port.withColumns(named_like_sums), goods)
+
+
+def test_shared_totals_need_no_broadcast(trade, goods, configure):
+    configure(BROADCAST_BYTES_SETTING, 0)
+    configure(ROWS_PER_TASK_SETTING, 2)
+    assert_sharing_changes_no_report(trade, goods)
+
+
 def test_lost_winners_are_explained(trade, goods):
     assert rows_of(exports.lost_winners(trade, goods)) == [
         ("JP", 2021, "96", 15, "label_taken"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.codes import code_number, is_disclosed_good
@@ -13,6 +13,7 @@ from tradeloom.operators.selections import (
     computed_once,
     exports_and_imports,
     goods_exports,
+    is_goods_export,
     known,
     with_year,
     yearly_totals,
@@ -75,17 +76,33 @@ def keep_largest(aggregated: DataFrame, amount: str, group: Sequence[str] = PART
     return ranked.where((F.col("_rank") == 1) & known(*group, amount)).drop("_rank")
 
 
-def export_summaries(sold: DataFrame) -> DataFrame:
-    """Reduce exports with a ``year`` to a :func:`value_summary` per partner, year and code."""
-    return value_summary(sold, [*PARTNER_YEAR, "code"])
+def largest_export() -> Column:
+    """Aggregate trade of all kinds to the value of its ``largest`` goods export."""
+    return F.max(F.when(is_goods_export(), F.col("value"))).alias("largest")
+
+
+def export_summaries(sold: DataFrame, peaks: DataFrame | None = None) -> DataFrame:
+    """Reduce exports with a ``year`` to a :func:`value_summary` per partner, year and code.
+
+    Given ``peaks``, the :func:`largest_export` per partner and period, the summaries are per code and ``winner``
+    instead. That is the whole row where it is the largest of its partner's year, and null for all other rows.
+    """
+    if peaks is None:
+        return value_summary(sold, [*PARTNER_YEAR, "code"])
+    rows = join_lookup(sold, _yearly_maxima(with_year(peaks), "_maximum"), PARTNER_YEAR, "left")
+    winner = F.when(F.col("value") == F.col("_maximum"), F.struct(*columns_of(sold)))
+    return value_summary(rows.select("code", "value", winner.alias("winner")), ["code", "winner"])
 
 
 def winning_rows(sold: DataFrame, summaries: DataFrame) -> DataFrame:
     """Pick, once each, the exports that hold the ``largest`` value which ``summaries`` know for their partner's year.
 
     The maxima are computed and measured right away, and sent to the rows. Only the winners are shuffled.
+    If the :func:`export_summaries` hold each ``winner`` themselves, the rows are not read again.
     """
-    maxima = summaries.groupBy(*PARTNER_YEAR).agg(F.max("largest").alias("value"))
+    if "winner" in summaries.columns:
+        return summaries.where(known("winner")).select("winner.*")
+    maxima = _yearly_maxima(summaries, "value")
     return join_lookup(sold, maxima, maxima.columns, "left_semi").select(columns_of(sold)).distinct()
 
 
@@ -100,10 +117,13 @@ def top_export_rows(trade: DataFrame) -> DataFrame:
     return judged.where("_disclosed").drop("_disclosed")
 
 
-def top_export_deviation(trade: DataFrame, goods: DataFrame) -> DataFrame:
-    """Report each of :func:`top_export_rows` with its category, its good's mean and the difference."""
+def top_export_deviation(trade: DataFrame, goods: DataFrame, peaks: DataFrame | None = None) -> DataFrame:
+    """Report each of :func:`top_export_rows` with its category, its good's mean and the difference.
+
+    ``trade`` is read twice, or once if ``peaks`` give its :func:`largest_export` per partner and period.
+    """
     sold = with_year(goods_exports(trade))
-    summaries = checkpoint(export_summaries(sold))
+    summaries = checkpoint(export_summaries(sold, peaks))
     return deviation_report(winning_rows(sold, summaries), summaries, goods)
 
 
@@ -174,3 +194,7 @@ def top_service_deviation(trade: DataFrame, services: DataFrame) -> DataFrame:
         .join(services, "code", "left")
         .select(*group, "code", "service_label", "value", "mean_value", deviation.alias("deviation"))
     )
+
+
+def _yearly_maxima(summaries: DataFrame, name: str) -> DataFrame:
+    return summaries.groupBy(*PARTNER_YEAR).agg(F.max("largest").alias(name))

@@ -119,7 +119,7 @@ def stage(spark: SparkSession, inputs: CsvInputs, destination: Destination, only
         SERVICES_TABLE: lambda: opened("services").coalesce(1),
     }
     sources = {table: inputs.describe(spark, name) for table, name in zip(builders, _INPUT_SCHEMAS)}
-    return _update(spark, destination, builders, sources, only_changed)
+    return _update(spark, destination, builders, sources, _due(spark, destination, sources, only_changed))
 
 
 def stage_and_report(
@@ -129,8 +129,10 @@ def stage_and_report(
     staged = stage(spark, inputs, destination, only_changed)
     facts, goods = (json.loads(_recorded_sources(spark, destination, name)) for name in (FACTS_TABLE, GOODS_TABLE))
     sources = {TREND_REPORT: {"facts": facts, **asdict(trend)}, DEVIATION_REPORT: {"facts": facts, "goods": goods}}
-    builders = report_builders(staged.tables[FACTS_TABLE], staged.tables[GOODS_TABLE], trend)
-    reports = _update(spark, destination, builders, sources, only_changed)
+    due = _due(spark, destination, sources, only_changed)
+    both_due = due == set(sources)
+    builders = report_builders(staged.tables[FACTS_TABLE], staged.tables[GOODS_TABLE], trend, share_totals=both_due)
+    reports = _update(spark, destination, builders, sources, due)
     return Refreshed(staged.tables | reports.tables, staged.rewritten | reports.rewritten)
 
 
@@ -202,21 +204,23 @@ def _recorded_sources(spark: SparkSession, destination: Destination, name: str)
     return folder.read_text(SOURCES_FILE) if path and (folder := Folder(spark, path)).exists(SOURCES_FILE) else None
 
 
+def _due(spark: SparkSession, destination: Destination, sources: Mapping[str, dict], only_changed: bool) -> set[str]:
+    recorded = partial(_recorded_sources, spark, destination)
+    return {name for name in sources if not only_changed or json.dumps(sources[name]) != recorded(name)}
+
+
 def _update(
     spark: SparkSession,
     destination: Destination,
     builders: Mapping[str, Callable[[], DataFrame]],
     sources: Mapping[str, dict],
-    only_changed: bool,
+    due: set[str],
 ) -> Refreshed:
-    records = {name: json.dumps(sources[name]) for name in builders}
-    due = {name for name in records if not only_changed or records[name] != _recorded_sources(spark, destination, name)}
-
     def bring_up_to_date(name: str) -> DataFrame:
         if name not in due:
             return spark.read.parquet(destination.folder_of(name))
         stored = destination.write(name, builders[name]())
-        Folder(spark, destination.folder_of(name)).write_text(SOURCES_FILE, records[name])
+        Folder(spark, destination.folder_of(name)).write_text(SOURCES_FILE, json.dumps(sources[name]))
         return stored
 
     return Refreshed(run_together(spark, {name: partial(bring_up_to_date, name) for name in builders}), due)

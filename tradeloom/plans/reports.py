@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tradeloom.operators.cleaning import clean_goods, clean_trade
-from tradeloom.operators.exports import top_export_deviation
-from tradeloom.operators.partners import partner_trend
+from tradeloom.operators.exports import largest_export, top_export_deviation
+from tradeloom.operators.partners import partner_trend, period_totals
+from tradeloom.workspace import checkpoint
 
 # Names under which readers find the staged tables and the two reports.
 FACTS_TABLE = "cleaned_data"
@@ -47,9 +48,16 @@ class TrendChoice:
     fanout: bool = False
 
 
-def report_builders(trade: DataFrame, goods: DataFrame, trend: TrendChoice) -> dict[str, Callable[[], DataFrame]]:
-    """Return a function for each report, by name, so that both can be computed at the same time."""
+def report_builders(
+    trade: DataFrame, goods: DataFrame, trend: TrendChoice, share_totals: bool = False
+) -> dict[str, Callable[[], DataFrame]]:
+    """Return a function for each report, by name, so that both can be computed at the same time.
+
+    With ``share_totals`` the facts are summed per partner and period right away, and both reports start from that.
+    It saves a pass over the facts if both are built.
+    """
+    totals = checkpoint(period_totals(trade, largest_export())) if share_totals else None
     return {
-        TREND_REPORT: lambda: partner_trend(trade, trend.partners, trend.fanout),
-        DEVIATION_REPORT: lambda: top_export_deviation(trade, goods),
+        TREND_REPORT: lambda: partner_trend(trade, trend.partners, trend.fanout, totals),
+        DEVIATION_REPORT: lambda: top_export_deviation(trade, goods, peaks=totals),
     }
