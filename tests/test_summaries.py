@@ -3,12 +3,14 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.datasets import EXAMPLE_FACTS
-from tests.support import assert_same_rows, export, frame_of, rows_of, task_figures, version
+from tests.support import assert_matches_sql, assert_same_rows, export, frame_of, rows_of, task_figures, version
 from tradeloom import schemas
 from tradeloom.operators import classifications, drift, exports, presentation, quality, revisions, summaries
 from tradeloom.operators.cleaning import clean_goods
+from tradeloom.queries.catalog import all_queries
 
 
 def service(code, value, account="Exports") -> tuple:
@@ -61,6 +63,38 @@ def test_a_task_gets_no_more_rows_to_deduplicate_as_the_table_grows(spark, facts
     assert found == [*[(n, 3, 2) for n in range(n_values)], (None, 5001, 2)]
 
 
+@pytest.mark.parametrize("n_copies", [0, 3000])
+def test_only_a_mass_of_equal_rows_is_shuffled_twice(spark, facts_of, configure, tmp_path, n_copies):
+    configure(quality.ROWS_PER_TASK_SETTING, 1000)
+    rows = [export(202003, "CN", n, code) for n in range(2000) for code in ("0401", "0402")]
+    copies = [export(None, "AU", None, None)] * n_copies
+    facts_of([*rows, *copies]).repartition(4).write.parquet(str(tmp_path / "facts"))
+    distinct = quality.distinct_rows(spark.read.parquet(str(tmp_path / "facts")))
+    shuffled = sum(task_figures(spark, distinct.collect, tmp_path / "log", "Shuffle Records Written"))
+    assert len(rows) + n_copies <= shuffled < len(rows) + n_copies + 50
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("rows_per_task", [20, 500])
+def test_spreading_nulls_copies_and_odd_rows_changes_no_count(spark, request, configure, folder, rows_per_task):
+    configure(quality.ROWS_PER_TASK_SETTING, rows_per_task)
+    data_dir, query = request.getfixturevalue(folder), all_queries()["distinct_rows"]
+    assert_matches_sql(query.run(spark, data_dir), data_dir, query.sql)
+
+
+def test_further_columns_of_any_type_keep_rows_apart(facts_of, configure):
+    configure(quality.ROWS_PER_TASK_SETTING, 4)
+    rows = [*[export(202003, "CN", 1)] * 5, export(20200315, "CN", 1, "0402"), export(202003, "AU", 1)]
+    further = {"port.name": F.explode(F.lit(["north", "south"])), "tags": F.create_map(F.lit("mode"), F.lit("sea"))}
+    distinct = quality.distinct_rows(facts_of(rows).withColumns(further))
+    assert rows_of(distinct, "country_code", "`port.name`", "n_copies", "n_raw_forms") == [
+        ("AU", "north", 1, 1),
+        ("AU", "south", 1, 1),
+        ("CN", "north", 6, 2),
+        ("CN", "south", 6, 2),
+    ]
+
+
 def test_a_total_without_partner_rows_is_all_gap(facts_of):
     rows = [export(202003, "TOT", 10), export(202003, "tot", 8), export(202003, None, 1), export(202006, "TOT", 5)]
     assert rows_of(quality.totals_reconciliation(facts_of(rows)), "time_ref", "partner_total", "gap_pct") == [

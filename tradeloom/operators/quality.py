distinct_rows: shuffle ordinary rows once instead of twice

Symptom: Every row was shuffled twice, first to count copies per input partition and then, in both raw and cleaned form, to merge them.
Evidence: With 7.3 million facts the first shuffle (169 MB) shrank 7,017,084 rows only to 6,938,151, and the second wrote another 225 MB.
Fix: Raw rows go straight to the task of their cleaned form. The opening count is now per hash bucket, and only crowded buckets keep the first shuffle, at the price of one more scan when there are any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1082 -> 742 s, shuffle 4.22 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.94 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4939 -> 3997 s, shuffle 26.70 -> 10.29 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 8.76 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 989 -> 845 s, shuffle 4.15 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.93 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -5,16 +5,18 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.codes import is_goods_heading, is_total_label
+from tradeloom.functions.codes import is_goods_heading, is_total_label, rollup_goods_code
 from tradeloom.functions.money import ratio, sum_or_zero
 from tradeloom.functions.periods import parse_period
 from tradeloom.operators.cleaning import STANDARDISED_COLUMNS, clean_trade, date_periods, exclude_totals
 from tradeloom.operators.selections import columns_of, known
-from tradeloom.schemas import EXPORTS, GOODS, IMPORTS, SERVICES
+from tradeloom.schemas import EXPORTS, FACT_COLUMNS, GOODS, IMPORTS, SERVICES
 
 ROWS_PER_TASK_SETTING = "spark.tradeloom.distinct.rowsPerTask"
 
 _DEFAULT_ROWS_PER_TASK = 400_000
+_BUCKETS = 4096
+_UNCHANGED_COLUMNS = set(FACT_COLUMNS) - set(STANDARDISED_COLUMNS)
 
 
 def audit_checks() -> dict[str, Column]:
@@ -76,23 +78,38 @@ def distinct_rows(facts: DataFrame) -> DataFrame:
     """List each cleaned row once, with its ``n_copies`` and the ``n_raw_forms`` that led to it.
 
     Most rows are distinct, so a task has to hold nearly all that it is given. The rows are therefore counted when
-    this is called. If there are more than ``ROWS_PER_TASK_SETTING`` allows, they are spread over enough tasks.
+    this is called. If there are more than ``ROWS_PER_TASK_SETTING`` allows, one shuffle spreads them over enough tasks.
+    They are counted per hash bucket, to show where a mass of equal rows may lie. Only such buckets are shuffled twice.
     """
     spark, columns = facts.sparkSession, columns_of(facts)
-    n_tasks = math.ceil(facts.count() / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK))))
-
-    def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+    # Rows that cleaning makes equal share a bucket.
+    bucket = F.pmod(F.xxhash64(*[name for name in facts.columns if name.lower() in _UNCHANGED_COLUMNS]), _BUCKETS)
+    sizes = dict(facts.groupBy(bucket).count().collect())
+    n_rows = sum(sizes.values())
+    n_tasks = math.ceil(n_rows / rows_per_task)
+    crowded = [number for number, size in sizes.items() if size > n_rows / _BUCKETS + rows_per_task]
+
+    def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
         return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys) if n_tasks > 1 else rows
 
+    def merged(rows: DataFrame, n_copies: Column) -> DataFrame:
+        # Rows travel raw to the task of their cleaned form, so that the shuffle does not carry both forms.
+        cleaned_form = [parse_period(F.col("time_ref")), rollup_goods_code(F.col("code"), F.col("product_type"))]
+        placed = spread(rows, *cleaned_form, *columns_of(facts, *STANDARDISED_COLUMNS))
+        raw_form = {f"_raw_{name}": F.col(name) for name in STANDARDISED_COLUMNS}
+        return (
+            clean_trade(placed.withColumns(raw_form))
+            .groupBy(*columns, *raw_form)
+            .agg(n_copies.alias("n_copies"))
+            .groupBy(*columns)
+            .agg(F.sum("n_copies").alias("n_copies"), F.count("*").alias("n_raw_forms"))
+        )
+
+    partner_rows = exclude_totals(facts)
+    if not crowded:
+        return merged(partner_rows, F.count("*"))
     # Copies are first counted per input partition, so that a mass of equal rows does not meet in one task.
-    located = spread(exclude_totals(facts).withColumn("_origin", F.spark_partition_id()), *columns, "_origin")
-    counted = located.groupBy(*columns, "_origin").agg(F.count("*").alias("n_copies"))
-    raw_form = {f"_raw_{name}": F.col(name) for name in STANDARDISED_COLUMNS}
-    n_copies = F.sum("n_copies").alias("n_copies")
-    return (
-        spread(clean_trade(counted.withColumns(raw_form)), *columns)
-        .groupBy(*columns, *raw_form)
-        .agg(n_copies)
-        .groupBy(*columns)
-        .agg(n_copies, F.count("*").alias("n_raw_forms"))
-    )
+    located = partner_rows.where(bucket.isin(crowded)).withColumn("_origin", F.spark_partition_id())
+    counted = spread(located, *columns, "_origin").groupBy(*columns, "_origin").agg(F.count("*").alias("n_copies"))
+    return merged(partner_rows.where(~bucket.isin(crowded)), F.count("*")).union(merged(counted, F.sum("n_copies")))
